@@ -1,0 +1,27 @@
+"""The stream of readings: whole numbers that many sources send as text."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tidehouse.functions import aggregates as agg
+from tidehouse.functions.logic import all_of
+from tidehouse.functions.text import parse_integer
+
+ARRIVAL_ORDER = ("arrival_time", "event_id")
+
+
+def with_value(events: DataFrame) -> DataFrame:
+    """Add ``value``, the reading as a 32-bit integer, or null if it is not one."""
+    return events.withColumn("value", parse_integer(F.col("reading")))
+
+
+def has(*columns: str) -> Column:
+    """Whether an event has a valid reading and all of ``columns``."""
+    return all_of(F.col(name).isNotNull() for name in ("value", *columns))
+
+
+def count_and_sum() -> dict[str, agg.Aggregate]:
+    """The number of events and the sum of their readings."""
+    return {"event_count": agg.count(), "reading_sum": agg.total("value")}
