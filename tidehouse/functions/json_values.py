@@ -1,13 +1,21 @@
-"""Strict, typed access to JSON text, built on Spark's variant type.
+"""Strict, typed access to the top-level members of JSON text.
 
 ``from_json`` and ``get_json_object`` cannot tell ``3`` from ``"3"`` and overlook whatever follows
-the first value. Validating a log needs both, so text is parsed once into a variant and its members
-are then read by their JSON type.
+the first value. Validating a log needs both, so members are handed out as *tokens*, text that
+shows its JSON type in its first character:
+
+* a string is a double quote followed by its content, with escapes resolved;
+* a number, ``true``, ``false`` or ``null`` is its literal as written;
+* an object or array is its opening bracket, and an absent member is empty.
+
+Any text can be parsed as a Spark variant. Flat objects without escapes, the bulk of a log, already
+hold their tokens word for word; picking those out with a pattern takes less than half the time.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import re
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -16,95 +24,121 @@ from pyspark.sql import functions as F
 # The four characters that JSON counts as white space.
 WHITE_SPACE = " \t\r\n"
 
-# A string token (its content is group 1) or a number token (group 2).
-_STRING_OR_NUMBER = r'"([^"\\]*+(?:\\.[^"\\]*+)*+)"|(-?[0-9][0-9.eE+-]*+)'
-
-
-@dataclass(frozen=True)
-class JsonValue:
-    """A place inside a parsed document. Reading it as the wrong type gives null."""
-
-    document: Column
-    path: str = "$"
-
-    def member(self, name: str) -> JsonValue:
-        """The member of this object called ``name``, matched with case."""
-        quote = '"' if "'" in name else "'"
-        return JsonValue(self.document, f"{self.path}[{quote}{name}{quote}]")
-
-    def type_name(self) -> Column:
-        """Spark's name for the value's type, such as STRING, BIGINT or VOID; null if absent."""
-        return F.schema_of_variant(self.cast("variant"))
-
-    def string(self) -> Column:
-        """The content of a JSON string, with escapes resolved."""
-        return F.when(self.type_name() == "STRING", self.cast("string"))
-
-    def integer(self) -> Column:
-        """A number within signed 64 bits that was written without quotes, fraction or exponent."""
-        return F.when(self.type_name() == "BIGINT", self.cast("bigint"))
-
-    def elements(self) -> Column:
-        """The elements of a JSON array, each a document for another ``JsonValue``."""
-        return self.cast("array<variant>")
-
-    def cast(self, data_type: str) -> Column:
-        """The value converted by Spark's lenient rules."""
-        return F.try_variant_get(self.document, self.path, data_type)
-
+# JSON's tokens. A plain string has no escapes, and is matched without its closing quote.
+_PLAIN_STRING = r'"[^"\\\x00-\x1f]*+'
+_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+"
+_STRING_CONTENT = r'[^"\\]*+(?:\\.[^"\\]*+)*+'
 
-def with_json(rows: DataFrame, text: str, parsed: str) -> DataFrame:
-    """Add the column ``parsed``: column ``text`` if it is exactly one strict JSON value, else null.
+# A control character, which no plain string holds.
+_SEPARATOR = "\x1f"
 
-    Read it with ``json_root``. Of a repeated member the last counts; Spark offers that only as a
-    session setting, which is turned on here.
-    """
-    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    wrapped = with_computed_once(rows, {"_wrapped": _parse_wrapped(F.col(text))})
-    whole = JsonValue(F.col("_wrapped"), "$[1]").cast("bigint") == F.xxhash64(text)
-    return with_computed_once(wrapped, {parsed: F.when(whole, F.col("_wrapped"))}).drop("_wrapped")
 
-
-def with_computed_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
-    """Add costly columns behind a generator; Spark would copy plain aliases into every later filter."""
-    record = F.struct(*(column.alias(name) for name, column in columns.items()))
-    return rows.select("*", F.inline(F.array(record)))
-
-
-def json_root(parsed: str) -> JsonValue:
-    """The top-level value of a column made by ``with_json``."""
-    return JsonValue(F.col(parsed), "$[0]")
-
-
-def root_kind(text: str, parsed: str) -> Column:
-    """object, array, string, number, boolean or null; invalid if the text is not strict JSON."""
-    opener = F.ltrim(F.col(text), F.lit(WHITE_SPACE)).substr(1, 1)
-    return (
-        F.when(F.col(parsed).isNull(), "invalid")
-        .when(opener == "{", "object")
-        .when(opener == "[", "array")
-        .when(opener == '"', "string")
-        .when(opener.isin("t", "f"), "boolean")
-        .when(opener == "n", "null")
-        .otherwise("number")
-    )
-
-
-def root_text(text: str, parsed: str, kind: Column) -> Column:
-    """A string's content, another scalar's literal as written, and '' for an object or array."""
-    return (
-        F.when(kind.isin("object", "array"), "")
-        .when(kind == "string", json_root(parsed).cast("string"))
-        .when(kind != "invalid", F.trim(F.col(text), F.lit(WHITE_SPACE)))
-    )
-
-
-def numbers_as_written(text: Column) -> JsonValue:
-    """Valid JSON parsed again with its numbers quoted, since a variant forgets their spelling."""
-    return JsonValue(F.try_parse_json(F.regexp_replace(text, _STRING_OR_NUMBER, '"$1$2"')))
-
-
-def _parse_wrapped(text: Column) -> Column:
-    """Parse ``[text, hash]``. The hash comes second only if the text is one value and no more."""
-    checksum = F.xxhash64(text).cast("string")
-    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), checksum, F.lit("]")))
+@dataclass(frozen=True)
+class JsonText:
+    """A column of JSON text and the top-level members wanted from it, matched with case."""
+
+    column: str
+    members: Sequence[str] = ()
+
+    def parse(self, rows: DataFrame) -> DataFrame:
+        """Add the working column that the other methods read.
+
+        Of a repeated member the last counts; for variants Spark offers that only as a session
+        setting, which is turned on here.
+        """
+        rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+        text, picked, wrapped = F.col(self.column), F.col("_picked"), F.col("_wrapped")
+        # Parsed as [text, hash], the hash comes second only if the text is one value and no more.
+        checksum = F.xxhash64(text)
+        wrapping = F.concat(F.lit("["), text, F.lit(","), checksum.cast("string"), F.lit("]"))
+        is_whole = F.try_variant_get(wrapped, "$[1]", "bigint") == checksum
+        parsed_tokens = F.array(*(self._parsed_token(wrapped, name) for name in self.members))
+
+        rows = _with_computed_once(rows, "_picked", F.regexp_replace(text, *self._flat_object()))
+        rows = _with_computed_once(rows, "_wrapped", F.when(picked == text, F.try_parse_json(wrapping)))
+        tokens = F.when(picked != text, F.split(picked, _SEPARATOR)).when(is_whole, parsed_tokens)
+        return _with_computed_once(rows, "_tokens", tokens).drop("_picked", "_wrapped")
+
+    def is_valid(self) -> Column:
+        """Whether the text is exactly one strict JSON value, white space around it allowed."""
+        return F.col("_tokens").isNotNull()
+
+    def token(self, member: str) -> Column:
+        """A member's token; null if the text is not valid."""
+        return F.get("_tokens", self.members.index(member))
+
+    def string(self, member: str) -> Column:
+        """A member's content if it is a string."""
+        token = self.token(member)
+        return F.when(token.startswith('"'), F.substr(token, F.lit(2)))
+
+    def integer(self, member: str) -> Column:
+        """A member if it is a number within signed 64 bits without quotes, fraction or exponent."""
+        token = self.token(member)
+        return F.when(token != "", token.try_cast("bigint"))
+
+    def root_kind(self) -> Column:
+        """object, array, string, number, boolean or null; invalid if the text is not valid."""
+        text = F.col(self.column)
+        opener = F.ltrim(text, F.lit(WHITE_SPACE)).substr(1, 1)
+        return (
+            F.when(~self.is_valid(), "invalid")
+            .when(text.startswith("{") | (opener == "{"), "object")
+            .when(opener == "[", "array")
+            .when(opener == '"', "string")
+            .when(opener.isin("t", "f"), "boolean")
+            .when(opener == "n", "null")
+            .otherwise("number")
+        )
+
+    def root_text(self, kind: Column) -> Column:
+        """A string's content, another scalar's literal as written, and '' for an object or array."""
+        text = F.col(self.column)
+        return (
+            F.when(kind.isin("object", "array"), "")
+            .when(kind == "string", F.try_parse_json(text).cast("string"))
+            .when(kind != "invalid", F.trim(text, F.lit(WHITE_SPACE)))
+        )
+
+    def elements(self, member: str) -> Column:
+        """The elements of a member of valid text, as variants; null if it is no array."""
+        return F.try_variant_get(F.try_parse_json(self.column), f"${_step(member)}", "array<variant>")
+
+    def _flat_object(self) -> tuple[str, str]:
+        """A pattern for flat objects without escapes, and the replacement that lists their tokens."""
+        scalar = rf'{_PLAIN_STRING}(?=")|(?:{_NUMBER}|true|false|null)(?!")'
+        # A name that JSON must escape never occurs in such an object.
+        names = [re.escape(name) if re.fullmatch(_PLAIN_STRING, f'"{name}') else "(?!)" for name in self.members]
+        members = [*(f'"{name}": ?({scalar})' for name in names), f'{_PLAIN_STRING}": ?(?:{scalar})']
+        pattern = rf'\A\{{(?:(?:{"|".join(members)})"?+(?:, ?(?=")|\}}\z))++\z'
+        return pattern, _SEPARATOR.join(f"${group + 1}" for group in range(len(names)))
+
+    def _parsed_token(self, wrapped: Column, member: str) -> Column:
+        path = f"$[0]{_step(member)}"
+        kind = F.schema_of_variant(F.try_variant_get(wrapped, path, "variant"))
+        content = F.try_variant_get(wrapped, path, "string")
+        # A variant forgets how -0, fractions and exponents were spelled; quoting them preserves it.
+        quoted = F.regexp_replace(self.column, f'"({_STRING_CONTENT})"|({_NUMBER})', '"$1$2"')
+        as_written = F.try_variant_get(F.try_parse_json(quoted), f"${_step(member)}", "string")
+        return (
+            F.when(kind.isNull(), "")
+            .when(kind == "STRING", F.concat(F.lit('"'), content))
+            .when((kind == "BIGINT") & (content != "0"), content)
+            .when(content.substr(1, 1).isin("{", "["), content.substr(1, 1))
+            .otherwise(F.coalesce(as_written, F.lit("null")))
+        )
+
+
+def integer_member(value: Column, member: str) -> Column:
+    """A member of a variant if it is an integer, by the same rule as ``JsonText.integer``."""
+    found = F.try_variant_get(value, f"${_step(member)}", "variant")
+    return F.when(F.schema_of_variant(found) == "BIGINT", found.try_cast("bigint"))
+
+
+def _step(member: str) -> str:
+    return f'["{member}"]' if "'" in member else f"['{member}']"
+
+
+def _with_computed_once(rows: DataFrame, name: str, costly: Column) -> DataFrame:
+    """Add a column behind a generator; Spark would copy a plain alias into every later filter."""
+    return rows.withColumn(name, F.explode(F.array(costly)))

@@ -23,7 +23,7 @@ def from_epoch(count: Column, unit: timedelta = SECOND) -> Column:
 
 def micros_between(start: Column, end: Column) -> Column:
     """Microseconds from ``start`` to ``end``, negative if ``end`` is earlier."""
-    return ((end - start).cast("decimal(18,6)") * 1_000_000).cast("bigint")
+    return F.call_function("div", end - start, F.lit(MICROSECOND))
 
 
 def without_zone(instant: Column) -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tidehouse.loads.incremental import ETL_DATE
 from tidehouse.operators import changes
-from tidehouse.operators.skew import clustered
+from tidehouse.operators.skew import clustered, split_by_keys
 from tidehouse.session import caching
 from tidehouse.warehouse.table import Table
 
@@ -30,8 +30,11 @@ def upsert_current(current: Table, increment: DataFrame, keys: Sequence[str], re
     If the table has a column ``action``, it records what this upsert did to each row.
     """
     stored = current.read()
-    merged = changes.upsert(stored, changes.latest_per_key(increment, keys, recency), keys)
-    current.rewrite(merged.select(*stored.columns))
+    with caching() as keep:
+        latest = keep(changes.latest_per_key(increment, keys, recency))
+        affected, others = split_by_keys(stored, latest, keys)
+        merged = changes.upsert(affected, latest, keys).unionByName(others.withColumn("action", F.lit("kept")))
+        current.rewrite(merged.select(*stored.columns))
 
 
 def merge_snapshot(current: Table, snapshot: DataFrame, change_log: Table, keys: Sequence[str]) -> DataFrame:
@@ -58,10 +61,14 @@ def merge_history(history: Table, rows: DataFrame, keys: Sequence[str], day_colu
     outcome is the same in whatever order and however often rows are merged.
     """
     states = changes.dated_states(rows, day_column)
-    if history.exists():
-        states = states.unionByName(history.read().select(*states.columns))
-    versions = changes.chain_versions(states, keys)
-    history.create(versions.schema).rewrite(versions)
+    if not history.exists():
+        versions = changes.chain_versions(states, keys)
+        history.create(versions.schema).rewrite(versions)
+        return
+    with caching() as keep:
+        affected, others = split_by_keys(history.read(), keep(states), keys)
+        versions = changes.chain_versions(states.unionByName(affected.select(*states.columns)), keys)
+        history.rewrite(versions.unionByName(others))
 
 
 def remove_repeats(table: Table) -> None:

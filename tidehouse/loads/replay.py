@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from tidehouse.functions import days
 from tidehouse.loads.incremental import ETL_DATE, Feed
 from tidehouse.loads.rules import AllDaysBetween, LatestDayAbove
-from tidehouse.operators.skew import clustered
 from tidehouse.session import caching, union_all
 
 
@@ -28,7 +27,7 @@ def backfill(feed: Feed, first_day: str, last_day: str, days_per_step: int = 31)
         rule = LatestDayAbove(feed.day_columns, until=step[-1])
         new = feed.source.where(rule.is_new(rule.watermark(feed.target.read())))
         dated = new.withColumn(ETL_DATE, _first_at_or_above(rule.change_day(), step))
-        feed.target.append(clustered(dated, [ETL_DATE]))
+        feed.target.append(dated)
 
 
 def catch_up(feed: Feed, first_day: str, last_day: str) -> DataFrame:
@@ -58,8 +57,7 @@ def reload_days(feed: Feed, first_day: str, last_day: str) -> None:
     day = F.col(feed.day_column)
     wanted = days.since(day, first_day) & days.until(day, last_day) & days.is_valid_day(day)
     feed.prepare()
-    incoming = feed.source.where(wanted).withColumn(ETL_DATE, day)
-    feed.target.overwrite_named_partitions(clustered(incoming, [ETL_DATE]))
+    feed.target.overwrite_named_partitions(feed.source.where(wanted).withColumn(ETL_DATE, day))
 
 
 def _first_at_or_above(day: Column, etl_dates: Sequence[str]) -> Column:

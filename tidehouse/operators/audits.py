@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidehouse.functions.aggregates import integer_quantiles
-from tidehouse.functions.days import day_fault, is_valid_day
+from tidehouse.functions.days import day_fault, day_of, is_valid_day
 from tidehouse.operators.changes import count_copies
 from tidehouse.operators.running import max_before, with_running
 
@@ -19,23 +19,30 @@ def profile_days(rows: DataFrame, day_columns: Sequence[str], today: str) -> Dat
     It counts missing, malformed and future values and gives the span of the usable ones, as well
     as ``text_max``, the watermark that an unchecked load would leave. An empty table reports zeros.
     """
-    faults = {f"_fault_{name}": day_fault(F.col(name), today) for name in day_columns}
+    # Few values repeat very often, so they are counted first and each is examined only once.
+    day, fault = F.col("day"), F.col("fault")
+    values = rows.unpivot([], list(day_columns), "column_name", "day").groupBy("column_name", "day").count()
 
     def profile(name: str) -> Column:
-        fault = F.col(f"_fault_{name}")
-        usable = F.when(fault.isNull(), F.col(name))
+        mine = F.col("column_name") == name
+        usable = F.when(mine & fault.isNull(), day)
+
+        def rows_where(condition: Column) -> Column:
+            return F.coalesce(F.sum(F.when(condition, F.col("count"))), F.lit(0))
+
         return F.struct(
             F.lit(name).alias("column_name"),
-            F.count("*").alias("row_count"),
-            F.count_if(fault == "missing_day").alias("missing_rows"),
-            F.count_if(fault == "malformed_day").alias("malformed_rows"),
-            F.count_if(fault == "future_day").alias("future_rows"),
+            rows_where(mine).alias("row_count"),
+            rows_where(mine & (fault == "missing_day")).alias("missing_rows"),
+            rows_where(mine & (fault == "malformed_day")).alias("malformed_rows"),
+            rows_where(mine & (fault == "future_day")).alias("future_rows"),
             F.min(usable).alias("first_day"),
             F.max(usable).alias("last_day"),
-            F.max(name).alias("text_max"),
+            F.max(F.when(mine, day)).alias("text_max"),
         )
 
-    profiles = rows.withColumns(faults).agg(F.array(*map(profile, day_columns)).alias("profiles"))
+    judged = values.withColumn("fault", day_fault(day, today))
+    profiles = judged.agg(F.array(*map(profile, day_columns)).alias("profiles"))
     return profiles.select(F.inline("profiles"))
 
 
@@ -74,6 +81,26 @@ def reconcile(source: DataFrame, warehouse: DataFrame, day_column: str) -> DataF
     ).withColumn("pending", F.coalesce(day > watermark, day.isNotNull()))
 
 
+def load_gaps(stored: DataFrame, load_column: str, last_day: str) -> DataFrame:
+    """The runs of days, from a table's first load up to ``last_day``, for which it has no partition.
+
+    Results have ``first_missing``, ``last_missing`` and ``missing_days``.
+    """
+    day = F.col(load_column)
+    loads = stored.select(load_column).distinct().where(is_valid_day(day) & (day <= last_day))
+    # The calendar bounds this array: it has one entry per day with a load, and one past the end.
+    past_the_end = F.to_date(F.lit(last_day), "yyyyMMdd") + 1
+    loaded = F.sort_array(F.collect_list(F.to_date(day, "yyyyMMdd")))
+    calendar = loads.agg(F.array_append(loaded, past_the_end).alias("days"))
+    steps = calendar.select(F.posexplode("days").alias("position", "day"), "days")
+    following = F.get("days", F.col("position") + 1)
+    return steps.select(
+        day_of(F.col("day") + 1).alias("first_missing"),
+        day_of(following - 1).alias("last_missing"),
+        (F.datediff(following, "day") - 1).alias("missing_days"),
+    ).where(F.col("missing_days") > 0)
+
+
 def range_bounds(rows: DataFrame, id_column: str, slices: int) -> DataFrame:
     """The ids that cut the rows into ``slices`` ranges of about equal size; none for no rows.
 

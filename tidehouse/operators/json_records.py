@@ -8,10 +8,17 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidehouse.functions.json_values import json_root, numbers_as_written, root_kind, with_json
+from tidehouse.functions.json_values import JsonText
 from tidehouse.functions.logic import all_of
 
-FIELD_TYPES = ("string", "int", "bigint", "double", "boolean")
+# How a value of each type other than string is spelled.
+_SPELLINGS = {
+    "int": r"-?[0-9]+",
+    "bigint": r"-?[0-9]+",
+    "double": r"-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?",
+    "boolean": r"true|false",
+}
+FIELD_TYPES = ("string", *_SPELLINGS)
 
 
 @dataclass(frozen=True)
@@ -37,16 +44,12 @@ def decode_records(
     decoded and has null in every field. With ``coerce``, quotes do not matter: a number or boolean
     fills a string column with its literal, and a quoted one fills a column of its type.
     """
-    members = {field: json_root("_json").member(field.json_name) for field in fields}
-    kinds = {field: F.col(f"_kind_{field.column}") for field in fields}
-    typed = with_json(rows, text, "_json").withColumns(
-        {f"_kind_{field.column}": F.nullif(members[field].type_name(), F.lit("VOID")) for field in fields}
+    body = JsonText(text, list(dict.fromkeys(field.json_name for field in fields)))
+    values = body.parse(rows).withColumns({field.column: _value(body, field, coerce) for field in fields})
+    fits = all_of(
+        F.col(field.column).isNotNull() | body.token(field.json_name).isin("", "null") for field in fields
     )
-    values = typed.withColumns(
-        {field.column: _value(field, kinds[field], F.col(text), coerce) for field in fields}
-    )
-    fits = all_of(kinds[field].isNull() | F.col(field.column).isNotNull() for field in fields)
-    judged = values.withColumn("decoded", (root_kind(text, "_json") == "object") & fits)
+    judged = values.withColumn("decoded", (body.root_kind() == "object") & fits)
     filled = [
         F.when(F.col("decoded"), F.coalesce(field.column, F.lit(field.default).cast(field.data_type)))
         for field in fields
@@ -61,20 +64,11 @@ def encode_record(fields: Sequence[JsonField]) -> Column:
     return F.to_json(record, {"ignoreNullFields": "true"})
 
 
-def _value(field: JsonField, kind: Column, text: Column, coerce: bool) -> Column:
+def _value(body: JsonText, field: JsonField, coerce: bool) -> Column:
     """The member as the field's type, or null if it does not fit."""
-    content = json_root("_json").member(field.json_name).cast("string")
-    is_number = kind.isin("BIGINT", "DOUBLE") | kind.startswith("DECIMAL")
+    token, quoted = body.token(field.json_name), body.string(field.json_name)
+    bare = F.when(~token.startswith('"') & ~token.isin("", "null", "{", "["), token)
     if field.data_type == "string":
-        value = F.when(kind == "STRING", content)
-        literal = numbers_as_written(text).member(field.json_name).cast("string")
-        return value.when(is_number | (kind == "BOOLEAN"), literal) if coerce else value
-
-    bare, spelling = {
-        "int": (kind == "BIGINT", r"-?[0-9]+"),
-        "bigint": (kind == "BIGINT", r"-?[0-9]+"),
-        "double": (is_number, r"-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?"),
-        "boolean": (kind == "BOOLEAN", r"true|false"),
-    }[field.data_type]
-    quoted = (kind == "STRING") & content.rlike(rf"\A({spelling})\z")
-    return F.when(bare | quoted if coerce else bare, content.try_cast(field.data_type))
+        return F.coalesce(quoted, bare) if coerce else quoted
+    spelled = F.coalesce(bare, quoted) if coerce else bare
+    return F.when(spelled.rlike(rf"\A({_SPELLINGS[field.data_type]})\z"), spelled.try_cast(field.data_type))

@@ -10,12 +10,13 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidehouse.functions import aggregates as agg
 from tidehouse.functions.days import day_of, hour_of
-from tidehouse.functions.json_values import JsonValue, json_root, root_kind, root_text, with_computed_once, with_json
+from tidehouse.functions.json_values import JsonText, integer_member
+from tidehouse.functions.logic import any_of
 from tidehouse.functions.times import from_epoch
 from tidehouse.operators.sessions import SessionWindows
 from tidehouse.operators.summaries import Summary
@@ -28,85 +29,90 @@ LAST_EPOCH_SECOND = 2**31 - 1
 
 def root_texts(records: DataFrame) -> DataFrame:
     """For every record, the kind of JSON value that its payload is and that value as text."""
-    kinds = with_json(records, "payload", "_json").withColumn("root_kind", root_kind("payload", "_json"))
-    text = root_text("payload", "_json", F.col("root_kind"))
-    return kinds.select(*RECORD_ID, "root_kind", text.alias("root_text"))
+    payload = JsonText("payload")
+    kinds = payload.parse(records).withColumn("root_kind", payload.root_kind())
+    return kinds.select(*RECORD_ID, "root_kind", payload.root_text(F.col("root_kind")).alias("root_text"))
 
 
-def messages(records: DataFrame) -> DataFrame:
-    """The records that are messages, with the payload's members as typed columns.
+def decode(records: DataFrame) -> DataFrame:
+    """Add the payload's members as typed columns, and the ``reason`` why a record is no message.
 
-    A member of the wrong type is null. Spark extracts only the members that a query goes on to use.
+    A member of the wrong type is null, and so is the reason of a message.
     """
-    root = json_root("_json")
-    return (
-        _with_required_members(records)
-        .where(_has_good_ts() & F.col("action").isNotNull())
-        .select(
-            *records.columns,
-            from_epoch(F.col("ts")).alias("event_time"),
-            "action",
-            root.member("id").string().alias("message_id"),
-            root.member("item").integer().alias("item"),
-            root.member("order_id").integer().alias("order_id"),
-            root.member("lines").elements().alias("lines"),
-        )
+    payload = JsonText("payload", ["id", "ts", "action", "item", "order_id"])
+    ts, action = payload.integer("ts"), payload.string("action")
+    good_ts = ts.between(0, LAST_EPOCH_SECOND)
+    reason = (
+        F.when(good_ts, F.when(action.isNull(), "bad_action"))
+        .when(F.col("payload").isNull() | (F.col("payload") == ""), "no_payload")
+        .when(~payload.is_valid(), "not_json")
+        .when(payload.root_kind() != "object", "not_object")
+        .otherwise("bad_ts")
+    )
+    return payload.parse(records).select(
+        *records.columns,
+        F.when(good_ts, from_epoch(ts)).alias("event_time"),
+        action.alias("action"),
+        payload.string("id").alias("message_id"),
+        payload.integer("item").alias("item"),
+        payload.integer("order_id").alias("order_id"),
+        reason.alias("reason"),
     )
 
 
-def rejects(records: DataFrame) -> DataFrame:
-    """The records that are no message, unchanged so that they can be replayed, with the ``reason``."""
-    payload = F.col("payload")
-    reason = (
-        F.when(payload.isNull() | (payload == ""), "no_payload")
-        .when(F.col("_json").isNull(), "not_json")
-        .when(root_kind("payload", "_json") != "object", "not_object")
-        .when(~_has_good_ts(), "bad_ts")
-        .otherwise("bad_action")
-    )
-    unusable = _with_required_members(records).where(~_has_good_ts() | F.col("action").isNull())
-    return unusable.select(*RECORD_ID, "payload", reason.alias("reason"))
+def messages(records: DataFrame, *actions: str) -> DataFrame:
+    """The decoded records that are messages; only those with one of ``actions``, if any are given."""
+    if not actions:
+        return decode(records).where(F.col("reason").isNull()).drop("reason")
+    # A payload without any escape has to spell the action out, which is far cheaper to test than to parse.
+    spellings = ["\\", *(f'"{action}"' for action in actions)]
+    candidates = records.where(any_of(F.col("payload").contains(text) for text in spellings))
+    return messages(candidates).where(F.col("action").isin(*actions))
+
+
+def rejects(decoded: DataFrame) -> DataFrame:
+    """The decoded records that are no message, unchanged so that they can be replayed, with the reason."""
+    return decoded.where(F.col("reason").isNotNull()).select(*RECORD_ID, "payload", "reason")
 
 
 def hourly_rows(decoded: DataFrame) -> DataFrame:
-    """Messages as the rows of a table that is partitioned by the day and hour of their event time."""
+    """The messages among decoded records, with the day and hour of their event time."""
     time = F.col("event_time")
     columns = [*RECORD_ID, "msg_key", "event_time", "action", "item", "order_id"]
-    return decoded.select(*columns, day_of(time).alias("day"), hour_of(time).alias("hour"))
+    accepted = decoded.where(F.col("reason").isNull())
+    return accepted.select(*columns, day_of(time).alias("day"), hour_of(time).alias("hour"))
 
 
-def payments(decoded: DataFrame) -> DataFrame:
+def payments(records: DataFrame) -> DataFrame:
     """The payment messages: when each was paid, and for which order."""
-    paid = decoded.where(F.col("action") == "pay")
-    return paid.select(*RECORD_ID, F.col("event_time").alias("paid_at"), "order_id")
+    return messages(records, "pay").select(*RECORD_ID, F.col("event_time").alias("paid_at"), "order_id")
 
 
-def item_views(decoded: DataFrame) -> DataFrame:
+def item_views(records: DataFrame) -> DataFrame:
     """The time and item of each view message that names an item."""
-    return decoded.where((F.col("action") == "view") & F.col("item").isNotNull()).select("event_time", "item")
+    return messages(records, "view").where(F.col("item").isNotNull()).select("event_time", "item")
 
 
-def order_lines(decoded: DataFrame) -> DataFrame:
+def order_lines(records: DataFrame) -> DataFrame:
     """One row per line of each order message. What a faulty line lacks is null."""
-    orders = decoded.where((F.col("action") == "order") & F.col("order_id").isNotNull())
-    lines = orders.select(*RECORD_ID, "order_id", "event_time", F.posexplode("lines").alias("position", "line"))
-    line = JsonValue(F.col("line"))
-    return lines.select(
+    orders = messages(records, "order").where(F.col("order_id").isNotNull())
+    each_line = F.posexplode(JsonText("payload").elements("lines")).alias("position", "line")
+    return orders.select(*RECORD_ID, "order_id", "event_time", each_line).select(
         *RECORD_ID,
         (F.col("position") + 1).alias("line_no"),
         "order_id",
         F.col("event_time").alias("ordered_at"),
-        *(line.member(name).integer().alias(name) for name in ("item", "qty", "cents")),
+        *(integer_member(F.col("line"), name).alias(name) for name in ("item", "qty", "cents")),
     )
 
 
-def order_events(decoded: DataFrame) -> DataFrame:
+def order_events(records: DataFrame) -> DataFrame:
     """The messages that place or pay a known order."""
-    relevant = decoded.where(F.col("action").isin("order", "pay") & F.col("order_id").isNotNull())
+    relevant = messages(records, "order", "pay").where(F.col("order_id").isNotNull())
     return relevant.select(*RECORD_ID, "msg_key", "event_time", "action", "order_id")
 
 
-def visits(decoded: DataFrame, gap: timedelta) -> DataFrame:
+def visits(records: DataFrame, gap: timedelta) -> DataFrame:
     """Each user's sessions, with their size, their payments and their first and last action."""
     step = F.struct("event_time", *RECORD_ID, "action")
     aggregates = {
@@ -116,7 +122,7 @@ def visits(decoded: DataFrame, gap: timedelta) -> DataFrame:
         "last_action": agg.greatest(step),
     }
     windows = SessionWindows("event_time", gap, aggregates, ["msg_key"])
-    sessions = windows.over(decoded.where(F.col("msg_key").isNotNull()))
+    sessions = windows.over(messages(records).where(F.col("msg_key").isNotNull()))
     return sessions.withColumns({end: F.col(f"{end}.action") for end in ("first_action", "last_action")})
 
 
@@ -199,13 +205,3 @@ class ActiveUsers(Summary):
     def finish(self, partials: DataFrame) -> DataFrame:
         levels = roll_up(partials, self.GRAINS, self._hours.aggregates)
         return levels.withColumn("user_estimate", F.hll_sketch_estimate("users")).drop("users")
-
-
-def _with_required_members(records: DataFrame) -> DataFrame:
-    root = json_root("_json")
-    required = {"ts": root.member("ts").integer(), "action": root.member("action").string()}
-    return with_computed_once(with_json(records, "payload", "_json"), required)
-
-
-def _has_good_ts() -> Column:
-    return F.col("ts").isNotNull() & F.col("ts").between(0, LAST_EPOCH_SECOND)

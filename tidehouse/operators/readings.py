@@ -8,7 +8,11 @@ from pyspark.sql import functions as F
 from tidehouse.functions import aggregates as agg
 from tidehouse.functions.logic import all_of
 from tidehouse.functions.text import parse_integer
+from tidehouse.operators.count_windows import FiredWindows
 
+READING_EVENT = (
+    "event_id bigint, source_id bigint, event_time timestamp_ntz, arrival_time timestamp_ntz, reading string"
+)
 ARRIVAL_ORDER = ("arrival_time", "event_id")
 
 
@@ -25,3 +29,12 @@ def has(*columns: str) -> Column:
 def count_and_sum() -> dict[str, agg.Aggregate]:
     """The number of events and the sum of their readings."""
     return {"event_count": agg.count(), "reading_sum": agg.total("value")}
+
+
+def totals(windows: FiredWindows) -> DataFrame:
+    """Each count window's first and last event and the sum of its readings."""
+    return windows.aggregate(
+        windows.first("event_id").alias("first_event_id"),
+        windows.last("event_id").alias("last_event_id"),
+        F.sum("value").alias("reading_sum"),
+    )

@@ -1,4 +1,4 @@
-"""Finding hot keys, and joining and writing in spite of them."""
+"""Finding hot keys, and joining and writing when the data is lopsided."""
 
 from __future__ import annotations
 
@@ -7,6 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+BROADCAST_BYTES = 64 * 2**20
+# What a hash table needs for an entry besides the key itself.
+_ENTRY_BYTES = 32
+
 
 def hot_keys(rows: DataFrame, key: str, share: float) -> DataFrame:
     """The non-null keys that hold at least ``share`` of the keyed rows.
@@ -39,6 +43,20 @@ def look_up(facts: DataFrame, dimension: DataFrame, key: str, spread_by: Sequenc
     return salted.join(answers, [key, "_salt"], "left").drop("_salt")
 
 
+def split_by_keys(stored: DataFrame, changed: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Split a large table into the rows that some changes may affect and the rows that they cannot.
+
+    The changed keys are measured first. If they fit ``BROADCAST_BYTES``, the table is split without
+    a shuffle. Otherwise all of it counts as affected, since telling apart would shuffle it anyway.
+    """
+    changed_keys = changed.select(*keys)
+    size = changed_keys.agg(F.sum(F.octet_length(F.concat_ws(",", *keys)) + _ENTRY_BYTES)).first()[0]
+    if (size or 0) > BROADCAST_BYTES:
+        return stored, stored.where(F.lit(False))
+    small = F.broadcast(changed_keys)
+    return stored.join(small, list(keys), "left_semi"), stored.join(small, list(keys), "left_anti")
+
+
 def clustered(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     """Arrange rows for a write to many partitions: few files each, and large partitions split up."""
     return rows.hint("rebalance", *partition_by)

@@ -9,7 +9,6 @@ import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
-from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,7 +17,6 @@ from tidehouse.functions.aggregates import Aggregates, over_events, over_partial
 from tidehouse.functions.days import day_of
 from tidehouse.functions.times import MICROSECOND, duration_text
 from tidehouse.operators.summaries import Summary
-from tidehouse.session import union_all
 
 BOUNDS = ("window_start", "window_end")
 
@@ -69,13 +67,18 @@ def roll_up(
 ) -> DataFrame:
     """Stack tumbling windows with their merges to ever coarser grains, named in the column ``grain``.
 
-    ``finest`` holds the windows of the first grain. Each further level is merged from the one
-    before it, so the events are aggregated only once.
+    ``finest`` holds the windows of the first grain. All levels are merged from it in one further
+    aggregation, so the events are read only once.
     """
-    levels = [finest.select(*keys, "window_start", *aggregates)]
-    for finer, coarser in pairwise(grains.values()):
-        if coarser % finer:
-            raise ValueError(f"a grain of {coarser} is not a multiple of {finer}")
-        windows = with_window(levels[-1], "window_start", coarser).groupBy(*keys, "window_start")
-        levels.append(windows.agg(*over_partials(aggregates)))
-    return union_all(level.select(F.lit(grain).alias("grain"), "*") for grain, level in zip(grains, levels))
+    finest_size = next(iter(grains.values()))
+    placed = finest
+    for grain, size in grains.items():
+        if size % finest_size:
+            raise ValueError(f"a grain of {size} is not a multiple of {finest_size}")
+        placed = placed.withColumn(f"_in_{grain}", F.window("window_start", duration_text(size)).start)
+    levels = [F.struct(F.lit(grain).alias("grain"), F.col(f"_in_{grain}").alias("window_start")) for grain in grains]
+    return (
+        placed.select(*keys, F.inline(F.array(*levels)), *aggregates)
+        .groupBy("grain", *keys, "window_start")
+        .agg(*over_partials(aggregates))
+    )

@@ -128,15 +128,15 @@ class EventTimeWindows(OrderedOperator):
             # The window of the greatest event time is always open, so the carry holds the clock.
             carried_clock = carry.agg(F.max("_latest")).scalar()
             timed = timed.withColumn("clock", F.greatest(F.col("clock"), carried_clock))
-        timed = keep(timed)
 
         window = [*self.keys, *BOUNDS]
         aggregates = {**self.aggregates, "_latest": greatest(self.clock.time)}
-        on_time = with_window(timed, self.clock.time, self.size).where(~self.clock.is_late())
-        windows = on_time.groupBy(*window).agg(*over_events(aggregates))
+        partials = keep(self._condense(timed, aggregates))
+        windows = partials.where(~F.col("_late")).select(*window, *aggregates)
         if carry is not None:
-            windows = windows.unionByName(carry).groupBy(*window).agg(*over_partials(aggregates))
-        windows = keep(windows.join(self._closings(timed), "window_end", "left"))
+            windows = windows.unionByName(carry)
+        windows = windows.groupBy(*window).agg(*over_partials(aggregates))
+        windows = windows.join(self._closings(partials), "window_end", "left")
 
         closed = F.col("watermark").isNotNull()
         return Step(
@@ -148,24 +148,36 @@ class EventTimeWindows(OrderedOperator):
         no_time = F.lit(None).cast(carry.schema["window_end"].dataType)
         return carry.drop("_latest").withColumns({"closed_at": no_time, "watermark": no_time})
 
-    def _closings(self, timed: DataFrame) -> DataFrame:
-        """For each window end that the watermark passes, the event that lifts it there.
+    def _condense(self, timed: DataFrame, aggregates: Aggregates) -> DataFrame:
+        """Aggregate by window and lateness, keeping apart each event that lifts the watermark past an end.
+
+        There is at most one such event per window, so all further work is on few rows.
+        """
+        delay = self.clock.delay
+        lifts = timed.withColumns({"closed_at": F.col(self.order[0]), "watermark": F.col(self.clock.time) - delay})
+        passes_an_end = F.col("window_start") > F.col("clock") - delay
+        lifts = with_window(lifts, "watermark", self.size).withColumn("_closes", passes_an_end)
+        closing = [F.when(F.col("_closes"), F.col(name)).alias(name) for name in ("clock", "closed_at", "watermark")]
+        return (
+            with_window(lifts, self.clock.time, self.size)
+            .groupBy(*self.keys, *BOUNDS, self.clock.is_late().alias("_late"), *closing)
+            .agg(*over_events(aggregates))
+        )
+
+    def _closings(self, partials: DataFrame) -> DataFrame:
+        """For each end of an open window that the watermark passes, the event that lifts it there.
 
         Only the window that holds the clock and the few before it that the delay keeps open can
         close, so an event has few candidates however far it moves the clock.
         """
-        time, clock, delay = F.col(self.clock.time), F.col("clock"), self.clock.delay
-        newest_end = F.col("window_end")
-        steps_back = F.explode(F.sequence(F.lit(0), F.lit(delay // self.size + 1)))
+        end, steps_back = F.col("window_end"), F.sequence(F.lit(0), F.lit(self.clock.delay // self.size + 1))
         candidates = (
-            with_window(timed.where(time > clock), "clock", self.size)
-            .withColumn("_steps_back", steps_back)
-            .withColumn("window_end", newest_end - F.lit(self.size) * F.col("_steps_back"))
-        )
-        passed = (F.col("window_end") > clock - delay) & (F.col("window_end") <= time - delay)
-        return candidates.where(passed).select(
-            "window_end", F.col(self.order[0]).alias("closed_at"), (time - delay).alias("watermark")
+            with_window(partials.select("clock", "closed_at", "watermark"), "clock", self.size)
+            .withColumn("_steps_back", F.explode(steps_back))
+            .withColumn("window_end", end - F.lit(self.size) * F.col("_steps_back"))
         )
+        passed = (end > F.col("clock") - self.clock.delay) & (end <= F.col("watermark"))
+        return candidates.where(passed).select("window_end", "closed_at", "watermark")
 
 
 @dataclass(frozen=True)

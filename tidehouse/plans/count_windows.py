@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidehouse.operators.count_windows import CountWindows, FiredWindows
-from tidehouse.plans.readings import ARRIVAL_ORDER, has, with_value
+from tidehouse.operators.readings import ARRIVAL_ORDER, has, totals, with_value
 from tidehouse.plans.workspace import Workspace
 
 # The text between a window's sum and its elements in a summary line; it reads "holds these data".
@@ -29,12 +29,12 @@ def count_window_reduce(spark: SparkSession, data_dir: str, size: int = 2) -> Da
 
 def count_window_aggregate(spark: SparkSession, data_dir: str, size: int = 5) -> DataFrame:
     """The total of every five consecutive readings of the whole stream."""
-    return _replay(spark, data_dir, _totals, size)
+    return _replay(spark, data_dir, totals, size)
 
 
 def keyed_count_window(spark: SparkSession, data_dir: str, size: int = 5) -> DataFrame:
     """The total of every five consecutive readings of each source."""
-    return _replay(spark, data_dir, _totals, size, keys=["source_id"])
+    return _replay(spark, data_dir, totals, size, keys=["source_id"])
 
 
 def count_window_apply(spark: SparkSession, data_dir: str, size: int = 5) -> DataFrame:
@@ -75,14 +75,6 @@ def keyed_sliding_count_window(spark: SparkSession, data_dir: str, size: int = 5
     return _replay(spark, data_dir, _recent, size, slide, keys=["source_id"])
 
 
-def _totals(windows: FiredWindows) -> DataFrame:
-    return windows.aggregate(
-        windows.first("event_id").alias("first_event_id"),
-        windows.last("event_id").alias("last_event_id"),
-        F.sum("value").alias("reading_sum"),
-    )
-
-
 def _recent(windows: FiredWindows) -> DataFrame:
     return windows.aggregate(
         F.max("event_no").alias("event_no"),

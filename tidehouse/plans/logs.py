@@ -28,8 +28,8 @@ def log_root_text_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def log_hourly_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log's messages as typed rows, landed in the day and hour partitions of their event time."""
     space = Workspace(spark, data_dir)
-    table = space.table("mall_log")
-    log_jobs.ingest_hourly(space.stream("mall_log"), table, space.folder / "quarantine", space.run)
+    table, quarantine = space.table("mall_log"), BatchOutput(space.folder / "quarantine")
+    log_jobs.ingest_hourly(space.stream("mall_log"), table, quarantine, space.run)
     return table.read()
 
 
@@ -52,7 +52,7 @@ def log_resend_removal(spark: SparkSession, data_dir: str) -> DataFrame:
 def log_order_master_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order fact table: one row per order, with when it was placed and paid."""
     space = Workspace(spark, data_dir)
-    return space.summarize(mall_log.order_events(_messages(space)), mall_log.OrderFacts())
+    return space.summarize(mall_log.order_events(space.stream("mall_log")), mall_log.OrderFacts())
 
 
 def log_order_detail_facts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,7 +80,7 @@ def log_window_top_items(
 ) -> DataFrame:
     """Every ten minutes, the five most viewed items of the past hour."""
     space = Workspace(spark, data_dir)
-    return space.summarize(mall_log.item_views(_messages(space)), mall_log.TopItems(size, slide, ranks))
+    return space.summarize(mall_log.item_views(space.stream("mall_log")), mall_log.TopItems(size, slide, ranks))
 
 
 def log_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,7 +104,7 @@ def global_window_trigger(spark: SparkSession, data_dir: str, firing_action: str
 
 def log_user_sessions(spark: SparkSession, data_dir: str, gap: timedelta = timedelta(minutes=30)) -> DataFrame:
     """The visits in the stored log: how each began and ended, and how many payments it held."""
-    return mall_log.visits(mall_log.messages(Workspace(spark, data_dir).export("mall_log")), gap)
+    return mall_log.visits(Workspace(spark, data_dir).export("mall_log"), gap)
 
 
 def log_offset_audit(spark: SparkSession, data_dir: str) -> DataFrame:

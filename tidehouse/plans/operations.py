@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidehouse.functions.days import day_text
-from tidehouse.loads.incremental import load_status
+from tidehouse.loads.incremental import ETL_DATE, load_status
 from tidehouse.loads.nightly import nightly_run
-from tidehouse.operators.audits import profile_days
+from tidehouse.operators.audits import load_gaps, profile_days
 from tidehouse.plans.workspace import DAY_COLUMNS, EXPORT_DATE, NUMBERED_ORDER_TABLES, Workspace
 from tidehouse.session import in_parallel, union_all
 from tidehouse.sources.seed import seed_rows
@@ -31,6 +31,15 @@ def high_watermarks(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def load_gap_report(spark: SparkSession, data_dir: str, run_date: date = EXPORT_DATE) -> DataFrame:
+    """For each warehouse table, the runs of days before the run date on which no load left a partition."""
+    space, yesterday = Workspace(spark, data_dir), day_text(run_date, -1)
+    return union_all(
+        _named(load_gaps(space.warehouse_rows(source), ETL_DATE, yesterday), "table_name", source)
+        for source in DAY_COLUMNS
+    )
+
+
 def source_day_profile(spark: SparkSession, data_dir: str, run_date: date = EXPORT_DATE) -> DataFrame:
     """For every day column of every source, whether it is fit to carry a watermark."""
     space = Workspace(spark, data_dir)

@@ -30,6 +30,18 @@ FROM status LEFT JOIN offered
 GROUP BY table_name, watermark, row_count
 """
 
+LOAD_GAP_REPORT = f"""
+WITH {_STATUS}, loads AS (
+    SELECT DISTINCT table_name, try_strptime(etl_date, '%Y%m%d')::DATE AS day FROM stored
+    WHERE {valid_day("etl_date")} AND etl_date <= '20241118'
+), linked AS (
+    SELECT *, lead(day, 1, DATE '2024-11-19') OVER (PARTITION BY table_name ORDER BY day) AS next_day FROM loads
+)
+SELECT table_name, strftime(day + 1, '%Y%m%d') AS first_missing, strftime(next_day - 1, '%Y%m%d') AS last_missing,
+    (next_day - day - 1)::INTEGER AS missing_days
+FROM linked WHERE missing_days > 0
+"""
+
 SOURCE_DAY_PROFILE = f"""
 WITH {NUMBERED_ORDERS}, day_columns(table_name, column_name) AS (
     SELECT unnest(['order_table', 'order1_table', 'order2_table', 'order3_table']), 'modified_time'

@@ -33,8 +33,9 @@ def person_json_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     space = Workspace(spark, data_dir)
     people = decode_records(space.export("person_json"), "body", [NAME, AGE], coerce=False)
     texts = people.where(F.col("age").isNotNull()).select("record_id", encode_record([NAME, AGE]).alias("json_text"))
-    (space.folder / "people").publish(texts.select("json_text"), file_format="text")
-    return texts
+    encoded = space.table("people").fill(texts).read()
+    (space.folder / "people").publish(encoded.select("json_text"), file_format="text")
+    return encoded
 
 
 def line_stream_ingest(spark: SparkSession, data_dir: str, files_per_batch: int = 100) -> DataFrame:

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from tidehouse.functions import aggregates as agg
 from tidehouse.functions.times import SECOND
+from tidehouse.operators.readings import count_and_sum, has, with_value
 from tidehouse.operators.sessions import SessionWindows
 from tidehouse.operators.time_windows import BOUNDS, TimeWindows, roll_up
-from tidehouse.plans.readings import count_and_sum, has, with_value
 from tidehouse.plans.workspace import Workspace
 from tidehouse.streaming.wall_clock import WallClockWindows, with_processing_time
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tidehouse.functions.times import SECOND
 from tidehouse.loads import late_repair
 from tidehouse.operators.delays import WaitModel, delay_quantiles
+from tidehouse.operators.readings import ARRIVAL_ORDER, count_and_sum, has, with_value
 from tidehouse.operators.time_windows import BOUNDS
 from tidehouse.operators.watermarks import (
     EventClock,
@@ -20,7 +21,6 @@ from tidehouse.operators.watermarks import (
     sweep_delays,
     trace_watermark,
 )
-from tidehouse.plans.readings import ARRIVAL_ORDER, count_and_sum, has, with_value
 from tidehouse.plans.workspace import Workspace
 from tidehouse.streaming.runs import BatchOutput
 from tidehouse.streaming.watermarked import WatermarkedSums
@@ -41,6 +41,14 @@ def monotonic_window_sum(spark: SparkSession, data_dir: str, size: timedelta = S
     return event_time_window_sum(spark, data_dir, size, delay=timedelta(0))
 
 
+def keyed_event_time_window_sum(
+    spark: SparkSession, data_dir: str, size: timedelta = SIZE, delay: timedelta = DELAY
+) -> DataFrame:
+    """Each source's window sums under the whole stream's watermark, dropping exactly the late events."""
+    windows = _closed_windows(spark, data_dir, size, delay, ends=True, keys=["source_id"])
+    return windows.drop("closed_at", "watermark")
+
+
 def window_aggregate_with_context(
     spark: SparkSession, data_dir: str, size: timedelta = SIZE, delay: timedelta = DELAY
 ) -> DataFrame:
@@ -130,7 +138,10 @@ def _recorded(space: Workspace) -> DataFrame:
     return with_value(space.export("number_events")).where(has("event_time"))
 
 
-def _closed_windows(spark: SparkSession, data_dir: str, size: timedelta, delay: timedelta, ends: bool) -> DataFrame:
+def _closed_windows(
+    spark: SparkSession, data_dir: str, size: timedelta, delay: timedelta, ends: bool, keys: Sequence[str] = ()
+) -> DataFrame:
     space = Workspace(spark, data_dir)
-    events = with_value(space.stream("number_events").drop("source_id"))
-    return space.replay(events, EventTimeWindows(_clock(delay), size, count_and_sum()), has("event_time"), ends)
+    events = with_value(space.stream("number_events").select(*keys, *ARRIVAL_ORDER, "event_time", "reading"))
+    windows = EventTimeWindows(_clock(delay), size, count_and_sum(), keys)
+    return space.replay(events, windows, has("event_time", *keys), ends)

@@ -5,12 +5,12 @@ from tidehouse.plans.common_sql import READINGS, window_start
 _EARLIER = "(ORDER BY arrival_time, event_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
 
 
-def judged_events(size: int, delay: int) -> str:
+def judged_events(size: int, delay: int, condition: str = "true") -> str:
     """Common table expressions that end in ``judged``: each event's window, clock and lateness."""
     return f"""{READINGS}, clocked AS (
     SELECT *, max(event_time) OVER {_EARLIER} AS clock, {window_start("event_time", size)} AS window_start,
         window_start + INTERVAL {size} SECOND AS window_end
-    FROM readings WHERE event_time IS NOT NULL
+    FROM readings WHERE event_time IS NOT NULL AND {condition}
 ), judged AS (
     SELECT *, clock - INTERVAL {delay} SECOND AS watermark, coalesce(window_end <= watermark, false) AS late
     FROM clocked
@@ -24,6 +24,12 @@ EVENT_TIME_WINDOW_SUM = f"WITH {judged_events(5, 2)} {_KEPT_SUMS}"
 
 MONOTONIC_WINDOW_SUM = f"WITH {judged_events(1, 0)} {_KEPT_SUMS}"
 
+KEYED_EVENT_TIME_WINDOW_SUM = f"""
+WITH {judged_events(5, 2, "source_id IS NOT NULL")}
+SELECT source_id, window_start, window_end, count(*) AS event_count, sum(value)::BIGINT AS reading_sum
+FROM judged WHERE NOT late GROUP BY ALL
+"""
+
 WINDOW_AGGREGATE_WITH_CONTEXT = f"""
 WITH {judged_events(5, 2)}, sums AS ({_KEPT_SUMS}), advances AS (
     SELECT arrival_time AS closed_at, event_time - INTERVAL 2 SECOND AS watermark

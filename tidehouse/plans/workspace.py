@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tidehouse.loads.incremental import ETL_DATE, Feed
 from tidehouse.operators.ordered import OrderedOperator
+from tidehouse.operators.readings import READING_EVENT
 from tidehouse.operators.summaries import Summary
 from tidehouse.session import in_parallel
 from tidehouse.sources.streams import TOPIC_RECORD, parquet_stream
@@ -46,10 +47,7 @@ SCHEMAS = {
     "ods_coupon_use": f"{_COUPON}, etl_date string",
     "location_lines": "line_id bigint, file_name string, dropped_at timestamp_ntz, line string",
     "person_json": "record_id bigint, body string",
-    "number_events": (
-        "event_id bigint, source_id bigint, event_time timestamp_ntz, "
-        "arrival_time timestamp_ntz, reading string"
-    ),
+    "number_events": READING_EVENT,
     "mall_log": TOPIC_RECORD,
 }
 

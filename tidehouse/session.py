@@ -50,6 +50,11 @@ def in_parallel(work: Callable[[Item], Result], items: Iterable[Item], at_once:
     return [run.result() for run in runs]
 
 
+def concurrently(*steps: Callable[[], Result]) -> list[Result]:
+    """``in_parallel`` for a few different steps."""
+    return in_parallel(lambda step: step(), steps)
+
+
 @contextmanager
 def caching() -> Iterator[Keep]:
     """Yield a function that caches a DataFrame until the block ends.

@@ -16,6 +16,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 from tidehouse.operators.audits import range_bounds
+from tidehouse.warehouse.folders import Folder
 
 log = logging.getLogger(__name__)
 
@@ -64,6 +65,13 @@ class Database:
         outer = [f"{column} <= {bounds[0]} OR {column} IS NULL", f"{column} > {bounds[-1]}"]
         return self._read(table, inner + outer)
 
+    def extract(self, table: str, output: Folder, split_by: str, slices: int) -> DataFrame:
+        """Copy a whole table to a new Parquet folder with ``read_in_ranges``, and return the copy."""
+        if output.exists():
+            raise FileExistsError(f"{output.path} already holds an extract")
+        output.publish(self.read_in_ranges(table, split_by, slices))
+        return output.read()
+
     def append(self, rows: DataFrame, table: str, column_types: Mapping[str, str] | None = None) -> None:
         """Add rows to a table in one transaction, with no key check.
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tidehouse.functions.days import day_of
 from tidehouse.operators.running import with_row_number
+from tidehouse.warehouse.folders import materialize
 
 # A drawn day is the run date plus 0 to 49 days, minus 0 to 29 days.
 DAYS_AHEAD = 50
@@ -34,7 +35,7 @@ def seed_rows(names: DataFrame, size: int, day_columns: Sequence[str], run_date:
         shift = draw(f"{column}/ahead", DAYS_AHEAD) - draw(f"{column}/back", DAYS_BACK)
         return day_of(F.date_add(F.lit(run_date.isoformat()).cast("date"), shift.cast("int")))
 
-    pool = names.select("name").where(F.col("name").isNotNull()).distinct()
+    pool = materialize(names.select("name").where(F.col("name").isNotNull()).distinct())
     ids = names.sparkSession.range(1, size + 1)
     drawn = ids.withColumn("name_no", draw("name", max(pool.count(), 1)) + 1)
     named = drawn.join(with_row_number(pool, "name_no", ["name"]), "name_no", "left")

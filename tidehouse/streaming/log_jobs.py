@@ -9,8 +9,8 @@ from tidehouse.operators import mall_log
 from tidehouse.operators.changes import latest_per_key
 from tidehouse.operators.mall_log import ARRIVAL_ORDER, RECORD_ID
 from tidehouse.operators.skew import clustered, look_up
-from tidehouse.session import Keep, caching
-from tidehouse.streaming.runs import BatchOutput, Run, wait_for
+from tidehouse.session import Keep, caching, concurrently
+from tidehouse.streaming.runs import BatchOutput, Run, batch_label
 from tidehouse.warehouse.folders import Folder
 from tidehouse.warehouse.table import Table
 
@@ -20,24 +20,34 @@ def emit_root_texts(records: DataFrame, output: Folder, run: Run) -> None:
     run.to_folder(mall_log.root_texts(records), output)
 
 
-def ingest_hourly(records: DataFrame, table: Table, quarantine: Folder, run: Run) -> None:
-    """Append messages to the day and hour of their own event time, and other records to a folder."""
+def ingest_hourly(records: DataFrame, table: Table, quarantine: BatchOutput, run: Run) -> None:
+    """Append messages to the day and hour of their own event time, and other records to a folder.
+
+    The table is created if absent, and the catalog lists every partition that a batch has filled.
+    """
     layout = ["day", "hour"]
-    rows = clustered(mall_log.hourly_rows(mall_log.messages(records)), layout)
-    wait_for(
-        run.part("messages").writer(rows).toTable(table.name, "parquet", partitionBy=layout),
-        run.part("rejects").writer(mall_log.rejects(records)).start(quarantine.path, "parquet"),
-    )
+    rejected_payload = F.when(F.col("reason").isNotNull(), F.col("payload"))
+    decoded = mall_log.decode(records).withColumn("payload", rejected_payload).drop("broker_time", "message_id")
+    table.create(mall_log.hourly_rows(decoded).schema, layout)
+
+    def handle(batch: DataFrame, batch_id: int, keep: Keep) -> None:
+        rows, label = clustered(mall_log.hourly_rows(keep(batch)), layout), batch_label(batch, batch_id)
+        concurrently(
+            lambda: table.add_files(table.stage(rows, label)),
+            lambda: quarantine.of_batch(batch_id).publish(mall_log.rejects(batch)),
+        )
+
+    run.for_each_batch(decoded, handle)
 
 
 def quarantine_rejects(records: DataFrame, table: Table, run: Run) -> None:
     """Append every record that is no message to a table, with the reason."""
-    wait_for(run.writer(mall_log.rejects(records)).toTable(table.name, "parquet"))
+    run.to_table(mall_log.rejects(mall_log.decode(records)), table)
 
 
 def append_order_lines(records: DataFrame, table: Table, run: Run) -> None:
     """Append the lines of every order message to the order detail fact table."""
-    wait_for(run.writer(mall_log.order_lines(mall_log.messages(records))).toTable(table.name, "parquet"))
+    run.to_table(mall_log.order_lines(records), table)
 
 
 def remove_resends(records: DataFrame, output: BatchOutput, run: Run) -> None:
@@ -74,7 +84,7 @@ def enrich_payments(records: DataFrame, orders: DataFrame, output: BatchOutput,
             in_warehouse = F.col("_found").isNotNull().alias("in_warehouse")
             output.of_batch(batch_id).publish(found.select(*batch.columns, in_warehouse, "name", "modified_time"))
 
-        run.for_each_batch(mall_log.payments(mall_log.messages(records)), handle)
+        run.for_each_batch(mall_log.payments(records), handle)
 
 
 def _not_yet_passed(batch: DataFrame, passed: DataFrame) -> DataFrame:

@@ -63,23 +63,18 @@ class OrderedJob:
         if (self.run.checkpoint / _ENDED).exists():
             raise RuntimeError("the stream was declared complete, but more events have come")
         state, earlier = self._states.of_batch(batch_id), self._states.of_batch(batch_id - 1)
-        events = self.screen.admit(batch, batch_id) if self.screen else batch
-        if self.check_order:
-            reached = (earlier / "position").read() if batch_id else None
-            _record_position(events, self.operator.order, reached, state / "position")
+        events = batch.where(self.screen.usable) if self.screen else batch
+        arrivals = events.select(F.struct(*self.operator.order).alias("position"))
+        if batch_id and self.check_order:
+            reached = (earlier / "position").read()
+            if not arrivals.where(F.col("position") <= reached.scalar()).isEmpty():
+                raise RuntimeError(f"batch {batch_id} holds events that arrived before those of an earlier batch")
+            arrivals = arrivals.union(reached)
 
         step = self.operator.step(events, (earlier / "carry").read() if batch_id else None, keep)
-        writes = [(self.output.of_batch(batch_id), step.results), (state / "carry", step.carry)]
-        in_parallel(lambda write: write[0].publish(write[1]), writes)
-
-
-def _record_position(events: DataFrame, order: Sequence[str], reached: DataFrame | None, record: Folder) -> None:
-    """Write the last arrival so far, or fail if the batch starts before the last one ``reached``."""
-    first, last = F.min(F.struct(*order)), F.max(F.struct(*order))
-    span = events.agg(first.alias("first"), last.alias("last"))
-    position = F.col("last")
-    if reached is not None:
-        before = reached.select("last").scalar()
-        refusal = F.raise_error("a micro-batch holds events that arrived before those of an earlier one")
-        position = F.when(F.col("first") <= before, refusal).otherwise(F.greatest(position, before))
-    record.publish(span.select(position.alias("last")))
+        writes = {self.output.of_batch(batch_id): step.results, state / "carry": step.carry}
+        if self.check_order:
+            writes[state / "position"] = arrivals.agg(F.max("position").alias("position"))
+        if self.screen:
+            writes[self.screen.set_aside.of_batch(batch_id)] = self.screen.unusable(batch)
+        in_parallel(lambda folder: folder.publish(writes[folder]), writes)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tidehouse.session import Keep, caching
 from tidehouse.warehouse.folders import Folder
+from tidehouse.warehouse.table import Table
 
 
 @dataclass(frozen=True)
@@ -24,18 +25,18 @@ class Run:
     checkpoint: Folder
     interval: str | None = None
 
-    def part(self, name: str) -> Run:
-        """The run of one query of a job that has several."""
-        return replace(self, checkpoint=self.checkpoint / name)
-
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
-        """A writer for the stream, with this run's checkpoint and trigger."""
-        trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        return stream.writeStream.option("checkpointLocation", self.checkpoint.path).trigger(**trigger)
-
     def to_folder(self, stream: DataFrame, output: Folder) -> None:
         """Append the stream to a Parquet folder. Spark's readers see each batch whole or not at all."""
-        wait_for(self.writer(stream).start(output.path, "parquet"))
+        _wait_for(self._writer(stream).start(output.path, "parquet"))
+
+    def to_table(self, stream: DataFrame, table: Table) -> None:
+        """Append the stream to a Parquet table of its own, which is created if absent."""
+        _wait_for(self._writer(stream).toTable(table.name, "parquet"))
+        table.refresh()
+
+    def to_console(self, stream: DataFrame, shown: int = 20) -> None:
+        """Print the first rows of each batch, to look at a stream before storing it."""
+        _wait_for(self._writer(stream).options(numRows=shown, truncate=False).start(format="console"))
 
     def for_each_batch(self, stream: DataFrame, handle: Callable[[DataFrame, int, Keep], None]) -> None:
         """Call ``handle`` with each micro-batch, its id and a way to cache frames during the call.
@@ -47,18 +48,17 @@ class Run:
             with caching() as keep:
                 handle(batch, batch_id, keep)
 
-        wait_for(self.writer(stream).foreachBatch(handle_batch).start())
+        _wait_for(self._writer(stream).foreachBatch(handle_batch).start())
 
+    def _writer(self, stream: DataFrame) -> DataStreamWriter:
+        trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
+        return stream.writeStream.option("checkpointLocation", self.checkpoint.path).trigger(**trigger)
 
-def wait_for(*queries: StreamingQuery) -> None:
-    """Wait until all queries have ended. If one fails or the wait is interrupted, stop the others."""
-    try:
-        running = list(queries)
-        while running:
-            running = [query for query in running if not query.awaitTermination(1)]
-    finally:
-        for query in queries:
-            query.stop()
+
+def batch_label(batch: DataFrame, batch_id: int) -> str:
+    """A name for the micro-batch being handled: the same after a restart, and shared with no other job."""
+    query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+    return f"stream-{query_id}-{batch_id}"
 
 
 @dataclass(frozen=True)
@@ -88,7 +88,13 @@ class Screen:
     usable: Column
     set_aside: BatchOutput
 
-    def admit(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """Write the batch's unusable events aside and return the rest."""
-        self.set_aside.of_batch(batch_id).publish(batch.where(~F.coalesce(self.usable, F.lit(False))))
-        return batch.where(self.usable)
+    def unusable(self, events: DataFrame) -> DataFrame:
+        """The events to set aside."""
+        return events.where(~F.coalesce(self.usable, F.lit(False)))
+
+
+def _wait_for(query: StreamingQuery) -> None:
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 
 from tidehouse.operators.summaries import Summary
 from tidehouse.session import Keep
-from tidehouse.streaming.runs import Run
+from tidehouse.streaming.runs import Run, batch_label
 from tidehouse.warehouse.folders import Generations
 from tidehouse.warehouse.table import Table, Version
 
@@ -41,8 +41,7 @@ class SummaryTable:
         def handle(batch: DataFrame, batch_id: int, keep: Keep) -> None:
             fresh = self.summary.summarize(batch)
             self.table.create(fresh.schema, [self.summary.partition_column])
-            query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-            version = Version(self.table, f"stream-{query_id}-{batch_id}")
+            version = Version(self.table, batch_label(batch, batch_id))
             written = {}
             if not version.is_staged():
                 written = self.table.stage(self._absorb(fresh, keep), version.label).partitions()

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,7 +20,7 @@ class WatermarkedSums:
 
     Spark moves this watermark only between micro-batches, so a late event may still be counted
     where ``EventTimeWindows`` would drop it. In return the events need not be put in order, and
-    they are aggregated before the shuffle. ``time`` has no zone and lies after 1970.
+    they are aggregated before the shuffle. ``time`` is a timestamp without zone.
     """
 
     time: str
@@ -34,7 +34,7 @@ class WatermarkedSums:
     def consume(self, stream: DataFrame) -> None:
         """Process the stream. Windows that are still open stay open for the next call."""
         windows = (
-            stream.withColumn(self.time, as_instant(F.col(self.time)))
+            stream.withColumn(self.time, as_instant(F.col(self.time) + self._shift))
             .withWatermark(self.time, duration_text(self.delay))
             .groupBy(*self.keys, F.window(self.time, duration_text(self.size)))
             .agg(F.count("*").alias("count"), F.sum(self.value).alias("sum"))
@@ -47,6 +47,11 @@ class WatermarkedSums:
             state = self.run.checkpoint.read(file_format="statestore")
             self.output.of_batch("end").publish(self._report(state.select("key.*", "value.*")))
 
+    @property
+    def _shift(self) -> timedelta:
+        """Whole windows by which times are moved, since Spark's watermark starts in 1970, not before."""
+        return ((date(1970, 1, 1) - date.min) // self.size + 1) * self.size
+
     def _append(self, closed: DataFrame, batch_id: int, keep: Keep) -> None:
         if self.output.of_batch("end").exists():
             raise RuntimeError("the stream was declared complete, but more events have come")
@@ -57,8 +62,8 @@ class WatermarkedSums:
     def _report(self, windows: DataFrame) -> DataFrame:
         return windows.select(
             *self.keys,
-            without_zone(F.col("window.start")).alias("window_start"),
-            without_zone(F.col("window.end")).alias("window_end"),
+            (without_zone(F.col("window.start")) - self._shift).alias("window_start"),
+            (without_zone(F.col("window.end")) - self._shift).alias("window_end"),
             F.col("count").alias("event_count"),
             F.col("sum").alias("value_sum"),
         )

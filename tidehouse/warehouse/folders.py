@@ -57,7 +57,7 @@ class Folder:
         return True
 
     def rename(self, target: Folder) -> None:
-        """Give this folder a name that is not taken yet."""
+        """Give this folder or file a name that is not taken yet."""
         if target.exists() or not self._file_system().rename(self._hadoop_path(), target._hadoop_path()):
             raise OSError(f"could not rename {self.path} to {target.path}")
 
@@ -104,3 +104,10 @@ def scratch_folder(spark: SparkSession) -> Folder:
         shared = tempfile.mkdtemp(prefix="tidehouse-")
         context.setCheckpointDir(shared)
     return Folder(spark, shared) / f"tidehouse-{uuid.uuid4().hex}"
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute rows once and keep them in a scratch folder, where they outlive their source and any executor."""
+    folder = scratch_folder(rows.sparkSession)
+    folder.publish(rows)
+    return folder.read()

@@ -149,6 +149,14 @@ class Table:
         """The partitions that some rows belong in, whether or not they exist."""
         return [tuple(row) for row in rows.select(*self.partition_columns).distinct().collect()]
 
+    def partition_folder(self, values: PartitionValues) -> Folder:
+        """Where the catalog looks for one partition's files."""
+        return Folder(self.spark, self.describe(dict(zip(self.partition_columns, values)))["location"])
+
+    def refresh(self) -> None:
+        """Make the session forget which files it has seen in the table."""
+        self.spark.catalog.refreshTable(self.name)
+
     def require_schema(self, schema: StructType) -> None:
         """Raise ``SchemaMismatch`` unless ``schema`` has this table's columns, in any order."""
         offered, stored = _column_types(schema), _column_types(self.schema)
@@ -251,6 +259,24 @@ class Table:
             self._sql("ALTER TABLE", f"SET LOCATION {_literal(version.folder.path)}")
         version.folder.mark(_SWITCHED)
 
+    def add_files(self, version: Version) -> None:
+        """Add staged rows to their partitions without rewriting what those hold.
+
+        Unlike ``append`` it is not atomic, so it suits jobs that are sure to come back to the same
+        version after a stop, as streams do. Calling it again then moves the remaining files.
+        """
+        if version.is_switched():
+            return
+        staged, listed = version.partitions(), set(self.partitions())
+        for values in staged.keys() & listed:
+            home = self.partition_folder(values)
+            if f"/{VERSIONS}/{version.label}/" not in home.path:
+                for name in staged[values].children():
+                    (staged[values] / name).rename(home / name)
+        self._switch_partitions({values: staged[values] for values in staged.keys() - listed}, set())
+        self.refresh()
+        version.folder.mark(_SWITCHED)
+
     def _switch_partitions(
         self, staged: Mapping[PartitionValues, Folder], replacing: set[PartitionValues]
     ) -> None:
