@@ -22,6 +22,7 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "8",
         # A zone with daylight saving time shows up any result that depends on the session's zone.
         "spark.sql.session.timeZone": "America/New_York",
+        "spark.sql.maxMetadataStringLength": "1000",
         "spark.sql.warehouse.dir": str(scratch / "warehouse"),
         "spark.driver.memory": "4g",
         "spark.driver.extraJavaOptions": f"-Dderby.system.home={scratch}",

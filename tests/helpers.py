@@ -62,6 +62,12 @@ def physical_plan(rows):
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def scan_metric(rows, name):
+    """Run a query without shuffles and return a metric of its scan."""
+    rows.collect()
+    return rows._jdf.queryExecution().executedPlan().collectLeaves().head().metrics().apply(name).value()
+
+
 class Inbox:
     """A folder that is read as a stream in which every delivered file is one micro-batch."""
 

@@ -44,10 +44,20 @@ class FiredWindows:
     ) -> DataFrame:
         """Combine each window's values pairwise, from first to last, into the column ``reduced``."""
         values = F.col("reduced")
-        folded = F.reduce(F.slice(values, 2, F.size(values)), values[0], combine)
+        folded = F.reduce(F.slice(values, 2, F.size(values)), values[0], lambda left, right: combine(left, right))
         gathered = self.aggregate(*aggregates, _in_order(value).alias("reduced"))
         return gathered.withColumn("reduced", folded)
 
+    def fold(
+        self,
+        value: Column | str,
+        start: Column,
+        add: Callable[[Column, Column], Column],
+        finish: Callable[[Column], Column] | None = None,
+    ) -> DataFrame:
+        """Add each window's values in order to an accumulator of any type, into the column ``folded``."""
+        return self.process(value, lambda values: [F.aggregate(values, start, add, finish).alias("folded")])
+
     def process(self, value: Column | str, rule: Callable[[Column], Sequence[Column]]) -> DataFrame:
         """One row per window, with the columns that ``rule`` makes of its array of ordered values."""
         gathered = self.aggregate(_in_order(value).alias("_values"))

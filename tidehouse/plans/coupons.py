@@ -49,6 +49,13 @@ def coupon_snapshot_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return changes.select("id", "action", "name", *COUPON_DAYS)
 
 
+def warehouse_repeat_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The coupon warehouse, cleaned of the rows that reruns and inclusive bounds loaded more than once."""
+    table = Workspace(spark, data_dir).feed("coupon_use").target
+    merges.remove_repeats(table)
+    return table.read()
+
+
 def coupon_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each day, how many coupons were got, used, paid and touched at all."""
     counts = {"got_count": "get_time", "used_count": "used_time", "paid_count": "pay_time"}

@@ -51,6 +51,11 @@ UNION ALL
 SELECT id, 'delete', name, get_time, used_time, pay_time FROM stored ANTI JOIN coupon_use USING (id)
 """
 
+WAREHOUSE_REPEAT_REMOVAL = """
+SELECT * FROM ods_coupon_use
+QUALIFY row_number() OVER (PARTITION BY id, name, get_time, used_time, pay_time ORDER BY etl_date) = 1
+"""
+
 COUPON_DAILY_SUMMARY = f"""
 SELECT day,
     count(*) FILTER (kind = 'get_time') AS got_count,

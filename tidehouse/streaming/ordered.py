@@ -49,7 +49,8 @@ class OrderedJob:
 
     def end_input(self) -> None:
         """Declare the stream complete and write the results that this releases. It takes no more events."""
-        self.run.checkpoint.mark(_ENDED)
+        if not (self.run.checkpoint / _ENDED).exists():
+            self.run.checkpoint.mark(_ENDED)
         if batch_ids := self._states.batch_ids():
             rest = self.operator.flush((self._states.of_batch(batch_ids[-1]) / "carry").read())
             if rest is not None:

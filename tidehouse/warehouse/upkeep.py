@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from tidehouse.operators.skew import clustered
-from tidehouse.warehouse.table import VERSIONS, PartitionValues, Table
+from tidehouse.warehouse.table import VERSIONS, PartitionValues, Table, Version
 
 
 def compact(table: Table, small_file_bytes: int = 16 * 2**20) -> list[PartitionValues]:
@@ -27,7 +27,7 @@ def compact(table: Table, small_file_bytes: int = 16 * 2**20) -> list[PartitionV
 
 
 def unused_folders(table: Table) -> list[str]:
-    """The staged folders that the catalog does not point into: superseded content and abandoned attempts.
+    """The staged folders that the catalog does not point to: superseded content and abandoned attempts.
 
     The library leaves it to the table's owner to delete them. That is safe once the last job on
     the table has finished and no query that began before it is still running.
@@ -36,6 +36,8 @@ def unused_folders(table: Table) -> list[str]:
         locations = [table.partition_folder(values).path for values in table.partitions()]
     else:
         locations = [table.describe()["location"]]
-    in_use = {location.rpartition(f"/{VERSIONS}/")[2].partition("/")[0] for location in locations}
-    versions = table.home / VERSIONS
-    return [(versions / label).path for label in versions.children() if label not in in_use]
+    # Only the folders with rows are named. The marker beside them must stay, as it keeps a
+    # labelled load from being repeated.
+    versions = (Version(table, label) for label in (table.home / VERSIONS).children())
+    staged = {folder.path for version in versions for folder in version.partitions().values()}
+    return sorted(staged.difference(locations))
