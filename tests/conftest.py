@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 
 from tests import odd_tables
-from tests.helpers import Inbox, Stops
+from tests.helpers import SHORT_LIVED_JVM, Inbox, Stops
 from tidehouse.session import build_session
 from tidehouse.streaming.runs import Run
 from tidehouse.warehouse.catalog import create_database
@@ -25,7 +25,7 @@ def spark(tmp_path_factory):
         "spark.sql.maxMetadataStringLength": "1000",
         "spark.sql.warehouse.dir": str(scratch / "warehouse"),
         "spark.driver.memory": "4g",
-        "spark.driver.extraJavaOptions": f"-Dderby.system.home={scratch}",
+        "spark.driver.extraJavaOptions": f"{SHORT_LIVED_JVM} -Dderby.system.home={scratch}",
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("tidehouse-tests", "local[*]", settings)

@@ -2,6 +2,7 @@
 
 import itertools
 import os
+import sys
 import threading
 import time
 from collections import Counter
@@ -18,6 +19,10 @@ from tidehouse.sources.streams import parquet_stream
 from tidehouse.warehouse.folders import Folder
 from tidehouse.warehouse.table import Table
 
+# Tiny jobs do not repay the optimizing compiler, and Hadoop starts a process for every local file.
+SHORT_LIVED_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=768m" + (
+    " -Djdk.lang.Process.launchMechanism=VFORK" if sys.platform == "linux" else ""
+)
 ARROW_TYPES = {
     "bigint": pa.int64(),
     "int": pa.int32(),

@@ -74,6 +74,52 @@ def test_loads_and_reports_on_a_file_source(spark, tidehouse, new_table, tmp_pat
     assert all(text in printed for text in ("first_missing", "surplus_rows", "etl_date=20241117", "is_partition"))
 
 
+def test_current_snapshot_and_history_tables_follow_their_source(spark, tidehouse, new_table, tmp_path):
+    target, config = new_table().name, tmp_path / "feeds.toml"
+    for number, rows in enumerate([[(1, "20241116"), (2, "20241116")], [(1, "20241117")]]):
+        source = f"{tmp_path}/source{number}"
+        frame(spark, rows, "id bigint, modified_time string").write.parquet(source)
+        config.write_text(f'[[feeds]]\nsource = "orders"\ntarget = "{target}"\npath = "{source}"\n')
+        for command in ("upsert-current", "merge-snapshot", "merge-history"):
+            tidehouse(f"{command} {config}")
+    assert bag(spark.table(f"{target}_current")) == bag([(1, "20241117"), (2, "20241116")])
+    assert bag(spark.table(f"{target}_snapshot")) == bag([(1, "20241117")])
+    assert bag(spark.table(f"{target}_history")) == bag(
+        [(1, "20241116", "20241117", 1), (1, "20241117", None, 2), (2, "20241116", None, 1)]
+    )
+
+
+def test_text_is_loaded_into_a_partition_and_copied_to_another(spark, tidehouse, new_table, tmp_path):
+    table = new_table().create(frame(spark, [], "id int, day string, hour string").schema, ["day", "hour"])
+    (tmp_path / "ids.txt").write_text("7\n")
+    tidehouse(f"load-text {table.name} {tmp_path}/ids.txt --partition day=06/hour=01")
+    tidehouse(f"copy-partition {table.name} --from-partition day=06 --partition day=07/hour=02")
+    assert bag(table.read()) == bag([(7, "06", "01"), (7, "07", "02")])
+
+
+def test_json_lines_are_decoded_and_encoded_under_other_names(spark, tidehouse, tmp_path):
+    # The second line is cut off for the test.
+    (tmp_path / "people.json").write_text('{"name2":"Ann","age2":"30"}\n{"name2":\n')
+    decoding = f"decode-json {tmp_path}/people.json {tmp_path}/rows name2:name:string age2:age:int"
+    tidehouse(decoding)
+    tidehouse(f"encode-json {tmp_path}/rows/decoded=true {tmp_path}/lines years:age:int who:name:string")
+    assert bag(spark.read.text(f"{tmp_path}/lines")) == bag([('{"years":30,"who":"Ann"}',)])
+    assert bag(spark.read.parquet(f"{tmp_path}/rows/decoded=false")) == bag([('{"name2":', None, None)])
+    with pytest.raises(FileExistsError):
+        tidehouse(decoding)
+
+
+@pytest.mark.parametrize(
+    "command, sums",
+    [("running-sums --size 5 --by-source --hourly", [10, 35]), ("session-sums --time processed_at --show", [45])],
+)
+def test_result_table_commands(tidehouse, folder, new_table, new_inbox, command, sums):
+    inbox = new_inbox(READING_EVENT).deliver([(digit, 1, at(digit), at(digit), str(digit)) for digit in range(10)])
+    table = new_table()
+    tidehouse(f"{command} {inbox.path} {table.name} --checkpoint {folder.path}/progress")
+    assert sorted(row.reading_sum for row in table.read().collect()) == sums
+
+
 @pytest.mark.parametrize("command", ["window-sums --end-of-input", "count-sums --by-source"])
 def test_window_commands(tidehouse, folder, new_inbox, command):
     digits = [(digit, 1, at(digit), at(digit), str(digit)) for digit in range(10)]

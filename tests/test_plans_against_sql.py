@@ -1,5 +1,6 @@
 """Every plan with a fixed result gives exactly what its DuckDB statement gives."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 
 import pytest
@@ -15,10 +16,27 @@ STATEMENTS = {
 }
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, data_dirs):
+    """The coming result of each selected test's plan. They run side by side, as one leaves most cores idle."""
+    selected = [
+        (item.callspec.params["name"], data_dirs[item.callspec.params["data_dir"]])
+        for item in request.session.items
+        if item.function is test_plan_matches_its_statement
+    ]
+
+    def compute(name, data_dir):
+        return PLANS[name](spark.newSession(), data_dir).toArrow()
+
+    with ThreadPoolExecutor(6) as pool:
+        yield {case: pool.submit(compute, *case) for case in selected}
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_plan_matches_its_statement(spark, data_dir, name):
+def test_plan_matches_its_statement(results, data_dir, name):
     connection = connect(data_dir)
-    computed = connection.from_arrow(PLANS[name](spark, data_dir).toArrow())
+    computed = connection.from_arrow(results[name, data_dir].result())
     connection.execute(f"CREATE TABLE expected AS {STATEMENTS[name]}")
     expected = connection.table("expected")
 

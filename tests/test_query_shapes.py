@@ -2,10 +2,11 @@
 
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import bag, physical_plan, scan_metric
-from tidehouse.operators import skew
+from tidehouse.operators import mall_log, skew
 from tidehouse.plans import logs, operations, orders, partitions, watermarks
 
 
@@ -32,6 +33,13 @@ def test_a_global_running_value_shuffles_the_events_once_by_slice(spark, data_di
     assert len(event_windows) == 1 and "windowspecdefinition(_slice" in event_windows[0]
 
 
+def test_lateness_is_judged_without_moving_or_sorting_the_events(spark, data_dirs):
+    plan = physical_plan(watermarks.watermark_delay_sweep(spark, data_dirs["odd"]))
+    up_to_the_first_aggregate = plan[plan.rindex("HashAggregate") :]
+    assert "BroadcastHashJoin" in up_to_the_first_aggregate
+    assert not re.search(r"Sort |Window |\bExchange ", up_to_the_first_aggregate)
+
+
 def test_top_items_are_cut_before_the_shuffle(spark, data_dirs):
     plan = physical_plan(logs.log_window_top_items(spark, data_dirs["odd"]))
     assert re.search(r"WindowGroupLimit .* Partial", plan)
@@ -43,6 +51,12 @@ def test_decoding_needs_no_python_and_no_filter_parses_again(spark, data_dirs):
     assert not [line for line in plan.splitlines() if "Filter " in line and "parseJson" in line]
 
 
+def test_decoding_generates_no_method_that_is_too_long_for_the_jvm_to_compile(spark, data_dirs, capsys):
+    records = spark.read.parquet(f"{data_dirs['odd']}/mall_log.parquet")
+    mall_log.hourly_rows(mall_log.decode(records, *mall_log.DETAILS)).explain("codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8000
+
+
 def test_changed_keys_are_broadcast_only_within_the_limit(spark, monkeypatch):
     stored, changed = spark.range(1000), spark.range(10)
     affected, others = skew.split_by_keys(stored, changed, ["id"])
@@ -55,11 +69,16 @@ def test_changed_keys_are_broadcast_only_within_the_limit(spark, monkeypatch):
     assert "Broadcast" not in physical_plan(affected)
 
 
-def test_a_lookup_joins_facts_on_key_and_salt(spark):
+@pytest.mark.parametrize(
+    "broadcast_bytes, join",
+    [(100, r"Join \[key#\d+L, _salt#\d+L\].*LeftOuter"), (skew.BROADCAST_BYTES, r"BroadcastHashJoin \[key#\d+L\]")],
+)
+def test_a_lookup_is_salted_unless_its_dimension_is_measured_small(spark, monkeypatch, broadcast_bytes, join):
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", broadcast_bytes)
     key = F.when(F.col("id") % 3 == 0, 7).when(F.col("id") % 3 == 1, -F.col("id"))
     facts = spark.range(3000).withColumn("key", key)
-    joined = skew.look_up(facts, spark.range(10).selectExpr("id AS key", "id * 2 AS double"), "key", ["id"])
-    assert re.search(r"Join \[key#\d+L, _salt#\d+L\].*LeftOuter", physical_plan(joined))
+    joined = skew.Lookup(spark.range(10).selectExpr("id AS key", "id * 2 AS double"), "key").attach(facts, ["id"])
+    assert re.search(join, physical_plan(joined))
     assert bag(joined.select("double")) == {(14,): 1000, (None,): 2000}
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.helpers import at, bag, frame
 from tidehouse.functions import aggregates as agg
+from tidehouse.functions.days import day_and_hour_of, day_of
 from tidehouse.functions.times import SECOND
 from tidehouse.operators.sessions import SessionWindows
 from tidehouse.operators.time_windows import TimeWindows, roll_up
@@ -53,8 +54,15 @@ def test_a_filter_on_session_bounds_does_not_split_sessions(spark):
     assert sessions.where(F.second("session_start") > 40).isEmpty()
 
 
+def test_a_session_continues_after_a_cell_that_straddles_midnight(spark):
+    events = frame(spark, events_at(DAY - 1, DAY + 10, DAY + 23), SCHEMA)
+    sessions = SessionWindows("time", 13 * SECOND, {"events": agg.count()}).over(events)
+    assert sessions.collect() == [(at(DAY - 1), at(DAY + 36), 3)]
+
+
+@pytest.mark.parametrize("period_of", [day_of, day_and_hour_of])
 @pytest.mark.parametrize("gap", [7, 3_600, DAY, 3 * DAY])
-def test_sessions_run_across_days(spark, gap):
+def test_sessions_run_across_periods(spark, gap, period_of):
     draw, seconds = random.Random(gap), [DAY - 20 * gap]
     for _ in range(80):
         seconds.append(seconds[-1] + draw.choice([0, 1, gap // 2, gap, gap, gap, gap + 1]))
@@ -65,7 +73,7 @@ def test_sessions_run_across_days(spark, gap):
         runs[-1].append(second)
 
     events = frame(spark, events_at(*seconds) + events_at(*seconds, key=None), SCHEMA)
-    sessions = SessionWindows("time", gap * SECOND, total(), ["key"]).over(events)
+    sessions = SessionWindows("time", gap * SECOND, total(), ["key"], period_of).over(events)
     assert bag(sessions) == bag((key, at(run[0]), at(run[-1] + gap), sum(run)) for run in runs for key in ("k", None))
 
 
@@ -91,8 +99,18 @@ def test_a_batch_rewrites_only_its_days_and_old_versions_go(new_table, run, new_
     results = SummaryTable(TimeWindows("time", 5 * SECOND, total()), new_table(), versions_kept=2)
     results.consume(inbox.stream(), run)
     assert sorted(row.total for row in results.read().collect()) == [1, 4 * DAY]
-    stored = sorted(path.name for path in tmp_path.glob("warehouse/**/day=*"))
-    assert stored == ["day=19700101", "day=19700102", "day=19700102"]
+    stored = sorted(path.name for path in tmp_path.glob("warehouse/**/period=*"))
+    assert stored == ["period=19700101", "period=19700102", "period=19700102"]
+
+
+def test_a_busy_stream_can_keep_its_results_by_the_hour(new_table, run, new_inbox):
+    inbox = new_inbox(SCHEMA).deliver(events_at(1, 3_600))
+    results = SummaryTable(TimeWindows("time", 5 * SECOND, total(), period_of=day_and_hour_of), new_table())
+    results.consume(inbox.stream(), run)
+    first_hour = results.table.partition_folder(("1970010100",))
+    results.consume(inbox.deliver(events_at(3_601)).stream(), run)
+    assert results.table.partition_folder(("1970010100",)) == first_hour
+    assert sorted(row.total for row in results.read().collect()) == [1, 7_201]
 
 
 def test_elements_of_a_window_gather_across_batches(new_table, run, new_inbox):

@@ -57,6 +57,8 @@ def test_literal_rows_are_inserted_beside_the_existing_files(spark, new_table):
     table.insert_values([(1, "a"), (2**40, "'); --"), (None, None)])
     assert bag(table.read()) == bag([(1, "a"), (1, "a"), (2**40, "'); --"), (None, None)])
     assert files < set(table.read().inputFiles())
+    with pytest.raises(SchemaMismatch):
+        table.insert_values([(1,), (2, 3, 4)])
 
 
 def test_text_files_add_to_their_partition_and_stay_in_place(new_table, tmp_path):

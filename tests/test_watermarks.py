@@ -10,7 +10,10 @@ from tests.helpers import at, bag, frame
 from tidehouse.functions import aggregates as agg
 from tidehouse.functions.times import SECOND
 from tidehouse.loads import late_repair
-from tidehouse.operators.watermarks import EventClock, EventTimeWindows, PeriodicWatermarks, find_late_events
+from tidehouse.operators import running, skew
+from tidehouse.operators.lateness import EventTimeWindows
+from tidehouse.operators.watermarks import EventClock, PeriodicWatermarks, find_late_events
+from tidehouse.sources.streams import recorded_stream
 from tidehouse.streaming.ordered import OrderedJob
 from tidehouse.streaming.runs import BatchOutput
 from tidehouse.streaming.watermarked import WatermarkedSums
@@ -69,6 +72,18 @@ def test_windows_and_their_closings_do_not_depend_on_the_batches(folder, run, ne
     assert bag(job.output.read()) == bag(one_by_one(disordered(60), size, delay))
 
 
+def test_closings_need_fit_neither_one_slice_nor_a_broadcast(spark, folder, run, monkeypatch):
+    monkeypatch.setattr(running, "SPACINGS_PER_SLICE", 2)
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", 0)
+    events = frame(spark, random.Random(0).sample(events_at(*disordered(60)), 60), SCHEMA)
+    job = OrderedJob(sums(3, 4), BatchOutput(folder / "out"), run)
+    for _ in range(2):
+        job.consume(recorded_stream(events, ["arrival", "id"], folder / "recording", batches=2, files_per_batch=3))
+    job.end_input()
+    assert job.output.batch_ids() == [0, 1]
+    assert bag(job.output.read()) == bag(one_by_one(disordered(60), 3, 4))
+
+
 def test_each_window_is_written_once_despite_stops(folder, run, new_inbox, stops):
     events = events_at(*disordered(20))
     inbox = new_inbox(SCHEMA).deliver(events[:9], events[9:])

@@ -6,8 +6,8 @@ import argparse
 import logging
 from collections.abc import Sequence
 
-from tidehouse.cli import loads, streams, tables
-from tidehouse.session import build_session
+from tidehouse.cli import loads, records, streams, tables
+from tidehouse.session import HIVE_SETTINGS, build_session
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -15,7 +15,7 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tidehouse", description="Warehouse loads and stream windows on Spark.")
     parser.add_argument("--hive", action="store_true", help="keep tables in the Hive metastore")
     commands = parser.add_subparsers(dest="command", metavar="command", required=True)
-    for group in (loads, tables, streams):
+    for group in (loads, tables, streams, records):
         group.add_commands(commands)
     return parser
 
@@ -25,5 +25,4 @@ def main(arguments: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("tidehouse").setLevel(logging.INFO)
-    settings = {"spark.sql.catalogImplementation": "hive"} if args.hive else {}
-    args.job(build_session(f"tidehouse {args.command}", settings=settings), args)
+    args.job(build_session(f"tidehouse {args.command}", settings=HIVE_SETTINGS if args.hive else {}), args)

@@ -9,13 +9,13 @@ from pyspark.sql import SparkSession
 
 from tidehouse.cli.common import Commands, Job, add_command, show
 from tidehouse.functions.days import day_text
-from tidehouse.loads import incremental, replay, rules
+from tidehouse.loads import incremental, merges, replay, rules
 from tidehouse.loads.config import LoadConfig
 from tidehouse.loads.incremental import ETL_DATE, Feed
 from tidehouse.loads.nightly import nightly_run
 from tidehouse.operators import audits
 from tidehouse.session import in_parallel
-from tidehouse.sources.seed import seed_rows
+from tidehouse.sources.seed import DAYS_AHEAD, DAYS_BACK, seed_rows
 from tidehouse.warehouse.folders import Folder
 from tidehouse.warehouse.table import Table
 
@@ -52,7 +52,7 @@ def nightly(spark: SparkSession, args: Namespace) -> None:
 def validated_load(spark: SparkSession, args: Namespace) -> None:
     """Load valid days only, and keep the other rows in the table <target>_quarantine."""
     for feed in _feeds(spark, args):
-        judged = incremental.validated_load(feed, Table(spark, f"{feed.target.name}_quarantine"), args.run_date)
+        judged = incremental.validated_load(feed, _beside(feed, "quarantine"), args.run_date)
         show(judged.groupBy("outcome").count(), feed.name)
 
 
@@ -76,6 +76,29 @@ def reload_days(spark: SparkSession, args: Namespace) -> None:
     in_parallel(lambda feed: replay.reload_days(feed, args.first_day, args.last_day), _feeds(spark, args))
 
 
+def upsert_current(spark: SparkSession, args: Namespace) -> None:
+    """Upsert the source rows above its watermark into <target>_current, which holds each key's latest row."""
+    for feed in _feeds(spark, args):
+        current = _beside(feed, "current").create(feed.source.schema)
+        rule = rules.LatestDayAbove(feed.day_columns, until=day_text(args.run_date, -1))
+        increment = feed.source.where(rule.is_new(rule.watermark(current.read())))
+        merges.upsert_current(current, increment, args.keys, feed.day_columns)
+
+
+def merge_snapshot(spark: SparkSession, args: Namespace) -> None:
+    """Make <target>_snapshot equal its source, and log the inserts, updates and deletes in <target>_changes."""
+    for feed in _feeds(spark, args):
+        current = _beside(feed, "snapshot").create(feed.source.schema)
+        logged = merges.merge_snapshot(current, feed.source, _beside(feed, "changes"), args.keys)
+        show(logged.groupBy("action").count(), feed.name)
+
+
+def merge_history(spark: SparkSession, args: Namespace) -> None:
+    """Merge the source into <target>_history, which says from when to when each state of a key held."""
+    for feed in _feeds(spark, args):
+        merges.merge_history(_beside(feed, "history"), feed.source, args.keys, feed.day_column)
+
+
 def status(spark: SparkSession, args: Namespace) -> None:
     """Show how far each table is loaded, its missed days, and how clean its source's days are."""
     for feed in _feeds(spark, args):
@@ -99,13 +122,16 @@ def extract(spark: SparkSession, args: Namespace) -> None:
 
 
 def seed(spark: SparkSession, args: Namespace) -> None:
-    """Replace the named source tables of the database with generated rows."""
+    """Replace the rows of the named source tables with generated ones, or add generated rows to them."""
     if not args.only:
-        raise ValueError("seeding replaces source tables, so name each of them with --only")
+        raise ValueError("seeding changes source tables, so name each of them with --only")
     config, names = LoadConfig.read(args.config, args.only), spark.read.text(args.names).toDF("name")
+    database = config.connect(spark)
+    write = database.append if args.append else database.overwrite
     for entry in config.entries:
-        rows = seed_rows(names, args.rows, entry.day_columns, args.run_date, f"{args.seed}/{entry.source}")
-        config.connect(spark).overwrite(rows, entry.source, dict.fromkeys(entry.day_columns, "VARCHAR(8)"))
+        draws = f"{args.seed}/{entry.source}"
+        rows = seed_rows(names, args.rows, entry.day_columns, args.run_date, draws, args.days_ahead, args.days_back)
+        write(rows, entry.source, dict.fromkeys(entry.day_columns, "VARCHAR(8)"))
 
 
 def add_commands(commands: Commands) -> None:
@@ -130,6 +156,8 @@ def add_commands(commands: Commands) -> None:
     for parser in map(add, (backfill, catch_up, reload_days)):
         parser.add_argument("--first-day", type=_day, required=True)
         parser.add_argument("--last-day", type=_day, required=True)
+    for parser in map(add, (upsert_current, merge_snapshot, merge_history)):
+        parser.add_argument("--keys", nargs="+", default=["id"], metavar="COLUMN", help="default: id")
     add(status)
     add(reconcile)
     extracting = add(extract)
@@ -139,12 +167,19 @@ def add_commands(commands: Commands) -> None:
     seeding.add_argument("--names", required=True, help="text files with one name per line")
     seeding.add_argument("--rows", type=int, default=500)
     seeding.add_argument("--seed", type=int, default=0)
+    seeding.add_argument("--days-ahead", type=int, default=DAYS_AHEAD, help="most days added to the run date")
+    seeding.add_argument("--days-back", type=int, default=DAYS_BACK, help="most days then taken off again")
+    seeding.add_argument("--append", action="store_true", help="keep the rows that the tables hold")
 
 
 def _feeds(spark: SparkSession, args: Namespace) -> list[Feed]:
     return LoadConfig.read(args.config, args.only).feeds(spark)
 
 
+def _beside(feed: Feed, suffix: str) -> Table:
+    return Table(feed.target.spark, f"{feed.target.name}_{suffix}")
+
+
 def _rule(feed: Feed, args: Namespace) -> rules.WatermarkRule:
     return RULES[args.rule](feed.day_columns, args.until)
 

@@ -7,16 +7,22 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidehouse.cli.common import Commands, Job, add_command
+from tidehouse.cli.common import Commands, Job, add_command, show
+from tidehouse.functions.days import day_and_hour_of, day_of
 from tidehouse.operators import mall_log, readings
 from tidehouse.operators.count_windows import CountWindows
+from tidehouse.operators.lateness import EventTimeWindows
 from tidehouse.operators.ordered import OrderedOperator
-from tidehouse.operators.watermarks import EventClock, EventTimeWindows
+from tidehouse.operators.sessions import SessionWindows
+from tidehouse.operators.summaries import Summary
+from tidehouse.operators.time_windows import TimeWindows
+from tidehouse.operators.watermarks import EventClock
 from tidehouse.sources.streams import TOPIC_RECORD, line_stream, parquet_stream, topic_stream
 from tidehouse.streaming import lines, log_jobs
 from tidehouse.streaming.ordered import OrderedJob
 from tidehouse.streaming.runs import BatchOutput, Run, Screen
 from tidehouse.streaming.summary_tables import SummaryTable
+from tidehouse.streaming.wall_clock import PROCESSED_AT, with_processing_time
 from tidehouse.warehouse.folders import Folder
 from tidehouse.warehouse.table import Table
 
@@ -37,6 +43,18 @@ def count_sums(spark: SparkSession, args: Namespace) -> None:
     _run_in_order(spark, args, CountWindows(args.size, readings.totals, readings.ARRIVAL_ORDER, args.keys, args.slide))
 
 
+def running_sums(spark: SparkSession, args: Namespace) -> None:
+    """Keep sums of readings in tumbling or sliding time windows up to date, however late an event comes."""
+    sums = readings.count_and_sum()
+    _keep_up_to_date(spark, args, TimeWindows(args.time, args.size, sums, args.keys, args.slide, args.period_of))
+
+
+def session_sums(spark: SparkSession, args: Namespace) -> None:
+    """Keep sums of readings in sessions up to date, merging the sessions that a late event bridges."""
+    sums = readings.count_and_sum()
+    _keep_up_to_date(spark, args, SessionWindows(args.time, args.gap, sums, args.keys, args.period_of))
+
+
 def log_root_texts(spark: SparkSession, args: Namespace) -> None:
     """Write the text of each record's JSON root to a folder, or print it if the output is -."""
     if args.output == "-":
@@ -51,6 +69,11 @@ def log_ingest(spark: SparkSession, args: Namespace) -> None:
     log_jobs.ingest_hourly(_records(spark, args), Table(spark, args.output), quarantine, _run(spark, args))
 
 
+def log_rejects(spark: SparkSession, args: Namespace) -> None:
+    """Append the log's records that are no message to a table, with the reason."""
+    log_jobs.quarantine_rejects(_records(spark, args), Table(spark, args.output), _run(spark, args))
+
+
 def log_remove_resends(spark: SparkSession, args: Namespace) -> None:
     """Write each of the log's messages to a folder once."""
     log_jobs.remove_resends(_records(spark, args), BatchOutput(Folder(spark, args.output)), _run(spark, args))
@@ -67,35 +90,64 @@ def log_order_lines(spark: SparkSession, args: Namespace) -> None:
     log_jobs.append_order_lines(_records(spark, args), Table(spark, args.output), _run(spark, args))
 
 
+def log_payments(spark: SparkSession, args: Namespace) -> None:
+    """Write each of the log's payments to a folder, with the latest warehouse state of its order."""
+    output = BatchOutput(Folder(spark, args.output))
+    log_jobs.enrich_payments(_records(spark, args), spark.table(args.orders), output, _run(spark, args))
+
+
 def add_commands(commands: Commands) -> None:
     """Add this module's commands to the command line."""
+    _add_stream_command(commands, relay_lines, "folder of text files")
+    _add_window_commands(commands)
+    _add_log_commands(commands)
+
+
+def _add_stream_command(commands: Commands, job: Job, source: str) -> ArgumentParser:
+    parser = add_command(commands, job)
+    parser.add_argument("input", help=source)
+    parser.add_argument("output")
+    parser.add_argument("--checkpoint", required=True, help="folder in which the job records its progress")
+    parser.add_argument("--interval", help='keep running, with a batch every "10 seconds" or so')
+    parser.add_argument("--limit", type=int, help="most files, or records of a topic, in one batch")
+    return parser
 
-    def add(job: Job, source: str) -> ArgumentParser:
-        parser = add_command(commands, job)
-        parser.add_argument("input", help=source)
-        parser.add_argument("output")
-        parser.add_argument("--checkpoint", required=True, help="folder in which the job records its progress")
-        parser.add_argument("--interval", help='keep running, with a batch every "10 seconds" or so')
-        parser.add_argument("--limit", type=int, help="most files, or records of a topic, in one batch")
-        return parser
 
-    add(relay_lines, "folder of text files")
+def _add_window_commands(commands: Commands) -> None:
+    def add(job: Job) -> ArgumentParser:
+        parser = _add_stream_command(commands, job, "folder of readings in Parquet")
+        parser.add_argument("--by-source", dest="keys", action="store_const", const=["source_id"], default=[])
+        return parser
 
-    timed, counted = (add(job, "folder of readings in Parquet") for job in (window_sums, count_sums))
+    timed, counted, running, sessions = map(add, (window_sums, count_sums, running_sums, session_sums))
     timed.add_argument("--size", type=_seconds, default="5", help="in seconds")
     timed.add_argument("--delay", type=_seconds, default="2", help="seconds to wait for stragglers")
     counted.add_argument("--size", type=int, default=5, help="in events")
     counted.add_argument("--slide", type=int, help="events between two windows; default: the size")
     for parser in (timed, counted):
-        parser.add_argument("--by-source", dest="keys", action="store_const", const=["source_id"], default=[])
         parser.add_argument("--set-aside", required=True, help="folder for the events that cannot take part")
         parser.add_argument("--end-of-input", action="store_true", help="no more events will come")
 
-    for job in (log_root_texts, log_ingest, log_remove_resends, log_order_facts, log_order_lines):
-        parser = add(job, "folder of records in Parquet or, with --brokers, a topic")
+    running.add_argument("--size", type=_seconds, default="10", help="in seconds")
+    running.add_argument("--slide", type=_seconds, help="seconds between two windows; default: the size")
+    sessions.add_argument("--gap", type=_seconds, default="10", help="longest silence within a session, in seconds")
+    for parser in (running, sessions):
+        parser.add_argument("--time", choices=("event_time", "arrival_time", PROCESSED_AT), default="event_time")
+        parser.add_argument("--hourly", dest="period_of", action="store_const", const=day_and_hour_of, default=day_of)
+        parser.add_argument("--show", action="store_true", help="print windows once the input is worked off")
+
+
+def _add_log_commands(commands: Commands) -> None:
+    def add(job: Job) -> ArgumentParser:
+        parser = _add_stream_command(commands, job, "folder of records in Parquet or, with --brokers, a topic")
         parser.add_argument("--brokers", help="Kafka bootstrap servers")
-        if job is log_ingest:
-            parser.add_argument("--quarantine", required=True, help="folder for the records that are no message")
+        parser.add_argument("--group", help="Kafka consumer group; default: one of the job's own")
+        return parser
+
+    for job in (log_root_texts, log_rejects, log_remove_resends, log_order_facts, log_order_lines):
+        add(job)
+    add(log_ingest).add_argument("--quarantine", required=True, help="folder for the records that are no message")
+    add(log_payments).add_argument("--orders", required=True, help="the warehouse table of orders")
 
 
 def _run(spark: SparkSession, args: Namespace) -> Run:
@@ -104,14 +156,27 @@ def _run(spark: SparkSession, args: Namespace) -> Run:
 
 def _records(spark: SparkSession, args: Namespace) -> DataFrame:
     if args.brokers:
-        return topic_stream(spark, args.brokers, args.input, args.limit)
+        group = {"kafka.group.id": args.group} if args.group else {}
+        return topic_stream(spark, args.brokers, args.input, args.limit, **group)
     return parquet_stream(spark, args.input, TOPIC_RECORD, args.limit)
 
 
+def _readings(spark: SparkSession, args: Namespace) -> DataFrame:
+    return readings.with_value(parquet_stream(spark, args.input, readings.READING_EVENT, args.limit))
+
+
+def _keep_up_to_date(spark: SparkSession, args: Namespace, windows: Summary) -> None:
+    events = with_processing_time(_readings(spark, args)).where(readings.has(args.time, *args.keys))
+    results = SummaryTable(windows, Table(spark, args.output))
+    results.consume(events.select(*args.keys, args.time, "value"), _run(spark, args))
+    if args.show:
+        show(results.read())
+
+
 def _run_in_order(spark: SparkSession, args: Namespace, operator: OrderedOperator, *required: str) -> None:
     screen = Screen(readings.has(*required, *args.keys), BatchOutput(Folder(spark, args.set_aside)))
     job = OrderedJob(operator, BatchOutput(Folder(spark, args.output)), _run(spark, args), screen)
-    job.consume(readings.with_value(parquet_stream(spark, args.input, readings.READING_EVENT, args.limit)))
+    job.consume(_readings(spark, args))
     if args.end_of_input:
         job.end_input()
 

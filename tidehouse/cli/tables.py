@@ -8,6 +8,7 @@ from pyspark.sql import SparkSession
 
 from tidehouse.cli.common import Commands, add_command, show
 from tidehouse.loads import merges
+from tidehouse.loads.config import LoadConfig
 from tidehouse.plans.catalogue import all_plans
 from tidehouse.sources.text_files import load_delimited
 from tidehouse.warehouse import upkeep
@@ -17,8 +18,14 @@ from tidehouse.warehouse.table import Table
 
 def load_text(spark: SparkSession, args: Namespace) -> None:
     """Add the lines of delimited text files to one partition of a table."""
-    partition = dict(level.split("=", 1) for level in args.partition.split("/"))
-    load_delimited(Table(spark, args.table), args.path, partition, args.separator)
+    load_delimited(Table(spark, args.table), args.path, args.partition, args.separator)
+
+
+def copy_partition(spark: SparkSession, args: Namespace) -> None:
+    """Replace one partition with the rows of another, of the same table or of a different one."""
+    source = Table(spark, args.from_table or args.table)
+    rows = source.read_partition(args.from_partition).drop(*source.partition_columns)
+    Table(spark, args.table).overwrite_partition(rows, args.partition)
 
 
 def show_partitions(spark: SparkSession, args: Namespace) -> None:
@@ -49,7 +56,8 @@ def unused_folders(spark: SparkSession, args: Namespace) -> None:
 
 def plan(spark: SparkSession, args: Namespace) -> None:
     """Rehearse a job on a folder of exported tables and show or save its result."""
-    result = all_plans()[args.name](spark, args.data_dir)
+    options = {"database": LoadConfig.read(args.database).connect(spark)} if args.database else {}
+    result = all_plans()[args.name](spark, args.data_dir, **options)
     if args.output:
         result.write.parquet(args.output)
     else:
@@ -58,11 +66,14 @@ def plan(spark: SparkSession, args: Namespace) -> None:
 
 def add_commands(commands: Commands) -> None:
     """Add this module's commands to the command line."""
-    loading = add_command(commands, load_text)
-    loading.add_argument("table")
+    loading, copying = (add_command(commands, job) for job in (load_text, copy_partition))
+    for parser in (loading, copying):
+        parser.add_argument("table")
+        parser.add_argument("--partition", type=_partition, required=True, help="such as day=20241106/hour=02")
     loading.add_argument("path")
-    loading.add_argument("--partition", required=True, help="such as day=20241106/hour=02")
     loading.add_argument("--separator", default="\t", help="default: tab")
+    copying.add_argument("--from-partition", type=_partition, required=True)
+    copying.add_argument("--from-table", help="default: the same table")
     for job in (show_partitions, remove_repeats, compact, unused_folders):
         add_command(commands, job).add_argument("table")
     add_command(commands, show_tables).add_argument("database")
@@ -71,3 +82,8 @@ def add_commands(commands: Commands) -> None:
     planning.add_argument("name", choices=all_plans(), metavar="name", help="one of: %(choices)s")
     planning.add_argument("data_dir", help="folder with one Parquet export per table")
     planning.add_argument("--output", help="save the result as Parquet in this new folder")
+    planning.add_argument("--database", help="for the database plans, a TOML file with a [database] section")
+
+
+def _partition(name: str) -> dict[str, str]:
+    return dict(level.split("=", 1) for level in name.split("/"))

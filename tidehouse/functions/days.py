@@ -43,6 +43,11 @@ def hour_of(time: Column) -> Column:
     return F.lpad(F.hour(time).cast("string"), 2, "0")
 
 
+def day_and_hour_of(time: Column) -> Column:
+    """The yyyyMMddHH hour of a timestamp."""
+    return F.concat(day_of(time), hour_of(time))
+
+
 def is_valid_day(text: Column) -> Column:
     """True for exactly eight ASCII digits that form a real date from 1900 on; never null."""
     dashed = F.concat_ws("-", text.substr(1, 4), text.substr(5, 2), text.substr(7, 2))
@@ -63,7 +68,8 @@ def after(text: Column, bound: str | None) -> Column:
     """``text > bound``. Without a bound every non-null value passes."""
     if bound is None:
         return text.isNotNull()
-    extends_bound = (text.startswith(bound) & (text != bound)) | text.startswith(bound + " ")
+    # Only a search in the middle of the text tells trailing spaces from a database's own padding.
+    extends_bound = text.startswith(bound) & ((text != bound) | text.contains(bound + " "))
     return _pushed((text > bound) | extends_bound, bound) & (_bytes(text) > bound.encode())
 
 

@@ -52,11 +52,10 @@ class JsonText:
         checksum = F.xxhash64(text)
         wrapping = F.concat(F.lit("["), text, F.lit(","), checksum.cast("string"), F.lit("]"))
         is_whole = F.try_variant_get(wrapped, "$[1]", "bigint") == checksum
-        parsed_tokens = F.array(*(self._parsed_token(wrapped, name) for name in self.members))
 
         rows = _with_computed_once(rows, "_picked", F.regexp_replace(text, *self._flat_object()))
         rows = _with_computed_once(rows, "_wrapped", F.when(picked == text, F.try_parse_json(wrapping)))
-        tokens = F.when(picked != text, F.split(picked, _SEPARATOR)).when(is_whole, parsed_tokens)
+        tokens = F.when(picked != text, F.split(picked, _SEPARATOR)).when(is_whole, self._parsed_tokens(wrapped))
         return _with_computed_once(rows, "_tokens", tokens).drop("_picked", "_wrapped")
 
     def is_valid(self) -> Column:
@@ -113,13 +112,18 @@ class JsonText:
         pattern = rf'\A\{{(?:(?:{"|".join(members)})"?+(?:, ?(?=")|\}}\z))++\z'
         return pattern, _SEPARATOR.join(f"${group + 1}" for group in range(len(names)))
 
-    def _parsed_token(self, wrapped: Column, member: str) -> Column:
-        path = f"$[0]{_step(member)}"
-        kind = F.schema_of_variant(F.try_variant_get(wrapped, path, "variant"))
-        content = F.try_variant_get(wrapped, path, "string")
+    def _parsed_tokens(self, wrapped: Column) -> Column:
+        """Loops over the members: spelled out for each, the generated method is too long for the JVM to compile."""
+        if not self.members:
+            return F.array()
+        values = (F.try_variant_get(wrapped, f"$[0]{_step(member)}", "variant") for member in self.members)
+        return F.zip_with(F.lit(list(self.members)), F.array(*values), self._parsed_token)
+
+    def _parsed_token(self, member: Column, value: Column) -> Column:
+        kind, content = F.schema_of_variant(value), value.try_cast("string")
         # A variant forgets how -0, fractions and exponents were spelled; quoting them preserves it.
         quoted = F.regexp_replace(self.column, f'"({_STRING_CONTENT})"|({_NUMBER})', '"$1$2"')
-        as_written = F.try_variant_get(F.try_parse_json(quoted), f"${_step(member)}", "string")
+        as_written = F.try_element_at(F.try_parse_json(quoted).try_cast("map<string,string>"), member)
         return (
             F.when(kind.isNull(), "")
             .when(kind == "STRING", F.concat(F.lit('"'), content))

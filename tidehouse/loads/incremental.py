@@ -106,8 +106,8 @@ def validated_load(feed: Feed, quarantine: Table, run_date: date | None = None)
     today, partition = days.day_text(run_date), {ETL_DATE: days.day_text(run_date, -1)}
     day, outcome = F.col(feed.day_column), F.col("outcome")
     feed.prepare()
-    trusted = feed.target.read().where(days.is_valid_day(day) & (day < today))
-    watermark = LatestDayAbove(feed.day_columns).watermark(trusted)
+    trusted = F.when(days.is_valid_day(day) & (day < today), day)
+    watermark = feed.target.read().select(day).distinct().agg(F.max(trusted)).first()[0]
 
     is_new = days.after(day, watermark) & (day < today)
     verdict = F.coalesce(days.day_fault(day, today), F.when(is_new, "loaded"))

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tidehouse.functions.days import day_of
-from tidehouse.operators.watermarks import EventClock, judge_lateness
+from tidehouse.operators.lateness import flag_late
+from tidehouse.operators.watermarks import EventClock
 from tidehouse.session import caching
 from tidehouse.warehouse.folders import Folder
 from tidehouse.warehouse.table import Table
@@ -19,7 +20,7 @@ def publish_on_time(
 ) -> None:
     """Write the count and sum of each window's on-time events to a table, and late events aside."""
     with caching() as keep:
-        judged = keep(judge_lateness(events, clock, size))
+        judged = flag_late(events, clock, size, keep)
         side.publish(judged.where("late").drop("late"))
         nothing = F.lit(0).cast("bigint")
         windows = _by_window(judged.where(~F.col("late"))).agg(

@@ -52,15 +52,16 @@ def count_by_day(rows: DataFrame, counts: Mapping[str, str], any_count: str) ->
     ``counts`` maps result columns to day columns. The column ``any_count`` is the number of rows
     that a load of that day would move.
     """
-    days = F.explode(F.array_distinct(F.array(*counts.values()))).alias("day")
-    return (
-        rows.select(days, *counts.values())
-        .where(is_valid_day(F.col("day")))
-        .groupBy("day")
-        .agg(
-            *(F.count_if(F.col(column) == F.col("day")).alias(name) for name, column in counts.items()),
-            F.count("*").alias(any_count),
-        )
+    # Few combinations of days repeat very often, so they are counted first and each is examined once.
+    columns, day = list(counts.values()), F.col("day")
+    combinations = rows.groupBy(*columns).count()
+    days = combinations.withColumn("day", F.explode(F.array_distinct(F.array(*columns)))).where(is_valid_day(day))
+
+    def rows_with_day_in(column: str) -> Column:
+        return F.sum(F.when(F.col(column) == day, F.col("count")).otherwise(0))
+
+    return days.groupBy("day").agg(
+        *(rows_with_day_in(column).alias(name) for name, column in counts.items()), F.sum("count").alias(any_count)
     )
 
 
@@ -87,10 +88,10 @@ def load_gaps(stored: DataFrame, load_column: str, last_day: str) -> DataFrame:
     Results have ``first_missing``, ``last_missing`` and ``missing_days``.
     """
     day = F.col(load_column)
-    loads = stored.select(load_column).distinct().where(is_valid_day(day) & (day <= last_day))
+    loads = stored.select(load_column).distinct()
     # The calendar bounds this array: it has one entry per day with a load, and one past the end.
     past_the_end = F.to_date(F.lit(last_day), "yyyyMMdd") + 1
-    loaded = F.sort_array(F.collect_list(F.to_date(day, "yyyyMMdd")))
+    loaded = F.sort_array(F.collect_list(F.when(is_valid_day(day) & (day <= last_day), F.to_date(day, "yyyyMMdd"))))
     calendar = loads.agg(F.array_append(loaded, past_the_end).alias("days"))
     steps = calendar.select(F.posexplode("days").alias("position", "day"), "days")
     following = F.get("days", F.col("position") + 1)

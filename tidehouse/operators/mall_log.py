@@ -7,10 +7,11 @@ an integer ``ts`` in epoch seconds.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidehouse.functions import aggregates as agg
@@ -25,6 +26,13 @@ from tidehouse.operators.time_windows import TimeWindows, roll_up
 RECORD_ID = ("topic_partition", "msg_offset")
 ARRIVAL_ORDER = ("broker_time", *RECORD_ID)
 LAST_EPOCH_SECOND = 2**31 - 1
+# The columns that are decoded only on request, each with its member and the way to read it.
+DETAILS = {
+    "message_id": ("id", JsonText.string),
+    "item": ("item", JsonText.integer),
+    "order_id": ("order_id", JsonText.integer),
+}
+HOURLY_DETAILS = ("item", "order_id")
 
 
 def root_texts(records: DataFrame) -> DataFrame:
@@ -34,12 +42,13 @@ def root_texts(records: DataFrame) -> DataFrame:
     return kinds.select(*RECORD_ID, "root_kind", payload.root_text(F.col("root_kind")).alias("root_text"))
 
 
-def decode(records: DataFrame) -> DataFrame:
-    """Add the payload's members as typed columns, and the ``reason`` why a record is no message.
+def decode(records: DataFrame, *details: str) -> DataFrame:
+    """Add ``event_time``, ``action``, the named ``DETAILS`` and the ``reason`` why a record is no message.
 
     A member of the wrong type is null, and so is the reason of a message.
     """
-    payload = JsonText("payload", ["id", "ts", "action", "item", "order_id"])
+    wanted = {column: DETAILS[column] for column in details}
+    payload = JsonText("payload", ["ts", "action", *(member for member, _ in wanted.values())])
     ts, action = payload.integer("ts"), payload.string("action")
     good_ts = ts.between(0, LAST_EPOCH_SECOND)
     reason = (
@@ -53,21 +62,19 @@ def decode(records: DataFrame) -> DataFrame:
         *records.columns,
         F.when(good_ts, from_epoch(ts)).alias("event_time"),
         action.alias("action"),
-        payload.string("id").alias("message_id"),
-        payload.integer("item").alias("item"),
-        payload.integer("order_id").alias("order_id"),
+        *(read(payload, member).alias(column) for column, (member, read) in wanted.items()),
         reason.alias("reason"),
     )
 
 
-def messages(records: DataFrame, *actions: str) -> DataFrame:
+def messages(records: DataFrame, *details: str, actions: Sequence[str] = ()) -> DataFrame:
     """The decoded records that are messages; only those with one of ``actions``, if any are given."""
     if not actions:
-        return decode(records).where(F.col("reason").isNull()).drop("reason")
+        return decode(records, *details).where(F.col("reason").isNull()).drop("reason")
     # A payload without any escape has to spell the action out, which is far cheaper to test than to parse.
     spellings = ["\\", *(f'"{action}"' for action in actions)]
     candidates = records.where(any_of(F.col("payload").contains(text) for text in spellings))
-    return messages(candidates).where(F.col("action").isin(*actions))
+    return messages(candidates, *details).where(F.col("action").isin(*actions))
 
 
 def rejects(decoded: DataFrame) -> DataFrame:
@@ -76,26 +83,35 @@ def rejects(decoded: DataFrame) -> DataFrame:
 
 
 def hourly_rows(decoded: DataFrame) -> DataFrame:
-    """The messages among decoded records, with the day and hour of their event time."""
+    """The messages among records decoded with ``HOURLY_DETAILS``, with the day and hour of their event time."""
     time = F.col("event_time")
-    columns = [*RECORD_ID, "msg_key", "event_time", "action", "item", "order_id"]
+    columns = [*RECORD_ID, "msg_key", "event_time", "action", *HOURLY_DETAILS]
     accepted = decoded.where(F.col("reason").isNull())
     return accepted.select(*columns, day_of(time).alias("day"), hour_of(time).alias("hour"))
 
 
+def is_plausibly_timed(lead: timedelta) -> Column:
+    """Whether a message's own time is at most ``lead`` ahead of the time at which the broker got it.
+
+    A watermark never falls, so one message from a clock set years ahead would make all later ones late.
+    """
+    return F.col("event_time") <= F.col("broker_time") + lead
+
+
 def payments(records: DataFrame) -> DataFrame:
     """The payment messages: when each was paid, and for which order."""
-    return messages(records, "pay").select(*RECORD_ID, F.col("event_time").alias("paid_at"), "order_id")
+    paid = messages(records, "order_id", actions=["pay"])
+    return paid.select(*RECORD_ID, F.col("event_time").alias("paid_at"), "order_id")
 
 
 def item_views(records: DataFrame) -> DataFrame:
     """The time and item of each view message that names an item."""
-    return messages(records, "view").where(F.col("item").isNotNull()).select("event_time", "item")
+    return messages(records, "item", actions=["view"]).where(F.col("item").isNotNull()).select("event_time", "item")
 
 
 def order_lines(records: DataFrame) -> DataFrame:
     """One row per line of each order message. What a faulty line lacks is null."""
-    orders = messages(records, "order").where(F.col("order_id").isNotNull())
+    orders = messages(records, "order_id", actions=["order"]).where(F.col("order_id").isNotNull())
     each_line = F.posexplode(JsonText("payload").elements("lines")).alias("position", "line")
     return orders.select(*RECORD_ID, "order_id", "event_time", each_line).select(
         *RECORD_ID,
@@ -108,7 +124,7 @@ def order_lines(records: DataFrame) -> DataFrame:
 
 def order_events(records: DataFrame) -> DataFrame:
     """The messages that place or pay a known order."""
-    relevant = messages(records, "order", "pay").where(F.col("order_id").isNotNull())
+    relevant = messages(records, "order_id", actions=["order", "pay"]).where(F.col("order_id").isNotNull())
     return relevant.select(*RECORD_ID, "msg_key", "event_time", "action", "order_id")
 
 
@@ -139,24 +155,19 @@ class OrderFacts(Summary):
     partition_column = "id_bucket"
 
     def summarize(self, events: DataFrame) -> DataFrame:
-        run = F.call_function("div", F.col("order_id"), F.lit(self.ids_per_run))
-        facts = events.groupBy("order_id").agg(*agg.over_events(self._aggregates()))
-        return facts.withColumn("id_bucket", F.pmod(run, F.lit(self.buckets)).cast("string"))
+        time, action = F.col("event_time"), F.col("action")
+        times = {"ordered_at": F.when(action == "order", time), "paid_at": F.when(action == "pay", time)}
+        return self.merge(events.withColumns(times))
 
     def merge(self, partials: DataFrame) -> DataFrame:
-        return partials.groupBy("order_id", "id_bucket").agg(*agg.over_partials(self._aggregates()))
+        placing = F.when(F.col("ordered_at").isNotNull(), F.struct("ordered_at", *RECORD_ID, "msg_key"))
+        facts = partials.groupBy("order_id").agg(F.min(placing).alias("placed"), F.min("paid_at").alias("paid_at"))
+        run = F.call_function("div", F.col("order_id"), F.lit(self.ids_per_run))
+        bucket = F.pmod(run, F.lit(self.buckets)).cast("string").alias(self.partition_column)
+        return facts.select("order_id", "placed.*", "paid_at", bucket)
 
     def finish(self, partials: DataFrame) -> DataFrame:
-        ordered_at = F.col("placed.event_time").alias("ordered_at")
-        return partials.select("order_id", "placed.msg_key", ordered_at, "paid_at")
-
-    @staticmethod
-    def _aggregates() -> agg.Aggregates:
-        placing = F.struct("event_time", *RECORD_ID, "msg_key")
-        return {
-            "placed": agg.lowest(F.when(F.col("action") == "order", placing)),
-            "paid_at": agg.lowest(F.when(F.col("action") == "pay", F.col("event_time"))),
-        }
+        return partials.select("order_id", "msg_key", "ordered_at", "paid_at")
 
 
 @dataclass(frozen=True)

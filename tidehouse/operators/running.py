@@ -1,4 +1,4 @@
-"""Running sums and maxima over an ordering that is too large for one task.
+"""Running sums, minima and maxima over an ordering that is too large for one task.
 
 ``Window.partitionBy(key).orderBy(...)`` sends all rows of a key to one task, and all rows of the
 table if there is no key. Here the rows are cut into *slices* of about equal size along
@@ -27,6 +27,7 @@ from pyspark.sql.types import ArrayType, StructType
 ROWS_PER_SLICE = 4_000_000
 MAX_SLICES = 2**14
 SAMPLES_PER_SLICE = 50
+SPACINGS_PER_SLICE = 2**16
 
 _SLICE = "_slice"
 _POSITION = "_position"
@@ -62,6 +63,11 @@ def max_before(value: Column) -> Running:
     return Running(value, F.max, F.greatest)
 
 
+def min_before(value: Column) -> Running:
+    """The minimum over the key's earlier rows; null for its first row."""
+    return Running(value, F.min, F.least)
+
+
 def key_total(value: Column) -> Running:
     """The sum over all rows of the key."""
     return Running(value, F.sum, F.coalesce, whole_key=True)
@@ -81,20 +87,21 @@ def with_running(
     """
     slices = Slices.of(rows, [*keys, *order], rows_per_slice)
     sliced = slices.assign(rows)
-    within_slice = Window.partitionBy(_SLICE, *keys).orderBy(*order)
-    own = sliced.repartitionById(slices.count, _SLICE).withColumns(
-        {f"_own_{name}": measure.over(measure.value, within_slice) for name, measure in measures.items()}
-    )
-    same_slice_and_key = (F.col(_SLICE) == F.col("_edge_slice")) & _key(keys).eqNullSafe(F.col("_edge_key"))
     # At most three rows per slice, and at most MAX_SLICES slices.
-    totals = F.broadcast(_edge_totals(sliced, slices, measures, keys))
-    return own.join(totals, same_slice_and_key, "left").select(
-        *rows.columns,
-        *(
-            measure.combine(F.col(f"_edge_{name}"), F.col(f"_own_{name}")).alias(name)
-            for name, measure in measures.items()
-        ),
-    )
+    totals = F.broadcast(_edge_totals(sliced, slices.touches_bound(keys), measures, keys))
+    return _continued(sliced.repartitionById(slices.count, _SLICE), totals, measures, order, keys)
+
+
+def with_running_spaced(
+    rows: DataFrame, measures: Mapping[str, Running], order: Sequence[str], spacing: int
+) -> DataFrame:
+    """``with_running`` for rows that cannot crowd, such as one row per time window.
+
+    ``order`` starts with an integer column that has only a few rows in any range of ``spacing``.
+    Slices of a fixed width are then bounded, so nothing is counted or sampled.
+    """
+    sliced = rows.withColumn(_SLICE, F.call_function("div", F.col(order[0]), F.lit(spacing * SPACINGS_PER_SLICE)))
+    return _continued(sliced, _edge_totals(sliced, F.lit(True), measures, ()), measures, order, ())
 
 
 def with_row_number(
@@ -161,11 +168,27 @@ class Slices:
         return F.from_json(F.lit(f"[{','.join(bounds)}]"), ArrayType(columns), _JSON_OPTIONS)
 
 
-def _edge_totals(
-    sliced: DataFrame, slices: Slices, measures: Mapping[str, Running], keys: Sequence[str]
+def _continued(
+    sliced: DataFrame, totals: DataFrame, measures: Mapping[str, Running], order: Sequence[str], keys: Sequence[str]
 ) -> DataFrame:
+    """Compute each measure within the slices, and combine it with the totals of the other slices."""
+    within_slice = Window.partitionBy(_SLICE, *keys).orderBy(*order)
+    own = sliced.withColumns(
+        {f"_own_{name}": measure.over(measure.value, within_slice) for name, measure in measures.items()}
+    )
+    same_slice_and_key = (F.col(_SLICE) == F.col("_edge_slice")) & _key(keys).eqNullSafe(F.col("_edge_key"))
+    return own.join(totals, same_slice_and_key, "left").select(
+        *(column for column in sliced.columns if column != _SLICE),
+        *(
+            measure.combine(F.col(f"_edge_{name}"), F.col(f"_own_{name}")).alias(name)
+            for name, measure in measures.items()
+        ),
+    )
+
+
+def _edge_totals(sliced: DataFrame, on_edge: Column, measures: Mapping[str, Running], keys: Sequence[str]) -> DataFrame:
     """Each measure across slices, for the keys on a slice's edges. All other keys become null."""
-    edge_key = F.when(slices.touches_bound(keys), _key(keys))
+    edge_key = F.when(on_edge, _key(keys))
     totals = sliced.groupBy(F.col(_SLICE).alias("_edge_slice"), edge_key.alias("_edge_key")).agg(
         *(measure.aggregate(measure.value).alias(name) for name, measure in measures.items())
     )

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tidehouse.functions.aggregates import Aggregates, over_events, over_partials
 from tidehouse.functions.days import day_of
-from tidehouse.operators.summaries import Summary
+from tidehouse.operators.summaries import PERIOD, PeriodOf, Summary
 from tidehouse.operators.time_windows import with_window
 
 
@@ -24,35 +24,34 @@ class SessionWindows(Summary):
 
     Spark's ``session_window`` alone sorts all events of a key in one task. Here it sees only
     fragments. Events are first aggregated in tumbling cells as wide as the gap, which no session
-    border can cut. The cells are joined within each day, and at last the few fragments that lie
-    near midnight, at most two per key and day, are joined across days.
+    border can cut. The cells are joined within each period, and at last the few fragments that lie
+    near its edges, at most three per key and period, are joined across periods.
     """
 
     time: str
     gap: timedelta
     aggregates: Aggregates
     keys: Sequence[str] = ()
+    period_of: PeriodOf = day_of
 
     def summarize(self, events: DataFrame) -> DataFrame:
-        cells = with_window(events, self.time, self.gap).groupBy(
-            *self.keys, "window_start", F.col(self.time).cast("date").alias("day")
-        )
+        cells = with_window(events, self.time, self.gap).groupBy(*self.keys, "window_start")
         fragments = cells.agg(
             F.min(self.time).alias("session_start"),
             (F.max(self.time) + self.gap).alias("session_end"),
             *over_events(self.aggregates),
         )
-        return self.merge(fragments).withColumn("day", day_of(F.col("day")))
+        return self.merge(fragments.withColumn(PERIOD, self.period_of(F.col("session_start"))))
 
     def merge(self, partials: DataFrame) -> DataFrame:
-        return self._join(partials, [*self.keys, "day"])
+        return self._join(partials, [*self.keys, PERIOD])
 
     def finish(self, partials: DataFrame) -> DataFrame:
-        fragments = partials.drop("day")
-        reach_back = (F.col("session_start") - self.gap).cast("date")
-        near_midnight = reach_back != F.col("session_end").cast("date")
-        overnight = self._join(fragments.where(near_midnight), self.keys)
-        return fragments.where(~near_midnight).unionByName(overnight)
+        fragments = partials.drop(PERIOD)
+        # A cell of the period before can hold events up to one gap into this one.
+        reach_back = F.col("session_start") - 2 * self.gap
+        near_edge = self.period_of(reach_back) != self.period_of(F.col("session_end"))
+        return fragments.where(~near_edge).unionByName(self._join(fragments.where(near_edge), self.keys))
 
     def _join(self, fragments: DataFrame, within: Sequence[str]) -> DataFrame:
         """Merge the fragments that overlap or touch."""

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 BROADCAST_BYTES = 64 * 2**20
-# What a hash table needs for an entry besides the key itself.
+# What a hash table needs for an entry besides the row itself.
 _ENTRY_BYTES = 32
 
 
@@ -30,17 +30,36 @@ def hot_keys(rows: DataFrame, key: str, share: float) -> DataFrame:
     return together.select(F.inline("counts"), "total_records").where(is_hot)
 
 
-def look_up(facts: DataFrame, dimension: DataFrame, key: str, spread_by: Sequence[str]) -> DataFrame:
-    """Left-join a dimension of any size, unique by ``key``, to facts in which one key may be hot.
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Measure whether some rows are within ``BROADCAST_BYTES``, counting each value as long as its text."""
+    size = rows.agg(F.sum(F.octet_length(F.struct("*").cast("string")) + _ENTRY_BYTES)).first()[0]
+    return (size or 0) <= BROADCAST_BYTES
 
-    Facts are salted by a hash of ``spread_by``. Only the distinct pairs of key and salt meet the
-    dimension, so a dimension row is repeated just for the salts that ask for it. Facts with a null
-    or unknown key are spread like all others.
+
+class Lookup:
+    """A dimension of any size, unique by ``key``, for facts in which one key may be hot.
+
+    The dimension is measured once, on construction, and read again for every use; so cache it.
     """
-    salts = facts.sparkSession.sparkContext.defaultParallelism * 4
-    salted = facts.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), F.lit(salts)))
-    answers = salted.select(key, "_salt").distinct().join(dimension, key)
-    return salted.join(answers, [key, "_salt"], "left").drop("_salt")
+
+    def __init__(self, dimension: DataFrame, key: str) -> None:
+        self._dimension = dimension
+        self._key = key
+        self._is_small = fits_broadcast(dimension)
+
+    def attach(self, facts: DataFrame, spread_by: Sequence[str]) -> DataFrame:
+        """Left-join the dimension to the facts, by broadcast if it is small enough.
+
+        Otherwise facts are salted by a hash of ``spread_by``. Only the distinct pairs of key and
+        salt meet the dimension, so one of its rows is repeated just for the salts that ask for it.
+        Facts with a null or unknown key are spread like all others.
+        """
+        if self._is_small:
+            return facts.join(F.broadcast(self._dimension), self._key, "left")
+        salts = facts.sparkSession.sparkContext.defaultParallelism * 4
+        salted = facts.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), F.lit(salts)))
+        answers = salted.select(self._key, "_salt").distinct().join(self._dimension, self._key)
+        return salted.join(answers, [self._key, "_salt"], "left").drop("_salt")
 
 
 def split_by_keys(stored: DataFrame, changed: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
@@ -50,8 +69,7 @@ def split_by_keys(stored: DataFrame, changed: DataFrame, keys: Sequence[str]) ->
     a shuffle. Otherwise all of it counts as affected, since telling apart would shuffle it anyway.
     """
     changed_keys = changed.select(*keys)
-    size = changed_keys.agg(F.sum(F.octet_length(F.concat_ws(",", *keys)) + _ENTRY_BYTES)).first()[0]
-    if (size or 0) > BROADCAST_BYTES:
+    if not fits_broadcast(changed_keys):
         return stored, stored.where(F.lit(False))
     small = F.broadcast(changed_keys)
     return stored.join(small, list(keys), "left_semi"), stored.join(small, list(keys), "left_anti")

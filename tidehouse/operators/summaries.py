@@ -3,8 +3,14 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+
+PERIOD = "period"
+# Names the stretch of time whose results share a partition: ``day_of``, or ``day_and_hour_of`` on
+# a stream so busy that a micro-batch should not rewrite a whole day.
+PeriodOf = Callable[[Column], Column]
 
 
 class Summary(ABC):
@@ -14,7 +20,7 @@ class Summary(ABC):
     A table of partial rows can thus absorb new events by rewriting just the partitions they touch.
     """
 
-    partition_column = "day"
+    partition_column = PERIOD
 
     @abstractmethod
     def summarize(self, events: DataFrame) -> DataFrame:

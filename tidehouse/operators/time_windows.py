@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tidehouse.functions.aggregates import Aggregates, over_events, over_partials
 from tidehouse.functions.days import day_of
 from tidehouse.functions.times import MICROSECOND, duration_text
-from tidehouse.operators.summaries import Summary
+from tidehouse.operators.summaries import PERIOD, PeriodOf, Summary
 
 BOUNDS = ("window_start", "window_end")
 
@@ -46,18 +46,19 @@ class TimeWindows(Summary):
     aggregates: Aggregates
     keys: Sequence[str] = ()
     slide: timedelta | None = None
+    period_of: PeriodOf = day_of
 
     def summarize(self, events: DataFrame) -> DataFrame:
         pane = math.gcd(self.size // MICROSECOND, (self.slide or self.size) // MICROSECOND)
         panes = with_window(events, self.time, pane * MICROSECOND).groupBy(*self.keys, *BOUNDS)
-        return panes.agg(*over_events(self.aggregates)).withColumn("day", day_of(F.col("window_start")))
+        return panes.agg(*over_events(self.aggregates)).withColumn(PERIOD, self.period_of(F.col("window_start")))
 
     def merge(self, partials: DataFrame) -> DataFrame:
-        return partials.groupBy(*self.keys, *BOUNDS, "day").agg(*over_partials(self.aggregates))
+        return partials.groupBy(*self.keys, *BOUNDS, PERIOD).agg(*over_partials(self.aggregates))
 
     def finish(self, partials: DataFrame) -> DataFrame:
         if self.slide in (None, self.size):
-            return partials.drop("day")
+            return partials.drop(PERIOD)
         windows = with_window(partials, "window_start", self.size, self.slide)
         return windows.groupBy(*self.keys, *BOUNDS).agg(*over_partials(self.aggregates))
 

@@ -15,11 +15,11 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidehouse.functions.aggregates import Aggregates, count, greatest, over_events, over_partials
-from tidehouse.functions.times import SECOND, micros_between
+from tidehouse.functions.aggregates import count, greatest, over_events, over_partials
+from tidehouse.functions.times import MICROSECOND, epoch, micros_between
 from tidehouse.operators.ordered import OrderedOperator, Step
-from tidehouse.operators.running import key_total, max_before, sum_before, with_running
-from tidehouse.operators.time_windows import BOUNDS, with_window
+from tidehouse.operators.running import key_total, max_before, sum_before, with_running, with_running_spaced
+from tidehouse.operators.time_windows import with_window
 from tidehouse.session import Keep
 
 
@@ -44,11 +44,6 @@ class EventClock:
         timed = events.where(F.col(self.time).isNotNull())
         return with_running(timed, {"clock": max_before(F.col(self.time))}, self.order)
 
-    def is_late(self, delay: timedelta | None = None) -> Column:
-        """Whether the watermark had reached ``window_end`` when the event arrived; never null."""
-        watermark = F.col("clock") - (self.delay if delay is None else delay)
-        return F.coalesce(F.col("window_end") <= watermark, F.lit(False))
-
 
 def trace_watermark(events: DataFrame, clock: EventClock) -> DataFrame:
     """Add the ``watermark`` after each event, whether it ``advanced`` it, and its lag ``behind_us``."""
@@ -62,122 +57,11 @@ def trace_watermark(events: DataFrame, clock: EventClock) -> DataFrame:
     )
 
 
-def judge_lateness(events: DataFrame, clock: EventClock, size: timedelta) -> DataFrame:
-    """Add each event's tumbling window, the ``watermark`` it met and whether it was ``late``."""
-    windowed = with_window(clock.read(events), clock.time, size)
-    verdict = {"watermark": F.col("clock") - clock.delay, "late": clock.is_late()}
-    return windowed.withColumns(verdict).drop("clock")
-
-
 def find_late_events(events: DataFrame, clock: EventClock, size: timedelta) -> DataFrame:
-    """The events whose window had closed, with ``missed_by_us`` from its end to the watermark."""
-    late = judge_lateness(events, clock, size).where("late").drop("late")
-    return late.withColumn("missed_by_us", micros_between(F.col("window_end"), F.col("watermark")))
-
-
-def sweep_delays(
-    events: DataFrame, clock: EventClock, size: timedelta, delay_seconds: Sequence[int]
-) -> DataFrame:
-    """For each candidate delay, the events it would drop and the windows that would miss one.
-
-    The clock does not depend on the delay, so one pass serves all candidates.
-    """
-    drops = {seconds: f"dropped_{number}" for number, seconds in enumerate(delay_seconds)}
-    per_window = (
-        with_window(clock.read(events), clock.time, size)
-        .groupBy("window_end")
-        .agg(
-            F.count("*").alias("events"),
-            *(F.count_if(clock.is_late(seconds * SECOND)).alias(name) for seconds, name in drops.items()),
-        )
-    )
-    outcomes = [
-        F.struct(
-            F.lit(seconds).alias("delay_seconds"),
-            F.coalesce(F.sum("events"), F.lit(0)).alias("event_count"),
-            F.coalesce(F.sum(name), F.lit(0)).alias("dropped_events"),
-            F.count_if(F.col(name) > 0).alias("affected_windows"),
-        )
-        for seconds, name in drops.items()
-    ]
-    return per_window.agg(F.array(*outcomes).alias("outcomes")).select(F.inline("outcomes"))
-
-
-@dataclass(frozen=True)
-class EventTimeWindows(OrderedOperator):
-    """Tumbling windows that are emitted once, when the watermark reaches their end.
-
-    Later events of a window are dropped. Results have the keys, the window's bounds, the
-    aggregates and the context of the closing: ``closed_at``, the arrival time of the event that
-    closed it, and the ``watermark`` just after that event. Both are null for the windows that the
-    end of input closes. All keys share one watermark, and only open windows are carried.
-    """
-
-    clock: EventClock
-    size: timedelta
-    aggregates: Aggregates
-    keys: Sequence[str] = ()
-
-    @property
-    def order(self) -> Sequence[str]:
-        return self.clock.order
-
-    def step(self, events: DataFrame, carry: DataFrame | None, keep: Keep) -> Step:
-        timed = self.clock.read(events)
-        if carry is not None:
-            # The window of the greatest event time is always open, so the carry holds the clock.
-            carried_clock = carry.agg(F.max("_latest")).scalar()
-            timed = timed.withColumn("clock", F.greatest(F.col("clock"), carried_clock))
-
-        window = [*self.keys, *BOUNDS]
-        aggregates = {**self.aggregates, "_latest": greatest(self.clock.time)}
-        partials = keep(self._condense(timed, aggregates))
-        windows = partials.where(~F.col("_late")).select(*window, *aggregates)
-        if carry is not None:
-            windows = windows.unionByName(carry)
-        windows = windows.groupBy(*window).agg(*over_partials(aggregates))
-        windows = windows.join(self._closings(partials), "window_end", "left")
-
-        closed = F.col("watermark").isNotNull()
-        return Step(
-            windows.where(closed).select(*window, *self.aggregates, "closed_at", "watermark"),
-            windows.where(~closed).select(*window, *aggregates),
-        )
-
-    def flush(self, carry: DataFrame) -> DataFrame:
-        no_time = F.lit(None).cast(carry.schema["window_end"].dataType)
-        return carry.drop("_latest").withColumns({"closed_at": no_time, "watermark": no_time})
-
-    def _condense(self, timed: DataFrame, aggregates: Aggregates) -> DataFrame:
-        """Aggregate by window and lateness, keeping apart each event that lifts the watermark past an end.
-
-        There is at most one such event per window, so all further work is on few rows.
-        """
-        delay = self.clock.delay
-        lifts = timed.withColumns({"closed_at": F.col(self.order[0]), "watermark": F.col(self.clock.time) - delay})
-        passes_an_end = F.col("window_start") > F.col("clock") - delay
-        lifts = with_window(lifts, "watermark", self.size).withColumn("_closes", passes_an_end)
-        closing = [F.when(F.col("_closes"), F.col(name)).alias(name) for name in ("clock", "closed_at", "watermark")]
-        return (
-            with_window(lifts, self.clock.time, self.size)
-            .groupBy(*self.keys, *BOUNDS, self.clock.is_late().alias("_late"), *closing)
-            .agg(*over_events(aggregates))
-        )
-
-    def _closings(self, partials: DataFrame) -> DataFrame:
-        """For each end of an open window that the watermark passes, the event that lifts it there.
-
-        Only the window that holds the clock and the few before it that the delay keeps open can
-        close, so an event has few candidates however far it moves the clock.
-        """
-        end, steps_back = F.col("window_end"), F.sequence(F.lit(0), F.lit(self.clock.delay // self.size + 1))
-        candidates = (
-            with_window(partials.select("clock", "closed_at", "watermark"), "clock", self.size)
-            .withColumn("_steps_back", F.explode(steps_back))
-            .withColumn("window_end", end - F.lit(self.size) * F.col("_steps_back"))
-        )
-        passed = (end > F.col("clock") - self.clock.delay) & (end <= F.col("watermark"))
-        return candidates.where(passed).select("window_end", "closed_at", "watermark")
+    """The events whose tumbling window had closed, with the ``watermark`` they met and ``missed_by_us``."""
+    end, watermark = F.col("window_end"), F.col("watermark")
+    judged = with_window(clock.read(events), clock.time, size).withColumn("watermark", F.col("clock") - clock.delay)
+    return judged.where(end <= watermark).withColumn("missed_by_us", micros_between(end, watermark)).drop("clock")
 
 
 @dataclass(frozen=True)
@@ -210,7 +94,8 @@ class PeriodicWatermarks(OrderedOperator):
             "_earlier": sum_before(F.lit(1)),
             "_all": key_total(F.lit(1)),
         }
-        periods = with_running(keep(periods), measures, ["window_start"])
+        placed = periods.withColumn("_micros", micros_between(epoch(), F.col("window_start")))
+        periods = with_running_spaced(placed, measures, ["_micros"], self.period // MICROSECOND)
         if carry is not None:
             carried_clock = carry.agg(F.max("clock")).scalar()
             periods = periods.withColumn("clock", F.greatest(F.col("clock"), carried_clock))

@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from tidehouse.functions import aggregates as agg
 from tidehouse.operators import mall_log
 from tidehouse.operators.audits import audit_offsets
+from tidehouse.operators.lateness import EventTimeWindows
 from tidehouse.operators.skew import hot_keys
 from tidehouse.operators.trigger_windows import TriggerWindows
+from tidehouse.operators.watermarks import EventClock
 from tidehouse.plans.workspace import Workspace
 from tidehouse.streaming import log_jobs
 from tidehouse.streaming.runs import BatchOutput
@@ -102,6 +104,23 @@ def global_window_trigger(spark: SparkSession, data_dir: str, firing_action: str
     return space.replay(keyed.select(*mall_log.ARRIVAL_ORDER, "msg_key", "action"), windows)
 
 
+def log_action_windows(
+    spark: SparkSession,
+    data_dir: str,
+    size: timedelta = timedelta(minutes=10),
+    delay: timedelta = timedelta(minutes=2),
+    lead: timedelta = timedelta(minutes=1),
+) -> DataFrame:
+    """The messages of each action in windows of their own time, each window written once when it closes.
+
+    Messages dated more than ``lead`` after their receipt are set aside, so that they cannot move the watermark.
+    """
+    space, clock = Workspace(spark, data_dir), EventClock("event_time", mall_log.ARRIVAL_ORDER, delay)
+    windows = EventTimeWindows(clock, size, {"message_count": agg.count()}, ["action"])
+    events = _messages(space).select(*mall_log.ARRIVAL_ORDER, "event_time", "action")
+    return space.replay(events, windows, mall_log.is_plausibly_timed(lead)).drop("closed_at", "watermark")
+
+
 def log_user_sessions(spark: SparkSession, data_dir: str, gap: timedelta = timedelta(minutes=30)) -> DataFrame:
     """The visits in the stored log: how each began and ended, and how many payments it held."""
     return mall_log.visits(Workspace(spark, data_dir).export("mall_log"), gap)

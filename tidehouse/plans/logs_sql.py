@@ -113,6 +113,17 @@ SELECT msg_key, firing_no, count(*) AS message_count, min(broker_time) AS opened
 FROM placed GROUP BY msg_key, firing_no HAVING bool_or(action = 'pay')
 """
 
+LOG_ACTION_WINDOWS = f"""
+WITH {_MESSAGES}, placed AS (
+    SELECT action, {window_start("event_time", 600)} AS window_start, max(event_time) OVER (
+        ORDER BY broker_time, topic_partition, msg_offset ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS clock
+    FROM messages WHERE event_time <= broker_time + INTERVAL 1 MINUTE
+)
+SELECT action, window_start, window_start + INTERVAL 10 MINUTE AS window_end, count(*) AS message_count
+FROM placed WHERE clock IS NULL OR window_start + INTERVAL 10 MINUTE > clock - INTERVAL 2 MINUTE
+GROUP BY action, window_start
+"""
+
 LOG_USER_SESSIONS = f"""
 WITH {_MESSAGES}, flagged AS (
     SELECT *, coalesce(ts - lag(ts) OVER (PARTITION BY msg_key ORDER BY ts) > 1800, true) AS opens

@@ -13,11 +13,12 @@ from tidehouse.functions.text import delimited_fields, without_line_breaks
 from tidehouse.loads.incremental import ETL_DATE
 from tidehouse.loads.replay import reload_days
 from tidehouse.operators.skew import clustered
-from tidehouse.plans.workspace import Workspace
+from tidehouse.plans.workspace import NUMBERED_ORDER_TABLES, Workspace
 from tidehouse.session import in_parallel
 from tidehouse.sources.text_files import load_delimited
 from tidehouse.warehouse.catalog import column_report, current_database, partition_report
 from tidehouse.warehouse.table import Table
+from tidehouse.warehouse.upkeep import compact
 
 LOCATION = "id bigint, name string, location string"
 
@@ -73,6 +74,16 @@ def partition_read(spark: SparkSession, data_dir: str, etl_date: str = "20241106
     return spark.sql(query, {"name": table.name, "day": etl_date})
 
 
+def partition_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One table into which the three numbered order tables were inserted, after its small files are merged."""
+    space = Workspace(spark, data_dir)
+    table = space.table("all_orders")
+    for source in NUMBERED_ORDER_TABLES:
+        table.fill(space.warehouse_rows(source).withColumn("source_table", F.lit(source)), [ETL_DATE])
+    compact(table)
+    return table.read()
+
+
 def catalog_setup(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the catalog lists for a new database with two partitioned tables and a plain one."""
     space = Workspace(spark, data_dir)

@@ -7,9 +7,11 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidehouse.loads.json_files import write_decoded, write_encoded
 from tidehouse.operators.json_records import JsonField, decode_records, encode_record
 from tidehouse.plans.workspace import Workspace
 from tidehouse.streaming.lines import relay_lines
+from tidehouse.warehouse.folders import materialize
 
 # A person's members under their external names.
 NAME = JsonField("name2", "name", "string")
@@ -22,20 +24,17 @@ def person_json_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     The bodies that do not fit are kept in a partition of their own, ``decoded=false``.
     """
     space = Workspace(spark, data_dir)
-    people = decode_records(space.export("person_json"), "body", [NAME, replace(AGE, default=0)])
-    output = space.folder / "people"
-    output.publish(people.withColumn("body", F.when(~F.col("decoded"), F.col("body"))), ["decoded"])
-    return output.read(people.schema).drop("body")
+    fields = [NAME, replace(AGE, default=0)]
+    return write_decoded(space.export("person_json"), "body", fields, space.folder / "people").drop("body")
 
 
 def person_json_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every well-typed person as compact JSON, also written to a folder with one record per line."""
     space = Workspace(spark, data_dir)
-    people = decode_records(space.export("person_json"), "body", [NAME, AGE], coerce=False)
-    texts = people.where(F.col("age").isNotNull()).select("record_id", encode_record([NAME, AGE]).alias("json_text"))
-    encoded = space.table("people").fill(texts).read()
-    (space.folder / "people").publish(encoded.select("json_text"), file_format="text")
-    return encoded
+    decoded = decode_records(space.export("person_json"), "body", [NAME, AGE], coerce=False)
+    people = materialize(decoded.where(F.col("age").isNotNull()).select("record_id", "name", "age"))
+    write_encoded(people, [NAME, AGE], space.folder / "people")
+    return people.select("record_id", encode_record([NAME, AGE]).alias("json_text"))
 
 
 def line_stream_ingest(spark: SparkSession, data_dir: str, files_per_batch: int = 100) -> DataFrame:

@@ -55,13 +55,13 @@ def keyed_session_window(spark: SparkSession, data_dir: str, gap: timedelta = 10
 
 def keyed_window_elements(spark: SparkSession, data_dir: str, size: timedelta = 10 * SECOND) -> DataFrame:
     """For each source and window, all its readings in event-time order and their median."""
-    aggregates = {"elements": agg.elements("event_time", "event_id", "reading", "value")}
+    aggregates = {"elements": agg.elements("event_time", "event_id", "reading")}
     windows = TimeWindows("event_time", size, aggregates, ["source_id"])
     return _summarize(spark, data_dir, windows, "event_id", "reading").select(
         "source_id",
         *BOUNDS,
         F.array_join(F.sort_array("elements")["reading"], ",").alias("readings"),
-        _median(F.sort_array("elements.value")).alias("reading_median"),
+        _median(F.sort_array(F.col("elements.reading").cast("array<int>"))).alias("reading_median"),
     )
 
 

@@ -11,19 +11,14 @@ from pyspark.sql import functions as F
 from tidehouse.functions.times import SECOND
 from tidehouse.loads import late_repair
 from tidehouse.operators.delays import WaitModel, delay_quantiles
+from tidehouse.operators.lateness import EventTimeWindows, sweep_delays
 from tidehouse.operators.readings import ARRIVAL_ORDER, count_and_sum, has, with_value
 from tidehouse.operators.time_windows import BOUNDS
-from tidehouse.operators.watermarks import (
-    EventClock,
-    EventTimeWindows,
-    PeriodicWatermarks,
-    find_late_events,
-    sweep_delays,
-    trace_watermark,
-)
+from tidehouse.operators.watermarks import EventClock, PeriodicWatermarks, find_late_events, trace_watermark
 from tidehouse.plans.workspace import Workspace
 from tidehouse.streaming.runs import BatchOutput
 from tidehouse.streaming.watermarked import WatermarkedSums
+from tidehouse.warehouse.folders import materialize
 
 SIZE = 5 * SECOND
 DELAY = 2 * SECOND
@@ -98,7 +93,7 @@ def watermark_delay_sweep(
     delay_seconds: Sequence[int] = (0, 1, 2, 5, 10, 30, 60),
 ) -> DataFrame:
     """What each of several candidate delays would drop from the recorded stream."""
-    return sweep_delays(_recorded(Workspace(spark, data_dir)), _clock(), size, delay_seconds)
+    return sweep_delays(_recorded(Workspace(spark, data_dir)), _clock(), size, delay_seconds, materialize)
 
 
 def late_event_repair(

@@ -21,6 +21,13 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site of every column costs more than planning a micro-batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Every micro-batch runs the same plans. These two let it reuse the code compiled for the last one.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+HIVE_SETTINGS = {
+    "spark.sql.catalogImplementation": "hive",
+    "spark.hadoop.hive.exec.dynamic.partition.mode": "nonstrict",
 }
 
 
@@ -34,6 +41,11 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs its tasks in its own process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """The rows of one or more DataFrames, matched by column name. Columns that one lacks are null."""
     return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), frames)

@@ -16,6 +16,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 from tidehouse.operators.audits import range_bounds
+from tidehouse.session import is_local
 from tidehouse.warehouse.folders import Folder
 
 log = logging.getLogger(__name__)
@@ -155,6 +156,8 @@ def embedded_database(spark: SparkSession) -> Iterator[Database]:
 
     It opens no port, so executors in other processes cannot see it. It is gone when the block ends.
     """
+    if not is_local(spark):
+        raise RuntimeError("executors cannot reach an embedded database; pass a Database that they can connect to")
     address = f"jdbc:derby:memory:tidehouse_{uuid.uuid4().hex}"
     connect = spark._jvm.java.sql.DriverManager.getConnection
     connect(f"{address};create=true").close()

@@ -16,12 +16,20 @@ from tidehouse.functions.days import day_of
 from tidehouse.operators.running import with_row_number
 from tidehouse.warehouse.folders import materialize
 
-# A drawn day is the run date plus 0 to 49 days, minus 0 to 29 days.
-DAYS_AHEAD = 50
-DAYS_BACK = 30
-
-
-def seed_rows(names: DataFrame, size: int, day_columns: Sequence[str], run_date: date, seed: str) -> DataFrame:
+# By default a drawn day is the run date plus 0 to 49 days, minus 0 to 29 days.
+DAYS_AHEAD = 49
+DAYS_BACK = 29
+
+
+def seed_rows(
+    names: DataFrame,
+    size: int,
+    day_columns: Sequence[str],
+    run_date: date,
+    seed: str,
+    days_ahead: int = DAYS_AHEAD,
+    days_back: int = DAYS_BACK,
+) -> DataFrame:
     """``size`` rows with an ``id`` from 1, a random ``name`` and a random day in each day column.
 
     Names are drawn from the distinct non-null values of the column ``name`` of ``names``, which
@@ -32,7 +40,7 @@ def seed_rows(names: DataFrame, size: int, day_columns: Sequence[str], run_date:
         return F.pmod(F.xxhash64(F.lit(f"{seed}/{purpose}"), "id"), F.lit(choices))
 
     def day(column: str) -> Column:
-        shift = draw(f"{column}/ahead", DAYS_AHEAD) - draw(f"{column}/back", DAYS_BACK)
+        shift = draw(f"{column}/ahead", days_ahead + 1) - draw(f"{column}/back", days_back + 1)
         return day_of(F.date_add(F.lit(run_date.isoformat()).cast("date"), shift.cast("int")))
 
     pool = materialize(names.select("name").where(F.col("name").isNotNull()).distinct())

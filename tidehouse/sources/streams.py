@@ -1,13 +1,16 @@
-"""Streaming sources: folders of files, and Kafka topics."""
+"""Streaming sources: folders of files, recorded events, and Kafka topics."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from tidehouse.functions.times import without_zone
+from tidehouse.warehouse.folders import Folder
 
 TOPIC_RECORD = (
     "msg_offset bigint, topic_partition bigint, broker_time timestamp_ntz, msg_key string, payload string"
@@ -24,6 +27,22 @@ def parquet_stream(
     return _file_reader(spark, files_per_batch).schema(schema).parquet(pattern)
 
 
+def recorded_stream(
+    events: DataFrame, order: Sequence[str], recording: Folder, batches: int, files_per_batch: int | None = None
+) -> DataFrame:
+    """Any stored or literal rows as a bounded stream that delivers them along ``order``.
+
+    Stored files seldom follow the arrival order, so the rows are first cut into ranges and written
+    to ``recording``, where a restarted job finds them. There are about ``batches`` micro-batches,
+    by default with one file for each core.
+    """
+    spark = events.sparkSession
+    files_per_batch = files_per_batch or spark.sparkContext.defaultParallelism
+    recording.publish(events.repartitionByRange(batches * files_per_batch, *order))
+    recording.date_files_by_name()
+    return parquet_stream(spark, recording.path, events.schema, files_per_batch)
+
+
 def line_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
     """The lines of the text files in a folder, as ``file_name`` and ``line``."""
     lines = _file_reader(spark, files_per_batch).text(path, lineSep="\n")
@@ -36,7 +55,7 @@ def topic_stream(
     """The records of a Kafka topic from its earliest offsets; needs Spark's Kafka connector.
 
     A restarted job resumes from its checkpoint instead. ``options`` go to the connector, for
-    example ``groupIdPrefix`` or ``minPartitions``.
+    example ``kafka.group.id`` or ``minPartitions``.
     """
     reader = spark.readStream.format("kafka").options(**topic_options(brokers, topic, records_per_batch))
     return topic_records(reader.options(**options).load())

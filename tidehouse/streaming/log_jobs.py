@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tidehouse.operators import mall_log
 from tidehouse.operators.changes import latest_per_key
 from tidehouse.operators.mall_log import ARRIVAL_ORDER, RECORD_ID
-from tidehouse.operators.skew import clustered, look_up
+from tidehouse.operators.skew import Lookup, clustered
 from tidehouse.session import Keep, caching, concurrently
 from tidehouse.streaming.runs import BatchOutput, Run, batch_label
 from tidehouse.warehouse.folders import Folder
@@ -27,7 +27,7 @@ def ingest_hourly(records: DataFrame, table: Table, quarantine: BatchOutput, run
     """
     layout = ["day", "hour"]
     rejected_payload = F.when(F.col("reason").isNotNull(), F.col("payload"))
-    decoded = mall_log.decode(records).withColumn("payload", rejected_payload).drop("broker_time", "message_id")
+    decoded = mall_log.decode(records.drop("broker_time"), *mall_log.HOURLY_DETAILS)
     table.create(mall_log.hourly_rows(decoded).schema, layout)
 
     def handle(batch: DataFrame, batch_id: int, keep: Keep) -> None:
@@ -37,7 +37,7 @@ def ingest_hourly(records: DataFrame, table: Table, quarantine: BatchOutput, run
             lambda: quarantine.of_batch(batch_id).publish(mall_log.rejects(batch)),
         )
 
-    run.for_each_batch(decoded, handle)
+    run.for_each_batch(decoded.withColumn("payload", rejected_payload), handle)
 
 
 def quarantine_rejects(records: DataFrame, table: Table, run: Run) -> None:
@@ -67,7 +67,8 @@ def remove_resends(records: DataFrame, output: BatchOutput, run: Run) -> None:
             firsts = _not_yet_passed(keep(firsts), output.read())
         output.of_batch(batch_id).publish(firsts.select(*RECORD_ID, "message_id", "payload"))
 
-    run.for_each_batch(mall_log.messages(records).select(*ARRIVAL_ORDER, "message_id", "payload"), handle)
+    identified = mall_log.messages(records, "message_id")
+    run.for_each_batch(identified.select(*ARRIVAL_ORDER, "message_id", "payload"), handle)
 
 
 def enrich_payments(records: DataFrame, orders: DataFrame, output: BatchOutput, run: Run) -> None:
@@ -78,9 +79,10 @@ def enrich_payments(records: DataFrame, orders: DataFrame, output: BatchOutput,
     states = orders.select(F.col("id").alias("order_id"), "name", "modified_time")
     with caching() as keep_for_run:
         latest = keep_for_run(latest_per_key(states, ["order_id"], ["modified_time", "name"]))
+        known_orders = Lookup(latest.withColumn("_found", F.lit(True)), "order_id")
 
         def handle(batch: DataFrame, batch_id: int, keep: Keep) -> None:
-            found = look_up(keep(batch), latest.withColumn("_found", F.lit(True)), "order_id", RECORD_ID)
+            found = known_orders.attach(keep(batch), RECORD_ID)
             in_warehouse = F.col("_found").isNotNull().alias("in_warehouse")
             output.of_batch(batch_id).publish(found.select(*batch.columns, in_warehouse, "name", "modified_time"))
 

@@ -65,17 +65,18 @@ class OrderedJob:
             raise RuntimeError("the stream was declared complete, but more events have come")
         state, earlier = self._states.of_batch(batch_id), self._states.of_batch(batch_id - 1)
         events = batch.where(self.screen.usable) if self.screen else batch
-        arrivals = events.select(F.struct(*self.operator.order).alias("position"))
+        order = self.operator.order
+        arrivals = events.select(*order)
         if batch_id and self.check_order:
-            reached = (earlier / "position").read()
-            if not arrivals.where(F.col("position") <= reached.scalar()).isEmpty():
+            reached = (earlier / "position").read(arrivals.schema)
+            if not arrivals.where(F.struct(*order) <= reached.select(F.struct(*order)).scalar()).isEmpty():
                 raise RuntimeError(f"batch {batch_id} holds events that arrived before those of an earlier batch")
             arrivals = arrivals.union(reached)
 
         step = self.operator.step(events, (earlier / "carry").read() if batch_id else None, keep)
         writes = {self.output.of_batch(batch_id): step.results, state / "carry": step.carry}
         if self.check_order:
-            writes[state / "position"] = arrivals.agg(F.max("position").alias("position"))
+            writes[state / "position"] = arrivals.orderBy(*order, ascending=False).limit(1)
         if self.screen:
             writes[self.screen.set_aside.of_batch(batch_id)] = self.screen.unusable(batch)
         in_parallel(lambda folder: folder.publish(writes[folder]), writes)

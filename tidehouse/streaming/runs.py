@@ -45,6 +45,8 @@ class Run:
         """
 
         def handle_batch(batch: DataFrame, batch_id: int) -> None:
+            # A batch is cached too briefly to repay compressing it. The session is this query's own.
+            batch.sparkSession.conf.set("spark.sql.inMemoryColumnarStorage.compressed", "false")
             with caching() as keep:
                 handle(batch, batch_id, keep)
 

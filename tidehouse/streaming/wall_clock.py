@@ -12,7 +12,7 @@ from tidehouse.functions.aggregates import Aggregate, Aggregates, over_events, o
 from tidehouse.functions.days import day_of
 from tidehouse.functions.times import without_zone
 from tidehouse.operators.sessions import SessionWindows
-from tidehouse.operators.summaries import Summary
+from tidehouse.operators.summaries import PERIOD, Summary
 from tidehouse.operators.time_windows import BOUNDS, TimeWindows
 from tidehouse.session import union_all
 
@@ -41,10 +41,10 @@ class WallClockWindows(Summary):
 
     def summarize(self, events: DataFrame) -> DataFrame:
         batches = events.groupBy(PROCESSED_AT).agg(*over_events(self.aggregates))
-        return batches.withColumn("day", day_of(F.col(PROCESSED_AT)))
+        return batches.withColumn(PERIOD, day_of(F.col(PROCESSED_AT)))
 
     def merge(self, partials: DataFrame) -> DataFrame:
-        return partials.groupBy(PROCESSED_AT, "day").agg(*over_partials(self.aggregates))
+        return partials.groupBy(PROCESSED_AT, PERIOD).agg(*over_partials(self.aggregates))
 
     def finish(self, partials: DataFrame) -> DataFrame:
         merges = {name: Aggregate(part.merge(F.col(name)), part.merge) for name, part in self.aggregates.items()}
@@ -54,6 +54,6 @@ class WallClockWindows(Summary):
             "session": SessionWindows(PROCESSED_AT, self.gap, merges),
         }
         return union_all(
-            windows.over(partials.drop("day")).toDF(*BOUNDS, *merges).select(F.lit(kind).alias("window_kind"), "*")
+            windows.over(partials.drop(PERIOD)).toDF(*BOUNDS, *merges).select(F.lit(kind).alias("window_kind"), "*")
             for kind, windows in kinds.items()
         )

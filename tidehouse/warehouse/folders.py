@@ -7,6 +7,7 @@ is on HDFS and on stores with a hierarchical namespace.
 from __future__ import annotations
 
 import tempfile
+import time
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -14,6 +15,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tidehouse.session import is_local
+
 
 @dataclass(frozen=True)
 class Folder:
@@ -40,6 +43,12 @@ class Folder:
         """Leave an empty marker file in this folder."""
         self._file_system().createNewFile((self / name)._hadoop_path())
 
+    def date_files_by_name(self) -> None:
+        """Make the files' modification times rise with their names, as a stream takes the oldest first."""
+        files, now = self._file_system(), time.time_ns() // 1_000_000
+        for age, name in enumerate(reversed(self.children())):
+            files.setTimes((self / name)._hadoop_path(), now - age, -1)
+
     def publish(
         self, rows: DataFrame, partition_by: Sequence[str] = (), file_format: str = "parquet"
     ) -> bool:
@@ -99,7 +108,7 @@ def scratch_folder(spark: SparkSession) -> Folder:
     context = spark.sparkContext
     shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not shared:
-        if context.master.partition("[")[0] != "local":
+        if not is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
         shared = tempfile.mkdtemp(prefix="tidehouse-")
         context.setCheckpointDir(shared)
@@ -110,4 +119,4 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once and keep them in a scratch folder, where they outlive their source and any executor."""
     folder = scratch_folder(rows.sparkSession)
     folder.publish(rows)
-    return folder.read()
+    return folder.read(rows.schema)

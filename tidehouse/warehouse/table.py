@@ -24,10 +24,10 @@ from pyspark.sql.types import StructType
 
 from tidehouse.functions.logic import all_of
 from tidehouse.warehouse.folders import Folder
+from tidehouse.warehouse.storage import ColumnarFiles, HiveTextFiles, storage_of
 
 VERSIONS = "_versions"
 _SWITCHED = "_SWITCHED"
-_STAGEABLE_FORMATS = ("parquet", "orc")
 
 PartitionValues = tuple[str, ...]
 
@@ -56,9 +56,13 @@ class Version:
         """Whether the table has taken the content over."""
         return (self.folder / _SWITCHED).exists()
 
+    def serves(self, values: PartitionValues) -> bool:
+        """Whether the catalog already reads one of its partitions from this version."""
+        return f"/{VERSIONS}/{unquote(self.label)}/" in unquote(f"{self.table.partition_folder(values).path}/")
+
     def read(self) -> DataFrame:
         """The staged rows."""
-        return self.folder.read(self.table.schema, self.table.file_format)
+        return self.table.storage.read(self.folder, self.table.schema)
 
     def appended_rows(self) -> DataFrame:
         """The rows given to ``stage_append``, without those that the partition held before."""
@@ -115,14 +119,9 @@ class Table:
         return Folder(self.spark, self._definition()["location"].rsplit(f"/{VERSIONS}/", 1)[0])
 
     @property
-    def file_format(self) -> str:
+    def storage(self) -> ColumnarFiles | HiveTextFiles:
         """The format in which content is staged for this table."""
-        entry = self._definition()
-        storage = f"{entry.get('provider')} {entry.get('serde_library')}".lower()
-        for file_format in _STAGEABLE_FORMATS:
-            if file_format in storage:
-                return file_format
-        raise ValueError(f"{self.name} must be stored as one of {_STAGEABLE_FORMATS}")
+        return storage_of(self._definition())
 
     def read(self) -> DataFrame:
         """All rows."""
@@ -150,7 +149,7 @@ class Table:
         return [tuple(row) for row in rows.select(*self.partition_columns).distinct().collect()]
 
     def partition_folder(self, values: PartitionValues) -> Folder:
-        """Where the catalog looks for one partition's files."""
+        """Where the catalog looks for one partition's files, or with no values for an unpartitioned table's."""
         return Folder(self.spark, self.describe(dict(zip(self.partition_columns, values)))["location"])
 
     def refresh(self) -> None:
@@ -184,10 +183,18 @@ class Table:
 
     def insert_values(self, values: Sequence[Sequence[object]]) -> None:
         """Add literal rows, given in the table's column order. There is no key check."""
-        if values:
-            markers = ", ".join(f"({', '.join('?' * len(row))})" for row in values)
-            arguments = [self.name, *(value for row in values for value in row)]
-            self.spark.sql(f"INSERT INTO IDENTIFIER(?) VALUES {markers}", arguments)
+        schema = self.schema
+        if any(len(row) != len(schema) for row in values):
+            raise SchemaMismatch(f"every row needs a value for each of {schema.names}")
+        arguments, tuples = {"name": self.name}, []
+        for number, row in enumerate(values):
+            # Named markers, because Spark 4.1 binds a long list of positional ones out of order.
+            markers = [f"row{number}_{position}" for position in range(len(row))]
+            arguments.update(zip(markers, row))
+            casts = (f"CAST(:{marker} AS {field.dataType.simpleString()})" for marker, field in zip(markers, schema))
+            tuples.append(f"({', '.join(casts)})")
+        if tuples:
+            self.spark.sql(f"INSERT INTO IDENTIFIER(:name) VALUES {', '.join(tuples)}", arguments)
 
     def overwrite_named_partitions(self, rows: DataFrame) -> None:
         """Replace or create the partitions that the rows name, and leave the others alone."""
@@ -229,7 +236,7 @@ class Table:
         """Write new content beside the table's own. A label that is already staged is not rewritten."""
         self.require_schema(rows.schema)
         version = Version(self, label or _new_label())
-        version.folder.publish(rows, self.partition_columns, self.file_format)
+        self.storage.publish(rows.select(*self.schema.names), version.folder)
         return version
 
     def stage_append(self, rows: DataFrame, label: str | None = None) -> Version:
@@ -254,8 +261,8 @@ class Table:
         if version.is_switched():
             return
         if self.partition_columns:
-            self._switch_partitions(version.partitions(), set(replacing))
-        else:
+            self._switch_partitions(version, version.partitions(), set(replacing))
+        elif not version.serves(()):
             self._sql("ALTER TABLE", f"SET LOCATION {_literal(version.folder.path)}")
         version.folder.mark(_SWITCHED)
 
@@ -269,20 +276,21 @@ class Table:
             return
         staged, listed = version.partitions(), set(self.partitions())
         for values in staged.keys() & listed:
-            home = self.partition_folder(values)
-            if f"/{VERSIONS}/{version.label}/" not in home.path:
+            if not version.serves(values):
+                home = self.partition_folder(values)
                 for name in staged[values].children():
                     (staged[values] / name).rename(home / name)
-        self._switch_partitions({values: staged[values] for values in staged.keys() - listed}, set())
+        self._switch_partitions(version, {values: staged[values] for values in staged.keys() - listed}, set())
         self.refresh()
         version.folder.mark(_SWITCHED)
 
     def _switch_partitions(
-        self, staged: Mapping[PartitionValues, Folder], replacing: set[PartitionValues]
+        self, version: Version, staged: Mapping[PartitionValues, Folder], replacing: set[PartitionValues]
     ) -> None:
         """Switch in ascending order, so that a stop never leaves a gap below a finished partition."""
         listed = set(self.partitions())
-        for exists, run in groupby(sorted(staged), key=listed.__contains__):
+        remaining = [values for values in sorted(staged) if values not in listed or not version.serves(values)]
+        for exists, run in groupby(remaining, key=listed.__contains__):
             moves = [(self._clause(values), _literal(staged[values].path)) for values in run]
             if exists:
                 for partition, location in moves:
