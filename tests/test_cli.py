@@ -139,7 +139,9 @@ def test_log_commands(tidehouse, folder, new_table, new_inbox):
     assert table.read().count() + (folder / "bad").read().count() == len(odd_tables.ROWS["mall_log"])
 
 
-def test_a_plan_is_saved(tidehouse, folder, data_dirs):
+def test_a_listed_plan_is_saved(tidehouse, folder, data_dirs, capsys):
+    tidehouse("plans")
+    assert "high_watermarks: How far each warehouse table is loaded." in capsys.readouterr().out
     tidehouse(f"plan high_watermarks {data_dirs['odd']} --output {folder.path}/result")
     assert (folder / "result").read().count() == 5
 

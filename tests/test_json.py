@@ -17,6 +17,7 @@ NAMES = [*MEMBERS, "A", "b", "", "\\u0061"]
 SCALARS = ['""', '"x"', '"7"', '"null"', '"{"', '"é😀"', '"$1"', "0", "-0", "12", "1.50", "1e3", "-2E-0", "9" * 40]
 SCALARS += ["true", "false", "null"]
 OTHER_VALUES = ['"a\\"b\\\\"', '"\\u001f\\n"', "[]", '[1,{"a":2}]', '{"a":1,"a":2}']
+OTHER_VALUES += ["{}", '[{"a": "\\/", "b": -1.5}, {}, null]', "[[[1]]]", "[1, ]", '{"a":1, }', '"\\x"', '"\\u12g4"']
 BORDERLINE = ["1,2", "1]", '1,2]"', '{"a":1}\n', "\x0c1", "\N{ZERO WIDTH NO-BREAK SPACE}{}"]
 PERSON = [JsonField("name2", "name", "string"), JsonField("age2", "age", "int")]
 
@@ -67,12 +68,12 @@ def test_tokens_match_pythons_parser(spark):
 
 
 def test_long_texts_are_read_whole(spark):
-    values = ["x" * 2_000_000, 'line "\n' * 200_000]
+    values = ["x" * 2_000_000, 'line "\n' * 200_000, [{"n": 1}] * 100_000, [[['line "\n' * 200_000]]]]
     texts = [json.dumps({"b": value, "a": 1.5}) for value in values]
     texts.append(json.dumps({**{str(number): number for number in range(50_000)}, "a": 1.5}))
     body = JsonText("text", ["a"])
     parsed = body.parse(frame(spark, [(text,) for text in texts], "text string"))
-    assert bag(parsed.select(body.token("a"))) == bag([("1.5",)] * 3)
+    assert bag(parsed.select(body.token("a"))) == bag([("1.5",)] * len(texts))
 
 
 @pytest.mark.parametrize(

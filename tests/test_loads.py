@@ -116,6 +116,24 @@ def test_nightly_run_ends_the_same_wherever_it_is_stopped(new_feed, new_table, s
     assert audit.read().count() == 6
 
 
+@pytest.mark.parametrize("steps", [1, 3])
+def test_a_stopped_night_loads_nothing_twice_if_the_next_night_comes_first(new_feed, new_table, stops, steps):
+    feed, audit = new_feed(), new_table()
+    assert stops.after(steps, lambda: nightly_run([feed], audit, RUN_DATE))
+    for run_date in (date(2024, 11, 20), RUN_DATE):
+        nightly_run([feed], audit, run_date)
+    assert bag(feed.target.read().drop(ETL_DATE)) == bag([OLD, *NEW])
+    assert sum(row.rows_loaded for row in audit.read().collect()) == len(NEW)
+
+
+def test_a_restarted_numeric_load_repeats_no_row_that_is_great_as_a_number_but_low_as_text(new_feed, stops):
+    source = [OLD, *NEW, (4, "with a time of day", "20241115093000")]
+    feeds = [new_feed(source), new_feed(source)]
+    assert stops.after(7, lambda: incremental.numeric_daily_loads(feeds, RUN_DATE))
+    incremental.numeric_daily_loads(feeds, RUN_DATE)
+    assert [bag(feed.target.read().drop(ETL_DATE)) for feed in feeds] == [bag(source)] * 2
+
+
 def test_validated_load_adds_nothing_the_second_time(new_feed, new_table):
     bad = [(7, "a", None), (8, "b", "20241132"), (9, "c", "20241120")]
     feed = new_feed([OLD, *NEW, *bad, (10, "today", "20241119")], dated([OLD, (5, "x", "N/A")], "20241110"))
@@ -190,6 +208,13 @@ def test_upsert_leaves_the_old_or_the_new_table(spark, new_table, stops, monkeyp
     assert bag(current.read()) == bag([OLD, *NEW[1:]])
 
 
+def test_a_current_table_can_be_rebuilt_after_an_upsert(spark, new_table):
+    current = new_table()
+    for job, rows in [(merges.build_current, NEW), (merges.upsert_current, NEW), (merges.build_current, [OLD])]:
+        job(current, frame(spark, rows, ORDER), ["id"], ["modified_time"])
+    assert bag(current.read()) == bag([OLD])
+
+
 @pytest.mark.parametrize("steps", [2, 4, 5])
 def test_snapshot_merge_logs_each_change_once(spark, new_table, stops, steps):
     old, snapshot = [OLD, (2, None, None), (3, "gone", None)], [OLD, (2, "", None), (4, None, None)]

@@ -25,6 +25,7 @@ def test_partition_values_come_back_as_written(spark, new_table, day):
     assert bag(table.append_partition(spark.range(1, 2), {"day": day})) == bag([(1, day)])
     assert bag(table.read()) == bag([(0, day), (1, day)])
     assert bag(partition_report(table).drop("partition_name")) == bag([(day, 2)])
+    assert len(upkeep.unused_folders(table)) == 2
 
 
 def test_a_partition_is_overwritten_from_its_own_table(spark, new_table):

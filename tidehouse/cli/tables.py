@@ -54,6 +54,12 @@ def unused_folders(spark: SparkSession, args: Namespace) -> None:
         print(path)
 
 
+def plans(spark: SparkSession, args: Namespace) -> None:
+    """List the jobs that can be rehearsed, with what each returns."""
+    for name, function in all_plans().items():
+        print(f"{name}: {function.__doc__.splitlines()[0]}")
+
+
 def plan(spark: SparkSession, args: Namespace) -> None:
     """Rehearse a job on a folder of exported tables and show or save its result."""
     options = {"database": LoadConfig.read(args.database).connect(spark)} if args.database else {}
@@ -78,8 +84,9 @@ def add_commands(commands: Commands) -> None:
         add_command(commands, job).add_argument("table")
     add_command(commands, show_tables).add_argument("database")
 
+    add_command(commands, plans)
     planning = add_command(commands, plan)
-    planning.add_argument("name", choices=all_plans(), metavar="name", help="one of: %(choices)s")
+    planning.add_argument("name", choices=all_plans(), metavar="name", help="one of those that the command plans lists")
     planning.add_argument("data_dir", help="folder with one Parquet export per table")
     planning.add_argument("--output", help="save the result as Parquet in this new folder")
     planning.add_argument("--database", help="for the database plans, a TOML file with a [database] section")

@@ -8,8 +8,9 @@ shows its JSON type in its first character:
 * a number, ``true``, ``false`` or ``null`` is its literal as written;
 * an object or array is its opening bracket, and an absent member is empty.
 
-Any text can be parsed as a Spark variant. Flat objects without escapes, the bulk of a log, already
-hold their tokens word for word; picking those out with a pattern takes less than half the time.
+Any text can be parsed as a Spark variant. But the bulk of a log is compact objects whose wanted
+members are scalars without escapes. These hold their tokens word for word, and a pattern picks them
+out several times faster.
 """
 
 from __future__ import annotations
@@ -25,9 +26,13 @@ from pyspark.sql import functions as F
 WHITE_SPACE = " \t\r\n"
 
 # JSON's tokens. A plain string has no escapes, and is matched without its closing quote.
-_PLAIN_STRING = r'"[^"\\\x00-\x1f]*+'
+_UNESCAPED = r'[^"\\\x00-\x1f]*+'
+_PLAIN_STRING = f'"{_UNESCAPED}'
+_STRING_CONTENT = rf'{_UNESCAPED}(?:\\(?:["\\/bfnrt]|u[0-9a-fA-F]{{4}}){_UNESCAPED})*+'
 _NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+"
-_STRING_CONTENT = r'[^"\\]*+(?:\\.[^"\\]*+)*+'
+_LITERAL = f"{_NUMBER}|true|false|null"
+# The pattern passes over unwanted members up to an array of flat objects, such as an order's lines.
+_SKIPPED_DEPTH = 2
 
 # A control character, which no plain string holds.
 _SEPARATOR = "\x1f"
@@ -47,16 +52,14 @@ class JsonText:
         setting, which is turned on here.
         """
         rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-        text, picked, wrapped = F.col(self.column), F.col("_picked"), F.col("_wrapped")
-        # Parsed as [text, hash], the hash comes second only if the text is one value and no more.
-        checksum = F.xxhash64(text)
-        wrapping = F.concat(F.lit("["), text, F.lit(","), checksum.cast("string"), F.lit("]"))
-        is_whole = F.try_variant_get(wrapped, "$[1]", "bigint") == checksum
+        text = F.col(self.column)
+
+        def tokens(picked: Column) -> Column:
+            return F.when(picked != text, F.split(picked, _SEPARATOR)).otherwise(self._parsed_tokens())
 
-        rows = _with_computed_once(rows, "_picked", F.regexp_replace(text, *self._flat_object()))
-        rows = _with_computed_once(rows, "_wrapped", F.when(picked == text, F.try_parse_json(wrapping)))
-        tokens = F.when(picked != text, F.split(picked, _SEPARATOR)).when(is_whole, self._parsed_tokens(wrapped))
-        return _with_computed_once(rows, "_tokens", tokens).drop("_picked", "_wrapped")
+        # A generator computes the column once; Spark would copy a plain alias into every later filter.
+        picking = F.array(F.regexp_replace(text, *self._compact_object()))
+        return rows.withColumn("_tokens", F.explode(F.transform(picking, tokens)))
 
     def is_valid(self) -> Column:
         """Whether the text is exactly one strict JSON value, white space around it allowed."""
@@ -103,21 +106,29 @@ class JsonText:
         """The elements of a member of valid text, as variants; null if it is no array."""
         return F.try_variant_get(F.try_parse_json(self.column), f"${_step(member)}", "array<variant>")
 
-    def _flat_object(self) -> tuple[str, str]:
-        """A pattern for flat objects without escapes, and the replacement that lists their tokens."""
-        scalar = rf'{_PLAIN_STRING}(?=")|(?:{_NUMBER}|true|false|null)(?!")'
+    def _compact_object(self) -> tuple[str, str]:
+        """A pattern for the objects that hold their tokens word for word, and the replacement that lists those."""
+        token = rf'({_PLAIN_STRING}(?=")|(?:{_LITERAL})(?!"))"?+'
         # A name that JSON must escape never occurs in such an object.
-        names = [re.escape(name) if re.fullmatch(_PLAIN_STRING, f'"{name}') else "(?!)" for name in self.members]
-        members = [*(f'"{name}": ?({scalar})' for name in names), f'{_PLAIN_STRING}": ?(?:{scalar})']
-        pattern = rf'\A\{{(?:(?:{"|".join(members)})"?+(?:, ?(?=")|\}}\z))++\z'
+        names = [re.escape(name) if re.fullmatch(_UNESCAPED, name) else "(?!)" for name in self.members]
+        unwanted_name = "".join(f'(?!"{name}")' for name in names) + f'{_PLAIN_STRING}"'
+        members = [*(f'"{name}": ?{token}' for name in names), f"{unwanted_name}: ?{_any_value(_SKIPPED_DEPTH)}"]
+        pattern = rf'\A\{{(?:(?:{"|".join(members)})(?:, ?(?=")|\}}\z))++\z'
         return pattern, _SEPARATOR.join(f"${group + 1}" for group in range(len(names)))
 
-    def _parsed_tokens(self, wrapped: Column) -> Column:
-        """Loops over the members: spelled out for each, the generated method is too long for the JVM to compile."""
-        if not self.members:
-            return F.array()
-        values = (F.try_variant_get(wrapped, f"$[0]{_step(member)}", "variant") for member in self.members)
-        return F.zip_with(F.lit(list(self.members)), F.array(*values), self._parsed_token)
+    def _parsed_tokens(self) -> Column:
+        """The tokens of any text, by way of a variant; null if it is not valid."""
+        # Parsed as [text, hash], the hash comes second only if the text is one value and no more.
+        checksum = F.xxhash64(self.column)
+        wrapping = F.concat(F.lit("["), self.column, F.lit(","), checksum.cast("string"), F.lit("]"))
+
+        def tokens(wrapped: Column) -> Column:
+            values = [F.try_variant_get(wrapped, f"$[0]{_step(member)}", "variant") for member in self.members]
+            # Spelled out for each member, the generated method would be too long for the JVM to compile.
+            found = F.zip_with(F.lit(list(self.members)), F.array(*values), self._parsed_token) if values else F.array()
+            return F.when(F.try_variant_get(wrapped, "$[1]", "bigint") == checksum, found)
+
+        return F.transform(F.array(F.try_parse_json(wrapping)), tokens)[0]
 
     def _parsed_token(self, member: Column, value: Column) -> Column:
         kind, content = F.schema_of_variant(value), value.try_cast("string")
@@ -143,6 +154,12 @@ def _step(member: str) -> str:
     return f'["{member}"]' if "'" in member else f"['{member}']"
 
 
-def _with_computed_once(rows: DataFrame, name: str, costly: Column) -> DataFrame:
-    """Add a column behind a generator; Spark would copy a plain alias into every later filter."""
-    return rows.withColumn(name, F.explode(F.array(costly)))
+def _any_value(depth: int) -> str:
+    """A pattern for compact JSON values with at most ``depth`` levels of objects and arrays."""
+    scalar = f'"{_STRING_CONTENT}"|{_LITERAL}'
+    if not depth:
+        return f"(?:{scalar})"
+    inner = _any_value(depth - 1)
+    array = rf"\[(?:{inner}(?:, ?+(?!\])|(?=\])))*+\]"
+    members = rf'\{{(?:{_PLAIN_STRING}": ?{inner}(?:, ?(?=")|(?=\}})))*+\}}'
+    return f"(?:{scalar}|{array}|{members})"

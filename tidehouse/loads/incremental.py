@@ -70,10 +70,12 @@ def incremental_load(feed: Feed, rule: WatermarkRule, etl_date: str) -> Loaded:
     """Append the source rows that ``rule`` finds new to the partition ``etl_date``.
 
     The rows appear all at once, so the watermark never moves past rows that are not stored yet.
+    Under a rule that can take stored rows again, the load of each ``etl_date`` happens only once.
     """
     feed.prepare()
     watermark = rule.watermark(feed.target.read())
-    appended = feed.target.append_partition(feed.source.where(rule.is_new(watermark)), {ETL_DATE: etl_date})
+    label = f"load-{etl_date}" if rule.retakes_rows else None
+    appended = feed.target.append_partition(feed.source.where(rule.is_new(watermark)), {ETL_DATE: etl_date}, label)
     partitions = ", ".join(day for (day,) in feed.target.partitions())
     log.info("%s: loaded from watermark %r; partitions: %s", feed.target.name, watermark, partitions)
     return Loaded(watermark, appended)
@@ -88,7 +90,7 @@ def daily_load(feed: Feed, run_date: date | None = None) -> Loaded:
 def numeric_daily_loads(feeds: Sequence[Feed], run_date: date | None = None) -> list[Loaded]:
     """Load several tables into the run date's partition, each above its own numeric watermark.
 
-    After a stop, the tables that were finished find nothing new and the others are loaded.
+    After a stop, the tables that were finished stay as they are and the others are loaded.
     """
     today = days.day_text(run_date or date.today())
     for feed in feeds:

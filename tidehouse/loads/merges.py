@@ -20,8 +20,8 @@ BASE_VERSION = "base_version"
 
 
 def build_current(current: Table, rows: DataFrame, keys: Sequence[str], recency: Sequence[str]) -> None:
-    """Replace a table with the latest row of each key."""
-    current.recreate(changes.latest_per_key(rows, keys, recency))
+    """Replace a table's rows with the latest row of each key, creating the table if it is absent."""
+    current.create(rows.schema).rewrite(changes.latest_per_key(rows, keys, recency))
 
 
 def upsert_current(current: Table, increment: DataFrame, keys: Sequence[str], recency: Sequence[str]) -> None:

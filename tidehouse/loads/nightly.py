@@ -23,6 +23,7 @@ AUDIT_RECORD = (
     "table_name string, etl_date string, watermark_before string, watermark_after string, "
     "rows_loaded bigint, rows_after bigint"
 )
+_LABEL = "nightly-"
 
 
 def nightly_run(feeds: Sequence[Feed], audit: Table, run_date: date | None = None) -> DataFrame:
@@ -38,18 +39,25 @@ def nightly_run(feeds: Sequence[Feed], audit: Table, run_date: date | None = Non
     audit.create(record, [ETL_DATE, "table_name"])
     for feed in feeds:
         feed.prepare()
-    in_parallel(lambda feed: _load_once(feed, audit, etl_date), feeds)
+    in_parallel(lambda feed: _load(feed, audit, etl_date), feeds)
     return audit.read_partition({ETL_DATE: etl_date}).select(*record.names)
 
 
+def _load(feed: Feed, audit: Table, etl_date: str) -> None:
+    """First finish any night that was stopped, or tonight would take the rows that it has staged again."""
+    stopped = [label.removeprefix(_LABEL) for label in feed.target.unfinished_labels() if label.startswith(_LABEL)]
+    for night in dict.fromkeys([*stopped, etl_date]):
+        _load_once(feed, audit, night)
+
+
 def _load_once(feed: Feed, audit: Table, etl_date: str) -> None:
     """Stage the rows and their audit record before switching to either.
 
     The record describes the table before the load, which a restart could no longer see once the
     rows are in. It becomes visible last, so an audited load is always a finished one.
     """
-    rows = Version(feed.target, f"nightly-{etl_date}")
-    record = Version(audit, f"nightly-{etl_date}-{quote(feed.name, safe='')}")
+    rows = Version(feed.target, _LABEL + etl_date)
+    record = Version(audit, f"{rows.label}-{quote(feed.name, safe='')}")
     if not record.is_staged():
         rule = LatestDayAbove(feed.day_columns, until=etl_date)
         before = load_status(feed.target.read(), feed.day_columns).first()

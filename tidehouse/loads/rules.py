@@ -23,6 +23,8 @@ class WatermarkRule(ABC):
 
     day_columns: Sequence[str]
     until: str | None = None
+    # Whether a row can still count as new after it has been loaded.
+    retakes_rows = False
 
     def change_day(self) -> Column:
         """What a row contributes to the watermark: the greatest of its non-null days."""
@@ -63,9 +65,11 @@ class LatestDayAbove(WatermarkRule):
 class AllDaysBetween(WatermarkRule):
     """A row is new if all its days lie between the watermark and the limit, both included.
 
-    Rows on the watermark's own day load again; ``remove_repeats`` cleans up after that.
+    Rows on the watermark's own day load again the next day; ``remove_repeats`` cleans up after that.
     """
 
+    retakes_rows = True
+
     def is_new(self, watermark: str | None) -> Column:
         return all_of(days.since(day, watermark) & days.until(day, self.until) for day in self._days())
 
@@ -74,9 +78,12 @@ class NumberAbove(WatermarkRule):
     """A row is new if its day, read as a number, is strictly above the watermark.
 
     Only 1 to 18 ASCII digits, with or without spaces around them, are a number; other values never
-    load and never count. A database cannot evaluate this rule, so the whole source is read.
+    load and never count. The watermark is still the greatest as text, so a value with more digits
+    can stay above it. A database cannot evaluate this rule, so the whole source is read.
     """
 
+    retakes_rows = True
+
     def change_day(self) -> Column:
         numeric = [F.when(day.rlike(r"\A *[0-9]{1,18} *\z"), day) for day in self._days()]
         return F.greatest(*numeric, F.lit(None))

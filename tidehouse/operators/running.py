@@ -89,7 +89,10 @@ def with_running(
     sliced = slices.assign(rows)
     # At most three rows per slice, and at most MAX_SLICES slices.
     totals = F.broadcast(_edge_totals(sliced, slices.touches_bound(keys), measures, keys))
-    return _continued(sliced.repartitionById(slices.count, _SLICE), totals, measures, order, keys)
+    shuffled = sliced.repartitionById(slices.count, _SLICE)
+    # Spark sorts slowly if the first column is the same in every row, as the slice is within a task.
+    # Without a key to lead it, the window's own sort is left rows that are already in order.
+    return _continued(shuffled if keys else shuffled.sortWithinPartitions(*order), totals, measures, order, keys)
 
 
 def with_running_spaced(
@@ -172,7 +175,7 @@ def _continued(
     sliced: DataFrame, totals: DataFrame, measures: Mapping[str, Running], order: Sequence[str], keys: Sequence[str]
 ) -> DataFrame:
     """Compute each measure within the slices, and combine it with the totals of the other slices."""
-    within_slice = Window.partitionBy(_SLICE, *keys).orderBy(*order)
+    within_slice = Window.partitionBy(*keys, _SLICE).orderBy(*order)
     own = sliced.withColumns(
         {f"_own_{name}": measure.over(measure.value, within_slice) for name, measure in measures.items()}
     )

@@ -28,6 +28,7 @@ from tidehouse.warehouse.storage import ColumnarFiles, HiveTextFiles, storage_of
 
 VERSIONS = "_versions"
 _SWITCHED = "_SWITCHED"
+_INCREMENT = ".increment"
 
 PartitionValues = tuple[str, ...]
 
@@ -71,7 +72,7 @@ class Version:
 
     def increment(self) -> Version:
         """Where new rows are staged on their own when they join an existing partition."""
-        return Version(self.table, f"{self.label}.increment")
+        return Version(self.table, self.label + _INCREMENT)
 
     def partitions(self) -> dict[PartitionValues, Folder]:
         """The folder of each staged partition."""
@@ -152,6 +153,11 @@ class Table:
         """Where the catalog looks for one partition's files, or with no values for an unpartitioned table's."""
         return Folder(self.spark, self.describe(dict(zip(self.partition_columns, values)))["location"])
 
+    def unfinished_labels(self) -> list[str]:
+        """The labels of the content that was staged, but that a stop kept the table from taking over."""
+        labels = {name.removesuffix(_INCREMENT) for name in (self.home / VERSIONS).children() if name[0] != "."}
+        return sorted(label for label in labels if not Version(self, label).is_switched())
+
     def refresh(self) -> None:
         """Make the session forget which files it has seen in the table."""
         self.spark.catalog.refreshTable(self.name)
