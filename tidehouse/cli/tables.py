@@ -11,11 +11,15 @@ from tidehouse.loads import merges
 from tidehouse.loads.config import LoadConfig
 from tidehouse.plans.catalogue import all_plans
 from tidehouse.sources.text_files import load_delimited
-from tidehouse.warehouse import upkeep
-from tidehouse.warehouse.catalog import column_report, partition_report
+from tidehouse.warehouse import catalog, upkeep
 from tidehouse.warehouse.table import Table
 
 
+def create_database(spark: SparkSession, args: Namespace) -> None:
+    """Create a warehouse database unless it exists."""
+    catalog.create_database(spark, args.database, args.location)
+
+
 def load_text(spark: SparkSession, args: Namespace) -> None:
     """Add the lines of delimited text files to one partition of a table."""
     load_delimited(Table(spark, args.table), args.path, args.partition, args.separator)
@@ -30,12 +34,12 @@ def copy_partition(spark: SparkSession, args: Namespace) -> None:
 
 def show_partitions(spark: SparkSession, args: Namespace) -> None:
     """List a table's partitions with their row counts, the latest first."""
-    show(partition_report(Table(spark, args.table)).orderBy("partition_name", ascending=False))
+    show(catalog.partition_report(Table(spark, args.table)).orderBy("partition_name", ascending=False))
 
 
 def show_tables(spark: SparkSession, args: Namespace) -> None:
     """List the tables of a database with their columns and row counts."""
-    show(column_report(spark, args.database))
+    show(catalog.column_report(spark, args.database))
 
 
 def remove_repeats(spark: SparkSession, args: Namespace) -> None:
@@ -83,6 +87,9 @@ def add_commands(commands: Commands) -> None:
     for job in (show_partitions, remove_repeats, compact, unused_folders):
         add_command(commands, job).add_argument("table")
     add_command(commands, show_tables).add_argument("database")
+    creating = add_command(commands, create_database)
+    creating.add_argument("database")
+    creating.add_argument("--location", help="default: below Spark's warehouse folder")
 
     add_command(commands, plans)
     planning = add_command(commands, plan)

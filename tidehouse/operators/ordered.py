@@ -36,8 +36,8 @@ class OrderedOperator(ABC):
         """The results that the end of input releases, if this operator has any."""
         return None
 
-    def over(self, events: DataFrame) -> DataFrame:
-        """The results for a stored, complete stream."""
-        results, carry = self.step(events, None, lambda rows: rows)
+    def over(self, events: DataFrame, keep: Keep = lambda rows: rows) -> DataFrame:
+        """The results for a stored, complete stream. A ``keep`` such as ``materialize`` saves passes over it."""
+        results, carry = self.step(events, None, keep)
         rest = self.flush(carry)
         return results if rest is None else results.unionByName(rest)

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidehouse.functions.aggregates import count, greatest, over_events, over_partials
@@ -25,7 +25,7 @@ from tidehouse.session import Keep
 
 @dataclass(frozen=True)
 class EventClock:
-    """How a stream tells time. Events without a time are passed over.
+    """How a stream tells time, by a timestamp without zone. Events without a time are passed over.
 
     ``order`` gives the arrival order and starts with the arrival time. A ``delay`` of zero suits a
     stream that is meant to be in order.

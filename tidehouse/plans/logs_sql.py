@@ -104,9 +104,9 @@ FROM placed GROUP BY window_start, item QUALIFY item_rank <= 5
 
 GLOBAL_WINDOW_TRIGGER = f"""
 WITH {_MESSAGES}, placed AS (
-    SELECT *, 1 + count(*) FILTER (action = 'pay') OVER (
+    SELECT *, 1 + coalesce(sum((action = 'pay')::INTEGER) OVER (
         PARTITION BY msg_key ORDER BY broker_time, topic_partition, msg_offset
-        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS firing_no
+        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0)::BIGINT AS firing_no
     FROM messages WHERE msg_key IS NOT NULL
 )
 SELECT msg_key, firing_no, count(*) AS message_count, min(broker_time) AS opened_at, max(broker_time) AS fired_at

@@ -43,11 +43,6 @@ FROM location_lines GROUP BY ALL
 
 PARTITION_READ = "SELECT * FROM ods_order WHERE etl_date = '20241106'"
 
-PARTITION_COMPACTION = """
-SELECT id, name, modified_time, source_table, etl_date FROM ods_order123
-WHERE source_table IN ('order1_table', 'order2_table', 'order3_table')
-"""
-
 CATALOG_SETUP = """
 WITH sizes(table_name, table_rows) AS (
     SELECT 'ods_order', count(*) FROM ods_order

@@ -82,6 +82,17 @@ def caching() -> Iterator[Keep]:
         yield keep
 
 
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Until the block ends, apply those of the settings that the session does not set itself."""
+    with ExitStack() as resets:
+        for name, value in settings.items():
+            if spark.conf.get(name, None) is None:
+                spark.conf.set(name, value)
+                resets.callback(spark.conf.unset, name)
+        yield
+
+
 @contextmanager
 def temporary_view(rows: DataFrame) -> Iterator[str]:
     """Offer rows to SQL until the block ends, and yield the name of the view."""

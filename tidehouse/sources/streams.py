@@ -55,9 +55,11 @@ def topic_stream(
     """The records of a Kafka topic from its earliest offsets; needs Spark's Kafka connector.
 
     A restarted job resumes from its checkpoint instead. ``options`` go to the connector, for
-    example ``kafka.group.id`` or ``minPartitions``.
+    example ``kafka.group.id``.
     """
     reader = spark.readStream.format("kafka").options(**topic_options(brokers, topic, records_per_batch))
+    # Without this, one task would read all of a topic partition, however busy it is.
+    reader = reader.option("minPartitions", spark.sparkContext.defaultParallelism)
     return topic_records(reader.options(**options).load())
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tidehouse.operators import mall_log
 from tidehouse.operators.changes import latest_per_key
 from tidehouse.operators.mall_log import ARRIVAL_ORDER, RECORD_ID
-from tidehouse.operators.skew import Lookup, clustered
+from tidehouse.operators.skew import Lookup, clustered, split_by_keys
 from tidehouse.session import Keep, caching, concurrently
 from tidehouse.streaming.runs import BatchOutput, Run, batch_label
 from tidehouse.warehouse.folders import Folder
@@ -90,6 +90,7 @@ def enrich_payments(records: DataFrame, orders: DataFrame, output: BatchOutput,
 
 
 def _not_yet_passed(batch: DataFrame, passed: DataFrame) -> DataFrame:
-    """An inner join finds the resends, so Spark can stream the long history past a small batch."""
-    resent = batch.select("message_id", *RECORD_ID).join(passed.select("message_id"), "message_id")
+    """The long history is first narrowed down to the batch's ids, without a shuffle if those are few."""
+    candidates, _ = split_by_keys(passed.select("message_id"), batch, ["message_id"])
+    resent = batch.select("message_id", *RECORD_ID).join(candidates, "message_id")
     return batch.join(resent, list(RECORD_ID), "left_anti")
