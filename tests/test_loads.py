@@ -5,7 +5,7 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import bag, frame
+from tests.helpers import bag, frame, scan_metric
 from tidehouse.loads import incremental, merges, replay, rules
 from tidehouse.loads.incremental import ETL_DATE, Feed
 from tidehouse.loads.nightly import nightly_run
@@ -58,6 +58,14 @@ def test_daily_load_leaves_older_files_alone_and_reports_its_watermark(new_feed)
     assert before < after == files_of(feed.target)
 
 
+@pytest.mark.parametrize("latest_day", ["20241112", None])
+def test_the_watermark_may_lie_in_an_old_partition_and_lower_files_are_skipped(new_feed, latest_day):
+    history = [*dated([OLD] * 50, "20241110"), (2, "ahead", "20241130", "20241111"), (3, "", latest_day, "20241112")]
+    feed, rule = new_feed(stored=history), rules.LatestDayAbove(["modified_time"])
+    assert feed.watermark(rule) == "20241130"
+    assert scan_metric(rule.raising(feed.target.read(), "20241112"), "numOutputRows") <= 2
+
+
 def test_first_daily_load_creates_the_table_and_takes_every_dated_row(new_feed):
     feed = new_feed([OLD, (2, "", ""), (3, "undated", None)], stored=None)
     assert incremental.daily_load(feed, RUN_DATE).watermark is None

@@ -2,6 +2,7 @@
 
 import json
 from datetime import timedelta
+from itertools import pairwise
 from pathlib import Path
 
 import pytest
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from tests import odd_tables
 from tests.helpers import at, bag, frame
 from tidehouse.operators import mall_log
+from tidehouse.operators.audits import audit_offsets
 from tidehouse.sources.streams import TOPIC_RECORD, line_stream, topic_options, topic_records
 from tidehouse.streaming import log_jobs
 from tidehouse.streaming.lines import relay_lines
@@ -88,6 +90,17 @@ def test_table_jobs_resume_where_they_stopped(spark, new_table, run, new_inbox,
         assert bag(table.read()) == bag(rows(frame(spark, LOG[:end], TOPIC_RECORD)))
 
 
+def test_offset_gaps_are_found_within_and_between_blocks(spark):
+    topic = [[63], [0, 63], [63, 64], [*range(200)], [-65, -1, 0, 2, 5, 127, 129, 2**40, 2**62], [*range(1, 300, 2)]]
+    records = [(offset, number, at(0), None, None) for number, offsets in enumerate(topic) for offset in offsets]
+    expected = []
+    for number, offsets in enumerate(topic):
+        gaps = [high - low - 1 for low, high in pairwise(offsets) if high - low > 1]
+        span = (len(offsets), offsets[0], offsets[-1] + 1)
+        expected.append((number, *span, len(gaps), sum(gaps), max(gaps, default=0), at(0)))
+    assert bag(audit_offsets(frame(spark, records, TOPIC_RECORD))) == bag(expected)
+
+
 def test_lines_are_relayed_once_in_limited_batches(spark, folder, run, tmp_path):
     (tmp_path / "in").mkdir()
     for files in [{"a.log": "x\n\nx\n", "b.log": " é\t\r\n"}, {"c.log": "last"}]:

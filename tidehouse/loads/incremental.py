@@ -37,6 +37,15 @@ class Feed:
         schema = StructType([*self.source.schema, StructField(ETL_DATE, StringType())])
         self.target.create(schema, [ETL_DATE]).require_schema(schema)
 
+    def watermark(self, rule: WatermarkRule) -> str | None:
+        """The target's watermark, which any of its partitions may hold.
+
+        The latest partition is read first. The search for a still greater day then passes over
+        nearly all files by their statistics, so it does not decode the table's whole history.
+        """
+        latest = self.target.read_partitions(sorted(self.target.partitions())[-1:])
+        return rule.watermark(self.target.read(), at_least=rule.watermark(latest))
+
     @property
     def day_column(self) -> str:
         """The day column, for the loads that work with only one."""
@@ -73,7 +82,7 @@ def incremental_load(feed: Feed, rule: WatermarkRule, etl_date: str) -> Loaded:
     Under a rule that can take stored rows again, the load of each ``etl_date`` happens only once.
     """
     feed.prepare()
-    watermark = rule.watermark(feed.target.read())
+    watermark = feed.watermark(rule)
     label = f"load-{etl_date}" if rule.retakes_rows else None
     appended = feed.target.append_partition(feed.source.where(rule.is_new(watermark)), {ETL_DATE: etl_date}, label)
     partitions = ", ".join(day for (day,) in feed.target.partitions())

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tidehouse.functions.days import day_text
-from tidehouse.loads.incremental import ETL_DATE, Feed, load_status
+from tidehouse.loads.incremental import ETL_DATE, Feed
 from tidehouse.loads.rules import LatestDayAbove
 from tidehouse.session import in_parallel
 from tidehouse.warehouse.table import Table, Version
@@ -60,18 +60,18 @@ def _load_once(feed: Feed, audit: Table, etl_date: str) -> None:
     record = Version(audit, f"{rows.label}-{quote(feed.name, safe='')}")
     if not record.is_staged():
         rule = LatestDayAbove(feed.day_columns, until=etl_date)
-        before = load_status(feed.target.read(), feed.day_columns).first()
-        new = feed.source.where(rule.is_new(before.watermark))
+        watermark, stored_rows = feed.watermark(rule), feed.target.read().count()
+        new = feed.source.where(rule.is_new(watermark))
         feed.target.stage_append(new.withColumn(ETL_DATE, F.lit(etl_date)), rows.label)
 
-        watermark = F.lit(before.watermark).cast("string")
+        before = F.lit(watermark).cast("string")
         summary = rows.appended_rows().agg(
             F.lit(feed.name).alias("table_name"),
             F.lit(etl_date).alias(ETL_DATE),
-            watermark.alias("watermark_before"),
-            F.greatest(watermark, F.max(rule.change_day())).alias("watermark_after"),
+            before.alias("watermark_before"),
+            F.greatest(before, F.max(rule.change_day())).alias("watermark_after"),
             F.count("*").alias("rows_loaded"),
-            (F.count("*") + before.row_count).alias("rows_after"),
+            (F.count("*") + stored_rows).alias("rows_after"),
         )
         audit.stage(summary, record.label)
     feed.target.switch(rows)

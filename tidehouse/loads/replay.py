@@ -25,7 +25,7 @@ def backfill(feed: Feed, first_day: str, last_day: str, days_per_step: int = 31)
     for start in range(0, len(etl_dates), days_per_step):
         step = etl_dates[start : start + days_per_step]
         rule = LatestDayAbove(feed.day_columns, until=step[-1])
-        new = feed.source.where(rule.is_new(rule.watermark(feed.target.read())))
+        new = feed.source.where(rule.is_new(feed.watermark(rule)))
         dated = new.withColumn(ETL_DATE, _first_at_or_above(rule.change_day(), step))
         feed.target.append(dated)
 
@@ -39,7 +39,7 @@ def catch_up(feed: Feed, first_day: str, last_day: str) -> DataFrame:
     """
     feed.prepare()
     widest = AllDaysBetween(feed.day_columns, until=last_day)
-    watermark = widest.watermark(feed.target.read())
+    watermark = feed.watermark(widest)
     appended = []
     with caching() as keep:
         candidates = keep(feed.source.where(widest.is_new(watermark)))
@@ -47,8 +47,7 @@ def catch_up(feed: Feed, first_day: str, last_day: str) -> DataFrame:
             rule = AllDaysBetween(feed.day_columns, until=etl_date)
             new = candidates.where(rule.is_new(watermark))
             appended.append(feed.target.append_partition(new, {ETL_DATE: etl_date}, f"catch-up-{etl_date}"))
-            reached = [day for day in (watermark, rule.watermark(appended[-1])) if day is not None]
-            watermark = max(reached, default=None)
+            watermark = rule.watermark(appended[-1], at_least=watermark)
     return union_all(appended)
 
 

@@ -30,9 +30,14 @@ class WatermarkRule(ABC):
         """What a row contributes to the watermark: the greatest of its non-null days."""
         return F.greatest(*self._days(), F.lit(None))
 
-    def watermark(self, stored: DataFrame) -> str | None:
-        """The watermark of stored rows."""
-        return stored.agg(F.max(self.change_day())).first()[0]
+    def watermark(self, stored: DataFrame, at_least: str | None = None) -> str | None:
+        """The watermark of stored rows, or one that is already known if that is greater."""
+        candidates = self.raising(stored, at_least)
+        return candidates.agg(F.greatest(F.max(self.change_day()), F.lit(at_least))).first()[0]
+
+    def raising(self, stored: DataFrame, watermark: str | None) -> DataFrame:
+        """The rows that have a day above a watermark."""
+        return stored.where(any_of(days.after(day, watermark) for day in self._days()))
 
     @abstractmethod
     def is_new(self, watermark: str | None) -> Column:

@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from tidehouse.functions.aggregates import integer_quantiles
 from tidehouse.functions.days import day_fault, day_of, is_valid_day
 from tidehouse.operators.changes import count_copies
-from tidehouse.operators.running import max_before, with_running
+from tidehouse.operators.running import max_before, with_running_spaced
+
+_OFFSETS_PER_BLOCK = 64
 
 
 def profile_days(rows: DataFrame, day_columns: Sequence[str], today: str) -> DataFrame:
@@ -117,16 +119,37 @@ def range_bounds(rows: DataFrame, id_column: str, slices: int) -> DataFrame:
 
 def audit_offsets(records: DataFrame) -> DataFrame:
     """For each partition of a consumed topic, the gaps in its offsets and where it would resume."""
-    offset = F.col("msg_offset")
-    positions = records.select("topic_partition", "msg_offset", "broker_time")
-    linked = with_running(positions, {"previous": max_before(offset)}, ["msg_offset"], ["topic_partition"])
-    absent = F.coalesce(offset - F.col("previous") - 1, F.lit(0))
-    return linked.groupBy("topic_partition").agg(
-        F.count("*").alias("record_count"),
-        F.min(offset).alias("first_offset"),
-        (F.max(offset) + 1).alias("next_offset"),
-        F.count_if(absent > 0).alias("gap_count"),
-        F.sum(absent).alias("missing_offsets"),
-        F.max(absent).alias("largest_gap"),
-        F.max("broker_time").alias("last_broker_time"),
+    previous = {"previous": max_before(F.col("last"))}
+    blocks = with_running_spaced(_offset_blocks(records), previous, ["base"], _OFFSETS_PER_BLOCK, ["topic_partition"])
+    gap_before = F.coalesce(F.col("first") - F.col("previous") - 1, F.lit(0))
+    offsets = blocks.groupBy("topic_partition").agg(
+        F.sum("present").alias("record_count"),
+        F.min("first").alias("first_offset"),
+        (F.max("last") + 1).alias("next_offset"),
+        (F.sum("gaps_inside") + F.count_if(gap_before > 0)).alias("gap_count"),
+        (F.max("last") + 1 - F.min("first") - F.sum("present")).alias("missing_offsets"),
+        F.max(F.greatest("largest_inside", gap_before)).alias("largest_gap"),
+    )
+    times = records.groupBy("topic_partition").agg(F.max("broker_time").alias("last_broker_time"))
+    return offsets.join(times, "topic_partition")
+
+
+def _offset_blocks(records: DataFrame) -> DataFrame:
+    """Pack neighbouring offsets into the bits of one number before the shuffle, and describe each such block."""
+    place = F.pmod("msg_offset", F.lit(_OFFSETS_PER_BLOCK))
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), place.cast("int"))
+    packed = records.groupBy("topic_partition", (F.col("msg_offset") - place).alias("base"))
+    # One digit for each offset from the block's last down to its base, 0 if it is absent.
+    blocks = packed.agg(F.bin(F.bit_or(bit)).alias("digits"))
+    last = F.col("base") + F.length("digits") - 1
+    down_to_first = F.rtrim("digits", F.lit("0"))
+    gaps = F.regexp_extract_all(down_to_first, F.lit("0+"), 0)
+    return blocks.select(
+        "topic_partition",
+        "base",
+        (last - F.length(down_to_first) + 1).alias("first"),
+        last.alias("last"),
+        F.length(F.replace("digits", F.lit("0"))).alias("present"),
+        F.size(gaps).alias("gaps_inside"),
+        F.length(F.array_max(gaps)).alias("largest_inside"),
     )

@@ -91,6 +91,10 @@ class CountWindows(OrderedOperator):
         if min(self.size, self.slide) < 1:
             raise ValueError("size and slide must be at least 1")
 
+    @property
+    def independent_keys(self) -> Sequence[str]:
+        return self.keys
+
     def step(self, events: DataFrame, carry: DataFrame | None, keep: Keep) -> Step:
         numbered = keep(self._number(events, carry))
         fired = FiredWindows(self._assign(numbered, events.columns), self.keys)

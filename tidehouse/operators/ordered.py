@@ -28,6 +28,11 @@ class OrderedOperator(ABC):
     # The columns that give the arrival order. Together they identify an event.
     order: Sequence[str]
 
+    @property
+    def independent_keys(self) -> Sequence[str]:
+        """The key columns, if only a key's own events can change what is carried for it."""
+        return ()
+
     @abstractmethod
     def step(self, events: DataFrame, carry: DataFrame | None, keep: Keep) -> Step:
         """Process the next events. ``keep`` caches a frame that is used more than once."""

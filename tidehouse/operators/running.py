@@ -96,15 +96,15 @@ def with_running(
 
 
 def with_running_spaced(
-    rows: DataFrame, measures: Mapping[str, Running], order: Sequence[str], spacing: int
+    rows: DataFrame, measures: Mapping[str, Running], order: Sequence[str], spacing: int, keys: Sequence[str] = ()
 ) -> DataFrame:
     """``with_running`` for rows that cannot crowd, such as one row per time window.
 
-    ``order`` starts with an integer column that has only a few rows in any range of ``spacing``.
+    ``order`` starts with an integer column that has only a few rows per key in any range of ``spacing``.
     Slices of a fixed width are then bounded, so nothing is counted or sampled.
     """
     sliced = rows.withColumn(_SLICE, F.call_function("div", F.col(order[0]), F.lit(spacing * SPACINGS_PER_SLICE)))
-    return _continued(sliced, _edge_totals(sliced, F.lit(True), measures, ()), measures, order, ())
+    return _continued(sliced, _edge_totals(sliced, F.lit(True), measures, keys), measures, order, keys)
 
 
 def with_row_number(

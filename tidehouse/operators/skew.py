@@ -67,12 +67,13 @@ def split_by_keys(stored: DataFrame, changed: DataFrame, keys: Sequence[str]) ->
 
     The changed keys are measured first. If they fit ``BROADCAST_BYTES``, the table is split without
     a shuffle. Otherwise all of it counts as affected, since telling apart would shuffle it anyway.
+    Null is a key like any other.
     """
-    changed_keys = changed.select(*keys)
+    changed_keys = changed.select(*(F.col(key).alias(f"_changed_{key}") for key in keys))
     if not fits_broadcast(changed_keys):
         return stored, stored.where(F.lit(False))
-    small = F.broadcast(changed_keys)
-    return stored.join(small, list(keys), "left_semi"), stored.join(small, list(keys), "left_anti")
+    small, same_key = F.broadcast(changed_keys), [F.col(key).eqNullSafe(F.col(f"_changed_{key}")) for key in keys]
+    return stored.join(small, same_key, "left_semi"), stored.join(small, same_key, "left_anti")
 
 
 def clustered(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:

@@ -28,6 +28,10 @@ class TriggerWindows(OrderedOperator):
     order: Sequence[str]
     keys: Sequence[str] = ()
 
+    @property
+    def independent_keys(self) -> Sequence[str]:
+        return self.keys
+
     def step(self, events: DataFrame, carry: DataFrame | None, keep: Keep) -> Step:
         window, fired = [*self.keys, "firing_no"], F.col("_fired")
         aggregates = {**self.aggregates, "_fired": greatest(F.col("_firings") > 0)}

@@ -7,10 +7,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidehouse.operators.ordered import OrderedOperator
+from tidehouse.operators.ordered import OrderedOperator, Step
+from tidehouse.operators.skew import split_by_keys
 from tidehouse.session import Keep, in_parallel
 from tidehouse.streaming.runs import BatchOutput, Run, Screen
-from tidehouse.warehouse.folders import Generations
+from tidehouse.warehouse.folders import Folder, Generations
 
 # A repeated batch starts again from the state of the batch before it.
 _STATES_NEEDED = 2
@@ -62,20 +63,34 @@ class OrderedJob:
     def _process(self, batch: DataFrame, batch_id: int, keep: Keep) -> None:
         if (self.run.checkpoint / _ENDED).exists():
             raise RuntimeError("the stream was declared complete, but more events have come")
-        state, earlier = self._states.of_batch(batch_id), self._states.of_batch(batch_id - 1)
-        events = batch.where(self.screen.usable) if self.screen else batch
+        state = self._states.of_batch(batch_id)
+        earlier = self._states.of_batch(batch_id - 1) if batch_id else None
+        events, writes = batch, {}
+        if self.screen:
+            events = batch.where(self.screen.usable)
+            writes[self.screen.set_aside.of_batch(batch_id)] = self.screen.unusable(batch)
+        if self.check_order:
+            writes[state / "position"] = self._checked_position(events, earlier)
+        step = self._step(events, earlier, keep)
+        writes |= {self.output.of_batch(batch_id): step.results, state / "carry": step.carry}
+        in_parallel(lambda folder: folder.publish(writes[folder]), writes)
+
+    def _checked_position(self, events: DataFrame, earlier: Folder | None) -> DataFrame:
+        """The last arrival so far, after making sure that the events come after all earlier ones."""
         order = self.operator.order
         arrivals = events.select(*order)
-        if batch_id and self.check_order:
+        if earlier:
             reached = (earlier / "position").read(arrivals.schema)
             if not arrivals.where(F.struct(*order) <= reached.select(F.struct(*order)).scalar()).isEmpty():
-                raise RuntimeError(f"batch {batch_id} holds events that arrived before those of an earlier batch")
+                raise RuntimeError("a batch holds events that arrived before those of an earlier batch")
             arrivals = arrivals.union(reached)
-
-        step = self.operator.step(events, (earlier / "carry").read() if batch_id else None, keep)
-        writes = {self.output.of_batch(batch_id): step.results, state / "carry": step.carry}
-        if self.check_order:
-            writes[state / "position"] = arrivals.orderBy(*order, ascending=False).limit(1)
-        if self.screen:
-            writes[self.screen.set_aside.of_batch(batch_id)] = self.screen.unusable(batch)
-        in_parallel(lambda folder: folder.publish(writes[folder]), writes)
+        return arrivals.orderBy(*order, ascending=False).limit(1)
+
+    def _step(self, events: DataFrame, earlier: Folder | None, keep: Keep) -> Step:
+        """Run the operator. What it carries for keys without new events is only copied."""
+        carry, keys = (earlier / "carry").read() if earlier else None, self.operator.independent_keys
+        if carry is None or not keys:
+            return self.operator.step(events, carry, keep)
+        active, idle = split_by_keys(carry, events.select(*keys).distinct(), keys)
+        step = self.operator.step(events, keep(active), keep)
+        return Step(step.results, step.carry.unionByName(idle))

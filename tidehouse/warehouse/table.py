@@ -134,8 +134,10 @@ class Table:
 
     def read_partitions(self, partitions: Collection[PartitionValues]) -> DataFrame:
         """The rows of several partitions."""
-        wanted = [F.lit(list(values)) for values in partitions]
-        return self.read().where(F.array(*self.partition_columns).isin(wanted))
+        columns, wanted = self.partition_columns, [F.lit(list(values)) for values in partitions]
+        # A metastore can narrow the partitions down only by conditions on single columns.
+        each_level = all_of(F.col(name).isin(*set(level)) for name, level in zip(columns, zip(*partitions)))
+        return self.read().where(each_level & F.array(*columns).isin(wanted))
 
     def partition_names(self) -> DataFrame:
         """The catalog's partition list, with names such as ``day=20241106/hour=01``."""
