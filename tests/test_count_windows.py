@@ -3,6 +3,7 @@
 import random
 from collections import defaultdict
 
+import pandas as pd
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -53,6 +54,14 @@ def test_aggregate_may_change_the_type(spark):
     assert results == [(10, 2.0), (35, 7.0)]
 
 
+def test_aggregate_may_be_written_in_python(spark):
+    @F.pandas_udf("double")
+    def median(values: pd.Series) -> float:
+        return values.median()
+
+    assert over_digits(spark, 4, lambda windows: windows.aggregate(median("value"))) == [(1.5,), (5.5,)]
+
+
 def test_fold_runs_an_accumulator_of_the_callers_own(spark):
     def as_number(windows):
         return windows.fold("value", F.lit(0), lambda number, digit: number * 10 + digit, lambda n: n.cast("string"))

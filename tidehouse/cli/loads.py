@@ -22,6 +22,7 @@ from tidehouse.warehouse.table import Table
 RULES = {
     "latest-day": rules.LatestDayAbove,
     "any-day": rules.AnyDayAbove,
+    "valid-day": rules.ValidDayAbove,
     "all-days": rules.AllDaysBetween,
     "number": rules.NumberAbove,
 }

@@ -13,7 +13,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from tidehouse.functions import days
 from tidehouse.functions.logic import all_of
-from tidehouse.loads.rules import LatestDayAbove, NumberAbove, WatermarkRule
+from tidehouse.loads.rules import LatestDayAbove, NumberAbove, ValidDayAbove, WatermarkRule
 from tidehouse.operators.changes import missing_rows
 from tidehouse.session import caching, in_parallel
 from tidehouse.warehouse.table import Table
@@ -114,14 +114,11 @@ def validated_load(feed: Feed, quarantine: Table, run_date: date | None = None)
     those of an earlier run on the same date. Returns both kinds of rows with their ``outcome``.
     """
     run_date = run_date or date.today()
-    today, partition = days.day_text(run_date), {ETL_DATE: days.day_text(run_date, -1)}
-    day, outcome = F.col(feed.day_column), F.col("outcome")
+    today, yesterday = days.day_text(run_date), days.day_text(run_date, -1)
+    rule, partition, outcome = ValidDayAbove(feed.day_columns, until=yesterday), {ETL_DATE: yesterday}, F.col("outcome")
     feed.prepare()
-    trusted = F.when(days.is_valid_day(day) & (day < today), day)
-    watermark = feed.target.read().select(day).distinct().agg(F.max(trusted)).first()[0]
-
-    is_new = days.after(day, watermark) & (day < today)
-    verdict = F.coalesce(days.day_fault(day, today), F.when(is_new, "loaded"))
+    is_new = rule.is_new(feed.watermark(rule))
+    verdict = F.coalesce(days.day_fault(F.col(feed.day_column), today), F.when(is_new, "loaded"))
     with caching() as keep:
         judged = keep(feed.source.withColumn("outcome", verdict).where(outcome.isNotNull()))
         Feed(feed.name, judged, quarantine).prepare()

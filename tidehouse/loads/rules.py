@@ -67,6 +67,19 @@ class LatestDayAbove(WatermarkRule):
         return above & all_of(day.isNull() | days.until(day, self.until) for day in self._days())
 
 
+class ValidDayAbove(WatermarkRule):
+    """``AnyDayAbove`` for valid days alone. A malformed or future day that is stored does not lift the watermark."""
+
+    def change_day(self) -> Column:
+        return F.greatest(*(F.when(self._counts(day), day) for day in self._days()), F.lit(None))
+
+    def is_new(self, watermark: str | None) -> Column:
+        return any_of(days.after(day, watermark) & self._counts(day) for day in self._days())
+
+    def _counts(self, day: Column) -> Column:
+        return days.until(day, self.until) & days.is_valid_day(day)
+
+
 class AllDaysBetween(WatermarkRule):
     """A row is new if all its days lie between the watermark and the limit, both included.
 

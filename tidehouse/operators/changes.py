@@ -72,7 +72,8 @@ def missing_rows(source: DataFrame, warehouse: DataFrame) -> DataFrame:
     starts = F.sequence(F.lit(1).cast("bigint"), lacking, F.lit(COPIES_PER_BUNDLE))
     bundles = count_copies(source, warehouse).where(lacking > 0).withColumn("_from", F.explode(starts))
     copies = F.sequence("_from", F.least(F.col("_from") + (COPIES_PER_BUNDLE - 1), lacking))
-    spread = bundles.repartition(*source.columns, "_from")
+    # The number of tasks is fixed, or Spark would judge the bundles by their size and merge them again.
+    spread = bundles.repartition(source.sparkSession.sparkContext.defaultParallelism, *source.columns, "_from")
     return spread.withColumn("_copy", F.explode(copies)).select(*source.columns)
 
 

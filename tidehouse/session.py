@@ -29,6 +29,12 @@ HIVE_SETTINGS = {
     "spark.sql.catalogImplementation": "hive",
     "spark.hadoop.hive.exec.dynamic.partition.mode": "nonstrict",
 }
+# A job drops what it caches too soon to repay compressing it, and a small cached result should not
+# be written as one file per shuffle partition.
+_CACHE_SETTINGS = {
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+}
 
 
 def build_session(
@@ -77,7 +83,8 @@ def caching() -> Iterator[Keep]:
 
         def keep(rows: DataFrame) -> DataFrame:
             releases.callback(rows.unpersist)
-            return rows.persist()
+            with default_settings(rows.sparkSession, _CACHE_SETTINGS):
+                return rows.persist()
 
         yield keep
 

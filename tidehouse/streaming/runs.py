@@ -13,13 +13,6 @@ from tidehouse.session import Keep, caching
 from tidehouse.warehouse.folders import Folder
 from tidehouse.warehouse.table import Table
 
-# For the session of one streaming query alone. What a batch caches is dropped too soon to repay
-# compressing it, and a small cached result should not be written as one file per shuffle partition.
-_BATCH_SETTINGS = {
-    "spark.sql.inMemoryColumnarStorage.compressed": "false",
-    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
-}
-
 
 @dataclass(frozen=True)
 class Run:
@@ -52,8 +45,6 @@ class Run:
         """
 
         def handle_batch(batch: DataFrame, batch_id: int) -> None:
-            for name, value in _BATCH_SETTINGS.items():
-                batch.sparkSession.conf.set(name, value)
             with caching() as keep:
                 handle(batch, batch_id, keep)
 
