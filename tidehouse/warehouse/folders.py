@@ -9,7 +9,8 @@ from __future__ import annotations
 import tempfile
 import time
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import closing, contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,6 +29,10 @@ class Folder:
     def __truediv__(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path.rstrip('/')}/{name}")
 
+    def uri(self) -> str:
+        """The path with its file system spelled out."""
+        return self._file_system().makeQualified(self._hadoop_path()).toString()
+
     def exists(self) -> bool:
         """Whether anything is stored under this path."""
         return self._file_system().exists(self._hadoop_path())
@@ -43,6 +48,14 @@ class Folder:
         """Leave an empty marker file in this folder."""
         self._file_system().createNewFile((self / name)._hadoop_path())
 
+    def write_file(self, name: str, content: bytes) -> Folder:
+        """Leave a small file in this folder, whole or not at all, and return its path."""
+        attempt = self / f".attempt-{uuid.uuid4().hex}"
+        with closing(self._file_system().create(attempt._hadoop_path())) as stream:
+            stream.write(content)
+        attempt.rename(self / name)
+        return self / name
+
     def date_files_by_name(self) -> None:
         """Make the files' modification times rise with their names, as a stream takes the oldest first."""
         files, now = self._file_system(), time.time_ns() // 1_000_000
@@ -115,6 +128,16 @@ def scratch_folder(spark: SparkSession) -> Folder:
     return Folder(spark, shared) / f"tidehouse-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession) -> Iterator[Folder]:
+    """Yield a new scratch folder that is removed when the block ends."""
+    folder = scratch_folder(spark)
+    try:
+        yield folder
+    finally:
+        folder._file_system().delete(folder._hadoop_path(), True)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once and keep them in a scratch folder, where they outlive their source and any executor."""
     folder = scratch_folder(rows.sparkSession)
