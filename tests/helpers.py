@@ -8,6 +8,7 @@ import time
 from collections import Counter
 from datetime import datetime, timedelta
 from pathlib import Path
+from urllib.parse import urlparse
 
 import duckdb
 import pyarrow as pa
@@ -63,6 +64,11 @@ def connect(data_dir):
     return connection
 
 
+def rows_on_disk(table):
+    """The rows in all Parquet files below a table's folder, whether or not the table still reads them."""
+    return sum(pq.read_metadata(file).num_rows for file in Path(urlparse(table.home.path).path).rglob("*.parquet"))
+
+
 def physical_plan(rows):
     return rows._jdf.queryExecution().executedPlan().toString()
 

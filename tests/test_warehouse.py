@@ -7,7 +7,7 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tests.helpers import bag, frame
+from tests.helpers import bag, frame, rows_on_disk
 from tidehouse.session import temporary_view
 from tidehouse.sources.text_files import load_delimited
 from tidehouse.warehouse import upkeep
@@ -25,7 +25,17 @@ def test_partition_values_come_back_as_written(spark, new_table, day):
     assert bag(table.append_partition(spark.range(1, 2), {"day": day})) == bag([(1, day)])
     assert bag(table.read()) == bag([(0, day), (1, day)])
     assert bag(partition_report(table).drop("partition_name")) == bag([(day, 2)])
-    assert len(upkeep.unused_folders(table)) == 2
+    assert upkeep.unused_folders(table) == []
+    table.overwrite_partition(spark.range(1), {"day": day})
+    assert len(upkeep.unused_folders(table)) == 1
+
+
+def test_an_append_leaves_stored_files_alone_and_no_copies_behind(spark, new_table):
+    table = new_table().fill(frame(spark, [(n, "a") for n in range(100)], BY_DAY), ["day"])
+    for number in range(3):
+        files = set(table.read().inputFiles())
+        table.append_partition(spark.range(1), {"day": "a"})
+        assert files < set(table.read().inputFiles()) and rows_on_disk(table) == 101 + number
 
 
 def test_a_partition_is_overwritten_from_its_own_table(spark, new_table):
@@ -71,22 +81,24 @@ def test_text_files_add_to_their_partition_and_stay_in_place(new_table, tmp_path
     assert bag(table.read()) == {(1, 2.5, "a", "01"): 2, (None, None, None, "01"): 4}
 
 
-def test_compaction_merges_small_files_and_leaves_the_rest(spark, new_table):
+def test_compaction_merges_small_files_and_leaves_the_rest(spark, new_table, monkeypatch):
     table = new_table()
     for rows in ([(1, "a"), (1, "b")], [(1, "b")], [(2, "b")]):
         table.fill(frame(spark, rows, BY_DAY), ["day"])
     rows = bag(table.read())
     assert upkeep.compact(table) == [("b",)]
-    assert upkeep.compact(table) == []
+    with monkeypatch.context() as unreadable:
+        unreadable.delattr(type(table), "read")
+        assert upkeep.compact(table) == []
     assert (bag(table.read()), len(table.read().inputFiles())) == (rows, 2)
 
 
 def test_superseded_folders_are_listed_as_unused(spark, new_table):
     table = new_table().create(StructType.fromDDL(BY_DAY), ["day"])
     for label, day in [("one", "a"), ("two", "b"), ("three", "b")]:
-        table.append_partition(spark.range(1), {"day": day}, label)
+        table.switch(table.stage(frame(spark, [(0, day)], BY_DAY), label))
     unused = upkeep.unused_folders(table)
-    assert [path.partition("_versions/")[2] for path in unused] == ["three.increment/day=b", "two/day=b"]
+    assert [path.partition("_versions/")[2] for path in unused] == ["two/day=b"]
 
 
 def test_report_leaves_out_views_and_other_databases(spark, new_table):
@@ -106,6 +118,8 @@ def test_a_folder_is_published_whole_and_once(spark, folder):
     assert not output.exists()
     assert output.publish(spark.range(2))
     assert not output.publish(spark.range(5))
+    with pytest.raises(FileExistsError):
+        output.create(spark.range(5))
     assert output.read().count() == 2
 
 

@@ -45,7 +45,8 @@ def nightly_run(feeds: Sequence[Feed], audit: Table, run_date: date | None = Non
 
 def _load(feed: Feed, audit: Table, etl_date: str) -> None:
     """First finish any night that was stopped, or tonight would take the rows that it has staged again."""
-    stopped = [label.removeprefix(_LABEL) for label in feed.target.unfinished_labels() if label.startswith(_LABEL)]
+    prefix = feed.target.run_label(_LABEL)
+    stopped = [label.removeprefix(prefix) for label in feed.target.unfinished_labels(prefix)]
     for night in dict.fromkeys([*stopped, etl_date]):
         _load_once(feed, audit, night)
 
@@ -56,7 +57,7 @@ def _load_once(feed: Feed, audit: Table, etl_date: str) -> None:
     The record describes the table before the load, which a restart could no longer see once the
     rows are in. It becomes visible last, so an audited load is always a finished one.
     """
-    rows = Version(feed.target, _LABEL + etl_date)
+    rows = Version(feed.target, feed.target.run_label(_LABEL + etl_date))
     record = Version(audit, f"{rows.label}-{quote(feed.name, safe='')}")
     if not record.is_staged():
         rule = LatestDayAbove(feed.day_columns, until=etl_date)
@@ -65,7 +66,7 @@ def _load_once(feed: Feed, audit: Table, etl_date: str) -> None:
         feed.target.stage_append(new.withColumn(ETL_DATE, F.lit(etl_date)), rows.label)
 
         before = F.lit(watermark).cast("string")
-        summary = rows.appended_rows().agg(
+        summary = rows.read().agg(
             F.lit(feed.name).alias("table_name"),
             F.lit(etl_date).alias(ETL_DATE),
             before.alias("watermark_before"),
@@ -74,6 +75,6 @@ def _load_once(feed: Feed, audit: Table, etl_date: str) -> None:
             (F.count("*") + stored_rows).alias("rows_after"),
         )
         audit.stage(summary, record.label)
-    feed.target.switch(rows)
+    feed.target.add_files(rows)
     audit.switch(record)
     log.info("%s: loaded up to %s", feed.target.name, etl_date)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -11,6 +12,9 @@ from tidehouse.functions import days
 from tidehouse.loads.incremental import ETL_DATE, Feed
 from tidehouse.loads.rules import AllDaysBetween, LatestDayAbove
 from tidehouse.session import caching, union_all
+from tidehouse.warehouse.table import Version
+
+log = logging.getLogger(__name__)
 
 
 def backfill(feed: Feed, first_day: str, last_day: str, days_per_step: int = 31) -> None:
@@ -46,7 +50,10 @@ def catch_up(feed: Feed, first_day: str, last_day: str) -> DataFrame:
         for etl_date in days.days_from(first_day, last_day):
             rule = AllDaysBetween(feed.day_columns, until=etl_date)
             new = candidates.where(rule.is_new(watermark))
-            appended.append(feed.target.append_partition(new, {ETL_DATE: etl_date}, f"catch-up-{etl_date}"))
+            label = feed.target.run_label(f"catch-up-{etl_date}")
+            if Version(feed.target, label).is_switched():
+                log.warning("%s: skipped %s, which has been caught up on before", feed.target.name, etl_date)
+            appended.append(feed.target.append_partition(new, {ETL_DATE: etl_date}, label))
             watermark = rule.watermark(appended[-1], at_least=watermark)
     return union_all(appended)
 

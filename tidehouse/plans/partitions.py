@@ -2,24 +2,28 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tidehouse.functions.days import day_of, hour_of
-from tidehouse.functions.text import delimited_fields, without_line_breaks
+from tidehouse.functions.text import BYTE_ORDER_MARK, delimited_fields, without_line_breaks
 from tidehouse.loads.incremental import ETL_DATE
 from tidehouse.loads.replay import reload_days
 from tidehouse.operators.skew import clustered
 from tidehouse.plans.workspace import Workspace
-from tidehouse.session import in_parallel
-from tidehouse.sources.text_files import load_delimited
+from tidehouse.session import in_parallel, union_all
+from tidehouse.sources.text_files import load_delimited, load_new_files
 from tidehouse.warehouse.catalog import column_report, current_database, partition_report
+from tidehouse.warehouse.folders import Folder
+from tidehouse.warehouse.storage import DelimitedText
 from tidehouse.warehouse.table import Table
 
 LOCATION = "id bigint, name string, location string"
+# The partition of each load, and the day before which the files that it finds were dropped.
+DROP_FOLDER_LOADS = {"20241106": "20241107", "20241108": "20241109", "20241110": "99999999", "20241111": "99999999"}
 
 
 def text_partition_load(spark: SparkSession, data_dir: str, day: str = "20241106") -> DataFrame:
@@ -30,6 +34,34 @@ def text_partition_load(spark: SparkSession, data_dir: str, day: str = "20241106
     return table.read()
 
 
+def drop_folder_load(spark: SparkSession, data_dir: str, loads: Mapping[str, str] = DROP_FOLDER_LOADS) -> DataFrame:
+    """A table after several loads from one folder, each of which took the files that had landed since the last."""
+    space, landed_before = Workspace(spark, data_dir), ""
+    table = space.table("locations").create(StructType.fromDDL(f"{LOCATION}, day string"), ["day"])
+    drop_folder, dropped_on = space.folder / "drop", day_of(F.col("dropped_at"))
+    for day, cutoff in loads.items():
+        _write_files(_lines(space).where((dropped_on >= landed_before) & (dropped_on < cutoff)), drop_folder / day)
+        load_new_files(table, drop_folder.path, {"day": day})
+        landed_before = cutoff
+    return table.read()
+
+
+def delimited_table_storage(spark: SparkSession, data_dir: str, separator: str = "\t") -> DataFrame:
+    """The lines in the files of the order warehouse when it is stored as delimited text.
+
+    Rows that the format cannot hold are kept in a quarantine table instead.
+    """
+    space = Workspace(spark, data_dir)
+    orders = space.export("ods_order")
+    table = space.table("order_text").create(orders.schema, [ETL_DATE], DelimitedText(separator))
+    table.append_fitting(orders, quarantine=space.table("order_text_quarantine"))
+    partitions = (
+        spark.read.text(table.partition_folder(values).path).select(F.lit(*values), "value").toDF(ETL_DATE, "line")
+        for values in table.partitions()
+    )
+    return union_all([orders.select(ETL_DATE, F.lit("").alias("line")).limit(0), *partitions])
+
+
 def day_partition_copy(
     spark: SparkSession, data_dir: str, from_day: str = "20241106", to_day: str = "20241107"
 ) -> DataFrame:
@@ -97,12 +129,26 @@ def _lines(space: Workspace) -> DataFrame:
 
 
 def _restore_files(space: Workspace) -> str:
-    """Write the exported lines back to text files, and return their folder."""
-    files = space.folder / "dropped_files"
-    files.publish(_lines(space).select(without_line_breaks(F.col("line"))), file_format="text")
+    """Write the exported lines back to text, one file per task, and return their folder."""
+    files, is_first = space.folder / "dropped_files", F.monotonically_increasing_id() % 2**33 == 0
+    files.create(_lines(space).withColumn("is_first", is_first).select(_as_written()), file_format="text")
     return files.path
 
 
+def _write_files(lines: DataFrame, folder: Folder) -> None:
+    """Write exported lines back to text, one file for each that they came from."""
+    filed = lines.withColumn("file", F.xxhash64("file_name", "dropped_at"))
+    numbered = filed.withColumn("is_first", F.row_number().over(Window.partitionBy("file").orderBy("line_id")) == 1)
+    folder.create(numbered.select(_as_written(), "file"), ["file"], "text")
+
+
+def _as_written() -> Column:
+    """A line in a file. Readers take one byte order mark off a file's start, so a first line gets a spare one."""
+    line = without_line_breaks(F.col("line"))
+    needs_spare = F.col("is_first") & line.startswith(BYTE_ORDER_MARK)
+    return F.when(needs_spare, F.concat(F.lit(BYTE_ORDER_MARK), line)).otherwise(line).alias("line")
+
+
 def _locations_by_day(space: Workspace) -> Table:
     fields = delimited_fields(F.col("line"), StructType.fromDDL(LOCATION))
     rows = _lines(space).select(*fields, day_of(F.col("dropped_at")).alias("day"))

@@ -56,3 +56,15 @@ FROM information_schema.columns JOIN sizes USING (table_name)
 """
 
 TABLE_ROW_INSERT = "SELECT id, name FROM order1_table UNION ALL SELECT 1, 'zs'"
+
+DROP_FOLDER_LOAD = f"""
+WITH {_LOCATIONS}
+SELECT id, name, location,
+    CASE WHEN day < '20241107' THEN '20241106' WHEN day < '20241109' THEN '20241108' ELSE '20241110' END AS day
+FROM locations
+"""
+
+DELIMITED_TABLE_STORAGE = r"""
+SELECT etl_date, concat_ws(chr(9), id, coalesce(name, '\N'), coalesce(modified_time, '\N')) AS line FROM ods_order
+WHERE NOT regexp_matches(concat(name, modified_time), '[\t\r\n]') AND NOT list_contains([name, modified_time], '\N')
+"""

@@ -3,32 +3,80 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
+import uuid
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tidehouse.functions.text import delimited_fields
-from tidehouse.warehouse.table import Table
+from tidehouse.warehouse.folders import Folder, without_wildcards
+from tidehouse.warehouse.table import Table, Version
 
 log = logging.getLogger(__name__)
 
+_TAKEN_FILE = "path string, modified timestamp, partition map<string, string>, separator string"
 
-def read_delimited(spark: SparkSession, path: str, schema: StructType, separator: str = "\t") -> DataFrame:
+
+def read_delimited(
+    spark: SparkSession, path: str | Sequence[str], schema: StructType, separator: str = "\t"
+) -> DataFrame:
     """One row for every line of the files, whatever the line holds.
 
     The CSV reader would skip blank lines and give quotes a meaning, so lines are split directly.
+    A byte order mark at the very start of a file states its encoding and is no part of the first line.
     """
     lines = spark.read.text(path, lineSep="\n")
     return lines.select(*delimited_fields(F.col("value"), schema, separator))
 
 
-def load_delimited(table: Table, path: str, partition: Mapping[str, str], separator: str = "\t") -> None:
+def load_delimited(
+    table: Table,
+    path: str | Sequence[str],
+    partition: Mapping[str, str],
+    separator: str = "\t",
+    label: str | None = None,
+) -> None:
     """Add the lines of text files to one partition, with the table's own columns as their schema.
 
-    The files stay where they are.
+    The files stay where they are, and load again if they are given again.
     """
     fields = StructType([field for field in table.schema if field.name not in partition])
-    table.append_partition(read_delimited(table.spark, path, fields, separator), partition)
-    log.info("%s: loaded %s; partitions: %s", table.name, path, table.partitions())
+    table.append_partition(read_delimited(table.spark, path, fields, separator), partition, label)
+    log.info("%s: loaded text files into %s", table.name, dict(partition))
+
+
+def load_new_files(table: Table, drop_folder: str, partition: Mapping[str, str], separator: str = "\t") -> int:
+    """Load the files below a folder that this table has not taken yet, and return their number.
+
+    A file is known by its path and modification time, so one that lands again under an old name is new.
+    Files must land whole, by being renamed. The table's record of them is written before their lines
+    are, and a load that was stopped in between is finished first, into the partition that it was meant for.
+    """
+    table.partition_values(partition)
+    spark, ledger = table.spark, table.home / "_taken_files"
+    finished = sum(_load_listed(table, ledger, label) for label in ledger.children()[-1:] if label[0] != ".")
+
+    landed = spark.read.load(drop_folder, "binaryFile", recursiveFileLookup=True)
+    new = landed.select("path", F.col("modificationTime").alias("modified"))
+    if ledger.exists():
+        taken = spark.read.load(ledger.path, "parquet", _TAKEN_FILE, recursiveFileLookup=True)
+        new = new.join(taken, new.columns, "left_anti")
+    target = F.map_from_arrays(F.lit(list(partition)), F.lit(list(partition.values()))).cast("map<string, string>")
+    label = f"files-{len(ledger.children()):012}-{uuid.uuid4().hex[:8]}"
+    (ledger / label).publish(new.withColumns({"partition": target, "separator": F.lit(separator)}).hint("rebalance"))
+    count = finished + _load_listed(table, ledger, label)
+    log.info("%s: took %d new files from %s", table.name, count, drop_folder)
+    return count
+
+
+def _load_listed(table: Table, ledger: Folder, label: str) -> int:
+    """Load the files that the ledger lists under a label, unless that is done, and return their number."""
+    if Version(table, label).is_switched():
+        return 0
+    files = (ledger / label).read(StructType.fromDDL(_TAKEN_FILE)).collect()
+    if files:
+        paths = [without_wildcards(file.path) for file in files]
+        load_delimited(table, paths, files[0].partition, files[0].separator, label)
+    return len(files)

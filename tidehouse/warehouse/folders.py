@@ -6,6 +6,7 @@ is on HDFS and on stores with a hierarchical namespace.
 
 from __future__ import annotations
 
+import re
 import tempfile
 import time
 import uuid
@@ -44,6 +45,14 @@ class Folder:
         entries = self._file_system().listStatus(self._hadoop_path())
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def size(self) -> int:
+        """The bytes in all files below this path."""
+        return self._file_system().getContentSummary(self._hadoop_path()).getLength()
+
+    def data_files(self) -> list[str]:
+        """The names in this folder that Spark does not hide from its readers."""
+        return [name for name in self.children() if name[0] not in "._"]
+
     def mark(self, name: str) -> None:
         """Leave an empty marker file in this folder."""
         self._file_system().createNewFile((self / name)._hadoop_path())
@@ -56,6 +65,11 @@ class Folder:
         attempt.rename(self / name)
         return self / name
 
+    def read_file(self) -> bytes:
+        """The content of the small file at this path."""
+        with closing(self._file_system().open(self._hadoop_path())) as stream:
+            return bytes(stream.readAllBytes())
+
     def date_files_by_name(self) -> None:
         """Make the files' modification times rise with their names, as a stream takes the oldest first."""
         files, now = self._file_system(), time.time_ns() // 1_000_000
@@ -68,7 +82,8 @@ class Folder:
         """Write the folder whole or not at all, and only once. Return whether this call wrote it.
 
         The rows go to a hidden sibling that is renamed when complete. A folder that exists is
-        thus a finished one, and a restarted job skips it without computing the rows again.
+        thus a finished one, and a restarted job skips it without computing the rows again. That
+        is right only where the folder's name stands for the rows, as a batch's does; else ``create``.
         """
         if self.exists():
             return False
@@ -78,6 +93,11 @@ class Folder:
         attempt.rename(self)
         return True
 
+    def create(self, rows: DataFrame, partition_by: Sequence[str] = (), file_format: str = "parquet") -> None:
+        """Write the folder whole or not at all, and raise ``FileExistsError`` if it is there already."""
+        if not self.publish(rows, partition_by, file_format):
+            raise FileExistsError(f"{self.path} already exists")
+
     def rename(self, target: Folder) -> None:
         """Give this folder or file a name that is not taken yet."""
         if target.exists() or not self._file_system().rename(self._hadoop_path(), target._hadoop_path()):
@@ -113,6 +133,11 @@ class Generations:
             obsolete._file_system().delete(obsolete._hadoop_path(), True)
 
 
+def without_wildcards(path: str) -> str:
+    """A path in the form in which Spark's readers take every character of it literally."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
+
+
 def scratch_folder(spark: SparkSession) -> Folder:
     """A new folder below the shared one that ``spark.checkpoint.dir`` names.
 
@@ -141,5 +166,5 @@ def temporary_folder(spark: SparkSession) -> Iterator[Folder]:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once and keep them in a scratch folder, where they outlive their source and any executor."""
     folder = scratch_folder(rows.sparkSession)
-    folder.publish(rows)
+    rows.write.parquet(folder.path)
     return folder.read(rows.schema)

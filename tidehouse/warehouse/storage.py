@@ -1,4 +1,4 @@
-"""Writing and reading a folder of files in the format that a catalog table declares."""
+"""The formats in which tables are stored: how each is declared, written and read."""
 
 from __future__ import annotations
 
@@ -6,83 +6,139 @@ import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField, StructType
 
 from tidehouse.functions.logic import any_of
-from tidehouse.functions.text import NULL_MARKER
+from tidehouse.functions.text import BYTE_ORDER_MARK, NULL_MARKER
 from tidehouse.warehouse.folders import Folder
+from tidehouse.warehouse.sql_text import column_list, literal, quoted, table_name
 
 COLUMNAR_FORMATS = ("parquet", "orc")
 # The field separator of a Hive text table that declares none.
 HIVE_SEPARATOR = "\x01"
+# The property by which a view of delimited text names the table that holds its lines.
+LINES_TABLE = "tidehouse.lines"
 
 
 @dataclass(frozen=True)
-class ColumnarFiles:
-    """Parquet or ORC."""
+class Columnar:
+    """Parquet or ORC, declared as a table of Spark's or, with ``hive``, of Hive's own."""
 
-    file_format: str
-    partition_by: Sequence[str]
+    file_format: str = "parquet"
+    hive: bool = False
 
-    def publish(self, rows: DataFrame, folder: Folder) -> None:
+    def declare(self, spark: SparkSession, name: str, schema: StructType, partition_by: Sequence[str]) -> None:
+        """Create an empty table unless it exists."""
+        _create(spark, name, schema, partition_by, f"{'STORED AS' if self.hive else 'USING'} {self.file_format}")
+
+    def unfit(self, schema: StructType, partition_by: Sequence[str]) -> Column:
+        """Whether the format cannot hold a row."""
+        return F.lit(False)
+
+    def publish(self, rows: DataFrame, partition_by: Sequence[str], folder: Folder) -> None:
         """Write rows to a folder, whole and only once."""
-        folder.publish(rows, self.partition_by, self.file_format)
+        folder.publish(rows, partition_by, self.file_format)
 
-    def read(self, folder: Folder, schema: StructType) -> DataFrame:
-        """The rows of a published folder."""
-        return folder.read(schema, self.file_format)
+    def read(self, spark: SparkSession, paths: list[str], schema: StructType, partition_by: Sequence[str]) -> DataFrame:
+        """The rows of a published folder, or of some of its files."""
+        return spark.read.load(paths, self.file_format, schema)
 
 
 @dataclass(frozen=True)
-class HiveTextFiles:
-    """Hive's default format, ``ROW FORMAT DELIMITED``: one line per row, with no quoting.
+class DelimitedText:
+    """Hive's default format, ``ROW FORMAT DELIMITED``: one line of UTF-8 per row, with no quoting.
 
     Hive itself writes a value that holds the separator or a line break as it is, and reads back
     other rows than it was given. Here such a value fails the write.
     """
 
-    separator: str
-    null_marker: str
-    partition_by: Sequence[str]
-
-    def publish(self, rows: DataFrame, folder: Folder) -> None:
+    separator: str = "\t"
+    null_marker: str = NULL_MARKER
+
+    def __post_init__(self) -> None:
+        if len(self.separator.encode()) != 1 or self.separator in f"\r\n{self.null_marker}":
+            raise ValueError(f"{self.separator!r} cannot separate the fields of a text table")
+
+    def declare(self, spark: SparkSession, name: str, schema: StructType, partition_by: Sequence[str]) -> None:
+        """Create an empty table unless it exists.
+
+        Without Hive, Spark has no delimited format that tells null from empty text. The files then
+        belong to a table of lines, ``<name>_lines``, and the name itself is a view that splits them.
+        """
+        fields = self._fields(schema, partition_by)
+        separator, null_marker = literal(self.separator), literal(self.null_marker)
+        if spark.conf.get("spark.sql.catalogImplementation") == "hive":
+            rows = f"ROW FORMAT DELIMITED FIELDS TERMINATED BY {separator} NULL DEFINED AS {null_marker}"
+            _create(spark, name, schema, partition_by, f"{rows} STORED AS TEXTFILE")
+        elif not spark.catalog.tableExists(name):
+            lines, markup = f"{name}_lines", f"'field.delim' {separator}, 'serialization.null.format' {null_marker}"
+            _create(spark, lines, _line_schema(schema, partition_by), partition_by, f"USING text OPTIONS ({markup})")
+            spark.sql(
+                f"CREATE VIEW {table_name(name)} TBLPROPERTIES ('{LINES_TABLE}' = {literal(lines)}) "
+                f"AS SELECT {', '.join(self._split(fields, partition_by))} FROM {table_name(lines)}"
+            )
+
+    def unfit(self, schema: StructType, partition_by: Sequence[str]) -> Column:
+        """Whether a row has a value that could not be told from the format's markup."""
+        texts = self._texts(schema, partition_by)
+        has_mark = any_of(text.contains(mark) for text in texts for mark in (self.separator, "\n", "\r"))
+        is_marker = any_of(text == self.null_marker for text in texts) | texts[0].startswith(BYTE_ORDER_MARK)
+        return F.coalesce(has_mark | is_marker, F.lit(False))
+
+    def publish(self, rows: DataFrame, partition_by: Sequence[str], folder: Folder) -> None:
         """Write rows, which have their columns in the table's order, whole and only once."""
-        line = F.concat_ws(self.separator, *map(self._written, self._fields(rows.schema)))
-        folder.publish(rows.select(line, *self.partition_by), self.partition_by, "text")
-
-    def read(self, folder: Folder, schema: StructType) -> DataFrame:
-        """The rows of a published folder."""
-        stored = StructType([StructField("_line", StringType()), *(schema[name] for name in self.partition_by)])
-        parts = F.split("_line", re.escape(self.separator))
-        values = [
-            F.nullif(parts[position], F.lit(self.null_marker)).cast(field.dataType).alias(field.name)
-            for position, field in enumerate(self._fields(schema))
-        ]
-        return folder.read(stored, "text").select(*values, *self.partition_by)
-
-    def _fields(self, schema: StructType) -> list[StructField]:
-        return [field for field in schema if field.name not in self.partition_by]
-
-    def _written(self, field: StructField) -> Column:
-        if not isinstance(field.dataType, AtomicType) or isinstance(field.dataType, BinaryType):
-            raise ValueError(f"{field.name} is of a type that needs a table stored as one of {COLUMNAR_FORMATS}")
-        text = F.col(field.name).cast("string")
-        ambiguous = any_of(text.contains(mark) for mark in (self.separator, "\n", "\r")) | (text == self.null_marker)
-        refusal = F.raise_error(f"a value of {field.name} cannot be told from the markup of a text table")
-        return F.when(text.isNull(), self.null_marker).when(ambiguous, refusal).otherwise(text)
-
-
-def storage_of(entry: Mapping) -> ColumnarFiles | HiveTextFiles:
+        fields = (F.coalesce(text, F.lit(self.null_marker)) for text in self._texts(rows.schema, partition_by))
+        refusal = F.raise_error("a value cannot be told from the markup of a text table")
+        line = F.when(self.unfit(rows.schema, partition_by), refusal).otherwise(F.concat_ws(self.separator, *fields))
+        folder.publish(rows.select(line.alias("line"), *partition_by), partition_by, "text")
+
+    def read(self, spark: SparkSession, paths: list[str], schema: StructType, partition_by: Sequence[str]) -> DataFrame:
+        """The rows of a published folder, or of some of its files."""
+        lines = spark.read.load(paths, "text", _line_schema(schema, partition_by))
+        return lines.selectExpr(*self._split(self._fields(schema, partition_by), partition_by))
+
+    def _split(self, fields: Sequence[StructField], partition_by: Sequence[str]) -> list[str]:
+        parts, null_marker = f"split(line, {literal(re.escape(self.separator))})", literal(self.null_marker)
+        texts = (f"nullif(get({parts}, {position}), {null_marker})" for position in range(len(fields)))
+        values = (f"try_cast({text} AS {f.dataType.simpleString()}) {quoted(f.name)}" for text, f in zip(texts, fields))
+        return [*values, *map(quoted, partition_by)]
+
+    def _texts(self, schema: StructType, partition_by: Sequence[str]) -> list[Column]:
+        return [F.col(quoted(field.name)).cast("string") for field in self._fields(schema, partition_by)]
+
+    @staticmethod
+    def _fields(schema: StructType, partition_by: Sequence[str]) -> list[StructField]:
+        for field in schema:
+            if not isinstance(field.dataType, AtomicType) or isinstance(field.dataType, BinaryType):
+                raise ValueError(f"{field.name} is of a type that needs a table stored as one of {COLUMNAR_FORMATS}")
+        return [field for field in schema if field.name not in partition_by]
+
+
+Storage = Columnar | DelimitedText
+PARQUET = Columnar()
+
+
+def storage_of(entry: Mapping) -> Storage:
     """The format of a table, from what ``DESCRIBE TABLE ... AS JSON`` says about it."""
-    partition_by, properties = entry.get("partition_columns", []), entry.get("storage_properties", {})
-    declared = f"{entry.get('provider')} {entry.get('serde_library')} {entry.get('input_format')}".lower()
+    provider, properties = entry.get("provider"), entry.get("storage_properties", {})
+    declared = f"{provider} {entry.get('serde_library')} {entry.get('input_format')}".lower()
     if "bucket_columns" not in entry:
         for file_format in COLUMNAR_FORMATS:
             if file_format in declared:
-                return ColumnarFiles(file_format, partition_by)
-        if "lazysimpleserde" in declared and "textinputformat" in declared and "escape.delim" not in properties:
+                return Columnar(file_format, hive=provider == "hive")
+        is_hive_text = provider == "hive" and "lazysimpleserde" in declared and "textinputformat" in declared
+        if (is_hive_text and "escape.delim" not in properties) or provider == "text":
             separator = properties.get("field.delim", HIVE_SEPARATOR)
-            return HiveTextFiles(separator, properties.get("serialization.null.format", NULL_MARKER), partition_by)
+            return DelimitedText(separator, properties.get("serialization.null.format", NULL_MARKER))
     raise ValueError(f"{entry['table_name']} must be stored as Parquet, ORC or plain Hive text, without buckets")
+
+
+def _create(spark: SparkSession, name: str, schema: StructType, partition_by: Sequence[str], storage: str) -> None:
+    layout = f"PARTITIONED BY ({', '.join(map(quoted, partition_by))})" if partition_by else ""
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {table_name(name)} ({column_list(schema)}) {storage} {layout}")
+
+
+def _line_schema(schema: StructType, partition_by: Sequence[str]) -> StructType:
+    return StructType([StructField("line", StringType()), *(schema[name] for name in partition_by)])

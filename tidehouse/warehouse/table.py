@@ -4,7 +4,8 @@ Spark's ``INSERT`` moves files into a table one by one, so a stop can leave part
 visible. That is harmless where a rerun repairs it, and those operations use ``INSERT`` as it is.
 Where it would lose rows (a watermark that has moved, a table rewritten from itself), the rows are
 first *staged* in a new folder and the catalog is then *switched* to it with ``ALTER TABLE``, which
-is atomic for each partition. A table is meant to have one writer at a time.
+is atomic for each partition. Staged rows join an existing partition by renaming their files, so an
+append never copies stored rows. A table is meant to have one writer at a time.
 """
 
 from __future__ import annotations
@@ -23,12 +24,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tidehouse.functions.logic import all_of
-from tidehouse.warehouse.folders import Folder
-from tidehouse.warehouse.storage import ColumnarFiles, HiveTextFiles, storage_of
+from tidehouse.session import union_all
+from tidehouse.warehouse.folders import Folder, Generations, materialize, without_wildcards
+from tidehouse.warehouse.sql_text import literal, partition_clause, table_name
+from tidehouse.warehouse.storage import LINES_TABLE, PARQUET, DelimitedText, Storage, storage_of
 
 VERSIONS = "_versions"
+# Rows that join an existing partition are put into files of about this size.
+APPENDED_FILE_BYTES = 256 * 2**20
+
 _SWITCHED = "_SWITCHED"
-_INCREMENT = ".increment"
+_DRAFT = "draft-of-"
+_MOVING = "_moving"
+_RESETS = "_resets"
 
 PartitionValues = tuple[str, ...]
 
@@ -62,17 +70,18 @@ class Version:
         return f"/{VERSIONS}/{unquote(self.label)}/" in unquote(f"{self.table.partition_folder(values).path}/")
 
     def read(self) -> DataFrame:
-        """The staged rows."""
-        return self.table.storage.read(self.folder, self.table.schema)
-
-    def appended_rows(self) -> DataFrame:
-        """The rows given to ``stage_append``, without those that the partition held before."""
-        increment = self.increment()
-        return (increment if increment.is_staged() else self).read()
-
-    def increment(self) -> Version:
-        """Where new rows are staged on their own when they join an existing partition."""
-        return Version(self.table, self.label + _INCREMENT)
+        """The staged rows, wherever the table has put them."""
+        table, marker = self.table, self.folder / _SWITCHED
+        schema, columns = table.schema, table.partition_columns
+        moves = json.loads(marker.read_file() or "[]") if marker.exists() else []
+        parts, fields = [], StructType([field for field in schema if field.name not in columns])
+        if len(moves) < len(self.partitions()):
+            parts.append(table.storage.read(table.spark, [self.folder.path], schema, columns))
+        for values, target, names in moves:
+            files = [without_wildcards(f"{target}/{name}") for name in names]
+            rows = table.storage.read(table.spark, files, fields, [])
+            parts.append(_placed(rows, dict(zip(columns, values))))
+        return union_all(parts or [table.read().limit(0)])
 
     def partitions(self) -> dict[PartitionValues, Folder]:
         """The folder of each staged partition."""
@@ -100,8 +109,8 @@ class Table:
         return self.spark.catalog.tableExists(self.name)
 
     def describe(self, partition: Mapping[str, str] | None = None) -> dict:
-        """The catalog's current entry for the table or for one of its partitions."""
-        clause = _partition_clause(partition) if partition else ""
+        """The catalog's current entry for the table's files or for those of one partition."""
+        clause = partition_clause(partition) if partition else ""
         return json.loads(self._sql("DESCRIBE TABLE EXTENDED", f"{clause} AS JSON").first()[0])
 
     @property
@@ -120,7 +129,7 @@ class Table:
         return Folder(self.spark, self._definition()["location"].rsplit(f"/{VERSIONS}/", 1)[0])
 
     @property
-    def storage(self) -> ColumnarFiles | HiveTextFiles:
+    def storage(self) -> Storage:
         """The format in which content is staged for this table."""
         return storage_of(self._definition())
 
@@ -155,14 +164,29 @@ class Table:
         """Where the catalog looks for one partition's files, or with no values for an unpartitioned table's."""
         return Folder(self.spark, self.describe(dict(zip(self.partition_columns, values)))["location"])
 
-    def unfinished_labels(self) -> list[str]:
-        """The labels of the content that was staged, but that a stop kept the table from taking over."""
-        labels = {name.removesuffix(_INCREMENT) for name in (self.home / VERSIONS).children() if name[0] != "."}
-        return sorted(label for label in labels if not Version(self, label).is_switched())
+    def partition_values(self, partition: Mapping[str, str]) -> PartitionValues:
+        """A partition's values in the table's order; it must name all partition columns."""
+        if partition.keys() != set(self.partition_columns):
+            raise ValueError(f"{self.name} is partitioned by {self.partition_columns}")
+        return tuple(partition[column] for column in self.partition_columns)
+
+    def run_label(self, run: str) -> str:
+        """The label under which a run, such as one day's load, happens once until ``forget_runs``."""
+        resets = len((self.home / _RESETS).children())
+        return f"{resets}-{run}" if resets else run
+
+    def forget_runs(self) -> None:
+        """Let all runs happen again, because the table is about to lose what they wrote."""
+        (self.home / _RESETS).mark(new_label())
+
+    def unfinished_labels(self, prefix: str) -> list[str]:
+        """The labels with a prefix whose content was staged, but that a stop kept the table from taking over."""
+        labels = {name.removeprefix(_DRAFT) for name in (self.home / VERSIONS).children()}
+        return sorted(name for name in labels if name.startswith(prefix) and not Version(self, name).is_switched())
 
     def refresh(self) -> None:
         """Make the session forget which files it has seen in the table."""
-        self.spark.catalog.refreshTable(self.name)
+        self._sql("REFRESH TABLE")
 
     def require_schema(self, schema: StructType) -> None:
         """Raise ``SchemaMismatch`` unless ``schema`` has this table's columns, in any order."""
@@ -170,23 +194,37 @@ class Table:
         if offered != stored:
             raise SchemaMismatch(f"{self.name} has the columns {stored}, but the rows have {offered}")
 
-    def create(self, schema: StructType, partition_by: Sequence[str] = ()) -> Table:
-        """Create an empty Parquet table unless it exists; ``schema`` includes the partition columns."""
-        columns = ", ".join(f"{_quoted(f.name)} {f.dataType.simpleString()}" for f in schema)
-        layout = f"PARTITIONED BY ({', '.join(map(_quoted, partition_by))})" if partition_by else ""
-        self._sql("CREATE TABLE IF NOT EXISTS", f"({columns}) USING parquet {layout}")
+    def create(self, schema: StructType, partition_by: Sequence[str] = (), storage: Storage = PARQUET) -> Table:
+        """Create an empty table unless it exists; ``schema`` includes the partition columns."""
+        storage.declare(self.spark, self.name, schema, partition_by)
         return self
 
     def recreate(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> Table:
-        """Replace the table's definition and content with ``rows``; no earlier partition survives."""
-        rows.write.saveAsTable(self.name, "parquet", "overwrite", list(partition_by))
-        self._entry = None
+        """Replace the table's columns and content with ``rows``; no earlier partition survives.
+
+        The table keeps its format, and stays as it is until all the rows have been computed.
+        """
+        if not self.exists():
+            rows.write.saveAsTable(self.name, "parquet", "error", list(partition_by))
+        elif (_column_types(rows.schema), list(partition_by)) == (_column_types(self.schema), self.partition_columns):
+            version = self.stage(rows)
+            self.forget_runs()
+            self.switch(version, replacing=self._listed())
+        else:
+            storage, rows = self.storage, materialize(rows)
+            if not rows.where(storage.unfit(rows.schema, partition_by)).isEmpty():
+                raise ValueError(f"the format of {self.name} cannot hold the new rows")
+            self._drop()
+            self.create(rows.schema, partition_by, storage).rewrite(rows)
         return self
 
     def fill(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> Table:
         """Insert rows as new files, creating the table if it is absent. There is no key check."""
         self.create(rows.schema, partition_by).require_schema(rows.schema)
-        rows.select(*self.schema.names).write.insertInto(self.name)
+        if isinstance(self.storage, DelimitedText):
+            self.append(rows)
+        else:
+            rows.select(*self.schema.names).write.insertInto(self.name)
         return self
 
     def insert_values(self, values: Sequence[Sequence[object]]) -> None:
@@ -194,7 +232,7 @@ class Table:
         schema = self.schema
         if any(len(row) != len(schema) for row in values):
             raise SchemaMismatch(f"every row needs a value for each of {schema.names}")
-        arguments, tuples = {"name": self.name}, []
+        arguments, tuples = {}, []
         for number, row in enumerate(values):
             # Named markers, because Spark 4.1 binds a long list of positional ones out of order.
             markers = [f"row{number}_{position}" for position in range(len(row))]
@@ -202,30 +240,35 @@ class Table:
             casts = (f"CAST(:{marker} AS {field.dataType.simpleString()})" for marker, field in zip(markers, schema))
             tuples.append(f"({', '.join(casts)})")
         if tuples:
-            self.spark.sql(f"INSERT INTO IDENTIFIER(:name) VALUES {', '.join(tuples)}", arguments)
+            self.fill(self.spark.sql(f"VALUES {', '.join(tuples)}", arguments).toDF(*schema.names).coalesce(1))
 
     def overwrite_named_partitions(self, rows: DataFrame) -> None:
         """Replace or create the partitions that the rows name, and leave the others alone."""
-        self.require_schema(rows.schema)
-        self.spark.sql(
-            "INSERT OVERWRITE IDENTIFIER(:name) WITH ('partitionOverwriteMode' = 'dynamic') "
-            "SELECT * FROM {rows}",
-            {"name": self.name},
-            rows=rows.select(*self.schema.names),
-        )
+        self.switch(self.stage(rows))
 
     def overwrite_partition(self, rows: DataFrame, partition: Mapping[str, str]) -> None:
         """Atomically replace one partition; ``rows`` may be a query on this same table."""
-        self.switch(self.stage(_placed(rows, partition)), replacing=[self._values(partition)])
+        self.switch(self.stage(_placed(rows, partition)), replacing=[self.partition_values(partition)])
+
+    def drop_partitions(self, partitions: Collection[PartitionValues]) -> None:
+        """Take partitions out of the catalog, the lowest first."""
+        if partitions:
+            self._sql("ALTER TABLE", f"DROP {', '.join(map(self._clause, sorted(partitions)))}")
 
     def append(self, rows: DataFrame, label: str | None = None) -> DataFrame:
-        """Add rows to the partitions that they name, each atomically, and return them as stored.
+        """Add rows to the partitions that they name, and return them as stored. See ``add_files`` on stops.
 
         An append with a ``label`` happens at most once, however often it is repeated.
         """
         version = self.stage_append(rows, label)
-        self.switch(version)
-        return version.appended_rows()
+        self.add_files(version)
+        return version.read()
+
+    def append_fitting(self, rows: DataFrame, quarantine: Table) -> None:
+        """Append the rows that this table's format can hold, and the others to a Parquet table."""
+        unfit = self.storage.unfit(self.schema, self.partition_columns)
+        quarantine.create(self.schema, self.partition_columns).append(rows.where(unfit))
+        self.append(rows.where(~unfit))
 
     def append_partition(
         self, rows: DataFrame, partition: Mapping[str, str], label: str | None = None
@@ -238,27 +281,28 @@ class Table:
 
         An unpartitioned table changes in one step, a partitioned one partition by partition.
         """
-        self.switch(self.stage(rows), replacing=self.partitions() if self.partition_columns else ())
+        self.switch(self.stage(rows), replacing=self._listed())
 
     def stage(self, rows: DataFrame, label: str | None = None) -> Version:
         """Write new content beside the table's own. A label that is already staged is not rewritten."""
         self.require_schema(rows.schema)
-        version = Version(self, label or _new_label())
-        self.storage.publish(rows.select(*self.schema.names), version.folder)
+        self.finish_appends()
+        version = Version(self, label or new_label())
+        self.storage.publish(rows.select(*self.schema.names), self.partition_columns, version.folder)
         return version
 
     def stage_append(self, rows: DataFrame, label: str | None = None) -> Version:
-        """Stage the partitions that ``rows`` name as they will be with the rows added.
-
-        The rows are evaluated once. They are written a second time only if a partition exists.
-        """
-        version = Version(self, label or _new_label())
+        """Stage rows for ``add_files``, evaluating them once. If they join stored rows, they take few files."""
+        version = Version(self, label or new_label())
         if not version.is_staged():
-            increment = self.stage(rows, version.increment().label)
-            if shared := increment.partitions().keys() & set(self.partitions()):
-                self.stage(increment.read().unionByName(self.read_partitions(shared)), version.label)
+            is_own_draft = not Version(self, _DRAFT + version.label).is_staged()
+            draft = self.stage(rows, _DRAFT + version.label)
+            if draft.partitions().keys() & self._listed():
+                self.stage(draft.read().coalesce(1 + draft.folder.size() // APPENDED_FILE_BYTES), version.label)
+                if is_own_draft:
+                    Generations(kept=0).add(draft.folder)
             else:
-                increment.folder.rename(version.folder)
+                draft.folder.rename(version.folder)
         return version
 
     def switch(self, version: Version, replacing: Iterable[PartitionValues] = ()) -> None:
@@ -271,26 +315,38 @@ class Table:
         if self.partition_columns:
             self._switch_partitions(version, version.partitions(), set(replacing))
         elif not version.serves(()):
-            self._sql("ALTER TABLE", f"SET LOCATION {_literal(version.folder.path)}")
+            self._sql("ALTER TABLE", f"SET LOCATION {literal(version.folder.path)}")
         version.folder.mark(_SWITCHED)
 
     def add_files(self, version: Version) -> None:
-        """Add staged rows to their partitions without rewriting what those hold.
+        """Add staged rows to their partitions without touching the files that those hold.
 
-        Unlike ``append`` it is not atomic, so it suits jobs that are sure to come back to the same
-        version after a stop, as streams do. Calling it again then moves the remaining files.
+        A new partition appears whole, and so does a single new file. If a stop falls between the moves
+        of several files, calling this again or ``finish_appends`` moves the rest.
         """
         if version.is_switched():
             return
-        staged, listed = version.partitions(), set(self.partitions())
-        for values in staged.keys() & listed:
-            if not version.serves(values):
-                home = self.partition_folder(values)
-                for name in staged[values].children():
-                    (staged[values] / name).rename(home / name)
-        self._switch_partitions(version, {values: staged[values] for values in staged.keys() - listed}, set())
-        self.refresh()
-        version.folder.mark(_SWITCHED)
+        staged, listed, pending = version.partitions(), self._listed(), self.home / _MOVING / version.label
+        if not pending.exists():
+            joining = [values for values in sorted(staged.keys() & listed) if not version.serves(values)]
+            if not joining:
+                self.switch(version)
+                return
+            moves = [(values, self.partition_folder(values).path, staged[values].data_files()) for values in joining]
+            (self.home / _MOVING).write_file(version.label, json.dumps(moves).encode())
+        for values, target, _ in json.loads(pending.read_file()):
+            folder = staged.pop(tuple(values))
+            for name in folder.data_files():
+                (folder / name).rename(Folder(self.spark, target) / name)
+            self.refresh()
+        if staged:
+            self._switch_partitions(version, staged, set())
+        pending.rename(version.folder / _SWITCHED)
+
+    def finish_appends(self) -> None:
+        """Complete what ``add_files`` had begun before a stop. Every change to the table does so first."""
+        for label in (self.home / _MOVING).data_files():
+            self.add_files(Version(self, label))
 
     def _switch_partitions(
         self, version: Version, staged: Mapping[PartitionValues, Folder], replacing: set[PartitionValues]
@@ -299,32 +355,46 @@ class Table:
         listed = set(self.partitions())
         remaining = [values for values in sorted(staged) if values not in listed or not version.serves(values)]
         for exists, run in groupby(remaining, key=listed.__contains__):
-            moves = [(self._clause(values), _literal(staged[values].path)) for values in run]
+            moves = [(self._clause(values), literal(staged[values].path)) for values in run]
             if exists:
                 for partition, location in moves:
                     self._sql("ALTER TABLE", f"{partition} SET LOCATION {location}")
             else:
                 additions = " ".join(f"{partition} LOCATION {location}" for partition, location in moves)
                 self._sql("ALTER TABLE", f"ADD {additions}")
-        if emptied := (replacing & listed) - staged.keys():
-            self._sql("ALTER TABLE", f"DROP {', '.join(map(self._clause, emptied))}")
+        self.drop_partitions((replacing & listed) - staged.keys())
+
+    def _listed(self) -> set[PartitionValues]:
+        """The partitions in the catalog; an unpartitioned table counts as one without values."""
+        return set(self.partitions()) if self.partition_columns else {()}
 
     def _definition(self) -> dict:
-        """The catalog entry, fetched once, for the facts that only ``recreate`` changes."""
-        if self._entry is None:
-            self._entry = self.describe()
+        """The catalog entry of the table that owns the files, fetched once, with its ``name``."""
+        name = self.name
+        while self._entry is None:
+            entry = json.loads(self.spark.sql(f"DESCRIBE TABLE EXTENDED {table_name(name)} AS JSON").first()[0])
+            if LINES_TABLE in entry.get("table_properties", {}):
+                name = entry["table_properties"][LINES_TABLE]
+            else:
+                self._entry = entry | {"name": name}
         return self._entry
 
-    def _values(self, partition: Mapping[str, str]) -> PartitionValues:
-        if partition.keys() != set(self.partition_columns):
-            raise ValueError(f"{self.name} is partitioned by {self.partition_columns}")
-        return tuple(partition[column] for column in self.partition_columns)
+    def _drop(self) -> None:
+        if self._definition()["name"] != self.name:
+            self.spark.sql(f"DROP VIEW {table_name(self.name)}")
+        self._sql("DROP TABLE")
+        self._entry = None
 
     def _clause(self, values: PartitionValues) -> str:
-        return _partition_clause(dict(zip(self.partition_columns, values)))
+        return partition_clause(dict(zip(self.partition_columns, values)))
 
     def _sql(self, command: str, rest: str = "") -> DataFrame:
-        return self.spark.sql(f"{command} IDENTIFIER({_literal(self.name)}) {rest}")
+        return self.spark.sql(f"{command} {table_name(self._definition()['name'])} {rest}")
+
+
+def new_label() -> str:
+    """A label that no version has; later ones sort higher."""
+    return f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
 
 
 def _placed(rows: DataFrame, partition: Mapping[str, str]) -> DataFrame:
@@ -333,26 +403,9 @@ def _placed(rows: DataFrame, partition: Mapping[str, str]) -> DataFrame:
     return rows.withColumns({column: F.lit(value) for column, value in partition.items()})
 
 
-def _new_label() -> str:
-    return f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
-
-
 def _column_types(schema: StructType) -> list[tuple[str, str]]:
     return sorted((field.name, field.dataType.simpleString()) for field in schema)
 
 
 def _partition_values(name: str) -> PartitionValues:
     return tuple(unquote(level.partition("=")[2]) for level in name.split("/"))
-
-
-def _partition_clause(partition: Mapping[str, str]) -> str:
-    levels = ", ".join(f"{_quoted(name)} = {_literal(value)}" for name, value in partition.items())
-    return f"PARTITION ({levels})"
-
-
-def _quoted(column: str) -> str:
-    return "`" + column.replace("`", "``") + "`"
-
-
-def _literal(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -2,27 +2,30 @@
 
 from __future__ import annotations
 
-from pyspark.sql import functions as F
+from itertools import compress
 
 from tidehouse.operators.skew import clustered
+from tidehouse.session import in_parallel
 from tidehouse.warehouse.table import VERSIONS, PartitionValues, Table, Version
 
 
 def compact(table: Table, small_file_bytes: int = 16 * 2**20) -> list[PartitionValues]:
     """Rewrite the partitions that have several files of a small mean size, and return them.
 
-    Each partition is switched atomically. Pause the job that writes to the table meanwhile.
+    They are found from the file listing, without reading a row. Each partition is switched
+    atomically. Pause the job that writes to the table meanwhile.
     """
-    columns = table.partition_columns
-    files = table.read().select(*columns, "_metadata.file_path", "_metadata.file_size").distinct()
-    fragmented = (
-        files.groupBy(*columns)
-        .agg(F.count("*").alias("files"), F.mean("file_size").alias("mean_size"))
-        .where((F.col("files") > 1) & (F.col("mean_size") < small_file_bytes))
-    )
-    partitions = sorted(table.partitions_named_by(fragmented))
+
+    def is_fragmented(values: PartitionValues) -> bool:
+        folder = table.partition_folder(values)
+        files = len(folder.data_files())
+        return files > 1 and folder.size() < files * small_file_bytes
+
+    table.finish_appends()
+    listed = sorted(table.partitions())
+    partitions = list(compress(listed, in_parallel(is_fragmented, listed)))
     if partitions:
-        table.switch(table.stage(clustered(table.read_partitions(partitions), columns)))
+        table.switch(table.stage(clustered(table.read_partitions(partitions), table.partition_columns)))
     return partitions
 
 
@@ -38,6 +41,7 @@ def unused_folders(table: Table) -> list[str]:
         locations = [table.describe()["location"]]
     # Only the folders with rows are named. The marker beside them must stay, as it keeps a
     # labelled load from being repeated.
-    versions = (Version(table, label) for label in (table.home / VERSIONS).children())
-    staged = {folder.path for version in versions for folder in version.partitions().values()}
-    return sorted(staged.difference(locations))
+    versions = [Version(table, label) for label in (table.home / VERSIONS).children()]
+    abandoned = {version.folder.path for version in versions if version.label[0] == "."}
+    folders = (folder for version in versions if version.label[0] != "." for folder in version.partitions().values())
+    return sorted(abandoned | {folder.path for folder in folders if folder.data_files()}.difference(locations))
