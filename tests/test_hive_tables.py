@@ -10,10 +10,12 @@ from datetime import date
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import SparkSession
+from pyspark.sql.types import StructType
 
 from tests.helpers import SHORT_LIVED_JVM, bag, frame
-from tidehouse.loads import incremental, replay
+from tidehouse.loads import incremental, merges, replay
 from tidehouse.session import HIVE_SETTINGS, build_session
+from tidehouse.warehouse.storage import Columnar, DelimitedText
 from tidehouse.warehouse.table import Table
 
 ORDER = "id bigint, name string, modified_time string"
@@ -56,6 +58,21 @@ def load_twice_and_reload(name, storage):
     return bag(appended), bag(table.read())
 
 
+def declare_and_load(name, storage):
+    schema = StructType.fromDDL(f"{ORDER}, etl_date string")
+    table = Table(SparkSession.active(), name).create(schema, ["etl_date"], storage)
+    incremental.initial_load(feed(table, FIRST + SECOND), "20241117")
+    incremental.daily_load(feed(table, FIRST + SECOND), date(2024, 11, 18))
+    return table.describe()["provider"], table.storage, bag(table.read().drop("etl_date"))
+
+
+def upsert_twice():
+    table = Table(SparkSession.active(), "current_orders")
+    for rows in (FIRST, SECOND):
+        merges.upsert_current(table, frame(table.spark, rows, ORDER), ["id"], ["modified_time"])
+    return bag(table.read())
+
+
 def refusal(name, storage, value):
     table = create(name, storage)
     with pytest.raises((PySparkException, ValueError)) as error:
@@ -77,6 +94,15 @@ def test_hive_reads_back_what_was_loaded(with_hive, name, storage):
     assert stored == bag([*((*row, "20241118") for row in FIRST + SECOND), (*SECOND[0], "20241117")])
 
 
+@pytest.mark.parametrize("name, storage", [("own_text", DelimitedText()), ("own_orc", Columnar("orc", hive=True))])
+def test_tables_are_created_in_hives_formats_and_keep_them(with_hive, name, storage):
+    assert with_hive(declare_and_load, name, storage) == ("hive", storage, bag(FIRST + SECOND))
+
+
+def test_a_keyed_table_lives_in_the_metastore(with_hive):
+    assert with_hive(upsert_twice) == bag(FIRST + SECOND)
+
+
 @pytest.mark.parametrize(
     "name, storage, value, reason",
     [

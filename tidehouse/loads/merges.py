@@ -1,6 +1,6 @@
-"""Jobs that rewrite a table from its own rows: current state, history and removal of repeats.
+"""Jobs that merge changes into a table: current state, history and removal of repeats.
 
-The new content is staged in full before the catalog switches to it, so a stop loses nothing.
+The merges work on keyed tables, which they create. They write only the rows that change, in one atomic step.
 """
 
 from __future__ import annotations
@@ -14,27 +14,32 @@ from tidehouse.loads.incremental import ETL_DATE
 from tidehouse.operators import changes
 from tidehouse.operators.skew import clustered, split_by_keys
 from tidehouse.session import caching
+from tidehouse.warehouse.folders import materialize
+from tidehouse.warehouse.keyed import DELETED, KeyedTable
 from tidehouse.warehouse.table import Table
 
 BASE_VERSION = "base_version"
 
 
 def build_current(current: Table, rows: DataFrame, keys: Sequence[str], recency: Sequence[str]) -> None:
-    """Replace a table's rows with the latest row of each key, creating the table if it is absent."""
-    current.create(rows.schema).rewrite(changes.latest_per_key(rows, keys, recency))
+    """Replace a table's rows with the latest row of each key."""
+    is_new, latest = not current.exists(), changes.latest_per_key(rows, keys, recency)
+    table = KeyedTable(current, keys).create(rows.schema)
+    table.write(latest if is_new else _as_writes(changes.snapshot_changes(table.read(), latest, keys)))
 
 
-def upsert_current(current: Table, increment: DataFrame, keys: Sequence[str], recency: Sequence[str]) -> None:
+def upsert_current(current: Table, increment: DataFrame, keys: Sequence[str], recency: Sequence[str]) -> DataFrame:
     """Let the increment's latest row of each key replace the stored one or join the table.
 
-    If the table has a column ``action``, it records what this upsert did to each row.
+    Returns those rows, with an ``action`` that says whether each was updated or inserted.
     """
-    stored = current.read()
+    table = KeyedTable(current, keys).create(increment.schema)
     with caching() as keep:
         latest = keep(changes.latest_per_key(increment, keys, recency))
-        affected, others = split_by_keys(stored, latest, keys)
-        merged = changes.upsert(affected, latest, keys).unionByName(others.withColumn("action", F.lit("kept")))
-        current.rewrite(merged.select(*stored.columns))
+        affected, _ = split_by_keys(table.read(), latest, keys)
+        upserted = materialize(changes.upsert(affected, latest, keys).where(F.col("action") != "kept"))
+    table.write(upserted.drop("action"))
+    return upserted
 
 
 def merge_snapshot(current: Table, snapshot: DataFrame, change_log: Table, keys: Sequence[str]) -> DataFrame:
@@ -44,31 +49,32 @@ def merge_snapshot(current: Table, snapshot: DataFrame, change_log: Table, keys:
     restarted merge thus replaces its own entry instead of adding a second one. The changes are
     applied as logged, so a source that moves meanwhile cannot make log and table disagree.
     """
-    entry = {BASE_VERSION: current.describe()["location"].rpartition("/")[2]}
-    found = changes.snapshot_changes(current.read(), snapshot, keys)
+    table = KeyedTable(current, keys).create(snapshot.schema)
+    entry = {BASE_VERSION: table.state()}
+    found = changes.snapshot_changes(table.read(), snapshot, keys)
     change_log.create(found.withColumn(BASE_VERSION, F.lit("")).schema, [BASE_VERSION])
     change_log.overwrite_partition(found, entry)
     logged = change_log.read_partition(entry).drop(BASE_VERSION)
-    if (entry[BASE_VERSION],) in change_log.partitions():
-        current.rewrite(changes.apply_changes(current.read(), logged, keys))
+    table.write(_as_writes(logged))
     return logged
 
 
 def merge_history(history: Table, rows: DataFrame, keys: Sequence[str], day_column: str) -> None:
     """Merge changed rows into a table of versions with ``valid_from`` and ``valid_to``.
 
-    The table is created if absent. A late change splits the version that it falls into, so the
-    outcome is the same in whatever order and however often rows are merged.
+    A late change splits the version that it falls into, so the outcome is the same in whatever
+    order and however often rows are merged.
     """
-    states = changes.dated_states(rows, day_column)
-    if not history.exists():
-        versions = changes.chain_versions(states, keys)
-        history.create(versions.schema).rewrite(versions)
+    states, table = changes.dated_states(rows, day_column), KeyedTable(history, [*keys, "valid_from"])
+    is_new, own_versions = not history.exists(), changes.chain_versions(states, keys)
+    table.create(own_versions.schema)
+    if is_new:
+        table.write(own_versions)
         return
     with caching() as keep:
-        affected, others = split_by_keys(history.read(), keep(states), keys)
+        affected = keep(split_by_keys(table.read(), keep(states), keys)[0])
         versions = changes.chain_versions(states.unionByName(affected.select(*states.columns)), keys)
-        history.rewrite(versions.unionByName(others))
+        table.write(versions.subtract(affected.select(*versions.columns)))
 
 
 def remove_repeats(table: Table) -> None:
@@ -85,3 +91,7 @@ def remove_repeats(table: Table) -> None:
         if etl_dates:
             content = clustered(kept.where(F.col(ETL_DATE).isin(etl_dates)), [ETL_DATE])
             table.switch(table.stage(content), replacing=[(etl_date,) for etl_date in etl_dates])
+
+
+def _as_writes(found: DataFrame) -> DataFrame:
+    return found.withColumn(DELETED, F.col("action") == "delete").drop("action")

@@ -45,12 +45,6 @@ def snapshot_changes(current: DataFrame, snapshot: DataFrame, keys: Sequence[str
     return _newest_side(changed, keys, action)
 
 
-def apply_changes(current: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """``current`` after the changes that ``snapshot_changes`` found."""
-    written = changes.where(F.col("action") != "delete").select(*current.columns)
-    return current.join(changes, list(keys), "left_anti").unionByName(written)
-
-
 def count_copies(source: DataFrame, warehouse: DataFrame) -> DataFrame:
     """Each distinct row, over the source's columns, with its ``source_rows`` and ``warehouse_rows``."""
     in_source = F.col("_in_source")
@@ -107,9 +101,10 @@ def chain_versions(states: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def _side_by_side(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
     values = F.struct(*(column for column in new.columns if column not in keys))
-    return old.select(*keys, values.alias("_old")).join(
-        new.select(*keys, values.alias("_new")), list(keys), "full"
-    )
+    # Within a struct, a null key joins like any other.
+    key = F.struct(*keys).alias("_key")
+    pairs = old.select(key, values.alias("_old")).join(new.select(key, values.alias("_new")), "_key", "full")
+    return pairs.select("_key.*", "_old", "_new")
 
 
 def _newest_side(pairs: DataFrame, keys: Sequence[str], action: Column) -> DataFrame:

@@ -10,6 +10,7 @@ from tidehouse.loads.rules import AllDaysBetween, AnyDayAbove
 from tidehouse.operators.audits import count_by_day
 from tidehouse.operators.changes import latest_per_key
 from tidehouse.plans.workspace import COUPON_DAYS, Workspace
+from tidehouse.warehouse.keyed import KeyedTable
 
 
 def coupon_initial_load(spark: SparkSession, data_dir: str, cutoff: str = "20241110") -> DataFrame:
@@ -44,7 +45,8 @@ def coupon_snapshot_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     space = Workspace(spark, data_dir)
     recency = [ETL_DATE, "pay_time", "used_time", "get_time", "name"]
     latest = latest_per_key(space.export("ods_coupon_use"), ["id"], recency).drop(ETL_DATE)
-    current = space.table("coupon_current").fill(latest)
+    current = space.table("coupon_current")
+    KeyedTable(current, ["id"]).create(latest.schema).write(latest)
     changes = merges.merge_snapshot(current, space.export("coupon_use"), space.table("coupon_changes"), ["id"])
     return changes.select("id", "action", "name", *COUPON_DAYS)
 

@@ -86,12 +86,12 @@ def order_current_upsert(spark: SparkSession, data_dir: str, until: str = "20241
     space = Workspace(spark, data_dir)
     stored, current = space.export("ods_order").drop(ETL_DATE), space.table("order_current")
     recency = ["modified_time", "name"]
-    merges.build_current(current, stored.withColumn("action", F.lit("inserted")), ["id"], recency)
+    merges.build_current(current, stored, ["id"], recency)
 
     rule = LatestDayAbove(ORDER_DAYS, until)
     increment = space.export("order_table").where(rule.is_new(rule.watermark(stored)))
-    merges.upsert_current(current, increment, ["id"], recency)
-    return current.read()
+    actions = merges.upsert_current(current, increment, ["id"], recency).select("id", "action")
+    return current.read().join(actions, "id", "left").fillna({"action": "kept"})
 
 
 def order_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
