@@ -10,9 +10,12 @@ from pyspark.sql import functions as F
 from tests.helpers import bag, frame, physical_plan, scan_metric
 from tests.odd_tables import SOURCE_DAYS
 from tidehouse.functions import days
-from tidehouse.sources.jdbc import Database, embedded_database
+from tidehouse.loads.incremental import Feed
+from tidehouse.loads.rules import NumberAbove
+from tidehouse.sources.jdbc import Database, DatabaseTable, embedded_database
 
 ROWS = "id bigint, day string"
+DAY_TYPE = {"day": "VARCHAR(40)"}
 COMPARISONS = {days.after: operator.gt, days.since: operator.ge, days.before: operator.lt, days.until: operator.le}
 
 
@@ -43,6 +46,24 @@ def test_only_new_rows_leave_the_database(spark, database):
     assert scan_metric(new, "numOutputRows") == 1
 
 
+def test_a_database_that_orders_text_as_a_dictionary_does_loses_no_row(spark):
+    rows = [(1, "?"), (2, "2024?"), (3, "20241116"), (4, "2024-11-30")]
+    with embedded_database(spark, "territory=en_US;collation=TERRITORY_BASED") as database:
+        database.overwrite(frame(spark, rows, ROWS), "days", {"day": "VARCHAR(40)"})
+        assert bag(database.read("days").where(days.after(F.col("day"), "20241117"))) == bag(rows[:2])
+        assert bag(database.read("days").where(days.before(F.col("day"), "20241117"))) == bag(rows[2:])
+
+
+@pytest.mark.parametrize("watermark", ["20241117", "20241117 ", "020241117", "0"])
+def test_the_numeric_rule_leaves_old_days_in_the_database(spark, database, new_table, watermark):
+    rows, rule = frame(spark, enumerate([*SOURCE_DAYS, " 20241119", "020241119"]), ROWS), NumberAbove(["day"])
+    database.overwrite(rows.union(frame(spark, [(0, watermark.strip("0 ") or "0")] * 500, ROWS)), "days", DAY_TYPE)
+    new = Feed.of(DatabaseTable(database, "days", "id"), new_table(), ["day"]).new_rows(rule, watermark)
+    assert scan_metric(new, "numOutputRows") < rows.count()
+    assert bag(new) == bag(rows.where(rule.is_new(watermark)))
+    assert "NOT LIKE" in physical_plan(new)
+
+
 @pytest.mark.parametrize("slices", [1, 2, 5])
 def test_every_row_falls_in_exactly_one_slice(spark, database, folder, slices):
     rows = [(id_, "x") for id_ in [None, -(2**63), -1, 0, 7, 7, 7, 7, 2**53 + 1, 2**63 - 1]]

@@ -3,13 +3,16 @@
 from datetime import date
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
-from tests.helpers import bag, frame, scan_metric
+from tests.helpers import bag, frame, rows_on_disk, scan_metric
 from tidehouse.loads import incremental, merges, replay, rules
 from tidehouse.loads.incremental import ETL_DATE, Feed
 from tidehouse.loads.nightly import nightly_run
+from tidehouse.loads.rollback import roll_back
 from tidehouse.operators import changes, skew
+from tidehouse.warehouse.storage import Columnar
 from tidehouse.warehouse.table import SchemaMismatch
 
 RUN_DATE = date(2024, 11, 19)
@@ -110,6 +113,58 @@ def test_initial_load_can_be_repeated_and_takes_the_sources_columns(new_feed):
         assert feed.target.partitions() == [("20241117",)]
 
 
+@pytest.mark.parametrize("columns", [["*"], ["*", "1.5 AS price"]])
+def test_an_initial_load_keeps_the_format_and_fails_without_harm(spark, new_table, columns):
+    stored = frame(spark, dated([OLD], "20241110"), STORED)
+    target = new_table().create(stored.schema, [ETL_DATE], Columnar("orc")).fill(stored)
+    source = frame(spark, NEW, ORDER).repartition(2).selectExpr(*columns)
+    with pytest.raises(SparkRuntimeException):
+        incremental.initial_load(Feed("failing", source.where("assert_true(id < 3) IS NULL"), target), "20241119")
+    assert bag(target.read()) == bag(stored)
+    incremental.initial_load(Feed("orders", source, target), "20241119")
+    assert bag(target.read().drop("price")) == bag(dated(NEW, "20241119"))
+    assert all(file.endswith(".orc") for file in files_of(target))
+
+
+def test_a_second_load_of_a_day_takes_what_has_come_since(spark, new_feed):
+    feed, rule = new_feed([OLD]), rules.AllDaysBetween(["modified_time"], until="20241118")
+    incremental.incremental_load(feed, rule, "20241118")
+    second = incremental.incremental_load(Feed("orders", frame(spark, NEW, ORDER), feed.target), rule, "20241118")
+    assert (second.outcome, bag(second.rows)) == ("loaded", bag(dated(NEW, "20241118")))
+    assert feed.target.read().count() == rows_on_disk(feed.target) == 5
+
+
+@pytest.mark.parametrize("stored_under, steps", [("20241110", 1), ("20241110", 3), ("20241118", 4)])
+def test_a_stopped_load_that_retakes_rows_is_only_finished(new_feed, stops, stored_under, steps):
+    feed, rule = new_feed(stored=dated([OLD], stored_under)), rules.AllDaysBetween(["modified_time"])
+    assert stops.after(steps, lambda: incremental.incremental_load(feed, rule, "20241118"))
+    assert incremental.incremental_load(feed, rule, "20241118").outcome == "resumed"
+    assert bag(feed.target.read().drop(ETL_DATE)) == bag([OLD, OLD, *NEW])
+
+
+def test_an_append_of_several_files_loses_no_row_if_stopped_between_them(new_feed, stops, monkeypatch):
+    monkeypatch.setattr("tidehouse.warehouse.table.APPENDED_FILE_BYTES", 1)
+    feed = new_feed(stored=dated([OLD], "20241118"))
+    assert stops.after(4, lambda: incremental.daily_load(feed, RUN_DATE))
+    feed.target.refresh()
+    assert feed.target.read().count() == 2
+    incremental.daily_load(feed, date(2024, 11, 20))
+    assert bag(feed.target.read()) == bag(dated([OLD, *NEW], "20241118"))
+
+
+def test_a_numeric_load_says_that_it_skipped_a_day_until_that_day_is_rolled_back(spark, new_feed, stops):
+    feed = new_feed()
+    tables, untouched = [(feed.target, feed.day_columns)], files_of(feed.target)
+    for times in (1, 2):
+        assert [incremental.numeric_daily_loads([feed], RUN_DATE)[0].outcome for _ in "ab"] == ["loaded", "skipped"]
+        for _ in range(6):
+            assert stops.after(1, lambda: roll_back(tables, "20241110"))
+        assert roll_back(tables, "20241110").first()[1:] == (1, 3, 1, "20241118", "20241110")
+        assert roll_back(tables, "20241110").first()[1:] == (0, 0, 1, "20241110", "20241110")
+        assert bag(spark.table(f"{feed.target.name}_rolled_back")) == bag(dated(NEW, "20241119") * times)
+        assert files_of(feed.target) == untouched
+
+
 def test_nightly_run_ends_the_same_wherever_it_is_stopped(new_feed, new_table, stops):
     feeds = [new_feed(name="a/b"), new_feed(stored=dated([OLD], "20241118"), name="c"), new_feed([OLD], name="d")]
     audit = new_table()
@@ -226,7 +281,8 @@ def test_a_current_table_can_be_rebuilt_after_an_upsert(spark, new_table):
 @pytest.mark.parametrize("steps", [2, 4, 5])
 def test_snapshot_merge_logs_each_change_once(spark, new_table, stops, steps):
     old, snapshot = [OLD, (2, None, None), (3, "gone", None)], [OLD, (2, "", None), (4, None, None)]
-    current, change_log = new_table().fill(frame(spark, old, ORDER)), new_table()
+    current, change_log = new_table(), new_table()
+    merges.build_current(current, frame(spark, old, ORDER), ["id"], [])
 
     def merge():
         return merges.merge_snapshot(current, frame(spark, snapshot, ORDER), change_log, ["id"])

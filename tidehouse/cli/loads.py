@@ -13,10 +13,12 @@ from tidehouse.loads import incremental, merges, replay, rules
 from tidehouse.loads.config import LoadConfig
 from tidehouse.loads.incremental import ETL_DATE, Feed
 from tidehouse.loads.nightly import nightly_run
+from tidehouse.loads.rollback import roll_back
 from tidehouse.operators import audits
 from tidehouse.session import in_parallel
 from tidehouse.sources.seed import DAYS_AHEAD, DAYS_BACK, seed_rows
 from tidehouse.warehouse.folders import Folder
+from tidehouse.warehouse.keyed import KeyedTable
 from tidehouse.warehouse.table import Table
 
 RULES = {
@@ -77,10 +79,16 @@ def reload_days(spark: SparkSession, args: Namespace) -> None:
     in_parallel(lambda feed: replay.reload_days(feed, args.first_day, args.last_day), _feeds(spark, args))
 
 
+def rollback(spark: SparkSession, args: Namespace) -> None:
+    """Move the partitions after a day to <target>_rolled_back, so that those days can load again."""
+    entries = LoadConfig.read(args.config, args.only).entries
+    show(roll_back([(Table(spark, entry.target), entry.day_columns) for entry in entries], args.last_good_day))
+
+
 def upsert_current(spark: SparkSession, args: Namespace) -> None:
     """Upsert the source rows above its watermark into <target>_current, which holds each key's latest row."""
     for feed in _feeds(spark, args):
-        current = _beside(feed, "current").create(feed.source.schema)
+        current = KeyedTable(_beside(feed, "current"), args.keys).create(feed.source.schema).table
         rule = rules.LatestDayAbove(feed.day_columns, until=day_text(args.run_date, -1))
         increment = feed.source.where(rule.is_new(rule.watermark(current.read())))
         merges.upsert_current(current, increment, args.keys, feed.day_columns)
@@ -89,8 +97,7 @@ def upsert_current(spark: SparkSession, args: Namespace) -> None:
 def merge_snapshot(spark: SparkSession, args: Namespace) -> None:
     """Make <target>_snapshot equal its source, and log the inserts, updates and deletes in <target>_changes."""
     for feed in _feeds(spark, args):
-        current = _beside(feed, "snapshot").create(feed.source.schema)
-        logged = merges.merge_snapshot(current, feed.source, _beside(feed, "changes"), args.keys)
+        logged = merges.merge_snapshot(_beside(feed, "snapshot"), feed.source, _beside(feed, "changes"), args.keys)
         show(logged.groupBy("action").count(), feed.name)
 
 
@@ -159,6 +166,7 @@ def add_commands(commands: Commands) -> None:
         parser.add_argument("--last-day", type=_day, required=True)
     for parser in map(add, (upsert_current, merge_snapshot, merge_history)):
         parser.add_argument("--keys", nargs="+", default=["id"], metavar="COLUMN", help="default: id")
+    add(rollback).add_argument("--last-good-day", type=_day, required=True)
     add(status)
     add(reconcile)
     extracting = add(extract)

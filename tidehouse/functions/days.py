@@ -3,7 +3,8 @@
 Day columns are compared as stored: by code point and untrimmed. Databases compare text
 differently (most pad it with spaces), and Spark trusts a filter that it has handed to a database.
 Each comparison here therefore has two parts: a plain one that Spark pushes down and that may let
-a few rows too many through, and a bytewise one that stays in Spark and decides.
+a few rows too many through, and a bytewise one that stays in Spark and decides. The plain part
+needs a binary collation, which ``Database`` checks before it lets Spark push anything down.
 """
 
 from __future__ import annotations

@@ -8,10 +8,10 @@ from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, field
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from tidehouse.loads.incremental import Feed
-from tidehouse.sources.jdbc import Database
+from tidehouse.sources.jdbc import Database, DatabaseTable
 from tidehouse.warehouse.table import Table
 
 
@@ -23,6 +23,7 @@ class DatabaseConfig:
     user: str | None = None
     password_env: str | None = None
     connections: int = 4
+    binary_collation: str | None = None
     options: Mapping[str, str] = field(default_factory=dict)
 
     def connect(self, spark: SparkSession) -> Database:
@@ -32,7 +33,7 @@ class DatabaseConfig:
             options["user"] = self.user
         if self.password_env:
             options["password"] = os.environ[self.password_env]
-        return Database(spark, self.url, options, self.connections)
+        return Database(spark, self.url, options, self.connections, self.binary_collation)
 
 
 @dataclass(frozen=True)
@@ -71,12 +72,10 @@ class LoadConfig:
 
     def feeds(self, spark: SparkSession) -> list[Feed]:
         """The configured feeds, ready to load."""
-        return [
-            Feed(entry.source, self._source(spark, entry), Table(spark, entry.target), entry.day_columns)
-            for entry in self.entries
-        ]
+        return [self._feed(spark, entry) for entry in self.entries]
 
-    def _source(self, spark: SparkSession, entry: FeedConfig) -> DataFrame:
+    def _feed(self, spark: SparkSession, entry: FeedConfig) -> Feed:
+        target = Table(spark, entry.target)
         if entry.path:
-            return spark.read.parquet(entry.path)
-        return self.connect(spark).read(entry.source, entry.split_by)
+            return Feed(entry.source, spark.read.parquet(entry.path), target, entry.day_columns)
+        return Feed.of(DatabaseTable(self.connect(spark), entry.source, entry.split_by), target, entry.day_columns)

@@ -6,6 +6,7 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
+from typing import Literal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +17,8 @@ from tidehouse.functions.logic import all_of
 from tidehouse.loads.rules import LatestDayAbove, NumberAbove, ValidDayAbove, WatermarkRule
 from tidehouse.operators.changes import missing_rows
 from tidehouse.session import caching, in_parallel
-from tidehouse.warehouse.table import Table
+from tidehouse.sources.jdbc import DatabaseTable
+from tidehouse.warehouse.table import Table, Version, new_label
 
 log = logging.getLogger(__name__)
 
@@ -25,17 +27,35 @@ ETL_DATE = "etl_date"
 
 @dataclass(frozen=True)
 class Feed:
-    """A source, the warehouse table that it feeds, and the columns that say when a row changed."""
+    """A source, the warehouse table that it feeds, and the columns that say when a row changed.
+
+    A feed that knows the database table behind its source, its ``origin``, can leave more work to the database.
+    """
 
     name: str
     source: DataFrame
     target: Table
     day_columns: Sequence[str] = ("modified_time",)
+    origin: DatabaseTable | None = None
+
+    @classmethod
+    def of(cls, origin: DatabaseTable, target: Table, day_columns: Sequence[str] = ("modified_time",)) -> Feed:
+        """The feed from a database table."""
+        return cls(origin.name, origin.read(), target, day_columns, origin)
 
     def prepare(self) -> None:
-        """Create the target if it is absent, and refuse a source whose columns differ from its own."""
+        """Create the target if it is absent, and refuse a source whose columns differ from its own.
+
+        An append that was stopped is finished, since its first files may already have moved the watermark.
+        """
         schema = StructType([*self.source.schema, StructField(ETL_DATE, StringType())])
         self.target.create(schema, [ETL_DATE]).require_schema(schema)
+        self.target.finish_appends()
+
+    def new_rows(self, rule: WatermarkRule, watermark: str | None) -> DataFrame:
+        """The source rows that a rule finds new."""
+        condition = self.origin and rule.database_condition(watermark, self.origin.database.quoted)
+        return (self.origin.read(condition) if condition else self.source).where(rule.is_new(watermark))
 
     def watermark(self, rule: WatermarkRule) -> str | None:
         """The target's watermark, which any of its partitions may hold.
@@ -56,16 +76,24 @@ class Feed:
 
 @dataclass(frozen=True)
 class Loaded:
-    """The watermark that a load started from, and the rows it appended, read back from the table."""
+    """The watermark that a load started from, and the rows it appended, read back from the table.
+
+    A load that only finished a stopped one is ``resumed``, and one that did not look at its source ``skipped``.
+    """
 
     watermark: str | None
     rows: DataFrame
+    outcome: Literal["loaded", "resumed", "skipped"] = "loaded"
 
 
 def initial_load(feed: Feed, cutoff: str) -> None:
-    """Replace the target with one partition: the rows whose days are all strictly below the cut-off."""
+    """Replace the target with one partition: the rows whose days are all strictly below the cut-off.
+
+    The target keeps its format, and its old rows until the source has been read to its end.
+    """
+    source = feed.origin.read_in_ranges() if feed.origin else feed.source
     older = all_of(days.before(F.col(name), cutoff) for name in feed.day_columns)
-    feed.target.recreate(feed.source.where(older).withColumn(ETL_DATE, F.lit(cutoff)), [ETL_DATE])
+    feed.target.recreate(source.where(older).withColumn(ETL_DATE, F.lit(cutoff)), [ETL_DATE])
     log.info("%s: replaced with the rows before %s", feed.target.name, cutoff)
 
 
@@ -75,19 +103,27 @@ def initial_loads(feeds: Sequence[Feed], cutoff: str | None = None, run_date: da
     in_parallel(lambda feed: initial_load(feed, cutoff), feeds)
 
 
-def incremental_load(feed: Feed, rule: WatermarkRule, etl_date: str) -> Loaded:
+def incremental_load(feed: Feed, rule: WatermarkRule, etl_date: str, once: bool = False) -> Loaded:
     """Append the source rows that ``rule`` finds new to the partition ``etl_date``.
 
-    The rows appear all at once, so the watermark never moves past rows that are not stored yet.
-    Under a rule that can take stored rows again, the load of each ``etl_date`` happens only once.
+    Under a rule that can take stored rows again, a call that finds this date's last load stopped only
+    finishes it. With ``once``, a date that has been loaded is skipped. The result says which happened.
     """
+    target = feed.target
+    prefix, stopped = f"load-{type(rule).__name__}-{etl_date}", []
+    if target.exists():
+        prefix = target.run_label(prefix)
+        stopped = target.unfinished_labels(prefix) if rule.retakes_rows else []
     feed.prepare()
     watermark = feed.watermark(rule)
-    label = f"load-{etl_date}" if rule.retakes_rows else None
-    appended = feed.target.append_partition(feed.source.where(rule.is_new(watermark)), {ETL_DATE: etl_date}, label)
-    partitions = ", ".join(day for (day,) in feed.target.partitions())
-    log.info("%s: loaded from watermark %r; partitions: %s", feed.target.name, watermark, partitions)
-    return Loaded(watermark, appended)
+    label = stopped[0] if stopped else prefix if once else f"{prefix}-{new_label()}"
+    if once and not stopped and Version(target, label).is_switched():
+        log.warning("%s: skipped, as %s has been loaded before", target.name, etl_date)
+        return Loaded(watermark, target.read().limit(0), "skipped")
+    appended = target.append_partition(feed.new_rows(rule, watermark), {ETL_DATE: etl_date}, label)
+    outcome, partitions = "resumed" if stopped else "loaded", ", ".join(day for (day,) in target.partitions())
+    log.info("%s: %s from watermark %r; partitions: %s", target.name, outcome, watermark, partitions)
+    return Loaded(watermark, appended, outcome)
 
 
 def daily_load(feed: Feed, run_date: date | None = None) -> Loaded:
@@ -99,12 +135,12 @@ def daily_load(feed: Feed, run_date: date | None = None) -> Loaded:
 def numeric_daily_loads(feeds: Sequence[Feed], run_date: date | None = None) -> list[Loaded]:
     """Load several tables into the run date's partition, each above its own numeric watermark.
 
-    After a stop, the tables that were finished stay as they are and the others are loaded.
+    A table is loaded once per run date. After a stop, the finished ones are thus skipped and the others loaded.
     """
     today = days.day_text(run_date or date.today())
     for feed in feeds:
         feed.prepare()
-    return in_parallel(lambda feed: incremental_load(feed, NumberAbove(feed.day_columns), today), feeds)
+    return in_parallel(lambda feed: incremental_load(feed, NumberAbove(feed.day_columns), today, once=True), feeds)
 
 
 def validated_load(feed: Feed, quarantine: Table, run_date: date | None = None) -> DataFrame:

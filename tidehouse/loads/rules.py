@@ -7,7 +7,7 @@ holds none has the watermark ``None`` and takes every row that has a day.
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -43,6 +43,10 @@ class WatermarkRule(ABC):
     def is_new(self, watermark: str | None) -> Column:
         """Whether a source row is to be loaded."""
 
+    def database_condition(self, watermark: str | None, quoted: Callable[[str], str]) -> str | None:
+        """SQL that every new row meets, for a rule of which Spark cannot hand anything to a database itself."""
+        return None
+
     def _days(self) -> list[Column]:
         return [F.col(name) for name in self.day_columns]
 
@@ -97,7 +101,7 @@ class NumberAbove(WatermarkRule):
 
     Only 1 to 18 ASCII digits, with or without spaces around them, are a number; other values never
     load and never count. The watermark is still the greatest as text, so a value with more digits
-    can stay above it. A database cannot evaluate this rule, so the whole source is read.
+    can stay above it.
     """
 
     retakes_rows = True
@@ -110,3 +114,14 @@ class NumberAbove(WatermarkRule):
         number = self.change_day().try_cast("bigint")
         above = number > (-1 if watermark is None else int(watermark))
         return above if self.until is None else above & (number <= int(self.until))
+
+    def database_condition(self, watermark: str | None, quoted: Callable[[str], str]) -> str | None:
+        """Leaves out the bulk of the old rows: values as long as the watermark and not above it as text.
+
+        Such a value is a number with as many digits, which any collation orders by size, or a smaller one, or none.
+        """
+        if watermark is None:
+            return None
+        bound = str(int(watermark))
+        days_of_row = map(quoted, self.day_columns)
+        return " OR ".join(f"{day} > '{bound}' OR {day} NOT LIKE '{'_' * len(bound)}'" for day in days_of_row)

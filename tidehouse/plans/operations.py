@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tidehouse.functions.days import day_text
 from tidehouse.loads.incremental import ETL_DATE, load_status
 from tidehouse.loads.nightly import nightly_run
+from tidehouse.loads.rollback import roll_back
 from tidehouse.operators.audits import load_gaps, profile_days
 from tidehouse.plans.workspace import DAY_COLUMNS, EXPORT_DATE, NUMBERED_ORDER_TABLES, Workspace
 from tidehouse.session import in_parallel, union_all
@@ -22,6 +23,12 @@ def nightly_load_run(spark: SparkSession, data_dir: str, run_date: date = EXPORT
     return nightly_run(space.feeds(DAY_COLUMNS), space.table("load_audit"), run_date)
 
 
+def warehouse_rollback(spark: SparkSession, data_dir: str, last_good_day: str = "20241110") -> DataFrame:
+    """For each warehouse table, what undoing the loads after a day removed, and how its watermark fell back."""
+    feeds = Workspace(spark, data_dir).feeds(DAY_COLUMNS)
+    return roll_back([(feed.target, feed.day_columns) for feed in feeds], last_good_day)
+
+
 def high_watermarks(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each warehouse table is loaded."""
     space = Workspace(spark, data_dir)

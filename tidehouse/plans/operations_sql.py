@@ -63,3 +63,18 @@ SELECT table_name, column_name, count(id) AS row_count,
 FROM day_columns LEFT JOIN judged USING (table_name, column_name)
 GROUP BY table_name, column_name
 """
+
+WAREHOUSE_ROLLBACK = """
+WITH stored AS (
+    SELECT 'order_table' AS table_name, modified_time AS day, etl_date FROM ods_order
+    UNION ALL SELECT source_table, modified_time, etl_date FROM ods_order123
+    WHERE source_table IN ('order1_table', 'order2_table', 'order3_table')
+    UNION ALL SELECT 'coupon_use', greatest(get_time, used_time, pay_time), etl_date FROM ods_coupon_use
+), tables AS (
+    SELECT unnest(['order_table', 'order1_table', 'order2_table', 'order3_table', 'coupon_use']) AS table_name
+)
+SELECT table_name, count(DISTINCT etl_date) FILTER (etl_date > '20241110') AS partitions_removed,
+    count(*) FILTER (etl_date > '20241110') AS rows_removed, count(*) FILTER (etl_date <= '20241110') AS rows_after,
+    max(day) AS watermark_before, max(day) FILTER (etl_date <= '20241110') AS watermark_after
+FROM tables LEFT JOIN stored USING (table_name) GROUP BY table_name
+"""

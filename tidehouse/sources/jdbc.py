@@ -12,11 +12,12 @@ from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
 from itertools import pairwise
 
+from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 from tidehouse.operators.audits import range_bounds
-from tidehouse.session import is_local
+from tidehouse.session import caching, is_local
 from tidehouse.warehouse.folders import Folder
 
 log = logging.getLogger(__name__)
@@ -24,28 +25,40 @@ log = logging.getLogger(__name__)
 STAGING_ATTEMPTS = 3
 # Ids that rise in steps of 2, 10 or 1024 still leave even remainders after division by a prime.
 _PRIME = 8191
+# JDBC's codes for CHAR, VARCHAR and LONGVARCHAR and for their national forms.
+_TEXT = (1, 12, -1, -15, -9, -16)
+# Linguistic collations put punctuation before digits or pass over it, and mix the cases.
+_BY_CODE_POINT = ("-2", "1", "9", "?", "Z", "_", "a", "~")
 # The SQL state with which Derby reports that it has dropped a database.
 _DATABASE_DROPPED = "08006"
 
 
 @dataclass(frozen=True)
 class Database:
-    """A JDBC connection. ``options`` takes ``user``, ``password`` and Spark's other JDBC options."""
+    """A JDBC connection. ``options`` takes ``user``, ``password`` and Spark's other JDBC options.
+
+    Spark trusts a filter that it has handed to a database, yet many databases do not order text by code
+    point as Spark does. Each table is asked when it is read. Columns that differ are read under
+    ``binary_collation``, such as MySQL's ``utf8mb4_bin``; without one, filters on that table stay in Spark.
+    """
 
     spark: SparkSession
     url: str = field(repr=False)
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 4
+    binary_collation: str | None = None
 
-    def read(self, table: str, split_by: str | None = None) -> DataFrame:
-        """A table with the database's own column names and types. Filters on it run in the database.
+    def read(self, table: str, split_by: str | None = None, where: str | None = None) -> DataFrame:
+        """A table with the database's own column names and types, or its rows that meet a condition in SQL.
 
         With an integer column ``split_by``, each connection reads the rows of one remainder. That
         needs no look at the table first and also spreads an increment, whose ids lie close together.
         """
+        if where:
+            table = f"(SELECT * FROM {table} WHERE {where}) narrowed"
         if split_by is None or self.connections == 1:
             return self._read(table)
-        column = self._quoted(split_by)
+        column = self.quoted(split_by)
         remainder = f"COALESCE(MOD(ABS(MOD({column}, {_PRIME})), {self.connections}), 0)"
         return self._read(table, [f"{remainder} = {number}" for number in range(self.connections)])
 
@@ -61,7 +74,7 @@ class Database:
         bounds = sorted({row.bound_id for row in quantiles})
         if not bounds:
             return self._read(table)
-        column = self._quoted(split_by)
+        column = self.quoted(split_by)
         inner = [f"{column} > {low} AND {column} <= {high}" for low, high in pairwise(bounds)]
         outer = [f"{column} <= {bounds[0]} OR {column} IS NULL", f"{column} > {bounds[-1]}"]
         return self._read(table, inner + outer)
@@ -87,6 +100,10 @@ class Database:
         """
         self._publish(rows, table, column_types or {}, clear_first=True)
 
+    def quoted(self, column: str) -> str:
+        """A column's name as this database's SQL spells it."""
+        return self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url).quoteIdentifier(column)
+
     def _publish(self, rows: DataFrame, table: str, column_types: Mapping[str, str], clear_first: bool) -> None:
         """Write to a table of our own, check it, and only then copy it over inside the database.
 
@@ -100,8 +117,9 @@ class Database:
         staging = f"tidehouse_{uuid.uuid4().hex[:20]}"
         rows.limit(0).write.jdbc(self.url, staging, "error", dict(self.options))
         try:
-            self._fill(staging, rows)
-            names = ", ".join(map(self._quoted, rows.columns))
+            with caching() as keep:
+                self._fill(staging, keep(rows))
+            names = ", ".join(map(self.quoted, rows.columns))
             values = ", ".join(self._converted(name, column_types.get(name)) for name in rows.columns)
             clearing = [f"DELETE FROM {table}"] if clear_first else []
             self._transact(*clearing, f"INSERT INTO {table} ({names}) SELECT {values} FROM {staging}")
@@ -121,11 +139,7 @@ class Database:
         raise RuntimeError(f"could not write exactly {expected} rows in {STAGING_ATTEMPTS} attempts")
 
     def _transact(self, *statements: str) -> None:
-        java = self.spark._jvm.java
-        properties = java.util.Properties()
-        for name, value in self.options.items():
-            properties.setProperty(name, value)
-        with closing(java.sql.DriverManager.getConnection(self.url, properties)) as connection:
+        with self._connection() as connection:
             connection.setAutoCommit(False)
             try:
                 for statement in statements:
@@ -136,31 +150,86 @@ class Database:
                 connection.rollback()
                 raise
 
-    def _read(self, table: str, predicates: Sequence[str] | None = None) -> DataFrame:
-        options = {"fetchsize": "10000", **self.options}
-        return self.spark.read.jdbc(self.url, table, predicates=predicates, properties=options)
+    def _connection(self) -> closing[JavaObject]:
+        java = self.spark._jvm.java
+        properties = java.util.Properties()
+        for name, value in self.options.items():
+            properties.setProperty(name, value)
+        return closing(java.sql.DriverManager.getConnection(self.url, properties))
 
-    def _quoted(self, column: str) -> str:
-        dialect = self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
-        return dialect.quoteIdentifier(column)
+    def _read(self, table: str, predicates: Sequence[str] | None = None) -> DataFrame:
+        def load(source: str, **options: str) -> DataFrame:
+            properties = {"fetchsize": "10000", **self.options, **options}
+            return self.spark.read.jdbc(self.url, source, predicates=predicates, properties=properties)
+
+        rows = load(table)
+        differing = self._ordered_otherwise(table)
+        if not differing:
+            return rows
+        if not self.binary_collation:
+            log.warning("%s does not order %s by code point and is read whole; set binary_collation", table, differing)
+            return load(table, pushDownPredicate="false")
+        names = map(self.quoted, rows.columns)
+        columns = (f"{name} COLLATE {self.binary_collation} AS {name}" if name in differing else name for name in names)
+        collated = f"(SELECT {', '.join(columns)} FROM {table}) collated"
+        if self._ordered_otherwise(collated):
+            raise ValueError(f"the collation {self.binary_collation} does not order by code point")
+        return load(collated)
+
+    def _ordered_otherwise(self, table: str) -> list[str]:
+        """The quoted names of the text columns whose collation is not binary. No row is read."""
+        with self._connection() as connection, closing(connection.createStatement()) as runner:
+            described = runner.executeQuery(f"SELECT * FROM {table} WHERE 1 = 0").getMetaData()
+            numbers = [n for n in range(1, described.getColumnCount() + 1) if described.getColumnType(n) in _TEXT]
+            # Derby's longest text type cannot be compared at all.
+            numbers = [n for n in numbers if described.getColumnTypeName(n) != "LONG VARCHAR"]
+            texts = [self.quoted(described.getColumnLabel(n)) for n in numbers]
+
+            def is_binary(column: str) -> bool:
+                # A constant that stands in for the column's value takes on its collation.
+                rises = " AND ".join(f"COALESCE(MAX({column}), '{a}') < '{b}'" for a, b in pairwise(_BY_CODE_POINT))
+                answer = runner.executeQuery(f"SELECT CASE WHEN {rises} THEN 1 ELSE 0 END FROM {table} WHERE 1 = 0")
+                return answer.next() and answer.getInt(1) == 1
+
+            return [column for column in texts if not is_binary(column)]
 
     def _converted(self, column: str, sql_type: str | None) -> str:
         """Derby alone will not assign the CLOB in which Spark stages text to a VARCHAR by itself."""
         needs_cast = sql_type and self.url.startswith("jdbc:derby:")
-        return f"CAST({self._quoted(column)} AS {sql_type})" if needs_cast else self._quoted(column)
+        return f"CAST({self.quoted(column)} AS {sql_type})" if needs_cast else self.quoted(column)
+
+
+@dataclass(frozen=True)
+class DatabaseTable:
+    """A source table, and the integer column, if any, by which several connections share the reading."""
+
+    database: Database
+    name: str
+    split_by: str | None = None
+
+    def read(self, where: str | None = None) -> DataFrame:
+        """The rows, split so that an increment is spread over the connections."""
+        return self.database.read(self.name, self.split_by, where)
+
+    def read_in_ranges(self) -> DataFrame:
+        """The rows, split so that reading most of them scans the table only once."""
+        if self.split_by is None:
+            return self.read()
+        return self.database.read_in_ranges(self.name, self.split_by, self.database.connections)
 
 
 @contextmanager
-def embedded_database(spark: SparkSession) -> Iterator[Database]:
+def embedded_database(spark: SparkSession, attributes: str = "") -> Iterator[Database]:
     """An empty Derby database in the session's own memory, for trying jobs out in local mode.
 
     It opens no port, so executors in other processes cannot see it. It is gone when the block ends.
+    ``attributes`` are added to the URL that creates it.
     """
     if not is_local(spark):
         raise RuntimeError("executors cannot reach an embedded database; pass a Database that they can connect to")
     address = f"jdbc:derby:memory:tidehouse_{uuid.uuid4().hex}"
     connect = spark._jvm.java.sql.DriverManager.getConnection
-    connect(f"{address};create=true").close()
+    connect(f"{address};create=true;{attributes}").close()
     try:
         yield Database(spark, address)
     finally:
