@@ -143,6 +143,22 @@ def test_a_repair_that_is_stopped_and_repeated_adds_no_event_twice(spark, folder
     ]
 
 
+def test_publishing_again_needs_a_new_side_folder_and_then_counts_every_event(spark, folder, new_table):
+    results = new_table()
+
+    def publish(side, *seconds):
+        events = frame(spark, events_at(*seconds), SCHEMA)
+        late_repair.publish_on_time(events, clock(2), 5 * SECOND, "value", results, folder / side)
+        late_repair.repair(results, (folder / side).read(), "value")
+
+    publish("first", 1, 20, 2)
+    with pytest.raises(FileExistsError):
+        publish("first", 1, 20, 2, 7, -3)
+    assert sum(row.event_count for row in results.read().collect()) == 3
+    publish("second", 1, 20, 2, 7, -3)
+    assert sum(row.event_count for row in results.read().collect()) == 5
+
+
 def test_delay_must_not_be_negative():
     with pytest.raises(ValueError):
         clock(-1)

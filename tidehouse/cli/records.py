@@ -14,12 +14,13 @@ from tidehouse.warehouse.folders import Folder
 
 def decode_json(spark: SparkSession, args: Namespace) -> None:
     """Turn text files with one JSON record per line into typed rows, setting aside what does not fit."""
-    json_files.write_decoded(spark.read.text(args.input).toDF("body"), "body", args.fields, _new_folder(spark, args))
+    bodies = spark.read.text(args.input).toDF("body")
+    json_files.write_decoded(bodies, "body", args.fields, Folder(spark, args.output))
 
 
 def encode_json(spark: SparkSession, args: Namespace) -> None:
     """Write the rows of Parquet files as compact JSON, one record per line."""
-    json_files.write_encoded(spark.read.parquet(args.input), args.fields, _new_folder(spark, args))
+    json_files.write_encoded(spark.read.parquet(args.input), args.fields, Folder(spark, args.output))
 
 
 def add_commands(commands: Commands) -> None:
@@ -31,12 +32,5 @@ def add_commands(commands: Commands) -> None:
         parser.add_argument("fields", nargs="+", type=_field, metavar="member:column:type", help="such as age2:age:int")
 
 
-def _new_folder(spark: SparkSession, args: Namespace) -> Folder:
-    output = Folder(spark, args.output)
-    if output.exists():
-        raise FileExistsError(f"{output.path} already exists")
-    return output
-
-
 def _field(text: str) -> JsonField:
     return JsonField(*text.rsplit(":", 2))

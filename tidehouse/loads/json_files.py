@@ -17,10 +17,10 @@ def write_decoded(rows: DataFrame, text: str, fields: Sequence[JsonField], outpu
     Records that do not fit go to a partition of their own, ``decoded=false``. Only they keep their text.
     """
     decoded = decode_records(rows, text, fields)
-    output.publish(decoded.withColumn(text, F.when(~F.col("decoded"), F.col(text))), ["decoded"])
+    output.create(decoded.withColumn(text, F.when(~F.col("decoded"), F.col(text))), ["decoded"])
     return output.read(decoded.schema)
 
 
 def write_encoded(rows: DataFrame, fields: Sequence[JsonField], output: Folder) -> None:
     """Write rows to a new folder of text files, with one JSON record per line."""
-    output.publish(rows.select(encode_record(fields)), file_format="text")
+    output.create(rows.select(encode_record(fields)), file_format="text")

@@ -18,10 +18,14 @@ from tidehouse.warehouse.table import Table
 def publish_on_time(
     events: DataFrame, clock: EventClock, size: timedelta, value: str, results: Table, side: Folder
 ) -> None:
-    """Write the count and sum of each window's on-time events to a table, and late events aside."""
+    """Write the count and sum of each window's on-time events to a table, and late events aside.
+
+    The two belong together, so ``side`` must be new. It is written last: after a stop, call this again.
+    """
+    if side.exists():
+        raise FileExistsError(f"{side.path} holds the late events of an earlier publication")
     with caching() as keep:
         judged = flag_late(events, clock, size, keep)
-        side.publish(judged.where("late").drop("late"))
         nothing = F.lit(0).cast("bigint")
         windows = _by_window(judged.where(~F.col("late"))).agg(
             F.count("*").alias("event_count"),
@@ -31,6 +35,7 @@ def publish_on_time(
             F.lit("kept").alias("action"),
         )
         results.recreate(windows, ["day"])
+        side.create(judged.where("late").drop("late"))
 
 
 def repair(results: Table, late_events: DataFrame, value: str) -> None:
