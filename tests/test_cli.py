@@ -1,8 +1,13 @@
 """The command line, from a configuration file to stored tables."""
 
+import os
+import shlex
+import subprocess
+import sys
 from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from tests import odd_tables
 from tests.helpers import at, bag, frame
@@ -19,7 +24,7 @@ EXAMPLE = Path(__file__).parents[1] / "examples" / "feeds.toml"
 @pytest.fixture
 def tidehouse(spark):
     def run(command):
-        args = build_parser().parse_args(command.split())
+        args = build_parser().parse_args(shlex.split(command))
         args.job(spark, args)
 
     return run
@@ -89,10 +94,13 @@ def test_current_snapshot_and_history_tables_follow_their_source(spark, tidehous
     )
 
 
-def test_text_is_loaded_into_a_partition_and_copied_to_another(spark, tidehouse, new_table, tmp_path):
-    table = new_table().create(frame(spark, [], "id int, day string, hour string").schema, ["day", "hour"])
+def test_text_is_loaded_into_a_partition_and_copied_to_another(tidehouse, new_table, tmp_path, capsys):
+    table = new_table()
+    tidehouse(f"create-table {table.name} 'id int' --partition-by day hour --format text")
     (tmp_path / "ids.txt").write_text("7\n")
-    tidehouse(f"load-text {table.name} {tmp_path}/ids.txt --partition day=06/hour=01")
+    for _ in range(2):
+        tidehouse(f"load-text {table.name} {tmp_path}/ids.txt --partition day=06/hour=01")
+    assert capsys.readouterr().out == "took 1 new files\ntook 0 new files\n"
     tidehouse(f"copy-partition {table.name} --from-partition day=06 --partition day=07/hour=02")
     assert bag(table.read()) == bag([(7, "06", "01"), (7, "07", "02")])
 
@@ -130,9 +138,34 @@ def test_window_commands(tidehouse, folder, new_inbox, command):
     assert [row.reading for row in BatchOutput(folder / "aside").read().collect()] == ["ten"]
 
 
+def test_a_limit_works_on_files_that_are_not_in_arrival_order(tidehouse, folder, new_inbox):
+    digits = [(digit, 1, at(digit), at(digit), str(digit)) for digit in range(15)]
+    inbox, home = new_inbox(READING_EVENT).deliver(digits[1:10:2], digits[:10:2]), folder.path
+    command = f"window-sums {inbox.path} {home}/out --checkpoint {home}/progress --set-aside {home}/aside"
+    tidehouse(f"{command} --limit 1")
+    inbox.deliver(digits[12:], [*digits[10:12], (15, 1, at(14), at(0), "100")])
+    with pytest.raises(StreamingQueryException, match="arrived before"):
+        tidehouse(command)
+    tidehouse(f"{command} --any-order --end-of-input")
+    assert sorted(row.reading_sum for row in BatchOutput(folder / "out").read().collect()) == [10, 35, 160]
+
+
+def test_finished_windows_are_fed_to_a_table(tidehouse, folder, new_table, new_inbox):
+    inbox, table = new_inbox(READING_EVENT).deliver([(1, 1, None, at(0), "7"), (2, 2, None, at(11), "1")]), new_table()
+    tidehouse(f"window-feed {inbox.path} {table.name} --checkpoint {folder.path}/run --set-aside {folder.path}/aside")
+    assert bag(table.read().select("window_kind", "reading_sum")) == {("sliding", 7): 5, ("session", 7): 1}
+
+
+def test_root_texts_are_printed_by_a_process_of_their_own(new_inbox, tmp_path):
+    inbox = new_inbox(TOPIC_RECORD).deliver([(41, 3, at(0), None, '"hello"')])
+    command = [sys.executable, "-m", "tidehouse", "log-root-texts", inbox.path, "-", "--checkpoint", tmp_path / "run"]
+    environment = os.environ | {"PYTHONPATH": str(EXAMPLE.parents[1])}
+    printed = subprocess.run(command, cwd=tmp_path, env=environment, capture_output=True, text=True, check=True).stdout
+    assert "|3|41|string|hello|" in printed.replace(" ", "")
+
+
 def test_log_commands(tidehouse, folder, new_table, new_inbox):
     inbox, home, table = new_inbox(TOPIC_RECORD).deliver(odd_tables.ROWS["mall_log"]), folder.path, new_table()
-    tidehouse(f"log-root-texts {inbox.path} - --checkpoint {home}/printing")
     tidehouse(f"log-root-texts {inbox.path} {home}/texts --checkpoint {home}/writing")
     tidehouse(f"log-ingest {inbox.path} {table.name} --checkpoint {home}/ingesting --quarantine {home}/bad")
     assert (folder / "texts").read().count() == len(odd_tables.ROWS["mall_log"])

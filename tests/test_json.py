@@ -3,14 +3,19 @@
 import json
 import random
 
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from tests.helpers import bag, frame
+from tests.helpers import arrow_table, bag, frame
 from tests.odd_tables import BODIES, PAYLOADS
 from tidehouse.functions.json_values import JsonText
+from tidehouse.loads.json_files import write_decoded, write_encoded
+from tidehouse.operators import mall_log
 from tidehouse.operators.json_records import JsonField, decode_records, encode_record
+from tidehouse.sources.streams import TOPIC_RECORD
 
 MEMBERS = ["a", "ts", "it's", "x.y z"]
 NAMES = [*MEMBERS, "A", "b", "", "\\u0061"]
@@ -19,6 +24,7 @@ SCALARS += ["true", "false", "null"]
 OTHER_VALUES = ['"a\\"b\\\\"', '"\\u001f\\n"', "[]", '[1,{"a":2}]', '{"a":1,"a":2}']
 OTHER_VALUES += ["{}", '[{"a": "\\/", "b": -1.5}, {}, null]', "[[[1]]]", "[1, ]", '{"a":1, }', '"\\x"', '"\\u12g4"']
 BORDERLINE = ["1,2", "1]", '1,2]"', '{"a":1}\n', "\x0c1", "\N{ZERO WIDTH NO-BREAK SPACE}{}"]
+BORDERLINE += ['1,"x":2', '1],"x":[2', '1]}', '{"a":1},"end":"0"', "01", "1 2", "tru", "truefalse", '"a" "b"', '"a":1']
 PERSON = [JsonField("name2", "name", "string"), JsonField("age2", "age", "int")]
 
 
@@ -76,6 +82,45 @@ def test_long_texts_are_read_whole(spark):
     assert bag(parsed.select(body.token("a"))) == bag([("1.5",)] * len(texts))
 
 
+def test_no_token_is_too_long_and_no_value_too_deep_whatever_the_layout(spark, tmp_path):
+    values = ["9" * 1001, f'"{"x" * 21_000_000}"', f'{{"{"n" * 50_001}":1}}', "[" * 5000 + "]" * 5000]
+    members = [*(f'"{name}":{value}' for name in "ab" for value in values), f'"{"n" * 50_001}":1']
+    texts = [f'{{{member},"ts":5{end}' for member in members for end in ("}", " }", ",}")]
+    body = JsonText("text", ["a", "ts"])
+    pq.write_table(arrow_table(list(enumerate(texts)), "number int, text string"), tmp_path / "texts", row_group_size=1)
+    parsed = body.parse(spark.read.parquet(str(tmp_path)))
+    found = parsed.select("number", body.is_valid(), body.token("ts"), F.length(body.token("a")))
+    expected = [[(True, "5", length)] * 2 + [(False, None, None)] for length in (1001, 21_000_001, 1, 1, *[0] * 5)]
+    assert [row[1:] for row in sorted(found.collect())] == sum(expected, [])
+
+
+def test_oversized_roots_and_order_lines_are_decoded(spark):
+    long, deep = "9" * 1001, "[" * 5000 + "]" * 5000
+    lines = f'[{{"item":1,"qty":2,"cents":3}},{{"item":4,"Qty":5,"cents":{long}}},{deep}]'
+    payloads = [long, deep, f'{{"ts":1,"action":"order","order_id":7,"lines":{lines}}}']
+    records = frame(spark, [(offset, 0, None, None, payload) for offset, payload in enumerate(payloads)], TOPIC_RECORD)
+    roots = [row[2:] for row in sorted(mall_log.root_texts(records).collect())]
+    assert roots == [("number", long), ("array", ""), ("object", "")]
+    facts = mall_log.order_lines(records).select("line_no", "item", "qty", "cents")
+    assert sorted(facts.collect()) == [(1, 1, 2, 3), (2, 4, None, None), (3, None, None, None)]
+
+
+def test_members_are_told_apart_by_case_without_any_session_setting(spark):
+    session, body = spark.newSession(), JsonText("text", ["a", "A", "token"])
+    settings = session.conf.getAll
+    parsed = body.parse(frame(session, [('{ "a": 1, "A": 2, "a": 3, "token": [] }',)], "text string"))
+    assert parsed.select(*map(body.token, body.members)).first() == ("3", "2", "[")
+    assert session.conf.getAll == settings
+
+
+def test_writers_refuse_a_folder_that_exists(spark, folder):
+    people = write_decoded(frame(spark, [("{}",)], "body string"), "body", PERSON, folder / "out")
+    with pytest.raises(FileExistsError):
+        write_decoded(people.select("body"), "body", PERSON, folder / "out")
+    with pytest.raises(FileExistsError):
+        write_encoded(people, PERSON, folder / "out")
+
+
 @pytest.mark.parametrize(
     "data_type, value, coerced, strict",
     [

@@ -4,19 +4,22 @@ import json
 from datetime import timedelta
 from itertools import pairwise
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests import odd_tables
-from tests.helpers import at, bag, frame
+from tests.helpers import at, bag, frame, rows_on_disk
 from tidehouse.operators import mall_log
 from tidehouse.operators.audits import audit_offsets
-from tidehouse.sources.streams import TOPIC_RECORD, line_stream, topic_options, topic_records
+from tidehouse.sources.streams import TOPIC_RECORD, line_stream, topic_stream
 from tidehouse.streaming import log_jobs
 from tidehouse.streaming.lines import relay_lines
-from tidehouse.streaming.runs import BatchOutput
+from tidehouse.streaming.log_warehouse import LogWarehouse
+from tidehouse.streaming.runs import BatchOutput, Run
 from tidehouse.streaming.summary_tables import SummaryTable
+from tidehouse.warehouse.keyed import KeyedTable
 
 LOG = odd_tables.ROWS["mall_log"]
 
@@ -51,6 +54,62 @@ def test_resends_are_recognized_after_a_restart(folder, run, new_inbox, stops):
     assert sorted(row.msg_offset for row in output.read().collect()) == [1, 3, 6, 7, 8]
 
 
+def test_a_batch_neither_reads_nor_rewrites_what_earlier_batches_wrote(folder, new_table, new_inbox, tmp_path):
+    history = [record(n, id=f"m{n}", action="order", order_id=n) for n in range(2000)]
+    inbox, output, facts = new_inbox(TOPIC_RECORD).deliver(history), BatchOutput(folder / "out"), new_table()
+
+    def consume():
+        log_jobs.remove_resends(inbox.stream(), output, Run(folder / "resends"))
+        log_jobs.keep_order_facts(inbox.stream(), facts, Run(folder / "facts"))
+
+    consume()
+    written = {file: file.read_bytes() for file in tmp_path.rglob("part-*.parquet")}
+    for file, content in written.items():
+        # Made unreadable for the test.
+        file.write_bytes(bytes(len(content)))
+    inbox.deliver([record(2000, id="m5"), record(2001, id="new", action="pay", order_id=5, ts=9)])
+    consume()
+    for file, content in written.items():
+        file.write_bytes(content)
+
+    assert [row.msg_offset for row in output.of_batch(1).read().collect()] == [2001]
+    assert bag(facts.read().where("paid_at IS NOT NULL").select("order_id", "ordered_at")) == bag([(5, at(0))])
+    assert (facts.read().count(), rows_on_disk(KeyedTable(facts, []).layers)) == (2000, 2001)
+
+
+def test_order_facts_depend_neither_on_batches_nor_on_stops(spark, new_table, run, new_inbox, stops):
+    inbox, table = new_inbox(TOPIC_RECORD).deliver(LOG[100:], LOG[:100]), new_table()
+    stops.at_every_step(lambda: log_jobs.keep_order_facts(inbox.stream(), table, run))
+    assert bag(table.read()) == bag(mall_log.order_facts(mall_log.order_events(frame(spark, LOG, TOPIC_RECORD))))
+
+
+def test_the_audit_agrees_with_all_tables_after_stops_between_them(new_table, run, new_inbox, stops):
+    placing = {"action": "order", "order_id": 1, "lines": [{}, {}]}
+    first = [record(1, id="a", action="pay", order_id=1), record(2, id="b", ts="soon"), record(3, id="a", **placing)]
+    second = [record(4, id="b", **placing), record(5, id="a", action="pay", order_id=2), record(6)]
+    inbox, tables = new_inbox(TOPIC_RECORD).deliver(first, second), LogWarehouse(*(new_table() for _ in range(5)))
+    while stops.after(6, lambda: tables.consume(inbox.stream(), run)):
+        pass
+    assert tables.audit.read().collect() == [(0, "19700101", 6, 1, 2, 3, 1, 2)]
+    assert bag(tables.quarantine.read().select("msg_offset", "reason")) == bag([(2, "bad_ts")])
+    assert sorted(row.msg_offset for row in tables.log.read().collect()) == [1, 4, 6]
+    assert bag(tables.order_master.read().select("order_id", "msg_offset", "paid_at")) == bag([(1, 4, at(0))])
+    assert bag(tables.order_detail.read().select("msg_offset", "line_no")) == bag([(4, 1), (4, 2)])
+
+
+def test_a_job_with_a_new_checkpoint_refuses_the_output_of_another(folder, new_table, new_inbox):
+    inbox = new_inbox(TOPIC_RECORD).deliver([record(1)])
+    outputs = {
+        log_jobs.remove_resends: BatchOutput(folder / "messages"),
+        log_jobs.emit_root_texts: folder / "texts",
+        log_jobs.quarantine_rejects: new_table(),
+    }
+    for job, output in outputs.items():
+        job(inbox.stream(), output, Run(folder / job.__name__))
+        with pytest.raises(FileExistsError, match="another checkpoint"):
+            job(inbox.stream(), output, Run(folder / "new"))
+
+
 def test_payments_of_every_batch_meet_the_latest_order_state(spark, folder, run, new_inbox):
     states = [(1, "old", "20241101"), (1, "new", "20241102"), (1, "zzz", None), (2, None, None)]
     orders = frame(spark, states * 2, "id bigint, name string, modified_time string")
@@ -65,7 +124,6 @@ def test_payments_of_every_batch_meet_the_latest_order_state(spark, folder, run,
 @pytest.mark.parametrize(
     "events, make_summary",
     [
-        (mall_log.order_events, lambda: mall_log.OrderFacts(ids_per_run=2, buckets=3)),
         (mall_log.item_views, lambda: mall_log.TopItems(timedelta(hours=1), timedelta(minutes=10), 2)),
         (mall_log.messages, mall_log.ActiveUsers),
     ],
@@ -114,13 +172,24 @@ def test_lines_are_relayed_once_in_limited_batches(spark, folder, run, tmp_path)
     assert len(list(Path(run.checkpoint.path).glob("commits/[0-9]*"))) == 3
 
 
+class StandInReader:
+    """Takes the place of the Kafka connector: it notes its settings and loads the given rows."""
+
+    def __init__(self, rows):
+        self.settings, self.load = {}, lambda: rows
+
+    def options(self, **settings):
+        self.settings |= settings
+        return self
+
+    def option(self, name, value):
+        return self.options(**{name: value})
+
+    def format(self, name):
+        return self.options(format=name)
+
+
 def test_topic_is_read_from_its_start_as_utf8(spark):
-    assert topic_options("broker.example.com:9092", "log", 100) == {
-        "kafka.bootstrap.servers": "broker.example.com:9092",
-        "subscribe": "log",
-        "startingOffsets": "earliest",
-        "maxOffsetsPerTrigger": "100",
-    }
     consumed = spark.range(1).select(
         F.lit(None).cast("binary").alias("key"),
         F.lit("é".encode() + b"\xff").alias("value"),
@@ -128,6 +197,17 @@ def test_topic_is_read_from_its_start_as_utf8(spark):
         F.lit(7).cast("bigint").alias("offset"),
         F.timestamp_millis(F.lit(1500)).alias("timestamp"),
     )
-    records = topic_records(consumed)
+    reader = StandInReader(consumed)
+    session = SimpleNamespace(readStream=reader, sparkContext=SimpleNamespace(defaultParallelism=12))
+    records = topic_stream(session, "broker.example.com:9092", "log", 100, **{"kafka.group.id": "etl"})
+    assert reader.settings == {
+        "format": "kafka",
+        "kafka.bootstrap.servers": "broker.example.com:9092",
+        "kafka.group.id": "etl",
+        "subscribe": "log",
+        "startingOffsets": "earliest",
+        "maxOffsetsPerTrigger": "100",
+        "minPartitions": 12,
+    }
     assert records.dtypes == frame(spark, [], TOPIC_RECORD).dtypes
     assert records.first() == (7, 2, at(1.5), None, "é\N{REPLACEMENT CHARACTER}")

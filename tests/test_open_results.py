@@ -113,6 +113,7 @@ def test_wall_clock_windows_hold_every_reading_at_the_time_of_the_run(spark, dat
         windows = [row for row in rows if row.window_kind == kind]
         assert sum(row.event_count for row in windows) == count * windows_per_event
         assert sum(row.reading_sum for row in windows) == total * windows_per_event
+    assert all(row.event_count < count for row in rows if row.window_kind == "tumbling")
     assert all(row.window_start <= ended and started < row.window_end for row in rows)
 
 

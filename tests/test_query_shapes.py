@@ -1,6 +1,7 @@
 """The physical plans have the shape that large tables need."""
 
 import re
+from datetime import timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -41,14 +42,16 @@ def test_lateness_is_judged_without_moving_or_sorting_the_events(spark, data_dir
 
 
 def test_top_items_are_cut_before_the_shuffle(spark, data_dirs):
-    plan = physical_plan(logs.log_window_top_items(spark, data_dirs["odd"]))
+    views = mall_log.item_views(spark.read.parquet(f"{data_dirs['odd']}/mall_log.parquet"))
+    plan = physical_plan(mall_log.TopItems(timedelta(hours=1), timedelta(minutes=10), 5).over(views))
     assert re.search(r"WindowGroupLimit .* Partial", plan)
 
 
 def test_decoding_needs_no_python_and_no_filter_parses_again(spark, data_dirs):
     plan = physical_plan(logs.log_user_sessions(spark, data_dirs["odd"]))
     assert "Python" not in plan
-    assert not [line for line in plan.splitlines() if "Filter " in line and "parseJson" in line]
+    assert not [line for line in plan.splitlines() if "Filter " in line and "from_json" in line]
+    assert "from_json" in plan
 
 
 def test_decoding_generates_no_method_that_is_too_long_for_the_jvm_to_compile(spark, data_dirs, capsys):
@@ -82,6 +85,12 @@ def test_a_lookup_is_salted_unless_its_dimension_is_measured_small(spark, monkey
     assert bag(joined.select("double")) == {(14,): 1000, (None,): 2000}
 
 
+def test_a_hot_source_is_salted_when_it_meets_its_wait(spark, data_dirs, monkeypatch):
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", 0)
+    plan = physical_plan(watermarks.learned_source_delays(spark, data_dirs["odd"]))
+    assert re.search(r"Join \[source_id#\d+L, _salt#\d+L\].*LeftOuter", plan)
+
+
 def test_hot_keys_are_found_among_many_rare_ones_in_any_task(spark):
     number = F.col("id")
     key = F.when(number < 1000, "first").when(number % 100 == 1, "too rare").when(number % 50 == 0, "spread")

@@ -6,7 +6,7 @@ from datetime import timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import at, bag, frame
+from tests.helpers import at, bag, frame, scan_metric
 from tidehouse.functions import aggregates as agg
 from tidehouse.functions.days import day_and_hour_of, day_of
 from tidehouse.functions.times import SECOND
@@ -86,6 +86,29 @@ def test_a_late_event_merges_stored_sessions(new_table, run, new_inbox):
     assert sorted(sessions.read().collect()) == [(at(100), at(130), 3), (at(DAY - 8), at(DAY + 18), 3)]
 
 
+@pytest.mark.parametrize("kind", ["sliding", "session"])
+def test_plain_sql_reads_finished_windows_that_span_periods_and_batches(spark, new_table, run, new_inbox, stops, kind):
+    hour = 3_600 * SECOND
+    windows = {
+        "sliding": TimeWindows("time", hour, total(), ["key"], hour / 2, day_and_hour_of),
+        "session": SessionWindows("time", hour, total(), ["key"], day_and_hour_of),
+    }[kind]
+    batches = [events_at(3_000, 6_500, 10_000, 13_500, 20_000, 90_000), events_at(9_000), events_at(16_800, 100)]
+    inbox, results = new_inbox(SCHEMA).deliver(*batches), SummaryTable(windows, new_table())
+    while stops.after(2, lambda: results.consume(inbox.stream(), run)):
+        pass
+    stored = spark.sql(f"SELECT * EXCEPT (period) FROM {results.table.name}")
+    assert bag(stored) == bag(windows.over(frame(spark, sum(batches, []), SCHEMA)))
+
+
+def test_a_time_filter_reads_only_its_periods(new_table, run, new_inbox):
+    results = SummaryTable(TimeWindows("time", 5 * SECOND, total()), new_table())
+    results.consume(new_inbox(SCHEMA).deliver(events_at(1, DAY, DAY + 5, DAY + 10, 2 * DAY)).stream(), run)
+    narrowed = results.read(since=at(DAY + 5), until=at(DAY + 10))
+    assert scan_metric(narrowed, "numPartitions") == 1
+    assert [row.total for row in narrowed.collect()] == [DAY + 5]
+
+
 def test_no_event_counts_twice_after_a_stop_at_any_step(spark, new_table, run, new_inbox, stops):
     batches = [events_at(1, DAY + 1), [], events_at(2, DAY + 2, 2 * DAY)]
     inbox, windows = new_inbox(SCHEMA).deliver(*batches), TimeWindows("time", 5 * SECOND, total(), ["key"])

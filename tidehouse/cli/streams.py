@@ -17,10 +17,12 @@ from tidehouse.operators.sessions import SessionWindows
 from tidehouse.operators.summaries import Summary
 from tidehouse.operators.time_windows import TimeWindows
 from tidehouse.operators.watermarks import EventClock
+from tidehouse.operators.window_feed import WindowFeed
 from tidehouse.sources.streams import TOPIC_RECORD, line_stream, parquet_stream, topic_stream
 from tidehouse.streaming import lines, log_jobs
+from tidehouse.streaming.log_warehouse import LogWarehouse
 from tidehouse.streaming.ordered import OrderedJob
-from tidehouse.streaming.runs import BatchOutput, Run, Screen
+from tidehouse.streaming.runs import BatchOutput, Run, Screen, TableOutput
 from tidehouse.streaming.summary_tables import SummaryTable
 from tidehouse.streaming.wall_clock import PROCESSED_AT, with_processing_time
 from tidehouse.warehouse.folders import Folder
@@ -55,6 +57,12 @@ def session_sums(spark: SparkSession, args: Namespace) -> None:
     _keep_up_to_date(spark, args, SessionWindows(args.time, args.gap, sums, args.keys, args.period_of))
 
 
+def window_feed(spark: SparkSession, args: Namespace) -> None:
+    """Append sliding windows and sessions of arrival time to a table, each once, when that time has passed it."""
+    feed = WindowFeed(readings.count_and_sum(), args.size, args.slide, args.gap, readings.ARRIVAL_ORDER, args.keys)
+    _run_in_order(spark, args, feed, to_table=True)
+
+
 def log_root_texts(spark: SparkSession, args: Namespace) -> None:
     """Write the text of each record's JSON root to a folder, or print it if the output is -."""
     if args.output == "-":
@@ -81,8 +89,7 @@ def log_remove_resends(spark: SparkSession, args: Namespace) -> None:
 
 def log_order_facts(spark: SparkSession, args: Namespace) -> None:
     """Keep a table with one row per order of the log up to date."""
-    facts = SummaryTable(mall_log.OrderFacts(), Table(spark, args.output))
-    facts.consume(mall_log.order_events(_records(spark, args)), _run(spark, args))
+    log_jobs.keep_order_facts(_records(spark, args), Table(spark, args.output), _run(spark, args))
 
 
 def log_order_lines(spark: SparkSession, args: Namespace) -> None:
@@ -96,6 +103,11 @@ def log_payments(spark: SparkSession, args: Namespace) -> None:
     log_jobs.enrich_payments(_records(spark, args), spark.table(args.orders), output, _run(spark, args))
 
 
+def log_warehouse(spark: SparkSession, args: Namespace) -> None:
+    """Take the log into the tables quarantine, log, order_master, order_detail and audit of the output database."""
+    LogWarehouse.within(spark, args.output).consume(_records(spark, args), _run(spark, args))
+
+
 def add_commands(commands: Commands) -> None:
     """Add this module's commands to the command line."""
     _add_stream_command(commands, relay_lines, "folder of text files")
@@ -124,7 +136,11 @@ def _add_window_commands(commands: Commands) -> None:
     timed.add_argument("--delay", type=_seconds, default="2", help="seconds to wait for stragglers")
     counted.add_argument("--size", type=int, default=5, help="in events")
     counted.add_argument("--slide", type=int, help="events between two windows; default: the size")
-    for parser in (timed, counted):
+    feeding = add(window_feed)
+    for name, default in (("--size", "10"), ("--slide", "2"), ("--gap", "10")):
+        feeding.add_argument(name, type=_seconds, default=default, help="in seconds")
+    for parser in (timed, counted, feeding):
+        parser.add_argument("--any-order", action="store_true", help="take files as they come; the earlier batch wins")
         parser.add_argument("--set-aside", required=True, help="folder for the events that cannot take part")
         parser.add_argument("--end-of-input", action="store_true", help="no more events will come")
 
@@ -144,7 +160,7 @@ def _add_log_commands(commands: Commands) -> None:
         parser.add_argument("--group", help="Kafka consumer group; default: one of the job's own")
         return parser
 
-    for job in (log_root_texts, log_rejects, log_remove_resends, log_order_facts, log_order_lines):
+    for job in (log_root_texts, log_rejects, log_remove_resends, log_order_facts, log_order_lines, log_warehouse):
         add(job)
     add(log_ingest).add_argument("--quarantine", required=True, help="folder for the records that are no message")
     add(log_payments).add_argument("--orders", required=True, help="the warehouse table of orders")
@@ -173,10 +189,17 @@ def _keep_up_to_date(spark: SparkSession, args: Namespace, windows: Summary) ->
         show(results.read())
 
 
-def _run_in_order(spark: SparkSession, args: Namespace, operator: OrderedOperator, *required: str) -> None:
+def _run_in_order(
+    spark: SparkSession, args: Namespace, operator: OrderedOperator, *required: str, to_table: bool = False
+) -> None:
+    """A limit would cut files in any order into batches, so a job that starts with one sorts them first."""
     screen = Screen(readings.has(*required, *args.keys), BatchOutput(Folder(spark, args.set_aside)))
-    job = OrderedJob(operator, BatchOutput(Folder(spark, args.output)), _run(spark, args), screen)
-    job.consume(_readings(spark, args))
+    output = TableOutput(Table(spark, args.output)) if to_table else BatchOutput(Folder(spark, args.output))
+    job = OrderedJob(operator, output, _run(spark, args), screen, check_order=not args.any_order)
+    if job.has_sorted() or (job.has_sorted() is None and args.limit and not args.any_order):
+        job.consume_sorted(readings.with_value(parquet_stream(spark, args.input, readings.READING_EVENT)), args.limit)
+    else:
+        job.consume(_readings(spark, args))
     if args.end_of_input:
         job.end_input()
 

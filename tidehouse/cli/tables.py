@@ -5,13 +5,16 @@ from __future__ import annotations
 from argparse import Namespace
 
 from pyspark.sql import SparkSession
+from pyspark.sql.types import StructType
 
 from tidehouse.cli.common import Commands, add_command, show
 from tidehouse.loads import merges
 from tidehouse.loads.config import LoadConfig
 from tidehouse.plans.catalogue import all_plans
-from tidehouse.sources.text_files import load_delimited
+from tidehouse.plans.workspace import rehearsal
+from tidehouse.sources.text_files import load_delimited, load_new_files
 from tidehouse.warehouse import catalog, upkeep
+from tidehouse.warehouse.storage import COLUMNAR_FORMATS, Columnar, DelimitedText
 from tidehouse.warehouse.table import Table
 
 
@@ -20,9 +23,22 @@ def create_database(spark: SparkSession, args: Namespace) -> None:
     catalog.create_database(spark, args.database, args.location)
 
 
+def create_table(spark: SparkSession, args: Namespace) -> None:
+    """Create a table unless it exists, with text partition columns after its own."""
+    schema = StructType.fromDDL(args.columns)
+    for name in args.partition_by:
+        schema.add(name, "string")
+    storage = DelimitedText(args.separator) if args.format == "text" else Columnar(args.format, args.hive_format)
+    Table(spark, args.table).create(schema, args.partition_by, storage)
+
+
 def load_text(spark: SparkSession, args: Namespace) -> None:
-    """Add the lines of delimited text files to one partition of a table."""
-    load_delimited(Table(spark, args.table), args.path, args.partition, args.separator)
+    """Add the lines of the delimited text files that a table has not taken yet to one of its partitions."""
+    arguments = (Table(spark, args.table), args.path, args.partition, args.separator)
+    if args.again:
+        load_delimited(*arguments)
+    else:
+        print(f"took {load_new_files(*arguments)} new files")
 
 
 def copy_partition(spark: SparkSession, args: Namespace) -> None:
@@ -67,11 +83,12 @@ def plans(spark: SparkSession, args: Namespace) -> None:
 def plan(spark: SparkSession, args: Namespace) -> None:
     """Rehearse a job on a folder of exported tables and show or save its result."""
     options = {"database": LoadConfig.read(args.database).connect(spark)} if args.database else {}
-    result = all_plans()[args.name](spark, args.data_dir, **options)
-    if args.output:
-        result.write.parquet(args.output)
-    else:
-        result.show()
+    with rehearsal(spark):
+        result = all_plans()[args.name](spark, args.data_dir, **options)
+        if args.output:
+            result.write.parquet(args.output)
+        else:
+            result.show()
 
 
 def add_commands(commands: Commands) -> None:
@@ -81,7 +98,15 @@ def add_commands(commands: Commands) -> None:
         parser.add_argument("table")
         parser.add_argument("--partition", type=_partition, required=True, help="such as day=20241106/hour=02")
     loading.add_argument("path")
-    loading.add_argument("--separator", default="\t", help="default: tab")
+    loading.add_argument("--again", action="store_true", help="take all files, and keep no record of them")
+    declaring = add_command(commands, create_table)
+    declaring.add_argument("table")
+    declaring.add_argument("columns", help='such as "id bigint, name string"')
+    declaring.add_argument("--partition-by", nargs="+", default=[], metavar="COLUMN")
+    declaring.add_argument("--format", choices=(*COLUMNAR_FORMATS, "text"), default="parquet")
+    declaring.add_argument("--hive-format", action="store_true", help="declare Parquet or ORC as Hive itself does")
+    for parser in (loading, declaring):
+        parser.add_argument("--separator", default="\t", help="default: tab")
     copying.add_argument("--from-partition", type=_partition, required=True)
     copying.add_argument("--from-table", help="default: the same table")
     for job in (show_partitions, remove_repeats, compact, unused_folders):

@@ -8,19 +8,21 @@ shows its JSON type in its first character:
 * a number, ``true``, ``false`` or ``null`` is its literal as written;
 * an object or array is its opening bracket, and an absent member is empty.
 
-Any text can be parsed as a Spark variant. But the bulk of a log is compact objects whose wanted
-members are scalars without escapes. These hold their tokens word for word, and a pattern picks them
-out several times faster.
+The bulk of a log is compact objects whose wanted members are scalars without escapes. These hold
+their tokens word for word, and a pattern picks them out. Any other text goes to ``from_json``, after
+each value in it has been wrapped in an object that states its token. Neither way limits the length
+of a string, name or number, or the depth of nesting.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 # The four characters that JSON counts as white space.
 WHITE_SPACE = " \t\r\n"
@@ -37,6 +39,26 @@ _SKIPPED_DEPTH = 2
 # A control character, which no plain string holds.
 _SEPARATOR = "\x1f"
 
+_STRICT_AND_UNLIMITED = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    **dict.fromkeys(("maxNestingDepth", "maxNumLen", "maxStringLen"), str(2**31 - 1)),
+}
+_STRING = f'"{_STRING_CONTENT}"'
+_BEFORE_COLON = f"(?=[{WHITE_SPACE}]*+:)"
+# Each of these patterns goes on where its last match ended, so it never starts inside a string.
+# The parser has no setting for the length of names, so a name far too long to be wanted is emptied.
+_LONG_NAME = rf'(?="(?:[^"\\]|\\.){{40000}}+){_STRING}{_BEFORE_COLON}'
+_EMPTY_LONG_NAMES = (rf'\G((?:[^"]++|(?!{_LONG_NAME}){_STRING})*+){_STRING}', '$1""')
+_UP_TO_A_SCALAR = rf"(?:[\[\]{{}},:\s]++|{_STRING}{_BEFORE_COLON})*+"
+# Strings and names get a leading quote, scalars become {"token": ...} and arrays {"items": ...}.
+_WRAP_VALUES = (
+    (rf'\G([^"]*+)"({_STRING_CONTENT})"', r'$1"\\"$2"'),
+    (rf'\G({_UP_TO_A_SCALAR})(?:"({_STRING_CONTENT})"|({_LITERAL}))', '$1{"token":"$2$3"}'),
+    (rf'\G((?:[^"\[]++|{_STRING})*+)\[', '$1{"items":['),
+    (rf'\G((?:[^"\]]++|{_STRING})*+)\]', "$1]}"),
+)
+
 
 @dataclass(frozen=True)
 class JsonText:
@@ -46,16 +68,12 @@ class JsonText:
     members: Sequence[str] = ()
 
     def parse(self, rows: DataFrame) -> DataFrame:
-        """Add the working column that the other methods read.
-
-        Of a repeated member the last counts; for variants Spark offers that only as a session
-        setting, which is turned on here.
-        """
-        rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+        """Add the working column that the other methods read. Of a repeated member the last counts."""
         text = F.col(self.column)
+        parsed = self._from_root(_node(self.members), lambda root: _member_tokens(root, self.members))
 
         def tokens(picked: Column) -> Column:
-            return F.when(picked != text, F.split(picked, _SEPARATOR)).otherwise(self._parsed_tokens())
+            return F.when(picked != text, F.split(picked, _SEPARATOR)).otherwise(parsed)
 
         # A generator computes the column once; Spark would copy a plain alias into every later filter.
         picking = F.array(F.regexp_replace(text, *self._compact_object()))
@@ -76,8 +94,7 @@ class JsonText:
 
     def integer(self, member: str) -> Column:
         """A member if it is a number within signed 64 bits without quotes, fraction or exponent."""
-        token = self.token(member)
-        return F.when(token != "", token.try_cast("bigint"))
+        return integer_of(self.token(member))
 
     def root_kind(self) -> Column:
         """object, array, string, number, boolean or null; invalid if the text is not valid."""
@@ -98,13 +115,18 @@ class JsonText:
         text = F.col(self.column)
         return (
             F.when(kind.isin("object", "array"), "")
-            .when(kind == "string", F.try_parse_json(text).cast("string"))
+            .when(kind == "string", self._from_root(_node(), lambda root: F.substr(root["token"], F.lit(2))))
             .when(kind != "invalid", F.trim(text, F.lit(WHITE_SPACE)))
         )
 
-    def elements(self, member: str) -> Column:
-        """The elements of a member of valid text, as variants; null if it is no array."""
-        return F.try_variant_get(F.try_parse_json(self.column), f"${_step(member)}", "array<variant>")
+    def element_tokens(self, member: str, inner_members: Sequence[str]) -> Column:
+        """For each element of a member, the tokens of its ``inner_members``; null if the member is no array."""
+        schema = StructType().add(f'"{member}', StructType().add("items", ArrayType(_node(inner_members))))
+
+        def tokens(root: Column) -> Column:
+            return F.transform(root[f'"{member}']["items"], lambda element: _member_tokens(element, inner_members))
+
+        return self._from_root(schema, tokens)
 
     def _compact_object(self) -> tuple[str, str]:
         """A pattern for the objects that hold their tokens word for word, and the replacement that lists those."""
@@ -116,42 +138,41 @@ class JsonText:
         pattern = rf'\A\{{(?:(?:{"|".join(members)})(?:, ?(?=")|\}}\z))++\z'
         return pattern, _SEPARATOR.join(f"${group + 1}" for group in range(len(names)))
 
-    def _parsed_tokens(self) -> Column:
-        """The tokens of any text, by way of a variant; null if it is not valid."""
-        # Parsed as [text, hash], the hash comes second only if the text is one value and no more.
-        checksum = F.xxhash64(self.column)
-        wrapping = F.concat(F.lit("["), self.column, F.lit(","), checksum.cast("string"), F.lit("]"))
-
-        def tokens(wrapped: Column) -> Column:
-            values = [F.try_variant_get(wrapped, f"$[0]{_step(member)}", "variant") for member in self.members]
-            # Spelled out for each member, the generated method would be too long for the JVM to compile.
-            found = F.zip_with(F.lit(list(self.members)), F.array(*values), self._parsed_token) if values else F.array()
-            return F.when(F.try_variant_get(wrapped, "$[1]", "bigint") == checksum, found)
-
-        return F.transform(F.array(F.try_parse_json(wrapping)), tokens)[0]
-
-    def _parsed_token(self, member: Column, value: Column) -> Column:
-        kind, content = F.schema_of_variant(value), value.try_cast("string")
-        # A variant forgets how -0, fractions and exponents were spelled; quoting them preserves it.
-        quoted = F.regexp_replace(self.column, f'"({_STRING_CONTENT})"|({_NUMBER})', '"$1$2"')
-        as_written = F.try_element_at(F.try_parse_json(quoted).try_cast("map<string,string>"), member)
-        return (
-            F.when(kind.isNull(), "")
-            .when(kind == "STRING", F.concat(F.lit('"'), content))
-            .when((kind == "BIGINT") & (content != "0"), content)
-            .when(content.substr(1, 1).isin("{", "["), content.substr(1, 1))
-            .otherwise(F.coalesce(as_written, F.lit("null")))
-        )
-
-
-def integer_member(value: Column, member: str) -> Column:
-    """A member of a variant if it is an integer, by the same rule as ``JsonText.integer``."""
-    found = F.try_variant_get(value, f"${_step(member)}", "variant")
-    return F.when(F.schema_of_variant(found) == "BIGINT", found.try_cast("bigint"))
-
-
-def _step(member: str) -> str:
-    return f'["{member}"]' if "'" in member else f"['{member}']"
+    def _from_root(self, schema: StructType, read: Callable[[Column], Column]) -> Column:
+        """What ``read`` makes of the text's wrapped value; null if the text is not valid."""
+        original = wrapped = F.regexp_replace(self.column, *_EMPTY_LONG_NAMES)
+        for pattern, replacement in _WRAP_VALUES:
+            wrapped = F.regexp_replace(wrapped, pattern, replacement)
+        # Only a single value fits both into an array and behind a name, so only then is the hash reached.
+        checksum = F.xxhash64(self.column).cast("string")
+        parts = (F.lit('{"original":['), original, F.lit('],"root":'), wrapped, F.lit(',"end":'), checksum, F.lit("}"))
+        envelope = StructType().add("root", schema).add("end", "string")
+        parsed = F.from_json(F.concat(*parts), envelope, _STRICT_AND_UNLIMITED)
+        return F.transform(F.array(parsed), lambda found: F.when(found["end"] == checksum, read(found["root"])))[0]
+
+
+def integer_of(token: Column) -> Column:
+    """A token if it is a number within signed 64 bits without quotes, fraction or exponent."""
+    return F.when(token != "", token.try_cast("bigint"))
+
+
+def _node(members: Sequence[str] = ()) -> StructType:
+    """The schema of a wrapped value, with those of its members that are wanted."""
+    schema = StructType().add("token", "string").add("items", ArrayType(StructType().add("token", "string")))
+    for member in members:
+        schema.add(f'"{member}', _node())
+    return schema
+
+
+def _member_tokens(node: Column, members: Sequence[str]) -> Column:
+    # The members are renamed by position, as Spark would confuse names that differ only in case.
+    by_position = node.cast(_node([str(position) for position in range(len(members))]))
+    values = (by_position[f'"{position}'] for position in range(len(members)))
+    tokens = (
+        F.when(value.isNull(), "").when(value["items"].isNotNull(), "[").otherwise(F.nvl(value["token"], F.lit("{")))
+        for value in values
+    )
+    return F.array(*tokens)
 
 
 def _any_value(depth: int) -> str:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -16,6 +16,11 @@ def epoch() -> Column:
     return F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
 
 
+def time_literal(time: datetime) -> Column:
+    """A naive time as a timestamp without zone."""
+    return F.lit(time.isoformat()).cast("timestamp_ntz")
+
+
 def from_epoch(count: Column, unit: timedelta = SECOND) -> Column:
     """The timestamp without zone that lies ``count`` units after the epoch."""
     return epoch() + F.lit(unit) * count

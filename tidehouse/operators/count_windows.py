@@ -3,76 +3,22 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidehouse.operators.ordered import OrderedOperator, Step
 from tidehouse.operators.running import key_total, sum_before, with_running
+from tidehouse.operators.window_rules import FiredWindows
 from tidehouse.session import Keep
 
 
-@dataclass(frozen=True)
-class FiredWindows:
-    """The events of the windows that fired, and the ways to turn each window into results.
-
-    ``events`` has one row per event and window, with the event's own columns, ``event_no`` and
-    ``window_no``; both count from 1 within a key. Every result starts with the keys and
-    ``window_no``. Rules are functions on columns, so they run inside the JVM.
-    """
-
-    events: DataFrame
-    keys: Sequence[str]
-
-    @staticmethod
-    def first(column: Column | str) -> Column:
-        """Aggregate to the value of the window's first event."""
-        return F.min_by(column, "event_no")
-
-    @staticmethod
-    def last(column: Column | str) -> Column:
-        """Aggregate to the value of the event that fired the window."""
-        return F.max_by(column, "event_no")
-
-    def aggregate(self, *aggregates: Column) -> DataFrame:
-        """One row per window from aggregates of any result type. No window is ever buffered."""
-        return self.events.groupBy(*self.keys, "window_no").agg(*aggregates)
-
-    def reduce(
-        self, value: Column | str, combine: Callable[[Column, Column], Column], *aggregates: Column
-    ) -> DataFrame:
-        """Combine each window's values pairwise, from first to last, into the column ``reduced``."""
-        values = F.col("reduced")
-        folded = F.reduce(F.slice(values, 2, F.size(values)), values[0], lambda left, right: combine(left, right))
-        gathered = self.aggregate(*aggregates, _in_order(value).alias("reduced"))
-        return gathered.withColumn("reduced", folded)
-
-    def fold(
-        self,
-        value: Column | str,
-        start: Column,
-        add: Callable[[Column, Column], Column],
-        finish: Callable[[Column], Column] | None = None,
-    ) -> DataFrame:
-        """Add each window's values in order to an accumulator of any type, into the column ``folded``."""
-        return self.process(value, lambda values: [F.aggregate(values, start, add, finish).alias("folded")])
-
-    def process(self, value: Column | str, rule: Callable[[Column], Sequence[Column]]) -> DataFrame:
-        """One row per window, with the columns that ``rule`` makes of its array of ordered values."""
-        gathered = self.aggregate(_in_order(value).alias("_values"))
-        return gathered.select(*self.keys, "window_no", *rule(F.col("_values")))
-
-    def apply(self, value: Column | str, rule: Callable[[Column], Column]) -> DataFrame:
-        """Any number of rows per window: ``rule`` maps its ordered values to an array of structs."""
-        return self.process(value, lambda values: [F.inline(rule(values))])
-
-
 class CountWindows(OrderedOperator):
     """Fires at every ``slide``-th event of a key, over that key's last ``size`` events.
 
     Without a slide the windows tumble. The first windows of a sliding series hold fewer than
-    ``size`` events, and nothing fires at the end of input.
+    ``size`` events, and nothing fires at the end of input. A window is named by the keys and
+    ``window_no``; that and ``event_no`` count from 1 within a key.
     """
 
     def __init__(
@@ -97,7 +43,7 @@ class CountWindows(OrderedOperator):
 
     def step(self, events: DataFrame, carry: DataFrame | None, keep: Keep) -> Step:
         numbered = keep(self._number(events, carry))
-        fired = FiredWindows(self._assign(numbered, events.columns), self.keys)
+        fired = FiredWindows(self._assign(numbered, events.columns), [*self.keys, "window_no"])
         return Step(self.evaluate(fired), self._still_needed(numbered, events.columns))
 
     def _number(self, events: DataFrame, carry: DataFrame | None) -> DataFrame:
@@ -134,9 +80,3 @@ class CountWindows(OrderedOperator):
 
     def _firings(self, event_count: Column) -> Column:
         return F.call_function("div", event_count, F.lit(self.slide))
-
-
-def _in_order(value: Column | str) -> Column:
-    """Aggregate to the array of a window's values in arrival order: at most ``size`` of them."""
-    numbered = F.named_struct(F.lit("event_no"), F.col("event_no"), F.lit("value"), value)
-    return F.sort_array(F.collect_list(numbered))["value"]

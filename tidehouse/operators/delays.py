@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tidehouse.functions.aggregates import integer_quantiles
 from tidehouse.functions.times import micros_between
+from tidehouse.operators.skew import Lookup
 from tidehouse.operators.time_windows import with_window
 
 
@@ -63,22 +64,20 @@ class WaitModel:
     def evaluate(self, waits: DataFrame, events: DataFrame) -> DataFrame:
         """For each source of ``events``, its wait and how many of its events that covers."""
         shared_wait = waits.where(F.col(self.source).isNull()).select("wait_ms").scalar()
-        # Delays are clamped, so a hot source shrinks to a bounded histogram before the join.
-        histogram = self._delays(events).groupBy(self.source, "delay_ms").count()
-        judged = histogram.join(waits, self.source, "left").withColumns(
+        judged = Lookup(waits, self.source).attach(self._delays(events), [self.arrival]).withColumns(
             {"train_events": F.coalesce("train_events", F.lit(0)), "wait_ms": F.coalesce("wait_ms", shared_wait)}
         )
-        covered = F.when(F.col("delay_ms") <= F.col("wait_ms"), F.col("count")).otherwise(0)
+        covered = F.count_if(F.col("delay_ms") <= F.col("wait_ms"))
         return (
             judged.groupBy(self.source, "train_events", "wait_ms")
-            .agg(F.sum("count").alias("test_events"), F.sum(covered).alias("covered_events"))
+            .agg(F.count("*").alias("test_events"), covered.alias("covered_events"))
             .select(self.source, "train_events", "test_events", "wait_ms", "covered_events")
         )
 
     def _delays(self, events: DataFrame) -> DataFrame:
         delay = micros_between(F.col(self.time), F.col(self.arrival)) / 1000
         complete = events.where(F.col(self.source).isNotNull() & F.col(self.time).isNotNull())
-        return complete.select(self.source, self._clamped(delay).alias("delay_ms"))
+        return complete.select(self.source, self._clamped(delay).alias("delay_ms"), self.arrival)
 
     def _clamped(self, milliseconds: Column) -> Column:
         return F.least(F.greatest(milliseconds, F.lit(0.0)), F.lit(self.longest_wait_ms))

@@ -15,12 +15,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidehouse.functions import aggregates as agg
-from tidehouse.functions.days import day_of, hour_of
-from tidehouse.functions.json_values import JsonText, integer_member
+from tidehouse.functions.days import day_and_hour_of, day_of, hour_of
+from tidehouse.functions.json_values import JsonText, integer_of
 from tidehouse.functions.logic import any_of
 from tidehouse.functions.times import from_epoch
 from tidehouse.operators.sessions import SessionWindows
-from tidehouse.operators.summaries import Summary
+from tidehouse.operators.summaries import PERIOD, PeriodOf, Summary
 from tidehouse.operators.time_windows import TimeWindows, roll_up
 
 RECORD_ID = ("topic_partition", "msg_offset")
@@ -33,6 +33,8 @@ DETAILS = {
     "order_id": ("order_id", JsonText.integer),
 }
 HOURLY_DETAILS = ("item", "order_id")
+ORDER_ACTIONS = ("order", "pay")
+LINE_MEMBERS = ("item", "qty", "cents")
 
 
 def root_texts(records: DataFrame) -> DataFrame:
@@ -111,21 +113,45 @@ def item_views(records: DataFrame) -> DataFrame:
 
 def order_lines(records: DataFrame) -> DataFrame:
     """One row per line of each order message. What a faulty line lacks is null."""
-    orders = messages(records, "order_id", actions=["order"]).where(F.col("order_id").isNotNull())
-    each_line = F.posexplode(JsonText("payload").elements("lines")).alias("position", "line")
+    return lines_of(messages(records, "order_id", actions=["order"]))
+
+
+def lines_of(decoded: DataFrame) -> DataFrame:
+    """``order_lines`` of messages that are decoded with their ``order_id``."""
+    orders = decoded.where((F.col("action") == "order") & F.col("order_id").isNotNull())
+    each_line = F.posexplode(JsonText("payload").element_tokens("lines", LINE_MEMBERS)).alias("position", "line")
     return orders.select(*RECORD_ID, "order_id", "event_time", each_line).select(
         *RECORD_ID,
         (F.col("position") + 1).alias("line_no"),
         "order_id",
         F.col("event_time").alias("ordered_at"),
-        *(integer_member(F.col("line"), name).alias(name) for name in ("item", "qty", "cents")),
+        *(integer_of(F.col("line")[position]).alias(name) for position, name in enumerate(LINE_MEMBERS)),
     )
 
 
 def order_events(records: DataFrame) -> DataFrame:
     """The messages that place or pay a known order."""
-    relevant = messages(records, "order_id", actions=["order", "pay"]).where(F.col("order_id").isNotNull())
-    return relevant.select(*RECORD_ID, "msg_key", "event_time", "action", "order_id")
+    return order_events_of(messages(records, "order_id", actions=ORDER_ACTIONS))
+
+
+def order_events_of(decoded: DataFrame) -> DataFrame:
+    """``order_events`` of messages that are decoded with their ``order_id``."""
+    relevant = decoded.where(F.col("action").isin(*ORDER_ACTIONS) & F.col("order_id").isNotNull())
+    return relevant.select(*ARRIVAL_ORDER, "msg_key", "event_time", "action", "order_id")
+
+
+def order_facts(events: DataFrame) -> DataFrame:
+    """From ``order_events``: for each order, when and by which record and user it was first placed, and first paid."""
+    time, action = F.col("event_time"), F.col("action")
+    times = {"ordered_at": F.when(action == "order", time), "paid_at": F.when(action == "pay", time)}
+    return merge_order_facts(events.withColumns(times))
+
+
+def merge_order_facts(facts: DataFrame) -> DataFrame:
+    """Combine the facts that different events gave for the same orders."""
+    placing = F.when(F.col("ordered_at").isNotNull(), F.struct("ordered_at", *RECORD_ID, "msg_key"))
+    merged = facts.groupBy("order_id").agg(F.min(placing).alias("placed"), F.min("paid_at").alias("paid_at"))
+    return merged.select("order_id", "placed.*", "paid_at")
 
 
 def visits(records: DataFrame, gap: timedelta) -> DataFrame:
@@ -142,34 +168,6 @@ def visits(records: DataFrame, gap: timedelta) -> DataFrame:
     return sessions.withColumns({end: F.col(f"{end}.action") for end in ("first_action", "last_action")})
 
 
-@dataclass(frozen=True)
-class OrderFacts(Summary):
-    """From ``order_events``: for each order, who first placed it and when, and when it was first paid.
-
-    Runs of neighbouring ids share a partition. New orders have neighbouring ids, so a micro-batch
-    rewrites few partitions, while their number stays fixed whatever the ids are.
-    """
-
-    ids_per_run: int = 2**20
-    buckets: int = 256
-    partition_column = "id_bucket"
-
-    def summarize(self, events: DataFrame) -> DataFrame:
-        time, action = F.col("event_time"), F.col("action")
-        times = {"ordered_at": F.when(action == "order", time), "paid_at": F.when(action == "pay", time)}
-        return self.merge(events.withColumns(times))
-
-    def merge(self, partials: DataFrame) -> DataFrame:
-        placing = F.when(F.col("ordered_at").isNotNull(), F.struct("ordered_at", *RECORD_ID, "msg_key"))
-        facts = partials.groupBy("order_id").agg(F.min(placing).alias("placed"), F.min("paid_at").alias("paid_at"))
-        run = F.call_function("div", F.col("order_id"), F.lit(self.ids_per_run))
-        bucket = F.pmod(run, F.lit(self.buckets)).cast("string").alias(self.partition_column)
-        return facts.select("order_id", "placed.*", "paid_at", bucket)
-
-    def finish(self, partials: DataFrame) -> DataFrame:
-        return partials.select("order_id", "msg_key", "ordered_at", "paid_at")
-
-
 @dataclass(frozen=True)
 class TopItems(Summary):
     """From ``item_views``: the ``ranks`` most viewed items of each sliding window, ties to the lower item."""
@@ -177,6 +175,8 @@ class TopItems(Summary):
     size: timedelta
     slide: timedelta
     ranks: int
+    period_of: PeriodOf = day_and_hour_of
+    needs_finishing = True
 
     def summarize(self, events: DataFrame) -> DataFrame:
         return self._counts().summarize(events)
@@ -188,11 +188,11 @@ class TopItems(Summary):
         # Spark applies the rank filter in each task before the shuffle, so a window stays small.
         by_views = Window.partitionBy("window_start").orderBy(F.desc("view_count"), "item")
         rank = F.row_number().over(by_views).alias("item_rank")
-        ranked = self._counts().finish(partials).select("window_start", rank, "item", "view_count")
+        ranked = partials.select("window_start", rank, "item", "view_count", PERIOD)
         return ranked.where(F.col("item_rank") <= self.ranks)
 
     def _counts(self) -> TimeWindows:
-        return TimeWindows("event_time", self.size, {"view_count": agg.count()}, ["item"], self.slide)
+        return TimeWindows("event_time", self.size, {"view_count": agg.count()}, ["item"], self.slide, self.period_of)
 
 
 class ActiveUsers(Summary):
@@ -202,6 +202,7 @@ class ActiveUsers(Summary):
     """
 
     GRAINS = {"hour": timedelta(hours=1), "day": timedelta(days=1)}
+    needs_finishing = True
 
     def __init__(self) -> None:
         aggregates = {"message_count": agg.count(), "users": agg.distinct_sketch("msg_key")}
@@ -214,5 +215,5 @@ class ActiveUsers(Summary):
         return self._hours.merge(partials)
 
     def finish(self, partials: DataFrame) -> DataFrame:
-        levels = roll_up(partials, self.GRAINS, self._hours.aggregates)
+        levels = roll_up(partials, self.GRAINS, self._hours.aggregates, [PERIOD])
         return levels.withColumn("user_estimate", F.hll_sketch_estimate("users")).drop("users")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tidehouse.functions import aggregates as agg
 from tidehouse.functions.logic import all_of
 from tidehouse.functions.text import parse_integer
-from tidehouse.operators.count_windows import FiredWindows
+from tidehouse.operators.window_rules import FiredWindows
 
 READING_EVENT = (
     "event_id bigint, source_id bigint, event_time timestamp_ntz, arrival_time timestamp_ntz, reading string"

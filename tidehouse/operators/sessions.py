@@ -5,15 +5,21 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import timedelta
+from itertools import batched
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidehouse.functions.aggregates import Aggregates, over_events, over_partials
 from tidehouse.functions.days import day_of
+from tidehouse.functions.logic import any_of
+from tidehouse.functions.times import time_literal
 from tidehouse.operators.summaries import PERIOD, PeriodOf, Summary
 from tidehouse.operators.time_windows import with_window
 
+SESSION_BOUNDS = ("session_start", "session_end")
+_MAX_RANGES = 16
+
 
 @dataclass(frozen=True)
 class SessionWindows(Summary):
@@ -22,10 +28,9 @@ class SessionWindows(Summary):
     Results have the keys, ``session_start`` (the first event's time), ``session_end`` (the last
     one's plus the gap) and the aggregates.
 
-    Spark's ``session_window`` alone sorts all events of a key in one task. Here it sees only
-    fragments. Events are first aggregated in tumbling cells as wide as the gap, which no session
-    border can cut. The cells are joined within each period, and at last the few fragments that lie
-    near its edges, at most three per key and period, are joined across periods.
+    Spark's ``session_window`` alone sorts all events of a key in one task. Here the events are first
+    aggregated in tumbling cells as wide as the gap, which no session border can cut. However many
+    events a key has, it then has at most one row for each gap's length of time.
     """
 
     time: str
@@ -33,38 +38,45 @@ class SessionWindows(Summary):
     aggregates: Aggregates
     keys: Sequence[str] = ()
     period_of: PeriodOf = day_of
+    start = "session_start"
 
     def summarize(self, events: DataFrame) -> DataFrame:
         cells = with_window(events, self.time, self.gap).groupBy(*self.keys, "window_start")
-        fragments = cells.agg(
+        cells = cells.agg(
             F.min(self.time).alias("session_start"),
             (F.max(self.time) + self.gap).alias("session_end"),
             *over_events(self.aggregates),
         )
-        return self.merge(fragments.withColumn(PERIOD, self.period_of(F.col("session_start"))))
-
-    def merge(self, partials: DataFrame) -> DataFrame:
-        return self._join(partials, [*self.keys, PERIOD])
+        return self.merge(cells)
 
-    def finish(self, partials: DataFrame) -> DataFrame:
-        fragments = partials.drop(PERIOD)
-        # A cell of the period before can hold events up to one gap into this one.
-        reach_back = F.col("session_start") - 2 * self.gap
-        near_edge = self.period_of(reach_back) != self.period_of(F.col("session_end"))
-        return fragments.where(~near_edge).unionByName(self._join(fragments.where(near_edge), self.keys))
+    def reaches(self, fresh: DataFrame) -> Column:
+        return overlapping(fresh, *SESSION_BOUNDS)
 
-    def _join(self, fragments: DataFrame, within: Sequence[str]) -> DataFrame:
-        """Merge the fragments that overlap or touch."""
+    def merge(self, partials: DataFrame) -> DataFrame:
+        """Join the sessions that overlap or touch."""
         seconds = (F.col("session_end") - F.col("session_start")).cast("decimal(18,6)")
         session = F.session_window("session_start", F.make_interval(secs=seconds))
         # The bounds are aggregated rather than read from the session, because Spark would move a
         # later filter on the session's own bounds ahead of the merge and so change the result.
         return (
-            fragments.groupBy(*within, session)
+            partials.groupBy(*self.keys, session)
             .agg(
                 F.min("session_start").alias("session_start"),
                 F.max("session_end").alias("session_end"),
                 *over_partials(self.aggregates),
             )
             .drop("session_window")
+            .withColumn(PERIOD, self.period_of(F.col("session_start")))
         )
+
+
+def overlapping(fresh: DataFrame, start: str, end: str) -> Column:
+    """A condition that holds at least for the stored sessions that overlap or touch fresh ones.
+
+    It consists of a few ranges of time, so the statistics of the stored files rule out nearly all of them.
+    """
+    extents = sorted(fresh.groupBy(PERIOD).agg(F.min(start), F.max(end)).drop(PERIOD).collect())
+    return any_of(
+        (F.col(end) >= time_literal(group[0][0])) & (F.col(start) <= time_literal(max(last for _, last in group)))
+        for group in batched(extents, 1 + len(extents) // _MAX_RANGES)
+    )

@@ -7,6 +7,8 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 
+from tidehouse.functions.days import day_of
+
 PERIOD = "period"
 # Names the stretch of time whose results share a partition: ``day_of``, or ``day_and_hour_of`` on
 # a stream so busy that a micro-batch should not rewrite a whole day.
@@ -14,26 +16,33 @@ PeriodOf = Callable[[Column], Column]
 
 
 class Summary(ABC):
-    """A result that is put together from partial results of any split of its input.
+    """A result that is put together from the results of any split of its input.
 
-    Partial rows carry ``partition_column``, and only rows with the same value in it ever merge.
-    A table of partial rows can thus absorb new events by rewriting just the partitions they touch.
+    Its rows carry the ``PERIOD`` of the time in their ``start`` column. A table of them can thus
+    absorb new events by rewriting just the periods that these touch.
     """
 
-    partition_column = PERIOD
+    start = "window_start"
+    period_of: PeriodOf = staticmethod(day_of)
+    # Whether merged rows are only partial, and ``finish`` makes the result of each period from its own.
+    needs_finishing = False
 
     @abstractmethod
     def summarize(self, events: DataFrame) -> DataFrame:
-        """The partial rows of some events."""
+        """The rows for some events."""
 
     @abstractmethod
     def merge(self, partials: DataFrame) -> DataFrame:
-        """Combine partial rows from several calls of ``summarize`` as if they came from one."""
+        """Combine rows from several calls of ``summarize`` as if they came from one."""
+
+    def reaches(self, fresh: DataFrame) -> Column | None:
+        """Which stored rows may merge with fresh ones, if rows of different periods ever do."""
+        return None
 
     def finish(self, partials: DataFrame) -> DataFrame:
-        """The result, from merged partial rows."""
-        return partials.drop(self.partition_column)
+        """The result, still with its periods, from merged rows."""
+        return partials
 
     def over(self, events: DataFrame) -> DataFrame:
         """The result for stored events."""
-        return self.finish(self.summarize(events))
+        return self.finish(self.summarize(events)).drop(PERIOD)

@@ -51,17 +51,15 @@ class TimeWindows(Summary):
     def summarize(self, events: DataFrame) -> DataFrame:
         pane = math.gcd(self.size // MICROSECOND, (self.slide or self.size) // MICROSECOND)
         panes = with_window(events, self.time, pane * MICROSECOND).groupBy(*self.keys, *BOUNDS)
-        return panes.agg(*over_events(self.aggregates)).withColumn(PERIOD, self.period_of(F.col("window_start")))
+        windows = panes.agg(*over_events(self.aggregates))
+        if self.slide not in (None, self.size):
+            placed = with_window(windows, "window_start", self.size, self.slide)
+            windows = placed.groupBy(*self.keys, *BOUNDS).agg(*over_partials(self.aggregates))
+        return windows.withColumn(PERIOD, self.period_of(F.col("window_start")))
 
     def merge(self, partials: DataFrame) -> DataFrame:
         return partials.groupBy(*self.keys, *BOUNDS, PERIOD).agg(*over_partials(self.aggregates))
 
-    def finish(self, partials: DataFrame) -> DataFrame:
-        if self.slide in (None, self.size):
-            return partials.drop(PERIOD)
-        windows = with_window(partials, "window_start", self.size, self.slide)
-        return windows.groupBy(*self.keys, *BOUNDS).agg(*over_partials(self.aggregates))
-
 
 def roll_up(
     finest: DataFrame, grains: Mapping[str, timedelta], aggregates: Aggregates, keys: Sequence[str] = ()

@@ -7,8 +7,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidehouse.operators.count_windows import CountWindows, FiredWindows
+from tidehouse.operators.count_windows import CountWindows
 from tidehouse.operators.readings import ARRIVAL_ORDER, has, totals, with_value
+from tidehouse.operators.window_rules import FiredWindows
 from tidehouse.plans.workspace import Workspace
 
 # The text between a window's sum and its elements in a summary line; it reads "holds these data".
@@ -94,5 +95,5 @@ def _replay(
     keys: Sequence[str] = (),
 ) -> DataFrame:
     space = Workspace(spark, data_dir)
-    events = with_value(space.stream("number_events").select(*keys, *ARRIVAL_ORDER, "reading"))
+    events = with_value(space.export("number_events").select(*keys, *ARRIVAL_ORDER, "reading"))
     return space.replay(events, CountWindows(size, evaluate, ARRIVAL_ORDER, keys, slide), has(*keys))

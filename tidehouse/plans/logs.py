@@ -16,7 +16,9 @@ from tidehouse.operators.trigger_windows import TriggerWindows
 from tidehouse.operators.watermarks import EventClock
 from tidehouse.plans.workspace import Workspace
 from tidehouse.streaming import log_jobs
+from tidehouse.streaming.log_warehouse import LogWarehouse
 from tidehouse.streaming.runs import BatchOutput
+from tidehouse.warehouse.folders import materialize
 
 
 def log_root_text_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,14 +49,16 @@ def log_resend_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log's messages without the copies that producers sent again."""
     space = Workspace(spark, data_dir)
     output = BatchOutput(space.folder / "output")
-    log_jobs.remove_resends(space.stream("mall_log"), output, space.run)
+    log_jobs.remove_resends(_in_arrival_order(space), output, space.run)
     return output.read()
 
 
 def log_order_master_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order fact table: one row per order, with when it was placed and paid."""
     space = Workspace(spark, data_dir)
-    return space.summarize(mall_log.order_events(space.stream("mall_log")), mall_log.OrderFacts())
+    table = space.table("fact_order_master")
+    log_jobs.keep_order_facts(space.stream("mall_log"), table, space.run)
+    return table.read().select("order_id", "msg_key", "ordered_at", "paid_at")
 
 
 def log_order_detail_facts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,6 +69,14 @@ def log_order_detail_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
+def log_warehouse_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The audit of one job that takes the log into the quarantine, the log table and both order fact tables."""
+    space = Workspace(spark, data_dir)
+    warehouse = LogWarehouse.within(spark, space.database)
+    warehouse.consume(_in_arrival_order(space), space.run)
+    return warehouse.audit.read()
+
+
 def log_payment_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each payment with its order's latest warehouse state, or a flag that the order is not loaded yet."""
     space = Workspace(spark, data_dir)
@@ -88,7 +100,8 @@ def log_window_top_items(
 def log_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages and the estimated distinct users of each hour and each day."""
     space = Workspace(spark, data_dir)
-    return space.summarize(_messages(space).select("msg_key", "event_time"), mall_log.ActiveUsers())
+    messages = mall_log.messages(space.stream("mall_log"))
+    return space.summarize(messages.select("msg_key", "event_time"), mall_log.ActiveUsers())
 
 
 def global_window_trigger(spark: SparkSession, data_dir: str, firing_action: str = "pay") -> DataFrame:
@@ -101,7 +114,7 @@ def global_window_trigger(spark: SparkSession, data_dir: str, firing_action: str
     }
     windows = TriggerWindows(F.col("action") == firing_action, aggregates, mall_log.ARRIVAL_ORDER, ["msg_key"])
     keyed = _messages(space).where(F.col("msg_key").isNotNull())
-    return space.replay(keyed.select(*mall_log.ARRIVAL_ORDER, "msg_key", "action"), windows)
+    return space.replay(materialize(keyed.select(*mall_log.ARRIVAL_ORDER, "msg_key", "action")), windows)
 
 
 def log_action_windows(
@@ -117,7 +130,7 @@ def log_action_windows(
     """
     space, clock = Workspace(spark, data_dir), EventClock("event_time", mall_log.ARRIVAL_ORDER, delay)
     windows = EventTimeWindows(clock, size, {"message_count": agg.count()}, ["action"])
-    events = _messages(space).select(*mall_log.ARRIVAL_ORDER, "event_time", "action")
+    events = materialize(_messages(space).select(*mall_log.ARRIVAL_ORDER, "event_time", "action"))
     return space.replay(events, windows, mall_log.is_plausibly_timed(lead)).drop("closed_at", "watermark")
 
 
@@ -138,4 +151,8 @@ def log_hot_keys(spark: SparkSession, data_dir: str, share: float = 0.01) -> Dat
 
 
 def _messages(space: Workspace) -> DataFrame:
-    return mall_log.messages(space.stream("mall_log"))
+    return mall_log.messages(space.export("mall_log"))
+
+
+def _in_arrival_order(space: Workspace) -> DataFrame:
+    return space.stream_in_order(space.export("mall_log"), mall_log.ARRIVAL_ORDER)

@@ -154,3 +154,22 @@ SELECT msg_key, count(*) AS record_estimate, (SELECT count(msg_key) FROM mall_lo
 FROM mall_log WHERE msg_key IS NOT NULL GROUP BY msg_key
 HAVING count(*) * 100 >= (SELECT count(msg_key) FROM mall_log)
 """
+
+LOG_WAREHOUSE_RUN = f"""
+WITH {_MESSAGES}, stored AS (
+    FROM messages QUALIFY message_id IS NULL
+        OR row_number() OVER (PARTITION BY message_id ORDER BY broker_time, topic_partition, msg_offset) = 1
+), facts AS (
+    SELECT topic_partition, msg_offset,
+        row_number() OVER (PARTITION BY order_id ORDER BY broker_time, topic_partition, msg_offset) = 1 AS is_first,
+        CASE WHEN action = 'order' THEN len(json_extract(lines, '$[*]')) END AS line_count
+    FROM stored WHERE action IN ('order', 'pay') AND order_id IS NOT NULL
+)
+SELECT topic_partition, strftime(mall_log.broker_time, '%Y%m%d') AS day, count(*) AS record_count,
+    count(*) - count(messages.ts) AS rejected_count, count(messages.ts) - count(stored.ts) AS resend_count,
+    count(stored.ts) AS stored_count, count(*) FILTER (is_first) AS master_rows,
+    coalesce(sum(line_count), 0)::BIGINT AS detail_rows
+FROM mall_log LEFT JOIN messages USING (topic_partition, msg_offset)
+    LEFT JOIN stored USING (topic_partition, msg_offset) LEFT JOIN facts USING (topic_partition, msg_offset)
+GROUP BY ALL
+"""

@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
+import operator
+from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidehouse.functions import aggregates as agg
+from tidehouse.functions.days import day_and_hour_of
 from tidehouse.functions.times import SECOND
-from tidehouse.operators.readings import count_and_sum, has, with_value
+from tidehouse.operators.readings import ARRIVAL_ORDER, count_and_sum, has, with_value
 from tidehouse.operators.sessions import SessionWindows
-from tidehouse.operators.time_windows import BOUNDS, TimeWindows, roll_up
+from tidehouse.operators.time_windows import TimeWindows, roll_up
+from tidehouse.operators.window_feed import WindowFeed
+from tidehouse.operators.window_rules import FiredWindows, RuledTimeWindows
 from tidehouse.plans.workspace import Workspace
 from tidehouse.streaming.wall_clock import WallClockWindows, with_processing_time
 
@@ -37,7 +42,8 @@ def arrival_session_window(spark: SparkSession, data_dir: str, gap: timedelta =
 
 def keyed_tumbling_window(spark: SparkSession, data_dir: str, size: timedelta = 5 * SECOND) -> DataFrame:
     """Each source's count and sum in back-to-back windows of event time."""
-    return _summarize(spark, data_dir, TimeWindows("event_time", size, count_and_sum(), ["source_id"]))
+    windows = TimeWindows("event_time", size, count_and_sum(), ["source_id"], period_of=day_and_hour_of)
+    return _summarize(spark, data_dir, windows)
 
 
 def keyed_sliding_window(
@@ -45,37 +51,77 @@ def keyed_sliding_window(
 ) -> DataFrame:
     """Each source's count, sum and peak in overlapping windows of event time."""
     aggregates = {**count_and_sum(), "reading_max": agg.greatest("value")}
-    return _summarize(spark, data_dir, TimeWindows("event_time", size, aggregates, ["source_id"], slide))
+    windows = TimeWindows("event_time", size, aggregates, ["source_id"], slide, day_and_hour_of)
+    return _summarize(spark, data_dir, windows)
 
 
 def keyed_session_window(spark: SparkSession, data_dir: str, gap: timedelta = 10 * SECOND) -> DataFrame:
     """Each source's event-time sessions; a late event that bridges two of them merges them."""
-    return _summarize(spark, data_dir, SessionWindows("event_time", gap, count_and_sum(), ["source_id"]))
+    windows = SessionWindows("event_time", gap, count_and_sum(), ["source_id"], day_and_hour_of)
+    return _summarize(spark, data_dir, windows)
+
+
+def finished_window_feed(
+    spark: SparkSession,
+    data_dir: str,
+    size: timedelta = 10 * SECOND,
+    slide: timedelta = 2 * SECOND,
+    gap: timedelta = 10 * SECOND,
+) -> DataFrame:
+    """A table to which each source's sliding windows and sessions were appended as the arrivals passed their end."""
+    space = Workspace(spark, data_dir)
+    events = with_value(space.export("number_events").select("source_id", *ARRIVAL_ORDER, "reading"))
+    feed = WindowFeed(count_and_sum(), size, slide, gap, ARRIVAL_ORDER, ["source_id"])
+    return space.replay(events, feed, has("source_id"), table=space.table("finished_windows"))
 
 
 def keyed_window_elements(spark: SparkSession, data_dir: str, size: timedelta = 10 * SECOND) -> DataFrame:
     """For each source and window, all its readings in event-time order and their median."""
-    aggregates = {"elements": agg.elements("event_time", "event_id", "reading")}
-    windows = TimeWindows("event_time", size, aggregates, ["source_id"])
-    return _summarize(spark, data_dir, windows, "event_id", "reading").select(
-        "source_id",
-        *BOUNDS,
-        F.array_join(F.sort_array("elements")["reading"], ",").alias("readings"),
-        _median(F.sort_array(F.col("elements.reading").cast("array<int>"))).alias("reading_median"),
-    )
+
+    def evaluate(windows: FiredWindows) -> DataFrame:
+        listed = windows.join_texts("reading", ",").join(windows.median("value"), list(windows.window))
+        return listed.withColumnsRenamed({"joined": "readings", "median": "reading_median"})
+
+    return _apply_rules(spark, data_dir, size, evaluate)
+
+
+def _above_mean(windows: FiredWindows) -> DataFrame:
+    totals = windows.aggregate(F.count("*").alias("event_count"), F.sum("value").alias("reading_sum"))
+    above = windows.with_results(windows.events, totals).where("value * event_count > reading_sum")
+    element = [F.col("event_no").alias("element_no"), F.col("value").alias("reading_value")]
+    return above.select("event_id", *windows.window, *element)
+
+
+def time_window_rules(
+    spark: SparkSession,
+    data_dir: str,
+    size: timedelta = 5 * SECOND,
+    combine: Callable[[Column, Column], Column] = operator.add,
+    rule: Callable[[FiredWindows], DataFrame] = _above_mean,
+) -> DataFrame:
+    """The readings above the mean of their source's window, each with all the window's readings combined."""
+
+    def evaluate(windows: FiredWindows) -> DataFrame:
+        return windows.with_results(rule(windows), windows.reduce(F.col("value").cast("bigint"), combine))
+
+    return _apply_rules(spark, data_dir, size, evaluate)
 
 
 def wall_clock_windows(
     spark: SparkSession,
     data_dir: str,
-    size: timedelta = 10 * SECOND,
-    slide: timedelta = 2 * SECOND,
-    gap: timedelta = 10 * SECOND,
+    size: timedelta = SECOND / 2,
+    slide: timedelta = SECOND / 10,
+    gap: timedelta = 2 * SECOND,
 ) -> DataFrame:
-    """The count and sum of the readings in tumbling, sliding and session windows of the job's own clock."""
+    """The count and sum of the readings in tumbling, sliding and session windows of the job's own clock.
+
+    The windows are short, since the recorded days are replayed as fast as the job can take them.
+    """
     space = Workspace(spark, data_dir)
-    values = with_value(space.stream("number_events")).where(has()).select("value")
-    return space.summarize(with_processing_time(values), WallClockWindows(count_and_sum(), size, slide, gap))
+    events = with_value(space.export("number_events")).where(has()).select(*ARRIVAL_ORDER, "value")
+    stamped = with_processing_time(space.stream_in_order(events, ARRIVAL_ORDER, min_batches=4))
+    return space.summarize(stamped, WallClockWindows(count_and_sum(), size, slide, gap))
 
 
 def window_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,15 +134,15 @@ def window_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return space.table("reading_rollup").recreate(levels, ["grain"]).read().select(*levels.columns)
 
 
-def _summarize(
-    spark: SparkSession, data_dir: str, windows: TimeWindows | SessionWindows, *more_columns: str
-) -> DataFrame:
+def _summarize(spark: SparkSession, data_dir: str, windows: TimeWindows | SessionWindows) -> DataFrame:
     space = Workspace(spark, data_dir)
     events = with_value(space.stream("number_events")).where(has(windows.time, *windows.keys))
-    return space.summarize(events.select(*windows.keys, windows.time, "value", *more_columns), windows)
+    return space.summarize(events.select(*windows.keys, windows.time, "value"), windows)
 
 
-def _median(ascending: Column) -> Column:
-    middle = (F.size(ascending) - 1) / 2
-    lower, upper = (F.get(ascending, index.cast("int")) for index in (F.floor(middle), F.ceil(middle)))
-    return (lower.cast("bigint") + upper) / 2
+def _apply_rules(
+    spark: SparkSession, data_dir: str, size: timedelta, evaluate: Callable[[FiredWindows], DataFrame]
+) -> DataFrame:
+    space = Workspace(spark, data_dir)
+    events = with_value(space.stream("number_events")).where(has("event_time", "source_id")).drop("arrival_time")
+    return space.apply_rules(events, RuledTimeWindows("event_time", size, evaluate, ["event_id"], ["source_id"]))

@@ -74,3 +74,31 @@ SELECT grain, window_start, {_COUNT_AND_SUM}, min(value) AS reading_min, max(val
     sum(value)::DOUBLE / count(*) AS reading_mean
 FROM placed GROUP BY ALL
 """
+
+TIME_WINDOW_RULES = f"""
+WITH {_KEYED}, placed AS (SELECT *, {window_start("event_time", 5)} AS window_start FROM keyed)
+SELECT event_id, source_id, window_start, window_start + INTERVAL 5 SECOND AS window_end,
+    row_number() OVER (whole ORDER BY event_time, event_id) AS element_no, value AS reading_value,
+    (sum(value) OVER whole)::BIGINT AS reduced
+FROM placed WINDOW whole AS (PARTITION BY source_id, window_start)
+QUALIFY value * count(*) OVER whole > reduced
+"""
+
+FINISHED_WINDOW_FEED = f"""
+WITH {READINGS}, arrivals AS (
+    SELECT *, coalesce(arrival_time > lag(arrival_time) OVER by_time + INTERVAL 10 SECOND, true) AS opens
+    FROM readings WHERE source_id IS NOT NULL WINDOW by_time AS (PARTITION BY source_id ORDER BY arrival_time)
+), in_windows AS (
+    SELECT *, {window_start("arrival_time", 2)} - to_seconds(unnest([0, 2, 4, 6, 8])) AS window_start FROM arrivals
+), in_sessions AS (
+    SELECT *, count_if(opens) OVER (PARTITION BY source_id ORDER BY arrival_time) AS session_no FROM arrivals
+), sliding AS (
+    SELECT source_id, window_start, window_start + INTERVAL 10 SECOND AS window_end, {_COUNT_AND_SUM}
+    FROM in_windows GROUP BY ALL
+), sessions AS (
+    SELECT source_id, min(arrival_time), max(arrival_time) + INTERVAL 10 SECOND AS window_end, {_COUNT_AND_SUM}
+    FROM in_sessions GROUP BY source_id, session_no
+), clock AS (SELECT DISTINCT arrival_time AS fired_at FROM arrivals)
+SELECT 'sliding' AS window_kind, * FROM sliding ASOF JOIN clock ON window_end <= fired_at
+UNION ALL SELECT 'session', * FROM sessions ASOF JOIN clock ON window_end < fired_at
+"""

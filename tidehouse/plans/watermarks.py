@@ -70,7 +70,7 @@ def periodic_watermarks(
 ) -> DataFrame:
     """One watermark for each second of arrivals, which never moves backwards."""
     space = Workspace(spark, data_dir)
-    events = space.stream("number_events").select(*ARRIVAL_ORDER, "event_time")
+    events = space.export("number_events").select(*ARRIVAL_ORDER, "event_time")
     return space.replay(events, PeriodicWatermarks(_clock(delay), period))
 
 
@@ -137,6 +137,6 @@ def _closed_windows(
     spark: SparkSession, data_dir: str, size: timedelta, delay: timedelta, ends: bool, keys: Sequence[str] = ()
 ) -> DataFrame:
     space = Workspace(spark, data_dir)
-    events = with_value(space.stream("number_events").select(*keys, *ARRIVAL_ORDER, "event_time", "reading"))
+    events = with_value(space.export("number_events").select(*keys, *ARRIVAL_ORDER, "event_time", "reading"))
     windows = EventTimeWindows(_clock(delay), size, count_and_sum(), keys)
     return space.replay(events, windows, has("event_time", *keys), ends)

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 from datetime import date
 from functools import cached_property
 
@@ -14,10 +16,11 @@ from tidehouse.loads.incremental import ETL_DATE, Feed
 from tidehouse.operators.ordered import OrderedOperator
 from tidehouse.operators.readings import READING_EVENT
 from tidehouse.operators.summaries import Summary
+from tidehouse.operators.window_rules import RuledTimeWindows
 from tidehouse.session import in_parallel
-from tidehouse.sources.streams import TOPIC_RECORD, parquet_stream
+from tidehouse.sources.streams import TOPIC_RECORD, parquet_stream, recorded_stream
 from tidehouse.streaming.ordered import OrderedJob
-from tidehouse.streaming.runs import BatchOutput, Run, Screen
+from tidehouse.streaming.runs import BatchOutput, Run, Screen, TableOutput
 from tidehouse.streaming.summary_tables import SummaryTable
 from tidehouse.warehouse.catalog import create_database
 from tidehouse.warehouse.folders import Folder, scratch_folder
@@ -51,6 +54,26 @@ SCHEMAS = {
     "mall_log": TOPIC_RECORD,
 }
 
+# What a micro-batch may hold for each core of the cluster.
+BATCH_BYTES_PER_CORE = 64 * 2**20
+BATCH_EVENTS_PER_CORE = 2_000_000
+# A replay has at least this many micro-batches, so that it rehearses carrying state as well.
+MIN_BATCHES = 2
+
+_rehearsed_databases: ContextVar[list[str]] = ContextVar("rehearsed_databases")
+
+
+@contextmanager
+def rehearsal(spark: SparkSession) -> Iterator[None]:
+    """Drop the databases that plans create within the block when it ends. Use their results before that."""
+    token = _rehearsed_databases.set([])
+    try:
+        yield
+    finally:
+        for name in _rehearsed_databases.get():
+            spark.sql("DROP DATABASE IDENTIFIER(:name) CASCADE", {"name": name})
+        _rehearsed_databases.reset(token)
+
 
 class Workspace:
     """Read access to the exports, and a folder and a database that belong to one run of a plan."""
@@ -64,8 +87,14 @@ class Workspace:
         return self.spark.read.schema(SCHEMAS[name]).parquet(self._path(name))
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
-        """An exported table read as a stream."""
-        return parquet_stream(self.spark, self._path(name), SCHEMAS[name], files_per_batch)
+        """An exported table read as a stream of bounded batches, in the order of its files."""
+        size = None if files_per_batch else BATCH_BYTES_PER_CORE * self.spark.sparkContext.defaultParallelism
+        return parquet_stream(self.spark, self._path(name), SCHEMAS[name], files_per_batch, size)
+
+    def stream_in_order(self, events: DataFrame, order: Sequence[str], min_batches: int = 1) -> DataFrame:
+        """Stored events as a stream of bounded batches that follow their arrival order."""
+        needed = 1 + events.count() // (BATCH_EVENTS_PER_CORE * self.spark.sparkContext.defaultParallelism)
+        return recorded_stream(events, order, self.folder / "recording", max(needed, min_batches, MIN_BATCHES))
 
     def warehouse_rows(self, source: str) -> DataFrame:
         """The exported rows of the warehouse table that a source feeds."""
@@ -83,6 +112,7 @@ class Workspace:
         """This run's database, created on first use."""
         name = f"tidehouse_{uuid.uuid4().hex}"
         create_database(self.spark, name, (self.folder / "warehouse").path)
+        _rehearsed_databases.get([]).append(name)
         return name
 
     @property
@@ -110,16 +140,29 @@ class Workspace:
         results.consume(stream, self.run)
         return results.read()
 
+    def apply_rules(self, stream: DataFrame, windows: RuledTimeWindows) -> DataFrame:
+        """Gather a stream and write its windows' results; as no event is too late, only its end completes them."""
+        gathered, output = self.folder / "events", self.folder / "output"
+        self.run.to_folder(stream, gathered)
+        output.create(windows.over(gathered.read(stream.schema)))
+        return output.read()
+
     def replay(
-        self, stream: DataFrame, operator: OrderedOperator, usable: Column | None = None, ends: bool = True
+        self,
+        events: DataFrame,
+        operator: OrderedOperator,
+        usable: Column | None = None,
+        ends: bool = True,
+        table: Table | None = None,
     ) -> DataFrame:
-        """Run an operator over a stream, setting aside what is not ``usable``, and return its output."""
+        """Stream stored events through an operator, setting aside what is not ``usable``, and return its output."""
         screen = None if usable is None else Screen(usable, BatchOutput(self.folder / "set_aside"))
-        job = OrderedJob(operator, BatchOutput(self.folder / "output"), self.run, screen)
-        job.consume(stream)
+        output = TableOutput(table) if table else BatchOutput(self.folder / "output")
+        job = OrderedJob(operator, output, self.run, screen, cache_batches=False)
+        job.consume(self.stream_in_order(events, operator.order))
         if ends:
             job.end_input()
-        return job.output.read()
+        return output.read()
 
     def _path(self, name: str) -> str:
         return (self._exports / f"{name}.parquet").path

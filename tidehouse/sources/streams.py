@@ -18,13 +18,25 @@ TOPIC_RECORD = (
 
 
 def parquet_stream(
-    spark: SparkSession, path: str, schema: StructType | str, files_per_batch: int | None = None
+    spark: SparkSession,
+    path: str,
+    schema: StructType | str,
+    files_per_batch: int | None = None,
+    bytes_per_batch: int | None = None,
 ) -> DataFrame:
-    """The rows of a Parquet file or folder with a declared schema, oldest files first."""
+    """The rows of a Parquet file or folder with a declared schema, oldest files first, under one limit at most."""
     parent, slash, name = path.rstrip("/").rpartition("/")
     # Spark streams a single file only if a pattern names it.
     pattern = f"{parent}{slash}{{{name}}}" if name.endswith(".parquet") else path
-    return _file_reader(spark, files_per_batch).schema(schema).parquet(pattern)
+    limit = {"maxBytesPerTrigger": bytes_per_batch} if bytes_per_batch else {}
+    return _file_reader(spark, files_per_batch).options(**limit).schema(schema).parquet(pattern)
+
+
+def record(events: DataFrame, order: Sequence[str], recording: Folder, files: int) -> bool:
+    """Write rows to files that a stream takes along ``order``. Return False if that had been done before."""
+    is_new = recording.publish(events.repartitionByRange(files, *order))
+    recording.date_files_by_name()
+    return is_new
 
 
 def recorded_stream(
@@ -38,8 +50,7 @@ def recorded_stream(
     """
     spark = events.sparkSession
     files_per_batch = files_per_batch or spark.sparkContext.defaultParallelism
-    recording.publish(events.repartitionByRange(batches * files_per_batch, *order))
-    recording.date_files_by_name()
+    record(events, order, recording, batches * files_per_batch)
     return parquet_stream(spark, recording.path, events.schema, files_per_batch)
 
 

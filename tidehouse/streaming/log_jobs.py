@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidehouse.operators import mall_log
 from tidehouse.operators.changes import latest_per_key
 from tidehouse.operators.mall_log import ARRIVAL_ORDER, RECORD_ID
-from tidehouse.operators.skew import Lookup, clustered, split_by_keys
+from tidehouse.operators.skew import Lookup, clustered
 from tidehouse.session import Keep, caching, concurrently
+from tidehouse.streaming.resends import flag_resends, with_copy_counts
 from tidehouse.streaming.runs import BatchOutput, Run, batch_label
 from tidehouse.warehouse.folders import Folder
+from tidehouse.warehouse.keyed import KeyedTable
 from tidehouse.warehouse.table import Table
 
 
@@ -37,6 +39,7 @@ def ingest_hourly(records: DataFrame, table: Table, quarantine: BatchOutput, run
             lambda: quarantine.of_batch(batch_id).publish(mall_log.rejects(batch)),
         )
 
+    quarantine.claim(run)
     run.for_each_batch(decoded.withColumn("payload", rejected_payload), handle)
 
 
@@ -50,25 +53,26 @@ def append_order_lines(records: DataFrame, table: Table, run: Run) -> None:
     run.to_table(mall_log.order_lines(records), table)
 
 
-def remove_resends(records: DataFrame, output: BatchOutput, run: Run) -> None:
-    """Pass on only the first arrival of each ``message_id``, and all messages without one.
+def keep_order_facts(records: DataFrame, table: Table, run: Run) -> None:
+    """Keep a keyed table with one row per order up to date.
 
-    ``dropDuplicates`` would keep any copy of a batch rather than the first, and hold every id in
-    the state store. Here the ids already passed are read from the output folder itself.
+    Each order's facts so far are in the state store, so a batch reads and writes only its own orders.
     """
-    message_id = F.col("message_id")
-    # A message without an id is a group of its own. Each task forwards only its first of a group.
-    copies = Window.partitionBy(message_id, *(F.when(message_id.isNull(), F.col(name)) for name in RECORD_ID))
-    is_first = F.row_number().over(copies.orderBy(*ARRIVAL_ORDER))
+    facts = mall_log.order_facts(mall_log.order_events(records))
+    by_order = KeyedTable(table, ["order_id"]).create(facts.schema)
+    run.for_each_update(facts, lambda batch, batch_id, keep: by_order.write(batch, batch_label(batch, batch_id)))
+
+
+def remove_resends(records: DataFrame, output: BatchOutput, run: Run) -> None:
+    """Pass on only the first arrival of each ``message_id``, and all messages without one."""
 
     def handle(batch: DataFrame, batch_id: int, keep: Keep) -> None:
-        firsts = batch.withColumn("_copy", is_first).where(F.col("_copy") == 1)
-        if output.batch_ids():
-            firsts = _not_yet_passed(keep(firsts), output.read())
-        output.of_batch(batch_id).publish(firsts.select(*RECORD_ID, "message_id", "payload"))
+        firsts = flag_resends(batch, keep).where(~F.col("is_resend"))
+        output.write(run, batch_id, firsts.select(*RECORD_ID, "message_id", "payload"))
 
-    identified = mall_log.messages(records, "message_id")
-    run.for_each_batch(identified.select(*ARRIVAL_ORDER, "message_id", "payload"), handle)
+    identified = mall_log.messages(records, "message_id").select(*ARRIVAL_ORDER, "message_id", "payload")
+    output.claim(run)
+    run.for_each_update(with_copy_counts(identified), handle)
 
 
 def enrich_payments(records: DataFrame, orders: DataFrame, output: BatchOutput, run: Run) -> None:
@@ -77,6 +81,7 @@ def enrich_payments(records: DataFrame, orders: DataFrame, output: BatchOutput,
     The latest states are worked out once for the run.
     """
     states = orders.select(F.col("id").alias("order_id"), "name", "modified_time")
+    output.claim(run)
     with caching() as keep_for_run:
         latest = keep_for_run(latest_per_key(states, ["order_id"], ["modified_time", "name"]))
         known_orders = Lookup(latest.withColumn("_found", F.lit(True)), "order_id")
@@ -87,10 +92,3 @@ def enrich_payments(records: DataFrame, orders: DataFrame, output: BatchOutput,
             output.of_batch(batch_id).publish(found.select(*batch.columns, in_warehouse, "name", "modified_time"))
 
         run.for_each_batch(mall_log.payments(records), handle)
-
-
-def _not_yet_passed(batch: DataFrame, passed: DataFrame) -> DataFrame:
-    """The long history is first narrowed down to the batch's ids, without a shuffle if those are few."""
-    candidates, _ = split_by_keys(passed.select("message_id"), batch, ["message_id"])
-    resent = batch.select("message_id", *RECORD_ID).join(candidates, "message_id")
-    return batch.join(resent, list(RECORD_ID), "left_anti")

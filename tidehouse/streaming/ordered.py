@@ -2,20 +2,23 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidehouse.operators.ordered import OrderedOperator, Step
 from tidehouse.operators.skew import split_by_keys
-from tidehouse.session import Keep, in_parallel
-from tidehouse.streaming.runs import BatchOutput, Run, Screen
+from tidehouse.session import Keep, concurrently
+from tidehouse.sources.streams import parquet_stream, record
+from tidehouse.streaming.runs import BatchOutput, Run, Screen, TableOutput
 from tidehouse.warehouse.folders import Folder, Generations
 
 # A repeated batch starts again from the state of the batch before it.
 _STATES_NEEDED = 2
 _ENDED = "_ENDED"
+_EVENTS_PER_FILE = 4_000_000
 
 
 @dataclass(frozen=True)
@@ -26,13 +29,15 @@ class OrderedJob:
     Within a batch the events may come in any order, but no batch may hold an event that arrived
     before one of an earlier batch: with ``check_order`` that stops the job. Turn it off for
     sources, such as topics with several partitions, on which the earlier batch should simply win.
+    A batch is read several times; ``cache_batches`` can go if the stream is just a scan of a few columns.
     """
 
     operator: OrderedOperator
-    output: BatchOutput
+    output: BatchOutput | TableOutput
     run: Run
     screen: Screen | None = None
     check_order: bool = True
+    cache_batches: bool = True
 
     def consume(self, stream: DataFrame) -> None:
         """Process the stream. Windows that are still open stay open for the next call."""
@@ -41,12 +46,38 @@ class OrderedJob:
         def handle(batch: DataFrame, batch_id: int, keep: Keep) -> None:
             state = self._states.of_batch(batch_id)
             is_new = not state.exists()
-            self._process(keep(batch), batch_id, keep)
+            self._process(keep(batch) if self.cache_batches else batch, batch_id, keep)
             if is_new:
                 generations.add(state)
 
+        self.output.claim(self.run)
+        if self.screen:
+            self.screen.set_aside.claim(self.run)
         self.run.for_each_batch(stream, handle)
 
+    def consume_sorted(self, stream: DataFrame, files_per_batch: int | None) -> None:
+        """``consume`` for files that do not follow the arrival order, in batches of limited size.
+
+        Each batch of ``stream``, which should take all there is, is first sorted into files of bounded size
+        within the checkpoint. A checkpoint must always be used in the same one of the two ways.
+        """
+        sorting, recordings = self.run.checkpoint / "sorting", Generations(_STATES_NEEDED)
+        inner = replace(self, run=Run(self.run.checkpoint), cache_batches=False)
+        sorted_files = parquet_stream(stream.sparkSession, f"{sorting.path}/files-*", stream.schema, files_per_batch)
+
+        def handle(backlog: DataFrame, batch_id: int, keep: Keep) -> None:
+            recording = sorting / f"files-{batch_id}"
+            if record(backlog, self.operator.order, recording, files=2 + backlog.count() // _EVENTS_PER_FILE):
+                recordings.add(recording)
+            inner.consume(sorted_files)
+
+        Run(sorting / "checkpoint", self.run.interval).for_each_batch(stream, handle)
+
+    def has_sorted(self) -> bool | None:
+        """Whether the checkpoint belongs to ``consume_sorted``; None if it is new."""
+        names = self.run.checkpoint.children()
+        return "sorting" in names if names else None
+
     def end_input(self) -> None:
         """Declare the stream complete and write the results that this releases. It takes no more events."""
         if not (self.run.checkpoint / _ENDED).exists():
@@ -54,7 +85,7 @@ class OrderedJob:
         if batch_ids := self._states.batch_ids():
             rest = self.operator.flush((self._states.of_batch(batch_ids[-1]) / "carry").read())
             if rest is not None:
-                self.output.of_batch("end").publish(rest)
+                self.output.write(self.run, "end", rest)
 
     @property
     def _states(self) -> BatchOutput:
@@ -72,8 +103,11 @@ class OrderedJob:
         if self.check_order:
             writes[state / "position"] = self._checked_position(events, earlier)
         step = self._step(events, earlier, keep)
-        writes |= {self.output.of_batch(batch_id): step.results, state / "carry": step.carry}
-        in_parallel(lambda folder: folder.publish(writes[folder]), writes)
+        writes[state / "carry"] = step.carry
+        concurrently(
+            partial(self.output.write, self.run, batch_id, step.results),
+            *(partial(folder.publish, rows) for folder, rows in writes.items()),
+        )
 
     def _checked_position(self, events: DataFrame, earlier: Folder | None) -> DataFrame:
         """The last arrival so far, after making sure that the events come after all earlier ones."""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -9,10 +10,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tidehouse.session import Keep, caching
+from tidehouse.session import Keep, caching, default_settings
 from tidehouse.warehouse.folders import Folder
 from tidehouse.warehouse.table import Table
 
+Handler = Callable[[DataFrame, int, Keep], None]
+
+# RocksDB keeps state off the heap, and with a change log a batch saves only what it has changed.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+_JOB = "_job-"
+
 
 @dataclass(frozen=True)
 class Run:
@@ -25,12 +38,30 @@ class Run:
     checkpoint: Folder
     interval: str | None = None
 
+    def job_name(self) -> str:
+        """A name that stays with the checkpoint and that no other one has."""
+        if not _job_names(self.checkpoint):
+            self.checkpoint.mark(_JOB + uuid.uuid4().hex)
+        return _job_names(self.checkpoint)[0]
+
+    def claim(self, output: Folder) -> None:
+        """Record that this job writes its batches to a folder, and refuse a folder that has those of another.
+
+        Every job numbers its batches from 0, so it would take the other's for its own and skip them.
+        """
+        if _job_names(output) != [self.job_name()]:
+            if any(name.startswith((_JOB, "batch=", "_spark_metadata")) for name in output.children()):
+                raise FileExistsError(f"{output.path} holds the output of a job with another checkpoint")
+            output.mark(_JOB + self.job_name())
+
     def to_folder(self, stream: DataFrame, output: Folder) -> None:
         """Append the stream to a Parquet folder. Spark's readers see each batch whole or not at all."""
+        self.claim(output)
         _wait_for(self._writer(stream).start(output.path, "parquet"))
 
     def to_table(self, stream: DataFrame, table: Table) -> None:
         """Append the stream to a Parquet table of its own, which is created if absent."""
+        self.claim(table.create(stream.schema).home)
         _wait_for(self._writer(stream).toTable(table.name, "parquet"))
         table.refresh()
 
@@ -38,7 +69,7 @@ class Run:
         """Print the first rows of each batch, to look at a stream before storing it."""
         _wait_for(self._writer(stream).options(numRows=shown, truncate=False).start(format="console"))
 
-    def for_each_batch(self, stream: DataFrame, handle: Callable[[DataFrame, int, Keep], None]) -> None:
+    def for_each_batch(self, stream: DataFrame, handle: Handler, mode: str = "append") -> None:
         """Call ``handle`` with each micro-batch, its id and a way to cache frames during the call.
 
         After a stop the last batch is handed over again, so ``handle`` must be safe to repeat.
@@ -48,7 +79,18 @@ class Run:
             with caching() as keep:
                 handle(batch, batch_id, keep)
 
-        _wait_for(self._writer(stream).foreachBatch(handle_batch).start())
+        _wait_for(self._writer(stream).outputMode(mode).foreachBatch(handle_batch).start())
+
+    def for_each_update(self, stream: DataFrame, handle: Handler) -> None:
+        """``for_each_batch`` for a stream with an aggregate: a batch holds the groups that it changed."""
+
+        def handle_batch(batch: DataFrame, batch_id: int, keep: Keep) -> None:
+            # The state is saved only by computing the whole batch, even if its output exists already.
+            keep(batch).count()
+            handle(batch, batch_id, keep)
+
+        with default_settings(stream.sparkSession, STATE_SETTINGS):
+            self.for_each_batch(stream, handle_batch, "update")
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
@@ -67,6 +109,14 @@ class BatchOutput:
 
     folder: Folder
 
+    def claim(self, run: Run) -> None:
+        """Reserve the folder for one job."""
+        run.claim(self.folder)
+
+    def write(self, run: Run, batch_id: int | str, rows: DataFrame) -> None:
+        """Store the rows of a batch, unless that has been done."""
+        self.of_batch(batch_id).publish(rows)
+
     def of_batch(self, batch_id: int | str) -> Folder:
         """The subfolder of one batch."""
         return self.folder / f"batch={batch_id}"
@@ -81,6 +131,25 @@ class BatchOutput:
         return self.folder.read().drop("batch")
 
 
+@dataclass(frozen=True)
+class TableOutput:
+    """A table, created if absent, to which the rows of each micro-batch are added once."""
+
+    table: Table
+
+    def claim(self, run: Run) -> None:
+        """Nothing needs reserving, as the table tells the batches of different jobs apart."""
+
+    def write(self, run: Run, batch_id: int | str, rows: DataFrame) -> None:
+        """Add the rows of a batch, unless that has been done."""
+        label = f"stream-{run.job_name()}-{batch_id}"
+        self.table.add_files(self.table.create(rows.schema).stage(rows.hint("rebalance"), label))
+
+    def read(self) -> DataFrame:
+        """Everything written so far."""
+        return self.table.read()
+
+
 @dataclass(frozen=True)
 class Screen:
     """Lets the events that meet ``usable`` into a job, and keeps the others for inspection."""
@@ -93,6 +162,10 @@ class Screen:
         return events.where(~F.coalesce(self.usable, F.lit(False)))
 
 
+def _job_names(folder: Folder) -> list[str]:
+    return [name.removeprefix(_JOB) for name in folder.children() if name.startswith(_JOB)]
+
+
 def _wait_for(query: StreamingQuery) -> None:
     try:
         query.awaitTermination()

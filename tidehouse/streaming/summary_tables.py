@@ -8,21 +8,27 @@ partitions that it touches, and partitions that get no more events cost nothing.
 from __future__ import annotations
 
 from collections import defaultdict
+from collections.abc import Collection
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tidehouse.operators.summaries import Summary
+from tidehouse.functions.times import time_literal
+from tidehouse.operators.skew import clustered
+from tidehouse.operators.summaries import PERIOD, Summary
 from tidehouse.session import Keep
 from tidehouse.streaming.runs import Run, batch_label
 from tidehouse.warehouse.folders import Generations
-from tidehouse.warehouse.table import Table, Version
+from tidehouse.warehouse.table import PartitionValues, Table, Version
 
 
 @dataclass(frozen=True)
 class SummaryTable:
-    """A table that holds the partial rows of a summary. It is created by the first batch.
+    """A table that holds a summary's finished rows, partitioned by period. It is created by the first batch.
 
+    A summary that needs finishing keeps its partial rows beside it, in ``<table>_partials``.
     A partition's last ``versions_kept`` versions stay on disk for queries that still read them.
     """
 
@@ -37,27 +43,38 @@ class SummaryTable:
         again after a stop, only the switch is finished, so no event counts twice.
         """
         generations = defaultdict(lambda: Generations(self.versions_kept))
+        merged = Table(self.table.spark, f"{self.table.name}_partials") if self.summary.needs_finishing else self.table
 
-        def handle(batch: DataFrame, batch_id: int, keep: Keep) -> None:
-            fresh = self.summary.summarize(batch)
-            self.table.create(fresh.schema, [self.summary.partition_column])
-            version = Version(self.table, batch_label(batch, batch_id))
-            written = {}
+        def replace(table: Table, rows: DataFrame, periods: Collection[PartitionValues], label: str) -> Version:
+            version, written = Version(table.create(rows.schema, [PERIOD]), label), {}
             if not version.is_staged():
-                written = self.table.stage(self._absorb(fresh, keep), version.label).partitions()
-            self.table.switch(version)
-            for partition, folder in written.items():
-                generations[partition].add(folder)
+                written = table.stage(clustered(rows, [PERIOD]), label).partitions()
+            table.switch(version, replacing=periods)
+            for period, folder in written.items():
+                generations[table, period].add(folder)
+            return version
+
+        def handle(batch: DataFrame, batch_id: int, keep: Keep) -> None:
+            rows, label, periods = self.summary.summarize(batch), batch_label(batch, batch_id), set()
+            if merged.exists():
+                periods = self._touched_periods(merged, keep(rows))
+                rows = self.summary.merge(rows.unionByName(merged.read_partitions(periods)))
+            version = replace(merged, rows, periods, label)
+            if self.summary.needs_finishing:
+                replace(self.table, self.summary.finish(version.read()), periods, label)
 
         run.for_each_batch(stream, handle)
 
-    def read(self) -> DataFrame:
-        """The summary's result over all events so far."""
-        return self.summary.finish(self.table.read())
+    def read(self, since: datetime | None = None, until: datetime | None = None) -> DataFrame:
+        """The results so far, or those that start from ``since`` to before ``until``; other periods are not read."""
+        rows, start, period_of = self.table.read(), F.col(self.summary.start), self.summary.period_of
+        if since:
+            rows = rows.where((start >= time_literal(since)) & (F.col(PERIOD) >= period_of(time_literal(since))))
+        if until:
+            rows = rows.where((start < time_literal(until)) & (F.col(PERIOD) <= period_of(time_literal(until))))
+        return rows.drop(PERIOD)
 
-    def _absorb(self, fresh: DataFrame, keep: Keep) -> DataFrame:
-        """The new content of the partitions that a batch's partial rows touch."""
-        if not self.table.partitions():
-            return fresh
-        stored = self.table.read_partitions(self.table.partitions_named_by(keep(fresh)))
-        return self.summary.merge(fresh.unionByName(stored))
+    def _touched_periods(self, table: Table, fresh: DataFrame) -> set[PartitionValues]:
+        reached = self.summary.reaches(fresh)
+        touched = fresh if reached is None else fresh.unionByName(table.read().where(reached))
+        return set(table.partitions_named_by(touched))

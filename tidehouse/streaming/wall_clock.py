@@ -2,19 +2,16 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidehouse.functions.aggregates import Aggregate, Aggregates, over_events, over_partials
-from tidehouse.functions.days import day_of
+from tidehouse.functions.aggregates import Aggregate, Aggregates, over_events
 from tidehouse.functions.times import without_zone
 from tidehouse.operators.sessions import SessionWindows
-from tidehouse.operators.summaries import PERIOD, Summary
-from tidehouse.operators.time_windows import BOUNDS, TimeWindows
-from tidehouse.session import union_all
+from tidehouse.operators.time_windows import TimeWindows
+from tidehouse.operators.window_kinds import WindowKinds
 
 PROCESSED_AT = "processed_at"
 
@@ -27,33 +24,18 @@ def with_processing_time(stream: DataFrame) -> DataFrame:
     return stream.withColumn(PROCESSED_AT, without_zone(F.current_timestamp()))
 
 
-@dataclass(frozen=True)
-class WallClockWindows(Summary):
-    """Tumbling, sliding and session windows over a stamped stream, told apart by ``window_kind``.
+class WallClockWindows(WindowKinds):
+    """Tumbling, sliding and session windows over a stamped stream."""
 
-    All events of a micro-batch share their stamp, so one stored row per batch serves all three.
-    """
-
-    aggregates: Aggregates
-    size: timedelta
-    slide: timedelta
-    gap: timedelta
+    def __init__(self, aggregates: Aggregates, size: timedelta, slide: timedelta, gap: timedelta) -> None:
+        self._aggregates = aggregates
+        merges = {name: Aggregate(part.merge(F.col(name)), part.merge) for name, part in aggregates.items()}
+        super().__init__(
+            tumbling=TimeWindows(PROCESSED_AT, size, merges),
+            sliding=TimeWindows(PROCESSED_AT, size, merges, slide=slide),
+            session=SessionWindows(PROCESSED_AT, gap, merges),
+        )
 
     def summarize(self, events: DataFrame) -> DataFrame:
-        batches = events.groupBy(PROCESSED_AT).agg(*over_events(self.aggregates))
-        return batches.withColumn(PERIOD, day_of(F.col(PROCESSED_AT)))
-
-    def merge(self, partials: DataFrame) -> DataFrame:
-        return partials.groupBy(PROCESSED_AT, PERIOD).agg(*over_partials(self.aggregates))
-
-    def finish(self, partials: DataFrame) -> DataFrame:
-        merges = {name: Aggregate(part.merge(F.col(name)), part.merge) for name, part in self.aggregates.items()}
-        kinds = {
-            "tumbling": TimeWindows(PROCESSED_AT, self.size, merges),
-            "sliding": TimeWindows(PROCESSED_AT, self.size, merges, slide=self.slide),
-            "session": SessionWindows(PROCESSED_AT, self.gap, merges),
-        }
-        return union_all(
-            windows.over(partials.drop(PERIOD)).toDF(*BOUNDS, *merges).select(F.lit(kind).alias("window_kind"), "*")
-            for kind, windows in kinds.items()
-        )
+        """All events of a micro-batch share their stamp, so one row for each stamp serves all three kinds."""
+        return super().summarize(events.groupBy(PROCESSED_AT).agg(*over_events(self._aggregates)))

@@ -11,15 +11,7 @@ from pyspark.sql import functions as F
 
 from tidehouse.functions.times import as_instant, duration_text, without_zone
 from tidehouse.session import Keep, default_settings
-from tidehouse.streaming.runs import BatchOutput, Run
-
-# A batch that works off a backlog opens all its windows at once. RocksDB keeps them off the heap.
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
+from tidehouse.streaming.runs import STATE_SETTINGS, BatchOutput, Run
 
 
 @dataclass(frozen=True)
@@ -47,7 +39,8 @@ class WatermarkedSums:
             .groupBy(*self.keys, F.window(self.time, duration_text(self.size)))
             .agg(F.count("*").alias("count"), F.sum(self.value).alias("sum"))
         )
-        with default_settings(stream.sparkSession, _STATE_SETTINGS):
+        self.output.claim(self.run)
+        with default_settings(stream.sparkSession, STATE_SETTINGS):
             self.run.for_each_batch(self._report(windows), self._append)
 
     def end_input(self) -> None:
