@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import json
+import os
 import string
+from functools import lru_cache
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -45,7 +48,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str | Path, max_tokens: int, e
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
 
     def pieces(batches: Batches) -> Batches:
-        encoder = Encoder(definition)
+        encoder = _worker_encoder(definition)
         for rows in text_slices(batches, _SLICE_BYTES):
             ids, offsets = encoder.encode(Texts.of(rows["text"]))
             ids = np.insert(ids, offsets[1:], end_id).astype("<u4", copy=False)
@@ -106,10 +109,20 @@ class Encoder:
         for part in arrays.bounded_slices(Texts.of(texts).offsets, _ENCODE_BYTES):
             strings = texts[part].cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
             encodings = self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)
-            parts.append(pa.array([encoding.ids for encoding in encodings], self._word_ids.type))
+            offsets = arrays.offsets_of(np.fromiter(map(len, encodings), np.int64))
+            ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), np.uint32, offsets[-1])
+            parts.append(pa.ListArray.from_arrays(offsets, ids))
         return pa.chunked_array(parts, self._word_ids.type).combine_chunks()
 
 
+@lru_cache(maxsize=1)
+def _worker_encoder(definition: str) -> Encoder:
+    """One encoder for all tasks of a worker: its words stay useful, and a tokenizer's own cache is never freed."""
+    # Spark already runs a task on every core, and each further thread would fill a cache of its own.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    return Encoder(definition)
+
+
 def _treats_words_alone(definition: dict) -> bool:
     def steps(name: str, members: str) -> list[dict]:
         step = definition.get(name)
