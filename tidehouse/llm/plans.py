@@ -58,7 +58,7 @@ def suffix_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's probability of being toxic, flagged from 0.3 on, with the examples that it resembles."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", held_out(4, 2), "text")
-    scorer = ToxicityScorer.fit(_labelled(docs.where("NOT held_out"), data_dir, "toxic"), corpus=docs)
+    scorer = ToxicityScorer.fit(docs, _labels(spark, data_dir, "toxic").where(~held_out(4, 2)))
     return scorer.score(docs).select("doc_id", "held_out", "score", _predicted(0.3), "evidence")
 
 
@@ -122,7 +122,8 @@ def quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's probability of being of good quality, flagged from 0.5 on."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", held_out(3, 1), "text")
     counted = store(with_statistics(docs).drop("text"))
-    classifier = QualityClassifier.fit(_labelled(counted.where("NOT held_out"), data_dir, "quality"))
+    examples = counted.where("NOT held_out").join(_labels(spark, data_dir, "quality"), "doc_id")
+    classifier = QualityClassifier.fit(examples)
     return classifier.score(counted).select("doc_id", "held_out", "score", _predicted(0.5))
 
 
@@ -138,10 +139,10 @@ def sequence_layout(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFr
     return Packer(SEQUENCE_TOKENS).place(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
-def _labelled(docs: DataFrame, data_dir: str, label: str) -> DataFrame:
-    """The documents that have a label; where their labels disagree, 1 counts."""
-    labels = read_table(docs.sparkSession, data_dir, "labels").where(F.col(label).isNotNull())
-    return docs.join(labels.groupBy("doc_id").agg(F.max(label).alias("label")), "doc_id")
+def _labels(spark: SparkSession, data_dir: str, column: str) -> DataFrame:
+    """Each labelled ``doc_id`` and its ``label``; where a document's labels disagree, 1 counts."""
+    labels = read_table(spark, data_dir, "labels").where(F.col(column).isNotNull())
+    return labels.groupBy("doc_id").agg(F.max(column).alias("label"))
 
 
 def _predicted(threshold: float) -> Column:
