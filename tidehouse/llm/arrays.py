@@ -57,6 +57,25 @@ def run_offsets(*columns: np.ndarray) -> np.ndarray:
     return np.flatnonzero(starts_run)
 
 
+def order_of_hashes(hashes: np.ndarray) -> np.ndarray:
+    """The stable order of evenly spread, non-negative integers, a few times faster than ``argsort`` finds it.
+
+    Each is sorted with its place in its low bits. That leaves next to nothing for an exact second sort to move.
+    """
+    place_bits = len(hashes).bit_length()
+    lost_bits = max(int(hashes.max(initial=0)).bit_length() + place_bits - 63, 0)
+    order = np.sort(hashes >> lost_bits << place_bits | np.arange(len(hashes))) & (1 << place_bits) - 1
+    return order[np.argsort(hashes[order], kind="stable")] if lost_bits else order
+
+
+def group_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The order of some hashes, the offsets of equal ones in that order, and each one's rank among the distinct."""
+    order = order_of_hashes(hashes)
+    runs, ranks = run_offsets(hashes[order]), np.empty_like(order)
+    ranks[order] = owners(runs)
+    return order, runs, ranks
+
+
 def true_runs(mask: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The starts and lengths of the maximal runs of True that stay within one sequence."""
     edge = np.ones(len(mask) + 1, bool)

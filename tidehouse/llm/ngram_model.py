@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from tidehouse.llm import arrays
 from tidehouse.llm.shards import SHARD_BYTES, Census, Columns, Shard, Shards, per_occurrence
 from tidehouse.llm.tasks import store, storing
+from tidehouse.llm.text import Texts
 from tidehouse.session import union_all
 
 MAX_ORDER = 5
@@ -48,7 +49,7 @@ def score_documents(docs: DataFrame, train_on: Column, order: int = 3, shard_byt
         raise ValueError(f"the order must lie between 1 and {MAX_ORDER}")
     marked = docs.select(F.col("doc_id").cast("long"), "text", train_on.eqNullSafe(True).alias("trained_on"))
     with storing(docs.sparkSession) as keep:
-        shards = Shards(marked, keep, shard_bytes)
+        shards = Shards(marked, keep, shard_bytes, prepare=_split_into_words)
         # One order at a time, so that only one order's shuffle is on disk.
         counts = [keep(shards.take(_count_census(length))) for length in range(1, order + 1)]
         tokens, distinct = counts[0].agg(F.sum("sum_of_answers"), F.sum("nonzero_answers")).first()
@@ -81,20 +82,28 @@ def mixture_weights(
     return weights
 
 
+def _split_into_words(rows: pa.RecordBatch) -> pa.RecordBatch:
+    """Replace each text by the hashes of its words, of which the distinct ones are stored once."""
+    words = Texts.of(rows["text"]).lower().split()
+    hashes = pa.ListArray.from_arrays(words.offsets, pa.array(words.hashes).dictionary_encode())
+    return rows.drop_columns("text").append_column("words", hashes)
+
+
 class _Tokens:
     """The tokens of a shard's documents, end to end."""
 
     def __init__(self, shard: Shard) -> None:
-        words = shard.texts.lower().split()
-        self.offsets = arrays.offsets_of(words.counts + 1)
+        words = shard.rows["words"]
+        counts = np.diff(words.offsets).astype(np.int64)
+        self.offsets = arrays.offsets_of(counts + 1)
         self.document = arrays.owners(self.offsets)
         self.trained_on = shard.rows["trained_on"].to_numpy(zero_copy_only=False)[self.document]
         # Start marks stand before each document, so that no n-gram reaches into the one before.
-        firsts = arrays.offsets_of(words.counts + MAX_ORDER)[:-1] + MAX_ORDER - 1
-        self._places = arrays.ranges(firsts, words.counts + 1)
+        firsts = arrays.offsets_of(counts + MAX_ORDER)[:-1] + MAX_ORDER - 1
+        self._places = arrays.ranges(firsts, counts + 1)
         self._padded = np.full(self._places[-1] + 1, _START, np.uint64)
-        self._padded[arrays.ranges(firsts, words.counts)] = words.hashes
-        self._padded[firsts + words.counts] = _END
+        self._padded[arrays.ranges(firsts, counts)] = words.values.dictionary_decode()
+        self._padded[firsts + counts] = _END
 
     def ngrams(self, length: int) -> np.ndarray:
         """The fingerprint of the n-gram that ends at each token."""
@@ -135,9 +144,11 @@ class _Model:
         """The histogram of a shard's training tokens, each judged by the counts of all other documents."""
         tokens, counts = _Tokens(shard), []
         for length in range(1, self.order + 1):
-            ngram = np.unique(tokens.ngrams(length), return_inverse=True)[1]
-            _, local, own = np.unique(tokens.document * len(ngram) + ngram, return_inverse=True, return_counts=True)
-            counts.append((notes[f"count_{length}"][ngram] - own[local]) * tokens.trained_on)
+            order, _, ngram = arrays.group_hashes(tokens.ngrams(length))
+            own = np.diff(arrays.run_offsets(ngram[order], tokens.document[order]))
+            count = notes[f"count_{length}"][ngram]
+            count[order] -= np.repeat(own, own)
+            counts.append(count * tokens.trained_on)
         bucket, estimates = (values[..., tokens.trained_on] for values in self._estimates(tokens, counts))
         key = bucket
         for estimate in estimates[1:]:

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tidehouse.llm.arrays import offsets_of, run_offsets
+from tidehouse.llm.arrays import group_hashes, offsets_of, run_offsets
 from tidehouse.llm.blocks import pack, unpack
 from tidehouse.llm.tasks import Batches, map_groups, map_partitions, text_slices
 from tidehouse.llm.text import Texts
@@ -59,10 +59,7 @@ class Census:
 
     def combine(self, facts: Columns) -> tuple[np.ndarray, Columns, np.ndarray]:
         """The distinct keys in rising order, their combined values, and each fact's place among them."""
-        order = np.argsort(facts["key"])
-        runs = run_offsets(facts["key"][order])
-        places = np.empty_like(order)
-        places[order] = np.repeat(np.arange(len(runs) - 1), np.diff(runs))
+        order, runs, places = group_hashes(facts["key"])
         values = {name: merge.reduceat(facts[name][order], runs[:-1]) for name, merge in self.merge.items()}
         return facts["key"][order[runs[:-1]]], values, places
 
@@ -98,16 +95,26 @@ class Census:
 
 def per_occurrence(answers: np.ndarray, keys: np.ndarray) -> np.ndarray:
     """Hand the answers that a shard received to the keys that it asked about."""
-    return answers[np.unique(keys, return_inverse=True)[1]]
+    return answers[group_hashes(keys)[2]]
 
 
 class Shards:
-    """Documents stored as shards of at most ``shard_bytes`` of text; a longer text is a shard of its own."""
+    """Documents stored as shards of at most ``shard_bytes`` of text; a longer text is a shard of its own.
 
-    def __init__(self, docs: DataFrame, keep: Keep, shard_bytes: int = SHARD_BYTES) -> None:
+    ``prepare`` turns a shard's rows into what is stored, for work that every pass would otherwise repeat.
+    """
+
+    def __init__(
+        self,
+        docs: DataFrame,
+        keep: Keep,
+        shard_bytes: int = SHARD_BYTES,
+        prepare: Callable[[pa.RecordBatch], pa.RecordBatch] = lambda rows: rows,
+    ) -> None:
         def freeze(batches: Batches) -> Batches:
             for rows in text_slices(batches, shard_bytes):
-                yield pa.record_batch({"rows": [_serialize(rows)], "text_bytes": [len(Texts.of(rows["text"]).data)]})
+                size = len(Texts.of(rows["text"]).data)
+                yield pa.record_batch({"rows": [_serialize(prepare(rows))], "text_bytes": [size]})
 
         frozen = map_partitions(docs, freeze, "rows binary, text_bytes long")
         stored = keep(frozen.withColumn("shard", F.monotonically_increasing_id()))
