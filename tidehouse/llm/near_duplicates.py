@@ -76,20 +76,20 @@ class NearDuplicates:
                 .groupBy("digest")
                 .agg(F.min("node").alias("node"), F.min("key.doc_id").alias("first_doc_id"))
             )
-            members = keep(_shared_buckets(sketches.join(sets, "node", "left_semi")))
+            members = keep(_shared_buckets(sketches.join(sets, "node", "left_semi"), keep))
             compared = sketches.join(members, "node", "left_semi").select("key", "node")
             node_texts = keep(texts.join(compared, "key").drop("key").dropDuplicates(["node"]))
 
             to_centres = members.where(self._sizes_allow(F.col("size"), F.col("centre_size")))
             links = keep(self._confirmed(to_centres.select("node", "centre"), node_texts))
             roots = connected_components(links, keep)
-            unsettled = node_texts.join(_unsettled(members, roots), "node")
+            unsettled = node_texts.join(_unsettled(members, roots, keep), "node")
             more_links = self._confirmed(self._prefix_matches(unsettled, keep), node_texts)
             roots = connected_components(links.union(more_links), keep)
 
-            grouped = with_roots(sets, "node", roots)
-            names = grouped.groupBy("node").agg(F.min("first_doc_id").alias("component_id"))
-            named = grouped.join(names, "node").select("digest", "component_id")
+            # In a struct, even a null id is a name.
+            name = F.struct(F.min("first_doc_id").alias("component_id")).alias("name")
+            named = _with_summary(with_roots(sets, "node", roots), "node", name, keep).select("digest", "name.*")
             rows = sketches.select("key.*", F.col("size").alias("n_shingles"), "digest")
             wordless = rows.where("n_shingles = 0").withColumn("component_id", F.col("doc_id"))
             result = union_all([rows.where("n_shingles > 0").join(named, "digest"), wordless]).drop("digest")
@@ -140,7 +140,7 @@ class NearDuplicates:
         prefixes = keep(shards.visit(holders, self._prefixes, schema))
 
         by_group = prefixes.groupBy("shingle", "root").count()
-        majorities = by_group.groupBy("shingle").agg(F.max(F.struct("count", "root"))["root"].alias("majority"))
+        majorities = keep(by_group.groupBy("shingle").agg(F.max_by("root", "count").alias("majority")))
         sided = prefixes.join(majorities, "shingle").withColumn("side", F.col("root") == F.col("majority"))
         smaller = sided.where(self._is_similar(F.col("left_over"), F.col("size"), F.col("size"))).alias("a")
         opponents = F.when(F.col("side"), F.lit([False])).otherwise(F.lit([False, True]))
@@ -175,19 +175,25 @@ def _holders_across_groups(holders: np.ndarray, first_group: np.ndarray, last_gr
     return holders * (first_group != last_group)
 
 
-def _shared_buckets(nodes: DataFrame) -> DataFrame:
+def _with_summary(rows: DataFrame, key: str, summary: Column, keep: Keep) -> DataFrame:
+    """Give each row an aggregate over all rows with its key, and drop those for which that is null.
+
+    The aggregates are stored first, as Spark splits the rows of a hot key only in a join of two plain inputs.
+    """
+    return rows.join(keep(rows.groupBy(key).agg(summary).dropna()), key)
+
+
+def _shared_buckets(nodes: DataFrame, keep: Keep) -> DataFrame:
     """The members of all buckets with several, each with the bucket's ``centre``: the one that collides most."""
     members = nodes.select("node", "size", F.explode("bands").alias("band"))
-    shared = members.join(members.groupBy("band").count().where("count > 1"), "band")
-    ranked = shared.withColumn("collisions", F.sum(F.col("count") - 1).over(Window.partitionBy("node")))
-    centres = ranked.groupBy("band").agg(F.max(F.struct("collisions", "node", "size")).alias("best"))
-    centres = centres.select("band", F.col("best.node").alias("centre"), F.col("best.size").alias("centre_size"))
-    return ranked.join(centres, "band").select("band", "node", "size", "centre", "centre_size")
+    shared = _with_summary(members, "band", F.nullifzero(F.count("*") - 1).alias("others"), keep)
+    ranked = keep(shared.withColumn("collisions", F.sum("others").over(Window.partitionBy("node"))))
+    centred = _with_summary(ranked, "band", F.max(F.struct("collisions", "node", "size")).alias("best"), keep)
+    return centred.selectExpr("band", "node", "size", "best.node AS centre", "best.size AS centre_size")
 
 
-def _unsettled(members: DataFrame, roots: DataFrame) -> DataFrame:
+def _unsettled(members: DataFrame, roots: DataFrame, keep: Keep) -> DataFrame:
     """The nodes, with their ``root``, that share a bucket with a node of another group besides the centre."""
     others = members.where("node != centre").select("band", "node", F.col("node").alias("root"))
-    placed = with_roots(others, "root", roots)
-    divided = placed.groupBy("band").agg((F.min("root") != F.max("root")).alias("divided")).where("divided")
-    return placed.join(divided, "band", "left_semi").select("node", "root").distinct()
+    divided = F.when(F.min("root") != F.max("root"), True).alias("divided")
+    return _with_summary(with_roots(others, "root", roots), "band", divided, keep).select("node", "root").distinct()

@@ -27,8 +27,12 @@ Batches = Iterator[pa.RecordBatch]
 # Text is worked on in slices of this size, so that a task's memory does not depend on Spark's batch size.
 SLICE_BYTES = 2**20
 
-# Once a result is stored, the shuffle files that led to it only take up disk.
-_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_STORE_SETTINGS = {
+    # Once a result is stored, the shuffle files that led to it only take up disk.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A hot key is split even where that takes a further shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+}
 # Rows can hold megabytes, so row groups are kept small and measured from the first row on.
 _PARQUET_OPTIONS = {
     "compression": "zstd",
@@ -56,7 +60,7 @@ def ship_library(spark: SparkSession) -> None:
 def store(rows: DataFrame, home: Folder | None = None) -> DataFrame:
     """Compute rows once and read them back from the shared scratch space."""
     folder = (home or scratch_folder(rows.sparkSession)) / uuid.uuid4().hex
-    with default_settings(rows.sparkSession, _RELEASE_SHUFFLES):
+    with default_settings(rows.sparkSession, _STORE_SETTINGS):
         rows.write.options(**_PARQUET_OPTIONS).parquet(folder.path)
     return folder.read(rows.schema)
 
