@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from tests.llm.corpus import documents, prose, words
 from tidehouse.llm import arrays
 from tidehouse.llm.blocks import pack, unpack
-from tidehouse.llm.shards import Census, Shards
+from tidehouse.llm.shards import Census, Shards, per_occurrence
 from tidehouse.llm.tasks import store, storing
 from tidehouse.llm.text import Texts
 from tidehouse.warehouse.folders import Folder
@@ -42,15 +42,40 @@ def test_words_are_those_between_white_space(texts):
     assert split.counts.tolist() == [len(words(text)) for text in texts]
 
 
-def test_a_hot_key_leaves_the_buckets_of_a_census_even(spark):
-    rows = [(n, "hot " * 100 + prose(n, 200)) for n in range(200)]
+@settings(deadline=None)
+@given(st.lists(st.integers(0, 3) | st.integers(2**63 - 4, 2**63 - 1)))
+def test_hashes_are_ordered_stably_even_if_they_differ_only_in_their_lowest_bits(values):
+    order = arrays.order_of_hashes(np.array(values, np.int64))
+    assert order.tolist() == sorted(range(len(values)), key=values.__getitem__)
 
+
+def word_census():
     def occurrences(shard):
         keys = arrays.low_bits(shard.texts.split().hashes)
         return {"key": keys, "count": np.ones_like(keys)}
 
-    shards = Shards(documents(spark, rows), store, shard_bytes=20_000)
-    answers = shards.take(Census("count", occurrences, {"count": np.add}, lambda count: count, 0.2)).collect()
+    return Census("count", occurrences, {"count": np.add}, lambda count: count, 0.2)
+
+
+def test_answers_are_the_same_through_several_hops(spark, monkeypatch):
+    monkeypatch.setattr("tidehouse.llm.shards.FAN_OUT", 3)
+    rows, census = [(n, "hot " * 100 + prose(n, 200)) for n in range(200)], word_census()
+    shards = Shards(documents(spark, rows), store, shard_bytes=10_000)
+    answers = store(shards.take(census))
+    assert answers.groupBy("shard").count().where("count > 3").isEmpty()
+
+    def counted(shard, notes):
+        split, counts = shard.texts.split(), per_occurrence(notes["count"], census.facts(shard)["key"])
+        return pa.table({"word": split.vocabulary.take(split.ids).cast(pa.string()), "count": counts})
+
+    expected = Counter(word for _, text in rows for word in words(text))
+    assert set(shards.visit(answers, counted, "word string, count long").collect()) == set(expected.items())
+    assert answers.groupBy().sum("nonzero_answers", "sum_of_answers").first() == (len(expected), expected.total())
+
+
+def test_a_hot_key_leaves_the_buckets_of_a_census_even(spark):
+    rows = [(n, "hot " * 100 + prose(n, 200)) for n in range(200)]
+    answers = Shards(documents(spark, rows), store, shard_bytes=20_000).take(word_census()).collect()
     assert sum(row.sum_of_answers for row in answers) == 200 * 300
     assert sum(row.nonzero_answers for row in answers) == len({word for _, text in rows for word in words(text)})
     sizes = sum((Counter({row.bucket: len(row["count"])}) for row in answers), Counter())

@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 
 from tests.helpers import bag
 from tests.llm.corpus import ODD_ROWS, documents, prose
-from tidehouse.llm import bwt, plans
+from tidehouse.llm import bwt, plans, shards, suffix_dedup
 from tidehouse.llm.suffix_dedup import remove_repeats
 
 
@@ -38,19 +38,23 @@ def outcome(cut):
 
 @settings(deadline=None)
 @given(
-    shards=st.lists(st.lists(st.sampled_from([0, 1, 255]), min_size=1, max_size=40), min_size=1, max_size=4),
+    texts=st.lists(st.lists(st.sampled_from([0, 1, 255]), min_size=1, max_size=40), min_size=1, max_size=4),
     depth=st.integers(1, 20),
 )
-def test_merging_gives_the_order_and_common_prefixes_of_sorting(shards, depth):
-    suffixes, common = bwt.merge([bwt.Transform.of(np.array(shard, np.uint8), depth) for shard in shards], depth)
-    prefixes = [(shard * (depth + 1))[start : start + depth] for shard in shards for start in range(len(shard))]
+def test_merging_gives_the_order_and_common_prefixes_of_sorting(texts, depth):
+    suffixes, common = bwt.merge([bwt.Transform.of(np.array(text, np.uint8), depth) for text in texts], depth)
+    prefixes = [(text * (depth + 1))[start : start + depth] for text in texts for start in range(len(text))]
     ordered = [prefixes[suffix] for suffix in suffixes]
     assert sorted(suffixes) == list(range(len(prefixes))) and ordered == sorted(prefixes)
     assert common.tolist() == [0, *(len(os.path.commonprefix(pair)) for pair in zip(ordered, ordered[1:]))]
 
 
-@pytest.mark.parametrize("length, shard_bytes", [(50, 2**20), (50, 3000), (7, 20_000)])
-def test_removed_bytes_are_those_of_windows_in_earlier_documents(spark, length, shard_bytes):
+@pytest.mark.parametrize(
+    "length, shard_bytes, fan_out", [(50, 2**20, 99), (50, 3000, 99), (50, 3000, 3), (7, 20_000, 99)]
+)
+def test_removed_bytes_are_those_of_windows_in_earlier_documents(spark, monkeypatch, length, shard_bytes, fan_out):
+    for module in (shards, suffix_dedup):
+        monkeypatch.setattr(module, "FAN_OUT", fan_out)
     draw, passages = random.Random(1), [prose(-n, 5 * n) for n in range(1, 12)]
     rows = [(n, f"{prose(n, 20)} {passages[3]}{draw.choice(passages)[draw.randrange(9) :]}") for n in range(100, 200)]
     rows += [(n, f"{passages[10]}|" * 3) for n in (7, 3, 3, 250)] + ODD_ROWS

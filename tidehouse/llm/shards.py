@@ -3,13 +3,19 @@
 Exploding a corpus into one row per token, counting and joining back shuffles many times its size. Here the
 documents are stored once as *shards* of bounded size. A shard sends only its distinct keys, sorted and
 delta-coded, to *buckets* that each own a range of keys. A bucket answers in the order it was asked, so the
-answers carry neither keys nor places. However common a key is, it arrives at most once from each shard.
+answers carry neither keys nor places.
+
+No shard or bucket sends to more than ``FAN_OUT`` others. A corpus that needs more buckets passes its keys
+through further *hops*, each of which combines what it received and narrows the ranges. At any size, keys thus
+travel in large blocks, and even the most common key reaches a bucket only about ``FAN_OUT`` times.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -17,15 +23,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tidehouse.llm.arrays import group_hashes, offsets_of, run_offsets
+from tidehouse.llm.arrays import group_hashes, mix, offsets_of, run_offsets
 from tidehouse.llm.blocks import pack, unpack
-from tidehouse.llm.tasks import Batches, map_groups, map_partitions, text_slices
+from tidehouse.llm.tasks import Batches, map_cogroups, map_groups, map_partitions, text_slices
 from tidehouse.llm.text import Texts
 from tidehouse.session import Keep
 
 Columns = dict[str, np.ndarray]
 
 SHARD_BYTES = 2 * 2**20
+FAN_OUT = 4096
+
+_TOTALS = ("nonzero_answers", "sum_of_answers")
 
 
 @dataclass(frozen=True)
@@ -41,6 +50,25 @@ class Shard:
         return Texts.of(self.rows["text"])
 
 
+@dataclass(frozen=True)
+class Hop:
+    """A step at which a range of keys is cut into ``parts`` of a ``width``; ``lanes`` buckets share each part."""
+
+    parts: int
+    width: int
+    lanes: int
+
+    @classmethod
+    def series(cls, buckets: int, key_bits: int) -> list[Hop]:
+        """The fewest hops that end in at least so many buckets, each with a range of its own."""
+        count = math.ceil(math.log(buckets, FAN_OUT))
+        parts, width, hops = math.ceil(buckets ** (1 / count)), 2**key_bits, []
+        for remaining in reversed(range(count)):
+            width = width // parts + 1
+            hops.append(cls(parts, width, parts**remaining))
+        return hops
+
+
 @dataclass(frozen=True)
 class Census:
     """A question about each key of a corpus.
@@ -57,40 +85,55 @@ class Census:
     keys_per_byte: float
     key_bits: int = 63
 
-    def combine(self, facts: Columns) -> tuple[np.ndarray, Columns, np.ndarray]:
+    def ask(self, hop: Hop, shard: Shard) -> pa.Table:
+        """A shard's combined facts, as one row for each bucket that gets some of them."""
+        lane = int(mix(np.array([shard.number]))[0])
+        return self._send(self.facts(shard), hop, shard.number, key_range=0, lane=lane)
+
+    def relay(self, hop: Hop, next_hop: Hop, requests: pa.Table) -> pa.Table:
+        """What a bucket has received, combined and sent on."""
+        bucket = requests["bucket"][0].as_py()
+        return self._send(self._received(requests)[0], next_hop, bucket, *divmod(bucket, hop.lanes))
+
+    def reply(self, requests: pa.Table) -> pa.Table:
+        """The answers of a bucket of the last hop, as one row for each row that asked."""
+        facts, blocks = self._received(requests)
+        _, values, places = self._combine(facts)
+        answers = self.answer(**values)
+        return self._replies(requests, pack(answers[places], blocks), np.count_nonzero(answers), answers.sum())
+
+    def hand_back(self, requests: pa.Table, replies: pa.Table) -> pa.Table:
+        """``reply`` for a bucket that has relayed its requests."""
+        facts, blocks = self._received(requests)
+        answers = per_occurrence(unpack(replies.sort_by("bucket")[self.name])[0], facts["key"])
+        return self._replies(requests, pack(answers, blocks), *(replies[name].to_numpy().sum() for name in _TOTALS))
+
+    def _combine(self, facts: Columns) -> tuple[np.ndarray, Columns, np.ndarray]:
         """The distinct keys in rising order, their combined values, and each fact's place among them."""
         order, runs, places = group_hashes(facts["key"])
         values = {name: merge.reduceat(facts[name][order], runs[:-1]) for name, merge in self.merge.items()}
         return facts["key"][order[runs[:-1]]], values, places
 
-    def ask(self, shard: Shard, keys_per_bucket: int) -> pa.RecordBatch:
-        """A shard's combined facts, as one row for each bucket that owns some of its keys."""
-        keys, values, _ = self.combine(self.facts(shard))
-        buckets, keys = np.divmod(keys, keys_per_bucket)
-        blocks = run_offsets(buckets)
+    def _send(self, facts: Columns, hop: Hop, sender: int, key_range: int, lane: int) -> pa.Table:
+        keys, values, _ = self._combine(facts)
+        part, keys = np.divmod(keys, hop.width)
+        blocks = run_offsets(part)
         steps = np.diff(keys, prepend=0)
         steps[blocks[:-1]] = keys[blocks[:-1]]
-        address = {"shard": np.full(len(blocks) - 1, shard.number), "bucket": buckets[blocks[:-1]]}
+        buckets = (key_range * hop.parts + part[blocks[:-1]]) * hop.lanes + lane % hop.lanes
         packed = {name: pack(column, blocks) for name, column in {"key": steps, **values}.items()}
-        return pa.record_batch(address | packed)
+        return pa.table({"shard": np.full(len(buckets), sender), "bucket": buckets} | packed)
 
-    def reply(self, requests: pa.Table) -> pa.Table:
-        """The answers of one bucket, as one row for each row that asked."""
+    def _received(self, requests: pa.Table) -> tuple[Columns, np.ndarray]:
         steps, blocks = unpack(requests["key"])
         sums = offsets_of(steps)
         keys = sums[1:] - np.repeat(sums[blocks[:-1]], np.diff(blocks))
-        _, values, places = self.combine({"key": keys} | {name: unpack(requests[name])[0] for name in self.merge})
-        answers = self.answer(**values)
+        return {"key": keys} | {name: unpack(requests[name])[0] for name in self.merge}, blocks
+
+    def _replies(self, requests: pa.Table, answers: pa.Array, *totals: int) -> pa.Table:
         is_first = np.arange(len(requests)) == 0
-        return pa.table(
-            {
-                "shard": requests["shard"],
-                "bucket": requests["bucket"],
-                self.name: pack(answers[places], blocks),
-                "nonzero_answers": is_first * np.count_nonzero(answers),
-                "sum_of_answers": is_first * answers.sum(),
-            }
-        )
+        shares = {name: is_first * total for name, total in zip(_TOTALS, totals, strict=True)}
+        return pa.table({"shard": requests["shard"], "bucket": requests["bucket"], self.name: answers} | shares)
 
 
 def per_occurrence(answers: np.ndarray, keys: np.ndarray) -> np.ndarray:
@@ -129,17 +172,22 @@ class Shards:
         """
         # A bucket gets about one key for every two bytes of a shard, so both need about as much memory.
         buckets = 2 + int(self.text_bytes * census.keys_per_byte / (self.shard_bytes / 2))
-        keys_per_bucket = 2**census.key_bits // buckets + 1
+        hops = Hop.series(buckets, census.key_bits)
+        asked = notes_schema("key", *census.merge)
+        answered = ", ".join([notes_schema(census.name), *(f"{name} long" for name in _TOTALS)])
 
         def ask(batches: Batches) -> Batches:
             for batch in batches:
                 for number, rows in zip(batch["shard"], batch["rows"], strict=True):
-                    yield census.ask(_thaw(number, rows), keys_per_bucket)
+                    yield from census.ask(hops[0], _thaw(number, rows)).to_batches()
+
+        def replies(requests: DataFrame, hop: Hop, *later: Hop) -> DataFrame:
+            if not later:
+                return map_groups(requests, "bucket", census.reply, answered)
+            relayed = map_groups(requests, "bucket", partial(census.relay, hop, later[0]), asked)
+            return map_cogroups(requests, "bucket", replies(relayed, *later), "shard", census.hand_back, answered)
 
-        asked = ", ".join(f"{name} binary" for name in ["key", *census.merge])
-        requests = map_partitions(self._stored, ask, f"shard long, bucket long, {asked}")
-        answered = f"shard long, bucket long, {census.name} binary, nonzero_answers long, sum_of_answers long"
-        return map_groups(requests, "bucket", census.reply, answered)
+        return replies(map_partitions(self._stored, ask, asked), *hops)
 
     def visit(
         self, notes: DataFrame, work: Callable[[Shard, Columns], pa.Table], schema: str | StructType
@@ -156,8 +204,12 @@ class Shards:
             shard = _thaw(stored["shard"][0], stored["rows"][0])
             return work(shard, {name: unpack(received[name])[0] for name in names})
 
-        addressed = notes.select("shard", "bucket", *names).groupBy("shard")
-        return self._stored.groupBy("shard").cogroup(addressed).applyInArrow(apply, schema)
+        return map_cogroups(self._stored, "shard", notes.select("shard", "bucket", *names), "shard", apply, schema)
+
+
+def notes_schema(*names: str) -> str:
+    """The columns of rows that pass between a shard and a bucket with some blocks of packed integers."""
+    return ", ".join(["shard long", "bucket long", *(f"{name} binary" for name in names)])
 
 
 def _serialize(rows: pa.RecordBatch) -> bytes:

@@ -14,7 +14,7 @@ the windows are first divided into bounded *merge groups* by their content, whic
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +24,7 @@ from pyspark.sql.types import StructType
 
 from tidehouse.llm import arrays, bwt
 from tidehouse.llm.blocks import pack, unpack
-from tidehouse.llm.shards import SHARD_BYTES, Census, Columns, Shard, Shards, per_occurrence
+from tidehouse.llm.shards import FAN_OUT, SHARD_BYTES, Census, Columns, Shard, Shards, notes_schema, per_occurrence
 from tidehouse.llm.tasks import map_groups, store, storing
 from tidehouse.llm.text import CONTINUATION, Texts
 from tidehouse.session import union_all
@@ -65,19 +65,24 @@ def remove_repeats(
     router = _Router(min_length, shards.text_bytes, shard_bytes)
     with storing(docs.sparkSession) as keep:
         routes = keep(shards.take(router.census()))
-        sent = keep(shards.visit(routes, router.send, _notes(*_PASSAGES, *_REPEATS, *_ECHOES)))
+        sent = keep(shards.visit(routes, router.send, notes_schema(*_PASSAGES, *_REPEATS, *_ECHOES)))
         passages = sent.where(F.col("bucket").isNotNull()).select("shard", "bucket", *_PASSAGES)
-        settled = sent.where(F.col("bucket").isNull()).drop(*_PASSAGES)
-        found = map_groups(passages, "bucket", partial(_find_repeats, min_length), _notes(*_REPEATS))
-        repeats = store(union_all([found, settled]))
+        settled = [sent.where(F.col("bucket").isNull()).drop(*_PASSAGES)]
+        # A passage that is in every shard arrives from each. Where shards are too many for that, crews of them
+        # first settle their copies among themselves.
+        crews = shards.text_bytes // shard_bytes // FAN_OUT
+        while crews > 1:
+            by_crew = passages.withColumn("crew", F.col("bucket") * crews + F.pmod(F.xxhash64("shard"), F.lit(crews)))
+            thin_out = partial(_settle_copies, min_length)
+            thinned = keep(map_groups(by_crew, "crew", thin_out, notes_schema(*_PASSAGES, *_REPEATS)))
+            settled.append(thinned.drop(*_PASSAGES))
+            passages, crews = thinned.drop(*_REPEATS).where(F.length("text") > 0), crews // FAN_OUT
+        found = map_groups(passages, "bucket", partial(_find_repeats, min_length), notes_schema(*_REPEATS))
+        repeats = store(union_all([found, *settled]))
     schema = StructType([*docs.drop("text").schema, *added])
     return shards.visit(repeats, partial(_cut_out, min_length, whole_characters), schema)
 
 
-def _notes(*names: str) -> str:
-    return ", ".join(["shard long", "bucket long", *(f"{name} binary" for name in names)])
-
-
 @dataclass(frozen=True)
 class _Router:
     """Decides which windows go to which merge group.
@@ -109,10 +114,12 @@ class _Router:
     def send(self, shard: Shard, notes: Columns) -> pa.Table:
         """A shard's distinct passages for each merge group, and a note to itself about their other copies."""
         texts = shard.texts
-        place, windows, route = self._passages(texts, notes["route"])
+        place, windows, route = self._routed_runs(texts, notes["route"])
         doc_ids = shard.rows["doc_id"].cast(pa.int64()).fill_null(_LAST_DOC_ID).to_numpy()
         doc_id = doc_ids[np.searchsorted(texts.offsets, place, "right") - 1]
-        original = _first_copies(texts.data, place, windows + self.min_length - 1, doc_id)
+        route = arrays.low_bits(arrays.mix(route))
+        passages = _Passages(self.min_length, texts.data, place, place, windows, doc_id, route % 2**_LANE_BITS)
+        original = passages.originals()
         is_original = original == np.arange(len(place))
         is_repeat = doc_id > doc_id[original]
         # Another copy under the same doc_id is an echo: it shares the fate of the original.
@@ -120,15 +127,11 @@ class _Router:
         settled = (place[is_repeat], windows[is_repeat], place[original[is_echo]], place[is_echo], windows[is_echo])
         note = {name: pack(values, [0, len(values)]) for name, values in zip(_REPEATS + _ECHOES, settled, strict=True)}
 
-        route = arrays.low_bits(arrays.mix(route))
         group = (route >> _LANE_BITS) % (1 + self.corpus_bytes // (2 * self.shard_bytes))
         sent = np.flatnonzero(is_original)[np.argsort(group[is_original])]
-        blocks, lengths = arrays.run_offsets(group[sent]), windows[sent] + self.min_length - 1
-        text = Texts(texts.data[arrays.ranges(place[sent], lengths)], arrays.offsets_of(lengths)[blocks])
-        details = {"place": place, "windows": windows, "doc_id": doc_id, "lane": route % 2**_LANE_BITS}
-        passages = {"bucket": group[sent[blocks[:-1]]], "text": text.to_arrow()}
-        passages |= {name: pack(values[sent], blocks) for name, values in details.items()}
-        rows = pa.concat_tables([pa.table(passages), pa.table(note)], promote_options="default")
+        blocks = arrays.run_offsets(group[sent])
+        packed = {"bucket": group[sent[blocks[:-1]]]} | passages.packed(sent, blocks)
+        rows = pa.concat_tables([pa.table(packed), pa.table(note)], promote_options="default")
         return rows.add_column(0, "shard", pa.array(np.full(len(rows), shard.number)))
 
     def _anchor_runs(self, texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -146,7 +149,7 @@ class _Router:
     def _anchor_facts(self, shard: Shard) -> Columns:
         texts = shard.texts
         place, windows, anchor = self._anchor_runs(texts)
-        order, document = np.argsort(anchor, kind="stable"), np.searchsorted(texts.offsets, place, "right")
+        order, document = arrays.order_of_hashes(anchor), np.searchsorted(texts.offsets, place, "right")
         first_in_document = np.zeros(len(anchor), np.int64)
         first_in_document[order[arrays.run_offsets(anchor[order], document[order])[:-1]]] = 1
         stretch = arrays.mix(arrays.mix(np.array([shard.number])).view(np.int64) + place // _STRETCH_BYTES)
@@ -161,7 +164,7 @@ class _Router:
         cases = [documents < 2, weight > self.shard_bytes, weight > self.shard_bytes // 64]
         return np.select(cases, [_UNSHARED, _BY_WINDOW, _BY_ANCHOR], _FIRST_STRETCH + stretch)
 
-    def _passages(self, texts: Texts, answers: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def _routed_runs(self, texts: Texts, answers: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The runs of windows with the same route: where each starts, how many windows it has, and the route."""
         place, windows, anchor = self._anchor_runs(texts)
         answer = per_occurrence(answers, anchor)
@@ -177,47 +180,85 @@ class _Router:
         return runs[run] + start, length, routes[runs[run]]
 
 
-def _first_copies(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray, doc_ids: np.ndarray) -> np.ndarray:
-    """For each passage, the number of the one with the same bytes and the least ``doc_id``."""
-    text, seen = data.tobytes(), {}
-    order = np.argsort(doc_ids, kind="stable")
-    passages = zip(order.data, starts[order].data, (starts + lengths)[order].data, strict=True)
-    first = np.empty_like(order)
-    first[order] = np.fromiter((seen.setdefault(text[a:b], number) for number, a, b in passages), np.int64, len(order))
-    return first
+@dataclass(frozen=True)
+class _Passages:
+    """Runs of windows: each one's ``start`` in ``data``, and its ``place`` in the shard that it is from."""
+
+    min_length: int
+    data: np.ndarray
+    start: np.ndarray
+    place: np.ndarray
+    windows: np.ndarray
+    doc_id: np.ndarray
+    lane: np.ndarray
+
+    @classmethod
+    def received(cls, min_length: int, group: pa.Table) -> tuple[_Passages, np.ndarray]:
+        """The passages in some rows, and the offsets of the rows among them."""
+        (place, blocks), (windows, _), (doc_id, _), (lane, _) = (unpack(group[name]) for name in _PASSAGES[1:])
+        start = arrays.offsets_of(windows + min_length - 1)[:-1]
+        return cls(min_length, Texts.of(group["text"]).data, start, place, windows, doc_id, lane), blocks
+
+    @cached_property
+    def lengths(self) -> np.ndarray:
+        """The bytes in each passage."""
+        return self.windows + self.min_length - 1
+
+    def texts(self, chosen: np.ndarray) -> Texts:
+        """The bytes of some passages."""
+        lengths = self.lengths[chosen]
+        return Texts(self.data[arrays.ranges(self.start[chosen], lengths)], arrays.offsets_of(lengths))
+
+    def packed(self, chosen: np.ndarray, blocks: np.ndarray) -> dict[str, pa.Array]:
+        """The columns in which some passages travel, with one row for each block of them."""
+        texts = self.texts(chosen)
+        numbers = {name: pack(getattr(self, name)[chosen], blocks) for name in _PASSAGES[1:]}
+        return {"text": Texts(texts.data, texts.offsets[blocks]).to_arrow()} | numbers
+
+    def originals(self) -> np.ndarray:
+        """For each passage, the number of the one with the same bytes and the least ``doc_id``."""
+        text, seen = self.data.tobytes(), {}
+        order = np.argsort(self.doc_id, kind="stable")
+        spans = zip(order.data, self.start[order].data, (self.start + self.lengths)[order].data, strict=True)
+        first = np.empty_like(order)
+        first[order] = np.fromiter((seen.setdefault(text[a:b], number) for number, a, b in spans), np.int64, len(order))
+        return first
+
+
+def _settle_copies(min_length: int, group: pa.Table) -> pa.Table:
+    """Report the passages that equal one with a smaller ``doc_id`` as repeats, and pass the others on."""
+    passages, blocks = _Passages.received(min_length, group)
+    is_copy = passages.doc_id > passages.doc_id[passages.originals()]
+    copies, others = np.flatnonzero(is_copy), np.flatnonzero(~is_copy)
+    repeats = _repeat_notes(group, passages.place[copies], passages.windows[copies], np.searchsorted(copies, blocks))
+    return pa.table(repeats | passages.packed(others, np.searchsorted(others, blocks)))
 
 
 def _find_repeats(min_length: int, group: pa.Table) -> pa.Table:
     """Tell each shard which windows of the passages that it sent also occur under a smaller ``doc_id``."""
-    data = Texts.of(group["text"]).data
-    place, blocks = unpack(group["place"])
-    windows, doc_id, lane = (unpack(group[name])[0] for name in ("windows", "doc_id", "lane"))
-    lengths = windows + min_length - 1
-    starts, window_offsets = arrays.offsets_of(lengths)[:-1], arrays.offsets_of(windows)
-    original = _first_copies(data, starts, lengths, doc_id)
+    passages, blocks = _Passages.received(min_length, group)
+    windows, window_offsets = passages.windows, arrays.offsets_of(passages.windows)
+    original = passages.originals()
     indexed = np.unique(original)
 
-    earliest = np.empty(window_offsets[-1], np.int64)
-    lane_sizes = np.bincount(lane[indexed], lengths[indexed]).astype(np.int64)
+    earliest, lane = np.empty(window_offsets[-1], np.int64), passages.lane[indexed]
+    lane_sizes = np.bincount(lane, passages.lengths[indexed]).astype(np.int64)
     for lanes in arrays.bounded_slices(arrays.offsets_of(lane_sizes), _MERGE_SYMBOLS):
-        part = indexed[(lanes.start <= lane[indexed]) & (lane[indexed] < lanes.stop)]
+        part = indexed[(lanes.start <= lane) & (lane < lanes.stop)]
         if len(part):
-            passages = Texts(data[arrays.ranges(starts[part], lengths[part])], arrays.offsets_of(lengths[part]))
-            holders = _earliest_holders(passages, doc_id[part], min_length)
+            holders = _earliest_holders(passages.texts(part), passages.doc_id[part], min_length)
             earliest[arrays.ranges(window_offsets[part], windows[part])] = holders
 
-    is_repeat = earliest[arrays.ranges(window_offsets[original], windows)] < np.repeat(doc_id, windows)
+    is_repeat = earliest[arrays.ranges(window_offsets[original], windows)] < np.repeat(passages.doc_id, windows)
     run_start, run_length = arrays.true_runs(is_repeat, window_offsets)
     passage = np.searchsorted(window_offsets, run_start, "right") - 1
-    replies = np.searchsorted(passage, blocks)
-    return pa.table(
-        {
-            "shard": group["shard"],
-            "bucket": group["bucket"],
-            "repeat_place": pack(place[passage] + run_start - window_offsets[passage], replies),
-            "repeat_windows": pack(run_length, replies),
-        }
-    )
+    place = passages.place[passage] + run_start - window_offsets[passage]
+    return pa.table(_repeat_notes(group, place, run_length, np.searchsorted(passage, blocks)))
+
+
+def _repeat_notes(group: pa.Table, place: np.ndarray, windows: np.ndarray, blocks: np.ndarray) -> dict[str, pa.Array]:
+    address = {"shard": group["shard"], "bucket": group["bucket"]}
+    return address | {"repeat_place": pack(place, blocks), "repeat_windows": pack(windows, blocks)}
 
 
 def _earliest_holders(passages: Texts, doc_ids: np.ndarray, min_length: int) -> np.ndarray:

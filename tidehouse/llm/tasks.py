@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 import tidehouse
 from tidehouse.llm.arrays import bounded_slices
@@ -100,6 +101,23 @@ def map_groups(rows: DataFrame, key: str, work: Callable[[pa.Table], pa.Table],
     return rows.groupBy(key).applyInArrow(apply, schema)
 
 
+def map_cogroups(
+    rows: DataFrame,
+    key: str,
+    others: DataFrame,
+    other_key: str,
+    work: Callable[[pa.Table, pa.Table], pa.Table],
+    schema: str | StructType,
+) -> DataFrame:
+    """``map_groups`` for the groups with the same key in two sets of rows."""
+    ship_library(rows.sparkSession)
+
+    def apply(group: pa.Table, other_group: pa.Table) -> pa.Table:
+        return work(group, other_group)
+
+    return rows.groupBy(key).cogroup(others.groupBy(other_key)).applyInArrow(apply, schema)
+
+
 def annotate(
     docs: DataFrame, work: Callable[[Texts], pa.RecordBatch], schema: str, text: Column | str = "text"
 ) -> DataFrame:
