@@ -1,6 +1,7 @@
 """Keyed tables against a dictionary, and what a change costs."""
 
 import random
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
@@ -15,16 +16,14 @@ CHANGES = f"id bigint, value int, {DELETED} boolean"
 def test_layers_and_their_folding_never_show_a_mix(spark, new_table, stops):
     table = KeyedTable(new_table(), ["id"], max_layers=2).create(frame(spark, [], CHANGES).schema[:2])
     draw, expected = random.Random(0), {}
-    for number in range(6):
+    for number, steps in enumerate([1, 2, 3, 4, 5, 6, 5, 4]):
         changes = [(key, number, draw.random() < 0.3) for key in draw.sample([None, *range(8)], 4)]
-        before = bag(expected.items())
+        before, write = bag(expected.items()), partial(table.write, frame(spark, changes, CHANGES), f"change-{number}")
         expected |= {key: value for key, value, _ in changes}
         expected = {key: value for key, value in expected.items() if (key, number, True) not in changes}
-
-        def check():
-            assert bag(spark.sql(f"SELECT * FROM {table.table.name}")) in (before, bag(expected.items()))
-
-        stops.at_every_step(lambda: table.write(frame(spark, changes, CHANGES), f"change-{number}"), check)
+        stops.after(steps, write)
+        assert bag(spark.sql(f"SELECT * FROM {table.table.name}")) in (before, bag(expected.items()))
+        write()
         assert bag(table.read()) == bag(expected.items())
     assert len(table.layers.partitions()) <= 3
 
@@ -45,6 +44,16 @@ def test_a_merge_writes_only_the_rows_that_change(spark, new_table, job, written
     assert rows_on_disk(KeyedTable(table, ["id"]).layers) == 5000 + written
 
 
+def test_small_layers_are_folded_without_touching_a_large_base(spark, new_table):
+    table = KeyedTable(new_table(), ["id"], max_layers=2).create(spark.range(0).schema)
+    table.write(spark.range(50_000))
+    base = set(table.read().inputFiles())
+    for key in range(3):
+        table.write(spark.range(key, key + 1).withColumn(DELETED, F.lit(True)))
+    assert base < set(table.read().inputFiles()) and len(table.layers.partitions()) <= 3
+    assert table.read().agg(F.min("id"), F.count("*")).first() == (3, 49_997)
+
+
 def test_a_plain_table_is_not_taken_for_a_keyed_one(spark, new_table):
     with pytest.raises(ValueError, match="plain table"):
         merges.upsert_current(new_table().fill(spark.range(1)), spark.range(1), ["id"], [])

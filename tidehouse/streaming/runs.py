@@ -49,8 +49,9 @@ class Run:
 
         Every job numbers its batches from 0, so it would take the other's for its own and skip them.
         """
-        if _job_names(output) != [self.job_name()]:
-            if any(name.startswith((_JOB, "batch=", "_spark_metadata")) for name in output.children()):
+        if (writers := _job_names(output)) != [self.job_name()]:
+            has_batches = any(name.startswith(("batch=", "_spark_metadata")) for name in output.children())
+            if writers or (has_batches and not (self.checkpoint / "offsets").exists()):
                 raise FileExistsError(f"{output.path} holds the output of a job with another checkpoint")
             output.mark(_JOB + self.job_name())
 

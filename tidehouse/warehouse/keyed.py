@@ -72,11 +72,11 @@ class KeyedTable:
 
     def stage(self, changes: DataFrame, label: str | None = None) -> Version:
         """The first half of ``write``, which the table does not show yet."""
-        number = max((int(layer) + 1 for (layer,) in self.layers.partitions()), default=0)
+        layer = self._next_layer()
         rows = changes if DELETED in changes.columns else changes.withColumn(DELETED, F.lit(False))
-        if not number:
+        if layer == _BASE:
             rows = rows.where(~F.col(DELETED))
-        return self.layers.stage(rows.withColumn(LAYER, F.lit(str(number).zfill(len(_BASE)))), label)
+        return self.layers.stage(rows.withColumn(LAYER, F.lit(layer)), label)
 
     def commit(self, staged: Version) -> None:
         """The second half of ``write``. After a stop it may be called again."""
@@ -86,13 +86,16 @@ class KeyedTable:
             sizes = [self.layers.partition_folder(layer).size() for layer in layers]
             outgrown = [place for place, size in enumerate(sizes) if size <= sum(sizes[place + 1 :])]
             if outgrown:
-                self._fold(layers[outgrown[0] :], f"{staged.label}-fold")
+                self._fold(layers[outgrown[0] :])
 
-    def _fold(self, layers: list[PartitionValues], cause: str) -> None:
-        """Rewrite the newest layers as the oldest of them. Until they are dropped, the others only repeat it."""
-        stored, (oldest,) = self.layers.read_partitions(layers), layers[0]
+    def _fold(self, layers: list[PartitionValues]) -> None:
+        """Replace the newest layers by one, or all by a new base. Until they are dropped, they only repeat it."""
+        stored, target = self.layers.read_partitions(layers), self._next_layer()
         rows = stored.groupBy(*self.keys).agg(F.max_by(F.struct("*"), LAYER).alias("_row")).select("_row.*")
-        if oldest == _BASE:
-            rows = rows.where(~F.col(DELETED))
-        folded = self.layers.stage(rows.withColumn(LAYER, F.lit(oldest)), f"{cause}-{oldest}-{layers[-1][0]}")
-        self.layers.switch(folded, replacing=layers)
+        if layers[0] == (_BASE,):
+            rows, target = rows.where(~F.col(DELETED)), _BASE
+        self.layers.switch(self.layers.stage(rows.withColumn(LAYER, F.lit(target))), replacing=layers)
+
+    def _next_layer(self) -> str:
+        number = max((int(layer) + 1 for (layer,) in self.layers.partitions()), default=0)
+        return str(number).zfill(len(_BASE))

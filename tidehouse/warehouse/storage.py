@@ -120,18 +120,23 @@ Storage = Columnar | DelimitedText
 PARQUET = Columnar()
 
 
+def is_delimited_text(entry: Mapping) -> bool:
+    """Whether what ``DESCRIBE TABLE ... AS JSON`` says about a table makes it ``DelimitedText``."""
+    classes = f"{entry.get('serde_library')} {entry.get('input_format')}"
+    is_hive_text = entry.get("provider") == "hive" and "LazySimpleSerDe" in classes and "TextInputFormat" in classes
+    is_plain = "bucket_columns" not in entry and "escape.delim" not in entry.get("storage_properties", {})
+    return is_plain and (is_hive_text or entry.get("provider") == "text")
+
+
 def storage_of(entry: Mapping) -> Storage:
     """The format of a table, from what ``DESCRIBE TABLE ... AS JSON`` says about it."""
     provider, properties = entry.get("provider"), entry.get("storage_properties", {})
-    declared = f"{provider} {entry.get('serde_library')} {entry.get('input_format')}".lower()
-    if "bucket_columns" not in entry:
-        for file_format in COLUMNAR_FORMATS:
-            if file_format in declared:
-                return Columnar(file_format, hive=provider == "hive")
-        is_hive_text = provider == "hive" and "lazysimpleserde" in declared and "textinputformat" in declared
-        if (is_hive_text and "escape.delim" not in properties) or provider == "text":
-            separator = properties.get("field.delim", HIVE_SEPARATOR)
-            return DelimitedText(separator, properties.get("serialization.null.format", NULL_MARKER))
+    if is_delimited_text(entry):
+        separator = properties.get("field.delim", HIVE_SEPARATOR)
+        return DelimitedText(separator, properties.get("serialization.null.format", NULL_MARKER))
+    for file_format in COLUMNAR_FORMATS:
+        if file_format in f"{provider} {entry.get('serde_library')}".lower() and "bucket_columns" not in entry:
+            return Columnar(file_format, hive=provider == "hive")
     raise ValueError(f"{entry['table_name']} must be stored as Parquet, ORC or plain Hive text, without buckets")
 
 

@@ -27,7 +27,7 @@ from tidehouse.functions.logic import all_of
 from tidehouse.session import union_all
 from tidehouse.warehouse.folders import Folder, Generations, materialize, without_wildcards
 from tidehouse.warehouse.sql_text import literal, partition_clause, table_name
-from tidehouse.warehouse.storage import LINES_TABLE, PARQUET, DelimitedText, Storage, storage_of
+from tidehouse.warehouse.storage import LINES_TABLE, PARQUET, Storage, is_delimited_text, storage_of
 
 VERSIONS = "_versions"
 # Rows that join an existing partition are put into files of about this size.
@@ -221,7 +221,7 @@ class Table:
     def fill(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> Table:
         """Insert rows as new files, creating the table if it is absent. There is no key check."""
         self.create(rows.schema, partition_by).require_schema(rows.schema)
-        if isinstance(self.storage, DelimitedText):
+        if is_delimited_text(self._definition()):
             self.append(rows)
         else:
             rows.select(*self.schema.names).write.insertInto(self.name)
@@ -244,7 +244,16 @@ class Table:
 
     def overwrite_named_partitions(self, rows: DataFrame) -> None:
         """Replace or create the partitions that the rows name, and leave the others alone."""
-        self.switch(self.stage(rows))
+        if is_delimited_text(self._definition()):
+            self.switch(self.stage(rows))
+            return
+        self.require_schema(rows.schema)
+        self.finish_appends()
+        self.spark.sql(
+            "INSERT OVERWRITE IDENTIFIER(:name) WITH ('partitionOverwriteMode' = 'dynamic') SELECT * FROM {rows}",
+            {"name": self.name},
+            rows=rows.select(*self.schema.names),
+        )
 
     def overwrite_partition(self, rows: DataFrame, partition: Mapping[str, str]) -> None:
         """Atomically replace one partition; ``rows`` may be a query on this same table."""
@@ -338,7 +347,7 @@ class Table:
             folder = staged.pop(tuple(values))
             for name in folder.data_files():
                 (folder / name).rename(Folder(self.spark, target) / name)
-            self.refresh()
+        self.refresh()
         if staged:
             self._switch_partitions(version, staged, set())
         pending.rename(version.folder / _SWITCHED)
