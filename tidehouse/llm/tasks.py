@@ -33,6 +33,8 @@ _STORE_SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     # A hot key is split even where that takes a further shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A batch is held by both the executor and its worker, and is sliced anyway.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(8 * 2**20),
 }
 # Rows can hold megabytes, so row groups are kept small and measured from the first row on.
 _PARQUET_OPTIONS = {
@@ -42,6 +44,7 @@ _PARQUET_OPTIONS = {
     "parquet.page.size.row.check.min": "1",
 }
 _supplied_contexts: weakref.WeakSet[SparkContext] = weakref.WeakSet()
+_worker_states: dict[uuid.UUID, dict] = {}
 
 
 def ship_library(spark: SparkSession) -> None:
@@ -80,10 +83,28 @@ def text_slices(batches: Batches, limit: int = SLICE_BYTES) -> Batches:
             yield batch[rows]
 
 
+def worker_state() -> dict:
+    """What a worker keeps from one task of a step to the next. It is dropped when the worker turns to another step."""
+    return next(iter(_worker_states.values()))
+
+
+def _as_step[Result](spark: SparkSession, work: Callable[..., Result]) -> Callable[..., Result]:
+    """Make a function ready for the workers, which first give back the memory of their last step."""
+    ship_library(spark)
+    return partial(_run_step, uuid.uuid4(), work)
+
+
+def _run_step[Result](step: uuid.UUID, work: Callable[..., Result], *arguments: object) -> Result:
+    if step not in _worker_states:
+        _worker_states.clear()
+        _worker_states[step] = {}
+        pa.default_memory_pool().release_unused()
+    return work(*arguments)
+
+
 def map_partitions(rows: DataFrame, work: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """Pass the batches of each partition through a function."""
-    ship_library(rows.sparkSession)
-    return rows.mapInArrow(work, schema)
+    return rows.mapInArrow(_as_step(rows.sparkSession, work), schema)
 
 
 def map_texts(rows: DataFrame, work: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str) -> DataFrame:
@@ -93,10 +114,10 @@ def map_texts(rows: DataFrame, work: Callable[[pa.RecordBatch], pa.RecordBatch],
 
 def map_groups(rows: DataFrame, key: str, work: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
     """Pass each group through a function. The caller chooses a key whose groups are bounded."""
-    ship_library(rows.sparkSession)
+    step = _as_step(rows.sparkSession, work)
 
     def apply(group: pa.Table) -> pa.Table:
-        return work(group)
+        return step(group)
 
     return rows.groupBy(key).applyInArrow(apply, schema)
 
@@ -110,10 +131,10 @@ def map_cogroups(
     schema: str | StructType,
 ) -> DataFrame:
     """``map_groups`` for the groups with the same key in two sets of rows."""
-    ship_library(rows.sparkSession)
+    step = _as_step(rows.sparkSession, work)
 
     def apply(group: pa.Table, other_group: pa.Table) -> pa.Table:
-        return work(group, other_group)
+        return step(group, other_group)
 
     return rows.groupBy(key).cogroup(others.groupBy(other_key)).applyInArrow(apply, schema)
 
@@ -122,12 +143,12 @@ def annotate(
     docs: DataFrame, work: Callable[[Texts], pa.RecordBatch], schema: str, text: Column | str = "text"
 ) -> DataFrame:
     """Add the columns that a function computes from the texts, replacing columns of the same names."""
-    ship_library(docs.sparkSession)
+    step = _as_step(docs.sparkSession, work)
 
     @F.arrow_udf(schema)
     def annotations(texts: pa.Array) -> pa.Array:
         slices = text_slices(iter([pa.record_batch({"text": texts})]))
-        return pa.concat_arrays([work(Texts.of(rows["text"])).to_struct_array() for rows in slices])
+        return pa.concat_arrays([step(Texts.of(rows["text"])).to_struct_array() for rows in slices])
 
     added = annotations(text)
     return docs.withColumns({name: added[name] for name in annotations.returnType.names})

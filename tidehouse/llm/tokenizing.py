@@ -5,7 +5,6 @@ from __future__ import annotations
 import json
 import os
 import string
-from functools import lru_cache
 from itertools import chain
 from pathlib import Path
 
@@ -17,7 +16,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tidehouse.llm import arrays
-from tidehouse.llm.tasks import Batches, map_partitions, text_slices
+from tidehouse.llm.tasks import Batches, map_partitions, text_slices, worker_state
 from tidehouse.llm.text import Texts, byte_class
 
 # A tokenizer that splits with this pattern drops white space and never joins a letter to the punctuation after it.
@@ -115,12 +114,14 @@ class Encoder:
         return pa.chunked_array(parts, self._word_ids.type).combine_chunks()
 
 
-@lru_cache(maxsize=1)
 def _worker_encoder(definition: str) -> Encoder:
-    """One encoder for all tasks of a worker: its words stay useful, and a tokenizer's own cache is never freed."""
-    # Spark already runs a task on every core, and each further thread would fill a cache of its own.
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    return Encoder(definition)
+    """One encoder for all of a worker's tasks: its words stay useful, and a tokenizer's own cache is never freed."""
+    state = worker_state()
+    if "encoder" not in state:
+        # Spark already runs a task on every core, and each further thread would fill a cache of its own.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        state["encoder"] = Encoder(definition)
+    return state["encoder"]
 
 
 def _treats_words_alone(definition: dict) -> bool:
