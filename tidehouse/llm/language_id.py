@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tidehouse.llm import arrays
 from tidehouse.llm.byte_cnn import PADDING, REACH, Adam, ByteCNN
+from tidehouse.llm.sampling import draw, is_shortlisted
 from tidehouse.llm.tasks import annotate, store
 from tidehouse.llm.text import Texts
 from tidehouse.operators.skew import Lookup
@@ -19,7 +20,6 @@ from tidehouse.operators.skew import Lookup
 UNDETERMINED = "und"
 WINDOW_BYTES = 128
 
-_DRAWS = 2**62
 _TRAINING_WINDOWS = 64
 _LEARNING_RATE = 0.02
 
@@ -47,11 +47,10 @@ class LanguageIdentifier:
         of ``excerpt_characters`` from anywhere in each. It is drawn by hash, so the same rows give the same model
         however they are partitioned. Each training step sees all languages equally often.
         """
-        draw = F.pmod(F.xxhash64("doc_id", "text", F.lit(seed)), F.lit(_DRAWS))
-        labelled = examples.where(F.col("lang").isNotNull()).select("lang", "text", draw.alias("draw"))
-        # Only about twice a language's share is ranked, however large the language is.
+        lot = draw("doc_id", "text", F.lit(seed))
+        labelled = examples.where(F.col("lang").isNotNull()).select("lang", "text", lot.alias("draw"))
         sized = Lookup(store(labelled.groupBy("lang").count()), "lang").attach(labelled, spread_by=["draw"])
-        drawn = sized.where((F.col("draw") / _DRAWS * F.col("count") < 2 * per_language) & _has_letter())
+        drawn = sized.where(is_shortlisted(F.col("draw"), F.col("count"), per_language) & _has_letter())
         start = F.col("draw") % F.greatest(F.length("text") - excerpt_characters + 1, F.lit(1)) + 1
         excerpts = drawn.withColumn("text", F.substring("text", start.cast("int"), excerpt_characters))
         ranked = excerpts.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy("draw")))

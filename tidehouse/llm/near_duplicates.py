@@ -61,7 +61,7 @@ class NearDuplicates:
     def remove(self, docs: DataFrame) -> DataFrame:
         """The documents that are ``kept``, with all their columns. Of repeated rows one stays."""
         kept = self._grouped(docs).where("kept").groupBy(F.struct("doc_id", "text_hash").alias("key")).count()
-        rows = docs.select(_row_key().alias("key"), F.struct("*").alias("row")).join(kept, "key")
+        rows = docs.select(_row_key().alias("key"), F.struct("*").alias("row")).join(store(kept), "key")
         # Repeated rows are thinned out apart from the join, which Spark is then free to split where they pile up.
         repeated = rows.where("count > 1").groupBy("key.doc_id", "key.text_hash").agg(F.first("row").alias("row"))
         return rows.where("count = 1").select("row.*").union(repeated.select("row.*"))

@@ -30,6 +30,7 @@ from pyspark.sql.types import StructType
 
 from tidehouse.llm.tasks import SLICE_BYTES, Batches, map_partitions, store, storing
 from tidehouse.llm.warc_records import FramingError, format_record, http_payload, http_response, parse_records
+from tidehouse.operators.skew import Lookup
 from tidehouse.warehouse.folders import Folder
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -117,8 +118,8 @@ class WarcWriter:
             return format_record({"WARC-Type": kind, "WARC-Record-ID": f"<{record_id.urn}>", **common, **fields}, block)
 
         if payload is None:
-            reference = {"WARC-Profile": _REVISIT_PROFILE, "WARC-Refers-To": f"<{response_id.urn}>"}
-            yield record("revisit", uuid.uuid4(), page | reference, b"")
+            pointer = {"WARC-Profile": _REVISIT_PROFILE, "WARC-Refers-To": f"<{response_id.urn}>"}
+            yield record("revisit", uuid.uuid4(), page | pointer, b"")
             return
         if len(payload) < self.min_revisit_bytes:
             response_id = uuid.uuid4()
@@ -163,7 +164,9 @@ def capture_index(records: DataFrame) -> DataFrame:
     is_revisit = F.col("record_type").eqNullSafe("revisit")
     originals = index.where(~is_revisit).groupBy(F.col("record_id").alias("refers_to"))
     originals = originals.agg(F.max("page_id").alias("refers_to_page"), F.max("payload_bytes").alias("payload_bytes"))
-    revisits = index.where(is_revisit).drop("payload_bytes").join(originals, "refers_to", "left")
+    revisits = index.where(is_revisit).drop("payload_bytes")
+    revisited = store(originals.join(revisits.select("refers_to").distinct(), "refers_to"))
+    revisits = Lookup(revisited, "refers_to").attach(revisits, spread_by=["record_id"])
     return index.where(~is_revisit).unionByName(revisits, allowMissingColumns=True)
 
 
