@@ -54,17 +54,22 @@ def test_seed_a_database_and_load_it(spark, tidehouse, new_table, tmp_path, caps
     assert "new_rows" in capsys.readouterr().out
 
 
-def test_loads_and_reports_on_a_file_source(spark, tidehouse, new_table, tmp_path, capsys):
+@pytest.mark.parametrize("file_format, suffix", [("parquet", ".parquet"), ("text", ".txt")])
+def test_loads_and_reports_on_a_file_source(spark, tidehouse, new_table, tmp_path, capsys, file_format, suffix):
     target, config = new_table(), tmp_path / "feeds.toml"
     rows = [(day, f"202411{day}") for day in range(13, 19)]
     frame(spark, rows, "id bigint, modified_time string").write.parquet(f"{tmp_path}/source")
-    config.write_text(f'[[feeds]]\nsource = "orders"\ntarget = "{target.name}"\npath = "{tmp_path}/source"\n')
+    config.write_text(
+        f'[[feeds]]\nsource = "orders"\ntarget = "{target.name}"\n'
+        f'path = "{tmp_path}/source"\nformat = "{file_format}"\n'
+    )
     for command in [
         f"backfill {config} --first-day 20241113 --last-day 20241114",
         f"catch-up {config} --first-day 20241115 --last-day 20241115",
         f"remove-repeats {target.name}",
         f"reload-days {config} --first-day 20241117 --last-day 20241117",
         f"validated-load {config} --run-date 2024-11-19",
+        f"rollback {config} --last-good-day 20241117",
         f"lookback-load {config} --run-date 2024-11-19",
         f"compact {target.name}",
         f"status {config} --run-date 2024-11-19",
@@ -75,6 +80,7 @@ def test_loads_and_reports_on_a_file_source(spark, tidehouse, new_table, tmp_pat
     ]:
         tidehouse(command)
     assert bag(target.read().drop("etl_date")) == bag(rows)
+    assert all(file.endswith(suffix) for file in target.read().inputFiles())
     printed = capsys.readouterr().out
     assert all(text in printed for text in ("first_missing", "surplus_rows", "etl_date=20241117", "is_partition"))
 

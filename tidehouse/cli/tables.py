@@ -14,7 +14,7 @@ from tidehouse.plans.catalogue import all_plans
 from tidehouse.plans.workspace import rehearsal
 from tidehouse.sources.text_files import load_delimited, load_new_files
 from tidehouse.warehouse import catalog, upkeep
-from tidehouse.warehouse.storage import COLUMNAR_FORMATS, Columnar, DelimitedText
+from tidehouse.warehouse.storage import FORMAT_NAMES, storage_named
 from tidehouse.warehouse.table import Table
 
 
@@ -28,8 +28,7 @@ def create_table(spark: SparkSession, args: Namespace) -> None:
     schema = StructType.fromDDL(args.columns)
     for name in args.partition_by:
         schema.add(name, "string")
-    storage = DelimitedText(args.separator) if args.format == "text" else Columnar(args.format, args.hive_format)
-    Table(spark, args.table).create(schema, args.partition_by, storage)
+    Table(spark, args.table).create(schema, args.partition_by, storage_named(args.format, args.separator))
 
 
 def load_text(spark: SparkSession, args: Namespace) -> None:
@@ -103,8 +102,7 @@ def add_commands(commands: Commands) -> None:
     declaring.add_argument("table")
     declaring.add_argument("columns", help='such as "id bigint, name string"')
     declaring.add_argument("--partition-by", nargs="+", default=[], metavar="COLUMN")
-    declaring.add_argument("--format", choices=(*COLUMNAR_FORMATS, "text"), default="parquet")
-    declaring.add_argument("--hive-format", action="store_true", help="declare Parquet or ORC as Hive itself does")
+    declaring.add_argument("--format", choices=FORMAT_NAMES, default="parquet")
     for parser in (loading, declaring):
         parser.add_argument("--separator", default="\t", help="default: tab")
     copying.add_argument("--from-partition", type=_partition, required=True)

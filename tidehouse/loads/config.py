@@ -12,6 +12,7 @@ from pyspark.sql import SparkSession
 
 from tidehouse.loads.incremental import Feed
 from tidehouse.sources.jdbc import Database, DatabaseTable
+from tidehouse.warehouse.storage import storage_named
 from tidehouse.warehouse.table import Table
 
 
@@ -45,6 +46,8 @@ class FeedConfig:
     day_columns: Sequence[str] = ("modified_time",)
     split_by: str | None = None
     path: str | None = None
+    format: str = "parquet"
+    separator: str = "\t"
 
 
 @dataclass(frozen=True)
@@ -75,7 +78,7 @@ class LoadConfig:
         return [self._feed(spark, entry) for entry in self.entries]
 
     def _feed(self, spark: SparkSession, entry: FeedConfig) -> Feed:
-        target = Table(spark, entry.target)
-        if entry.path:
-            return Feed(entry.source, spark.read.parquet(entry.path), target, entry.day_columns)
-        return Feed.of(DatabaseTable(self.connect(spark), entry.source, entry.split_by), target, entry.day_columns)
+        origin = None if entry.path else DatabaseTable(self.connect(spark), entry.source, entry.split_by)
+        source = origin.read() if origin else spark.read.parquet(entry.path)
+        storage = storage_named(entry.format, entry.separator)
+        return Feed(entry.source, source, Table(spark, entry.target), entry.day_columns, origin, storage)

@@ -18,6 +18,7 @@ from tidehouse.loads.rules import LatestDayAbove, NumberAbove, ValidDayAbove, Wa
 from tidehouse.operators.changes import missing_rows
 from tidehouse.session import caching, in_parallel
 from tidehouse.sources.jdbc import DatabaseTable
+from tidehouse.warehouse.storage import PARQUET, Storage
 from tidehouse.warehouse.table import Table, Version, new_label
 
 log = logging.getLogger(__name__)
@@ -30,6 +31,7 @@ class Feed:
     """A source, the warehouse table that it feeds, and the columns that say when a row changed.
 
     A feed that knows the database table behind its source, its ``origin``, can leave more work to the database.
+    A target that does not exist is created in the format ``storage``.
     """
 
     name: str
@@ -37,6 +39,7 @@ class Feed:
     target: Table
     day_columns: Sequence[str] = ("modified_time",)
     origin: DatabaseTable | None = None
+    storage: Storage = PARQUET
 
     @classmethod
     def of(cls, origin: DatabaseTable, target: Table, day_columns: Sequence[str] = ("modified_time",)) -> Feed:
@@ -49,7 +52,7 @@ class Feed:
         An append that was stopped is finished, since its first files may already have moved the watermark.
         """
         schema = StructType([*self.source.schema, StructField(ETL_DATE, StringType())])
-        self.target.create(schema, [ETL_DATE]).require_schema(schema)
+        self.target.create(schema, [ETL_DATE], self.storage).require_schema(schema)
         self.target.finish_appends()
 
     def new_rows(self, rule: WatermarkRule, watermark: str | None) -> DataFrame:
@@ -93,7 +96,7 @@ def initial_load(feed: Feed, cutoff: str) -> None:
     """
     source = feed.origin.read_in_ranges() if feed.origin else feed.source
     older = all_of(days.before(F.col(name), cutoff) for name in feed.day_columns)
-    feed.target.recreate(source.where(older).withColumn(ETL_DATE, F.lit(cutoff)), [ETL_DATE])
+    feed.target.recreate(source.where(older).withColumn(ETL_DATE, F.lit(cutoff)), [ETL_DATE], feed.storage)
     log.info("%s: replaced with the rows before %s", feed.target.name, cutoff)
 
 

@@ -16,6 +16,7 @@ from tidehouse.warehouse.folders import Folder
 from tidehouse.warehouse.sql_text import column_list, literal, quoted, table_name
 
 COLUMNAR_FORMATS = ("parquet", "orc")
+FORMAT_NAMES = (*COLUMNAR_FORMATS, "hive-parquet", "hive-orc", "text")
 # The field separator of a Hive text table that declares none.
 HIVE_SEPARATOR = "\x01"
 # The property by which a view of delimited text names the table that holds its lines.
@@ -120,6 +121,13 @@ Storage = Columnar | DelimitedText
 PARQUET = Columnar()
 
 
+def storage_named(name: str, separator: str = "\t") -> Storage:
+    """One of ``FORMAT_NAMES``."""
+    if name not in FORMAT_NAMES:
+        raise ValueError(f"the format must be one of {FORMAT_NAMES}, not {name}")
+    return DelimitedText(separator) if name == "text" else Columnar(name.removeprefix("hive-"), name.startswith("hive"))
+
+
 def is_delimited_text(entry: Mapping) -> bool:
     """Whether what ``DESCRIBE TABLE ... AS JSON`` says about a table makes it ``DelimitedText``."""
     classes = f"{entry.get('serde_library')} {entry.get('input_format')}"

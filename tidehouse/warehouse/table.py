@@ -199,13 +199,13 @@ class Table:
         storage.declare(self.spark, self.name, schema, partition_by)
         return self
 
-    def recreate(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> Table:
+    def recreate(self, rows: DataFrame, partition_by: Sequence[str] = (), storage: Storage = PARQUET) -> Table:
         """Replace the table's columns and content with ``rows``; no earlier partition survives.
 
-        The table keeps its format, and stays as it is until all the rows have been computed.
+        A table that exists keeps its format, and stays as it is until all the rows have been computed.
         """
         if not self.exists():
-            rows.write.saveAsTable(self.name, "parquet", "error", list(partition_by))
+            self.create(rows.schema, partition_by, storage).fill(rows, partition_by)
         elif (_column_types(rows.schema), list(partition_by)) == (_column_types(self.schema), self.partition_columns):
             version = self.stage(rows)
             self.forget_runs()
