@@ -9,6 +9,7 @@ import zipfile
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from functools import partial
+from importlib.util import find_spec
 from pathlib import Path
 
 import pyarrow as pa
@@ -49,18 +50,23 @@ _worker_states: dict[uuid.UUID, dict] = {}
 
 def ship_library(spark: SparkSession) -> None:
     """Let the executors import this library even if only the submitting machine has its source."""
-    package = Path(tidehouse.__file__).parent
-    if spark.sparkContext in _supplied_contexts or not package.is_dir():
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        for module in package.rglob("*.py"):
-            archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-    shipped = scratch_folder(spark).write_file(f"tidehouse-{uuid.uuid4().hex}.zip", content.getvalue())
-    spark.sparkContext.addPyFile(shipped.uri())
+    if spark.sparkContext not in _supplied_contexts and not _workers_have_library(spark):
+        package, content = Path(tidehouse.__file__).parent, io.BytesIO()
+        with zipfile.ZipFile(content, "w") as archive:
+            for module in package.rglob("*.py"):
+                archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
+        shipped = scratch_folder(spark).write_file(f"tidehouse-{uuid.uuid4().hex}.zip", content.getvalue())
+        spark.sparkContext.addPyFile(shipped.uri())
     _supplied_contexts.add(spark.sparkContext)
 
 
+def _workers_have_library(spark: SparkSession) -> bool:
+    def look(batches: Batches) -> Batches:
+        return (pa.record_batch({"found": [find_spec("tidehouse") is not None]}) for _ in batches)
+
+    return spark.range(1, numPartitions=1).mapInArrow(look, "found boolean").collect()[0].found
+
+
 def store(rows: DataFrame, home: Folder | None = None) -> DataFrame:
     """Compute rows once and read them back from the shared scratch space."""
     folder = (home or scratch_folder(rows.sparkSession)) / uuid.uuid4().hex
