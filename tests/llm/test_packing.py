@@ -62,6 +62,15 @@ def test_the_encoder_gives_the_ids_of_the_tokenizer(encoders, texts):
     assert found == [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
 
 
+def test_words_beyond_what_an_encoder_can_remember_are_still_encoded(monkeypatch):
+    monkeypatch.setattr("tidehouse.llm.tokenizing._REMEMBERED_BYTES", 2000)
+    definition = tokenizer_file().read_text()
+    encoder, tokenizer = Encoder(definition), Tokenizer.from_str(definition)
+    for text in (prose(n, 50, vocabulary=300) for n in range(20)):
+        ids, _ = encoder.encode(Texts.of(pa.array([text])))
+        assert ids.tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_an_item_goes_into_the_tightest_bin():
     assert best_fit([5, 7, 3, 4, 2], 10) == ([0, 1, 1, 0, 4], [0, 0, 7, 5, 0])
 

@@ -37,6 +37,7 @@ _ECHOES = ("echo_source", "echo_place", "echo_windows")
 # What the census says about an anchor; greater answers name the stretch of text whose route it takes.
 _UNSHARED, _BY_ANCHOR, _BY_WINDOW, _FIRST_STRETCH = range(4)
 _STRETCH_BYTES = 1024
+_HASHED_WINDOWS = 2**15
 _PASSAGE_WINDOWS = 4096
 _TRANSFORM_SYMBOLS = 2**15 - 1
 # A merge group is worked off in lanes of routes, as many at a time as fit the processor's cache.
@@ -136,9 +137,12 @@ class _Router:
 
     def _anchor_runs(self, texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The runs of windows with the same anchor: where each starts, how many windows it has, and the anchor."""
-        hashes = arrays.window_hashes(texts.data, self._anchor_length)
-        least = arrays.window_minima(hashes, self.min_length - self._anchor_length + 1)
-        anchors = arrays.low_bits(least, self._key_bits)
+        anchors = np.empty(max(len(texts.data) - self.min_length + 1, 0), np.int64)
+        for start in range(0, len(anchors), _HASHED_WINDOWS):
+            data = texts.data[start : start + _HASHED_WINDOWS + self.min_length - 1]
+            hashes = arrays.window_hashes(data, self._anchor_length)
+            least = arrays.window_minima(hashes, self.min_length - self._anchor_length + 1)
+            anchors[start : start + _HASHED_WINDOWS] = arrays.low_bits(least, self._key_bits)
         tails = np.minimum(texts.lengths, self.min_length - 1)
         crossing = arrays.ranges(texts.offsets[1:] - tails, tails)
         anchors[crossing[crossing < len(anchors)]] = -1

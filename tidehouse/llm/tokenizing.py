@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import os
 import string
+from array import array
 from itertools import chain
 from pathlib import Path
 
@@ -31,9 +32,9 @@ _LOCAL_NORMALIZERS = (
 _CLOSING_MARKS = ".,;:!?"
 _IS_LETTER, _IS_CLOSING_MARK = byte_class(string.ascii_letters), byte_class(_CLOSING_MARKS)
 
-_SLICE_BYTES = 4 * 2**20
-_ENCODE_BYTES = 2**16
-_REMEMBERED_BYTES = 32 * 2**20
+_SLICE_BYTES = 2 * 2**20
+_ENCODE_BYTES = 2**13
+_REMEMBERED_BYTES = 24 * 2**20
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str | Path, max_tokens: int, end_id: int) -> DataFrame:
@@ -78,8 +79,9 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._by_word = _treats_words_alone(json.loads(definition))
-        self._words = pa.array([], pa.binary())
-        self._word_ids = pa.array([], pa.list_(pa.uint32()))
+        self._words: list[pa.Array] = []
+        # These grow in place, so the remembered ids are never held twice.
+        self._ids, self._offsets = array("I"), array("i", [0])
 
     def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and the offsets of the texts among them."""
@@ -93,15 +95,22 @@ class Encoder:
 
     def _look_up(self, words: pa.Array) -> pa.ListArray:
         # Hashing the few words at hand and probing with the many remembered ones keeps the hash table small.
-        found = pc.index_in(self._words, value_set=words)
+        known = pa.chunked_array(self._words, pa.binary())
+        found = pc.index_in(known, value_set=words).combine_chunks()
         places = np.full(len(words), -1)
         places[found.drop_null().to_numpy()] = pc.indices_nonzero(found.is_valid()).to_numpy()
         new_words = words.filter(places < 0)
-        places[places < 0] = len(self._words) + np.arange(len(new_words))
-        word_ids = pa.concat_arrays([self._word_ids, self._encode_each(new_words)])
-        if self._words.nbytes + self._word_ids.nbytes < _REMEMBERED_BYTES:
-            self._words, self._word_ids = pa.concat_arrays([self._words, new_words]), word_ids
-        return word_ids.take(places)
+        places[places < 0] = len(known) + np.arange(len(new_words))
+
+        new, known_ids = self._encode_each(new_words), len(self._ids)
+        self._offsets.frombytes((new.offsets.to_numpy()[1:] + known_ids).tobytes())
+        self._ids.frombytes(new.values.to_numpy().tobytes())
+        result = pa.ListArray.from_arrays(np.asarray(self._offsets), np.asarray(self._ids)).take(places)
+        if len(new_words) and known.nbytes + self._ids.itemsize * known_ids < _REMEMBERED_BYTES:
+            self._words.append(new_words)
+        else:
+            del self._ids[known_ids:], self._offsets[len(known) + 1 :]
+        return result
 
     def _encode_each(self, texts: pa.Array) -> pa.ListArray:
         parts = []
@@ -111,7 +120,7 @@ class Encoder:
             offsets = arrays.offsets_of(np.fromiter(map(len, encodings), np.int64))
             ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), np.uint32, offsets[-1])
             parts.append(pa.ListArray.from_arrays(offsets, ids))
-        return pa.chunked_array(parts, self._word_ids.type).combine_chunks()
+        return pa.chunked_array(parts, pa.list_(pa.uint32())).combine_chunks()
 
 
 def _worker_encoder(definition: str) -> Encoder:
