@@ -29,8 +29,9 @@ class SessionWindows(Summary):
     one's plus the gap) and the aggregates.
 
     Spark's ``session_window`` alone sorts all events of a key in one task. Here the events are first
-    aggregated in tumbling cells as wide as the gap, which no session border can cut. However many
-    events a key has, it then has at most one row for each gap's length of time.
+    aggregated in tumbling cells as wide as the gap, which no session border can cut. The cells are
+    joined within each period, and at last the few fragments that lie near its edges, at most three
+    per key and period, are joined across periods.
     """
 
     time: str
@@ -47,26 +48,36 @@ class SessionWindows(Summary):
             (F.max(self.time) + self.gap).alias("session_end"),
             *over_events(self.aggregates),
         )
-        return self.merge(cells)
+        fragments = self._join(self._with_period(cells), [*self.keys, PERIOD])
+        # A cell of the period before can hold events up to one gap into this one.
+        reach_back = F.col("session_start") - 2 * self.gap
+        near_edge = self.period_of(reach_back) != self.period_of(F.col("session_end"))
+        return self.merge(fragments.where(near_edge)).unionByName(fragments.where(~near_edge))
 
     def reaches(self, fresh: DataFrame) -> Column:
         return overlapping(fresh, *SESSION_BOUNDS)
 
     def merge(self, partials: DataFrame) -> DataFrame:
-        """Join the sessions that overlap or touch."""
+        """However many events a key has, it has at most one session for each gap's length of time."""
+        return self._with_period(self._join(partials, self.keys))
+
+    def _with_period(self, sessions: DataFrame) -> DataFrame:
+        return sessions.withColumn(PERIOD, self.period_of(F.col("session_start")))
+
+    def _join(self, fragments: DataFrame, within: Sequence[str]) -> DataFrame:
+        """Merge the fragments that overlap or touch."""
         seconds = (F.col("session_end") - F.col("session_start")).cast("decimal(18,6)")
         session = F.session_window("session_start", F.make_interval(secs=seconds))
         # The bounds are aggregated rather than read from the session, because Spark would move a
         # later filter on the session's own bounds ahead of the merge and so change the result.
         return (
-            partials.groupBy(*self.keys, session)
+            fragments.groupBy(*within, session)
             .agg(
                 F.min("session_start").alias("session_start"),
                 F.max("session_end").alias("session_end"),
                 *over_partials(self.aggregates),
             )
             .drop("session_window")
-            .withColumn(PERIOD, self.period_of(F.col("session_start")))
         )
 
 

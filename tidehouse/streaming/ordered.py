@@ -23,7 +23,7 @@ _EVENTS_PER_FILE = 4_000_000
 
 @dataclass(frozen=True)
 class OrderedJob:
-    """Feeds each micro-batch to the operator, and appends the results to an output folder.
+    """Feeds each micro-batch to the operator, and appends the results to a folder or table.
 
     What the operator carries between batches is stored in the checkpoint under the batch's id.
     Within a batch the events may come in any order, but no batch may hold an event that arrived
@@ -41,8 +41,9 @@ class OrderedJob:
 
     def consume(self, stream: DataFrame) -> None:
         """Process the stream. Windows that are still open stay open for the next call."""
-        generations = Generations(_STATES_NEEDED)
+        self._consume(stream, Generations(_STATES_NEEDED))
 
+    def _consume(self, stream: DataFrame, generations: Generations) -> None:
         def handle(batch: DataFrame, batch_id: int, keep: Keep) -> None:
             state = self._states.of_batch(batch_id)
             is_new = not state.exists()
@@ -62,14 +63,14 @@ class OrderedJob:
         within the checkpoint. A checkpoint must always be used in the same one of the two ways.
         """
         sorting, recordings = self.run.checkpoint / "sorting", Generations(_STATES_NEEDED)
-        inner = replace(self, run=Run(self.run.checkpoint), cache_batches=False)
+        inner, states = replace(self, run=Run(self.run.checkpoint), cache_batches=False), Generations(_STATES_NEEDED)
         sorted_files = parquet_stream(stream.sparkSession, f"{sorting.path}/files-*", stream.schema, files_per_batch)
 
         def handle(backlog: DataFrame, batch_id: int, keep: Keep) -> None:
             recording = sorting / f"files-{batch_id}"
             if record(backlog, self.operator.order, recording, files=2 + backlog.count() // _EVENTS_PER_FILE):
                 recordings.add(recording)
-            inner.consume(sorted_files)
+            inner._consume(sorted_files, states)
 
         Run(sorting / "checkpoint", self.run.interval).for_each_batch(stream, handle)
 
