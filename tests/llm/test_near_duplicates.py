@@ -107,6 +107,21 @@ def test_comparisons_grow_only_with_the_size_of_large_groups(spark, monkeypatch)
     assert sum(compared) < 3 * len(rows)
 
 
+def test_a_crowd_of_almost_similar_texts_is_compared_in_blocks_and_not_in_pairs(spark, monkeypatch):
+    rows, compared, confirmed = [], [], NearDuplicates._confirmed
+    for original, edits in [(prose(1, 150), 3), (prose(2, 700), 16)]:
+        rows += [(len(rows) + n, edited(original, edits + n % 2, n)) for n in range(200)]
+
+    def counting(self, candidates, texts):
+        compared.append(candidates.distinct().count())
+        return confirmed(self, candidates, texts)
+
+    monkeypatch.setattr(NearDuplicates, "_confirmed", counting)
+    monkeypatch.setattr("tidehouse.llm.near_duplicates.BLOCK_BYTES", 100_000)
+    assert bag(NearDuplicates().groups(documents(spark, rows))) == Counter(brute_force(rows))
+    assert sum(compared) < 15 * len(rows)
+
+
 def test_removal_leaves_one_row_of_each_group_with_its_columns(spark):
     long = prose(1, 500) * 400
     rows = [(5, long), (4, long + " more"), (4, long + " more"), (5, "other"), (6, None), (7, None), (None, "alone")]

@@ -8,6 +8,8 @@ Nodes that agree in a band of their signatures share a *bucket*. The pairs withi
 2. A bucket whose other members are then all in one group is settled. Any link among the members of the
    other buckets is found by an exact prefix filter (Xiao et al., 2008), which also disposes of the large
    buckets that mere boilerplate causes.
+3. Where many nodes share a prefix shingle, as in a crowd of texts that are all almost similar enough, they are
+   compared block against block by a matrix product, and only enough links to span each group are passed on.
 
 Every link is confirmed on the full sets.
 """
@@ -23,13 +25,19 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidehouse.llm import arrays
-from tidehouse.llm.components import connected_components, with_roots
+from tidehouse.llm.components import connected_components, union_find, with_roots
 from tidehouse.llm.shards import Census, Columns, Shard, Shards, per_occurrence
 from tidehouse.llm.super_minhash import MAX_SLOTS, ShingleSets, signatures
-from tidehouse.llm.tasks import annotate, map_texts, store, storing
+from tidehouse.llm.tasks import annotate, map_groups, map_texts, store, storing
 from tidehouse.llm.text import Texts
 from tidehouse.session import Keep, union_all
 
+# The most nodes that are paired up because they share a prefix shingle.
+MAX_PAIRED = 16
+BLOCK_BYTES = 2**20
+# A text counts so much more than its length, which bounds the rows of a block too.
+_ROW_BYTES = 1024
+
 
 @dataclass(frozen=True)
 class NearDuplicates:
@@ -84,8 +92,12 @@ class NearDuplicates:
             links = keep(self._confirmed(to_centres.select("node", "centre"), node_texts))
             roots = connected_components(links, keep)
             unsettled = node_texts.join(_unsettled(members, roots, keep), "node")
-            more_links = self._confirmed(self._prefix_matches(unsettled, keep), node_texts)
-            roots = connected_components(links.union(more_links), keep)
+            prefixes = self._shared_prefixes(unsettled, keep)
+            links = links.union(self._confirmed(self._matches(prefixes.where("NOT crowded")), node_texts))
+            if not prefixes.where("crowded").isEmpty():
+                tiles = _tiles(prefixes.where("crowded"), node_texts, keep)
+                links = links.union(map_groups(tiles, "tile", self._spanning_links, "left long, right long"))
+            roots = connected_components(links, keep)
 
             # In a struct, even a null id is a name.
             name = F.struct(F.min("first_doc_id").alias("component_id")).alias("name")
@@ -126,29 +138,38 @@ class NearDuplicates:
             pairs = pairs.join(node_texts.select(F.col("node").alias(side), F.col("text").alias(text)), side)
         return map_texts(pairs, confirm, "left long, right long")
 
-    def _prefix_matches(self, unsettled: DataFrame, keep: Keep) -> DataFrame:
-        """Pairs of nodes from different groups, among them all that are similar enough.
+    def _shared_prefixes(self, unsettled: DataFrame, keep: Keep) -> DataFrame:
+        """Nodes and shingles such that any two similar nodes from different groups have a shingle in common.
 
         With shingles ordered by rarity, two sets overlap at most in what is ``left_over`` of either from their
-        first common shingle on. Only a short prefix of the smaller set leaves enough, and a longer one of the
-        larger. Members of the group that holds a shingle most often meet only those of other groups.
+        first common shingle on. Only a ``short`` prefix of the smaller set leaves enough, and a longer one of the
+        larger. Each row says whether its shingle is ``crowded``, and which node is the ``first`` to hold it.
         """
         shards = Shards(unsettled, keep)
         merge = {"holders": np.add, "first_group": np.minimum, "last_group": np.maximum}
         holders = shards.take(Census("holders", self._shingle_facts, merge, _holders_across_groups, 0.2))
         schema = "shingle long, node long, root long, size long, left_over long"
-        prefixes = keep(shards.visit(holders, self._prefixes, schema))
-
-        by_group = prefixes.groupBy("shingle", "root").count()
-        majorities = keep(by_group.groupBy("shingle").agg(F.max_by("root", "count").alias("majority")))
-        sided = prefixes.join(majorities, "shingle").withColumn("side", F.col("root") == F.col("majority"))
-        smaller = sided.where(self._is_similar(F.col("left_over"), F.col("size"), F.col("size"))).alias("a")
-        opponents = F.when(F.col("side"), F.lit([False])).otherwise(F.lit([False, True]))
-        larger = sided.withColumn("side", F.explode(opponents)).alias("b")
+        is_short = self._is_similar(F.col("left_over"), F.col("size"), F.col("size"))
+        prefixes = keep(shards.visit(holders, self._prefixes, schema).withColumn("short", is_short))
+        about = F.struct((F.count("*") > MAX_PAIRED).alias("crowded"), F.min("node").alias("first"))
+        about = F.when(F.bool_or("short") & (F.min("root") != F.max("root")), about).alias("about")
+        return keep(_with_summary(prefixes, "shingle", about, keep).select(*prefixes.columns, "about.*"))
+
+    def _matches(self, prefixes: DataFrame) -> DataFrame:
+        """The pairs of nodes that have enough left over from a common shingle on."""
         enough = self._is_similar(F.least("a.left_over", "b.left_over"), F.col("a.size"), F.col("b.size"))
-        matches = smaller.join(larger, ["shingle", "side"]).where("a.root != b.root AND a.size <= b.size").where(enough)
+        pairs = prefixes.where("short").alias("a").join(prefixes.alias("b"), "shingle")
+        matches = pairs.where("a.root != b.root AND a.size <= b.size").where(enough)
         return matches.select(F.least("a.node", "b.node"), F.greatest("a.node", "b.node"))
 
+    def _spanning_links(self, tile: pa.Table) -> pa.Table:
+        """A forest of the links between a tile's two blocks, or within its only one."""
+        sets, block = ShingleSets.of(Texts.of(tile["text"]), self.shingle_words), tile["block"].to_numpy()
+        left, right = np.flatnonzero(block == block.min()), np.flatnonzero(block == block.max())
+        one, other = self._is_similar(sets.overlaps(left, right), sets.sizes[left, None], sets.sizes[right]).nonzero()
+        node = tile["node"].to_numpy()
+        return pa.table(list(union_find(node[left[one]], node[right[other]])), ["left", "right"])
+
     def _shingle_facts(self, shard: Shard) -> Columns:
         sets = ShingleSets.of(shard.texts, self.shingle_words)
         group = np.repeat(shard.rows["root"].to_numpy(), sets.sizes)
@@ -197,3 +218,25 @@ def _unsettled(members: DataFrame, roots: DataFrame, keep: Keep) -> DataFrame:
     others = members.where("node != centre").select("band", "node", F.col("node").alias("root"))
     divided = F.when(F.min("root") != F.max("root"), True).alias("divided")
     return _with_summary(with_roots(others, "root", roots), "band", divided, keep).select("node", "root").distinct()
+
+
+def _tiles(crowded: DataFrame, node_texts: DataFrame, keep: Keep) -> DataFrame:
+    """Cut each crowd of nodes into blocks, and put every two blocks that must be compared into a ``tile``.
+
+    The crowd's largest group has the last blocks to itself, and these never meet each other.
+    """
+    crowds = connected_components(crowded.select(F.col("node").alias("left"), F.col("first").alias("right")), keep)
+    nodes = crowded.select("node", "root").distinct().join(crowds.withColumnRenamed("root", "crowd"), "node")
+    texts = keep(node_texts.join(nodes, "node"))
+    groups = texts.groupBy("crowd", "root").agg(F.sum(F.octet_length("text") + _ROW_BYTES).alias("bytes"))
+    layouts = groups.groupBy("crowd").agg(
+        F.max_by("root", "bytes").alias("largest"),
+        F.ceil((F.sum("bytes") - F.max("bytes")) / BLOCK_BYTES).alias("first_blocks"),
+        F.ceil(F.max("bytes") / BLOCK_BYTES).alias("last_blocks"),
+    )
+    is_last, first_blocks, lot = F.col("root") == F.col("largest"), F.col("first_blocks"), F.xxhash64("node")
+    block = F.when(is_last, first_blocks + F.pmod(lot, "last_blocks")).otherwise(F.pmod(lot, first_blocks))
+    partners = F.sequence(F.lit(0), first_blocks + F.when(is_last, 0).otherwise(F.col("last_blocks")) - 1)
+    placed = texts.join(keep(layouts), "crowd").select("*", block.alias("block"), F.explode(partners).alias("partner"))
+    tile = F.concat_ws("/", "crowd", F.least("block", "partner"), F.greatest("block", "partner"))
+    return placed.select(tile.alias("tile"), "block", "node", "text")

@@ -13,6 +13,7 @@ from tidehouse.llm.text import Texts
 # A slot holds a rank in its high bits and a random fraction in the others. Ranks fit one byte.
 MAX_SLOTS = 256
 _FRACTION_BITS = 48
+_MATRIX_COLUMNS = 512
 _UNFILLED = MAX_SLOTS << _FRACTION_BITS
 
 
@@ -47,6 +48,19 @@ class ShingleSets:
         """The sets one by one."""
         return [self.keys[start:stop] for start, stop in pairwise(self.offsets)]
 
+    def overlaps(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The size of the intersection of each of some sets with each of some others."""
+        _, runs, shingle = arrays.group_hashes(self.keys)
+        is_shared = np.diff(runs) > 1
+        owner, column = arrays.owners(self.offsets), np.where(is_shared, np.cumsum(is_shared) - 1, -1)[shingle]
+        sizes = np.zeros((len(left), len(right)), np.int64)
+        for start in range(0, is_shared.sum(), _MATRIX_COLUMNS):
+            holds = np.zeros((len(self.sizes), _MATRIX_COLUMNS), np.float32)
+            within = (start <= column) & (column < start + _MATRIX_COLUMNS)
+            holds[owner[within], column[within] - start] = 1
+            sizes += (holds[left] @ holds[right].T).astype(np.int64)
+        return np.where(left[:, None] == right, self.sizes[right], sizes)
+
 
 def signatures(sets: ShingleSets, slots: int) -> np.ndarray:
     """One row for each set. Two rows agree in a slot with the probability of the sets' Jaccard similarity.
