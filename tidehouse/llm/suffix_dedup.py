@@ -210,8 +210,12 @@ class _Passages:
 
     def texts(self, chosen: np.ndarray) -> Texts:
         """The bytes of some passages."""
-        lengths = self.lengths[chosen]
-        return Texts(self.data[arrays.ranges(self.start[chosen], lengths)], arrays.offsets_of(lengths))
+        starts, lengths = self.start[chosen], self.lengths[chosen]
+        offsets = arrays.offsets_of(lengths)
+        # Overlapping passages can add up to many times their shard, so they are gathered a part at a time.
+        parts = arrays.bounded_slices(offsets, _MERGE_SYMBOLS)
+        gathered = (self.data[arrays.ranges(starts[part], lengths[part])] for part in parts)
+        return Texts(np.concatenate([self.data[:0], *gathered]), offsets)
 
     def packed(self, chosen: np.ndarray, blocks: np.ndarray) -> dict[str, pa.Array]:
         """The columns in which some passages travel, with one row for each block of them."""
