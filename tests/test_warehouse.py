@@ -131,3 +131,21 @@ def test_scratch_space_is_the_shared_folder_and_never_local_on_a_cluster():
     assert scratch_folder(cluster({"spark.checkpoint.dir": "hdfs:///shared"})).path.startswith("hdfs:///shared/")
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_folder(cluster({}))
+
+
+def test_a_listing_has_every_name_as_it_is(folder, tmp_path):
+    names = ["a b", "comma, space", "day=a%2Fb", "line\nbreak", "back\\slash", "订单", "_hidden"]
+    (tmp_path / "empty").mkdir()
+    for name in names:
+        (tmp_path / "full" / name).mkdir(parents=True)
+    assert (folder / "full").children() == sorted(names)
+    assert (folder / "empty").children() == (folder / "missing").children() == []
+
+
+def test_many_small_partitions_get_one_file_each_from_several_tasks(spark, new_table):
+    rows = spark.range(20_000, numPartitions=4).selectExpr("xxhash64(id) AS id", "string(id % 40) AS day")
+    version = new_table().create(rows.schema, ["day"]).stage_clustered(rows)
+    files = [name for folder in version.partitions().values() for name in folder.data_files()]
+    tasks = {name.split("-")[1] for name in files}
+    assert len(files) == 40 and len(tasks) >= min(2, spark.sparkContext.defaultParallelism)
+    assert version.read().count() == 20_000

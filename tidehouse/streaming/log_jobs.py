@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tidehouse.operators import mall_log
 from tidehouse.operators.changes import latest_per_key
 from tidehouse.operators.mall_log import ARRIVAL_ORDER, RECORD_ID
-from tidehouse.operators.skew import Lookup, clustered
+from tidehouse.operators.skew import Lookup
 from tidehouse.session import Keep, caching, concurrently
 from tidehouse.streaming.resends import flag_resends, with_copy_counts
 from tidehouse.streaming.runs import BatchOutput, Run, batch_label
@@ -33,9 +33,9 @@ def ingest_hourly(records: DataFrame, table: Table, quarantine: BatchOutput, run
     table.create(mall_log.hourly_rows(decoded).schema, layout)
 
     def handle(batch: DataFrame, batch_id: int, keep: Keep) -> None:
-        rows, label = clustered(mall_log.hourly_rows(keep(batch)), layout), batch_label(batch, batch_id)
+        rows, label = mall_log.hourly_rows(keep(batch)), batch_label(batch, batch_id)
         concurrently(
-            lambda: table.add_files(table.stage(rows, label)),
+            lambda: table.add_files(table.stage_clustered(rows, label)),
             lambda: quarantine.of_batch(batch_id).publish(mall_log.rejects(batch)),
         )
 

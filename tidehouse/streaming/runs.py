@@ -144,7 +144,7 @@ class TableOutput:
     def write(self, run: Run, batch_id: int | str, rows: DataFrame) -> None:
         """Add the rows of a batch, unless that has been done."""
         label = f"stream-{run.job_name()}-{batch_id}"
-        self.table.add_files(self.table.create(rows.schema).stage(rows.hint("rebalance"), label))
+        self.table.add_files(self.table.create(rows.schema).stage_clustered(rows, label))
 
     def read(self) -> DataFrame:
         """Everything written so far."""

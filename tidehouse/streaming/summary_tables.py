@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidehouse.functions.times import time_literal
-from tidehouse.operators.skew import clustered
 from tidehouse.operators.summaries import PERIOD, Summary
 from tidehouse.session import Keep
 from tidehouse.streaming.runs import Run, batch_label
@@ -48,7 +47,7 @@ class SummaryTable:
         def replace(table: Table, rows: DataFrame, periods: Collection[PartitionValues], label: str) -> Version:
             version, written = Version(table.create(rows.schema, [PERIOD]), label), {}
             if not version.is_staged():
-                written = table.stage(clustered(rows, [PERIOD]), label).partitions()
+                written = table.stage_clustered(rows, label).partitions()
             table.switch(version, replacing=periods)
             for period, folder in written.items():
                 generations[table, period].add(folder)

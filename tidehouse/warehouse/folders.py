@@ -13,13 +13,34 @@ import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import closing, contextmanager
 from dataclasses import dataclass
+from functools import cached_property, lru_cache
 
+from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tidehouse.session import is_local
 
 
+class _Hadoop:
+    """Handles on the JVM's file API, kept because looking one up costs more calls to the JVM than using it."""
+
+    def __init__(self, context: SparkContext) -> None:
+        files = context._jvm.org.apache.hadoop.fs
+        self.path = files.Path
+        self.configuration = context._jsc.hadoopConfiguration()
+        self._paths_of = files.FileUtil.stat2Paths
+        self._as_sequence = context._jvm.scala.Predef.genericWrapArray
+
+    def names(self, entries) -> list[str]:
+        """The names in a listing, fetched as one text however many there are."""
+        paths = self._as_sequence(self._paths_of(entries)).mkString("\0")
+        return [path.rpartition("/")[2] for path in paths.split("\0") if path]
+
+
+_hadoop = lru_cache(maxsize=1)(_Hadoop)
+
+
 @dataclass(frozen=True)
 class Folder:
     """A path on any file system that Spark can reach."""
@@ -32,22 +53,21 @@ class Folder:
 
     def uri(self) -> str:
         """The path with its file system spelled out."""
-        return self._file_system().makeQualified(self._hadoop_path()).toString()
+        return self._file_system.makeQualified(self._hadoop_path).toString()
 
     def exists(self) -> bool:
         """Whether anything is stored under this path."""
-        return self._file_system().exists(self._hadoop_path())
+        return self._file_system.exists(self._hadoop_path)
 
     def children(self) -> list[str]:
         """The names in this folder, sorted; none if it does not exist."""
         if not self.exists():
             return []
-        entries = self._file_system().listStatus(self._hadoop_path())
-        return sorted(entry.getPath().getName() for entry in entries)
+        return sorted(_hadoop(self.spark.sparkContext).names(self._file_system.listStatus(self._hadoop_path)))
 
     def size(self) -> int:
         """The bytes in all files below this path."""
-        return self._file_system().getContentSummary(self._hadoop_path()).getLength()
+        return self._file_system.getContentSummary(self._hadoop_path).getLength()
 
     def data_files(self) -> list[str]:
         """The names in this folder that Spark does not hide from its readers."""
@@ -55,26 +75,26 @@ class Folder:
 
     def mark(self, name: str) -> None:
         """Leave an empty marker file in this folder."""
-        self._file_system().createNewFile((self / name)._hadoop_path())
+        self._file_system.createNewFile((self / name)._hadoop_path)
 
     def write_file(self, name: str, content: bytes) -> Folder:
         """Leave a small file in this folder, whole or not at all, and return its path."""
         attempt = self / f".attempt-{uuid.uuid4().hex}"
-        with closing(self._file_system().create(attempt._hadoop_path())) as stream:
+        with closing(self._file_system.create(attempt._hadoop_path)) as stream:
             stream.write(content)
         attempt.rename(self / name)
         return self / name
 
     def read_file(self) -> bytes:
         """The content of the small file at this path."""
-        with closing(self._file_system().open(self._hadoop_path())) as stream:
+        with closing(self._file_system.open(self._hadoop_path)) as stream:
             return bytes(stream.readAllBytes())
 
     def date_files_by_name(self) -> None:
         """Make the files' modification times rise with their names, as a stream takes the oldest first."""
-        files, now = self._file_system(), time.time_ns() // 1_000_000
+        files, now = self._file_system, time.time_ns() // 1_000_000
         for age, name in enumerate(reversed(self.children())):
-            files.setTimes((self / name)._hadoop_path(), now - age, -1)
+            files.setTimes((self / name)._hadoop_path, now - age, -1)
 
     def publish(
         self, rows: DataFrame, partition_by: Sequence[str] = (), file_format: str = "parquet"
@@ -87,7 +107,7 @@ class Folder:
         """
         if self.exists():
             return False
-        parent = Folder(self.spark, self._hadoop_path().getParent().toString() or ".")
+        parent = Folder(self.spark, self._hadoop_path.getParent().toString() or ".")
         attempt = parent / f".attempt-{uuid.uuid4().hex}"
         rows.write.format(file_format).partitionBy(*partition_by).save(attempt.path)
         attempt.rename(self)
@@ -100,18 +120,20 @@ class Folder:
 
     def rename(self, target: Folder) -> None:
         """Give this folder or file a name that is not taken yet."""
-        if target.exists() or not self._file_system().rename(self._hadoop_path(), target._hadoop_path()):
+        if target.exists() or not self._file_system.rename(self._hadoop_path, target._hadoop_path):
             raise OSError(f"could not rename {self.path} to {target.path}")
 
     def read(self, schema: StructType | None = None, file_format: str = "parquet") -> DataFrame:
         """The rows in this folder. A schema saves a job and keeps partition values as text."""
         return self.spark.read.load(self.path, format=file_format, schema=schema)
 
+    @cached_property
     def _hadoop_path(self):
-        return self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        return _hadoop(self.spark.sparkContext).path(self.path)
 
+    @cached_property
     def _file_system(self):
-        return self._hadoop_path().getFileSystem(self.spark._jsc.hadoopConfiguration())
+        return self._hadoop_path.getFileSystem(_hadoop(self.spark.sparkContext).configuration)
 
 
 class Generations:
@@ -130,7 +152,7 @@ class Generations:
         self._written.append(just_written)
         if len(self._written) > self._kept:
             obsolete = self._written.pop(0)
-            obsolete._file_system().delete(obsolete._hadoop_path(), True)
+            obsolete._file_system.delete(obsolete._hadoop_path, True)
 
 
 def without_wildcards(path: str) -> str:
@@ -160,7 +182,7 @@ def temporary_folder(spark: SparkSession) -> Iterator[Folder]:
     try:
         yield folder
     finally:
-        folder._file_system().delete(folder._hadoop_path(), True)
+        folder._file_system.delete(folder._hadoop_path, True)
 
 
 def materialize(rows: DataFrame) -> DataFrame:

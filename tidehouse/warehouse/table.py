@@ -24,7 +24,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tidehouse.functions.logic import all_of
-from tidehouse.session import union_all
+from tidehouse.operators.skew import clustered
+from tidehouse.session import default_settings, union_all
 from tidehouse.warehouse.folders import Folder, Generations, materialize, without_wildcards
 from tidehouse.warehouse.sql_text import literal, partition_clause, table_name
 from tidehouse.warehouse.storage import LINES_TABLE, PARQUET, Storage, is_delimited_text, storage_of
@@ -37,6 +38,8 @@ _SWITCHED = "_SWITCHED"
 _DRAFT = "draft-of-"
 _MOVING = "_moving"
 _RESETS = "_resets"
+# Spark leaves a few megabytes to one task, which would then open the files of all their partitions in turn.
+_SPREAD_SETTINGS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
 
 PartitionValues = tuple[str, ...]
 
@@ -300,6 +303,11 @@ class Table:
         self.storage.publish(rows.select(*self.schema.names), self.partition_columns, version.folder)
         return version
 
+    def stage_clustered(self, rows: DataFrame, label: str | None = None) -> Version:
+        """``stage`` for rows of many partitions: each gets few files, and all cores share the writing."""
+        with default_settings(rows.sparkSession, _SPREAD_SETTINGS if self.partition_columns else {}):
+            return self.stage(clustered(rows, self.partition_columns), label)
+
     def stage_append(self, rows: DataFrame, label: str | None = None) -> Version:
         """Stage rows for ``add_files``, evaluating them once. If they join stored rows, they take few files."""
         version = Version(self, label or new_label())

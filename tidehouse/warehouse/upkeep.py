@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from itertools import compress
 
-from tidehouse.operators.skew import clustered
 from tidehouse.session import in_parallel
 from tidehouse.warehouse.table import VERSIONS, PartitionValues, Table, Version
 
@@ -25,7 +24,7 @@ def compact(table: Table, small_file_bytes: int = 16 * 2**20) -> list[PartitionV
     listed = sorted(table.partitions())
     partitions = list(compress(listed, in_parallel(is_fragmented, listed)))
     if partitions:
-        table.switch(table.stage(clustered(table.read_partitions(partitions), table.partition_columns)))
+        table.switch(table.stage_clustered(table.read_partitions(partitions)))
     return partitions
 
 
