@@ -117,6 +117,7 @@ def test_batches_out_of_arrival_order_stop_the_job_unless_allowed(folder, run, n
     windows, output = CountWindows(2, listed, ["position"]), BatchOutput(folder / "out")
     with pytest.raises(StreamingQueryException, match="arrived before"):
         OrderedJob(windows, output, run).consume(inbox.stream())
+    assert output.read().isEmpty()
     OrderedJob(windows, output, run, check_order=False).consume(inbox.stream())
     assert bag(output.read()) == bag([(1, "[5, 0]")])
 

@@ -97,17 +97,17 @@ class OrderedJob:
             raise RuntimeError("the stream was declared complete, but more events have come")
         state = self._states.of_batch(batch_id)
         earlier = self._states.of_batch(batch_id - 1) if batch_id else None
-        events, writes = batch, {}
+        events, checks = batch, []
         if self.screen:
             events = batch.where(self.screen.usable)
-            writes[self.screen.set_aside.of_batch(batch_id)] = self.screen.unusable(batch)
+            checks.append(lambda: self.screen.set_aside.write(self.run, batch_id, self.screen.unusable(batch)))
         if self.check_order:
-            writes[state / "position"] = self._checked_position(events, earlier)
-        step = self._step(events, earlier, keep)
-        writes[state / "carry"] = step.carry
+            checks.append(lambda: (state / "position").publish(self._checked_position(events, earlier)))
+        # The checks use the cores while the step is being planned. No result is written before they have passed.
+        step, *_ = concurrently(partial(self._step, events, earlier, keep), *checks)
         concurrently(
             partial(self.output.write, self.run, batch_id, step.results),
-            *(partial(folder.publish, rows) for folder, rows in writes.items()),
+            partial((state / "carry").publish, step.carry),
         )
 
     def _checked_position(self, events: DataFrame, earlier: Folder | None) -> DataFrame:
