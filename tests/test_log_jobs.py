@@ -211,3 +211,32 @@ def test_topic_is_read_from_its_start_as_utf8(spark):
     }
     assert records.dtypes == frame(spark, [], TOPIC_RECORD).dtypes
     assert records.first() == (7, 2, at(1.5), None, "é\N{REPLACEMENT CHARACTER}")
+
+
+def test_a_warehouse_batch_does_not_read_the_stored_orders(new_table, run, new_inbox):
+    warehouse = LogWarehouse(*(new_table() for _ in range(5)))
+    inbox = new_inbox(TOPIC_RECORD).deliver([record(n, action="order", order_id=n) for n in range(50)])
+    warehouse.consume(inbox.stream(), run)
+    files = [Path(name.removeprefix("file:")) for name in warehouse.order_master.read().inputFiles()]
+    contents = {file: file.read_bytes() for file in files}
+    for file, content in contents.items():
+        file.write_bytes(bytes(len(content)))  # Damaged on purpose, so that any read of it fails.
+    inbox.deliver([record(60)], [record(61, action="pay", order_id=7, ts=9), record(62, action="order", order_id=99)])
+    warehouse.consume(inbox.stream(), run)
+    for file, content in contents.items():
+        file.write_bytes(content)
+
+    paid = warehouse.order_master.read().where("paid_at IS NOT NULL")
+    assert bag(paid.select("order_id", "msg_offset")) == bag([(7, 7)])
+    assert rows_on_disk(KeyedTable(warehouse.order_master, ["order_id"]).layers) == 52
+    assert warehouse.audit.read().agg(F.sum("master_rows")).first()[0] == 51
+
+
+def test_a_warehouse_job_with_a_new_checkpoint_continues_the_stored_orders(folder, new_table, new_inbox):
+    warehouse = LogWarehouse(*(new_table() for _ in range(5)))
+    for offset, action in enumerate(["order", "pay"], 1):
+        inbox = new_inbox(TOPIC_RECORD).deliver([record(offset, action=action, order_id=7)])
+        warehouse.consume(inbox.stream(), Run(folder / action))
+    orders = warehouse.order_master.read().select("order_id", "msg_offset", F.isnotnull("paid_at"))
+    assert bag(orders) == bag([(7, 1, True)])
+    assert warehouse.audit.read().agg(F.sum("master_rows")).first()[0] == 1

@@ -147,11 +147,12 @@ def order_facts(events: DataFrame) -> DataFrame:
     return merge_order_facts(events.withColumns(times))
 
 
-def merge_order_facts(facts: DataFrame) -> DataFrame:
-    """Combine the facts that different events gave for the same orders."""
+def merge_order_facts(facts: DataFrame, least_of: Sequence[str] = ()) -> DataFrame:
+    """Combine the facts that different events gave for the same orders, with the ``least_of`` further columns."""
     placing = F.when(F.col("ordered_at").isNotNull(), F.struct("ordered_at", *RECORD_ID, "msg_key"))
-    merged = facts.groupBy("order_id").agg(F.min(placing).alias("placed"), F.min("paid_at").alias("paid_at"))
-    return merged.select("order_id", "placed.*", "paid_at")
+    least = (F.min(name).alias(name) for name in ("paid_at", *least_of))
+    merged = facts.groupBy("order_id").agg(F.min(placing).alias("placed"), *least)
+    return merged.select("order_id", "placed.*", "paid_at", *least_of)
 
 
 def visits(records: DataFrame, gap: timedelta) -> DataFrame:

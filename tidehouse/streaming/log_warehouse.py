@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass, fields
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,8 +11,8 @@ from pyspark.sql import functions as F
 from tidehouse.functions.days import day_of
 from tidehouse.operators import mall_log
 from tidehouse.operators.mall_log import ARRIVAL_ORDER, RECORD_ID
-from tidehouse.operators.skew import clustered, split_by_keys
 from tidehouse.session import Keep, concurrently, union_all
+from tidehouse.streaming.chained import ChainedAggregate
 from tidehouse.streaming.resends import flag_resends, with_copy_counts
 from tidehouse.streaming.runs import Run, batch_label
 from tidehouse.warehouse.keyed import KeyedTable
@@ -20,6 +21,9 @@ from tidehouse.warehouse.table import Table
 AUDIT_KEY = ("topic_partition", "day")
 AUDIT_COUNTS = ("record_count", "rejected_count", "resend_count", "stored_count", "master_rows", "detail_rows")
 
+# The batch that first named an order, or -1 for one that the table held before the job began.
+_FIRST_BATCH = "first_batch"
+
 
 @dataclass(frozen=True)
 class LogWarehouse:
@@ -44,31 +48,35 @@ class LogWarehouse:
     def consume(self, records: DataFrame, run: Run) -> None:
         """Feed all tables. Limit the intake per batch at the source.
 
-        Each table takes a batch once. The two that depend on stored rows are both staged before either
-        changes, so a restart at any point ends with the same tables.
+        Each table takes a batch once, so a restart at any point ends with the same tables. The orders so far
+        are in the state store; ``order_master`` is read only once, to fill the state of a new checkpoint.
         """
         decoded = mall_log.decode(records, *mall_log.DETAILS)
         identified = decoded.withColumn("message_id", F.when(F.col("reason").isNull(), F.col("message_id")))
-        run.for_each_update(with_copy_counts(identified), self._take)
+        merge = partial(mall_log.merge_order_facts, least_of=[_FIRST_BATCH])
+        all_orders = ChainedAggregate(merge, run.checkpoint / "orders")
+        run.for_each_update(with_copy_counts(identified), partial(self._take, all_orders))
 
-    def _take(self, batch: DataFrame, batch_id: int, keep: Keep) -> None:
+    def _take(self, all_orders: ChainedAggregate, batch: DataFrame, batch_id: int, keep: Keep) -> None:
         label, judged = batch_label(batch, batch_id), flag_resends(batch, keep)
         stored = judged.where(F.col("reason").isNull() & ~F.col("is_resend"))
         orders, lines = keep(mall_log.order_events_of(stored)), keep(mall_log.lines_of(stored))
 
         fresh_facts = mall_log.order_facts(orders)
         master = KeyedTable(self.order_master, ["order_id"]).create(fresh_facts.schema)
-        known = keep(split_by_keys(master.read(), orders, ["order_id"])[0].join(fresh_facts, "order_id", "left_semi"))
+        all_orders.start_from(_named_in(master.read(), -1))
+        facts = all_orders.update(_named_in(fresh_facts, batch_id), batch_id)
+        known = facts.where(F.col(_FIRST_BATCH) < batch_id)
         firsts = orders.groupBy("order_id").agg(F.min(F.struct(*ARRIVAL_ORDER)).alias("first"))
         counts = _audit(judged, firsts.join(known, "order_id", "left_anti").select("first.*"), lines)
         audit = KeyedTable(self.audit, AUDIT_KEY).create(counts.schema)
         counted_before = audit.read().join(keep(counts), list(AUDIT_KEY), "left_semi")
 
         def append(table: Table, rows: DataFrame, *layout: str) -> None:
-            table.add_files(table.create(rows.schema, layout).stage(clustered(rows, layout), label))
+            table.add_files(table.create(rows.schema, layout).stage_clustered(rows, label))
 
         new_facts, new_counts, *_ = concurrently(
-            lambda: master.stage(mall_log.merge_order_facts(fresh_facts.unionByName(known)), label),
+            lambda: master.stage(facts.drop(_FIRST_BATCH), label),
             lambda: audit.stage(_summed(counts.unionByName(counted_before)), label),
             lambda: append(self.quarantine, mall_log.rejects(judged)),
             lambda: append(self.log, mall_log.hourly_rows(stored), "day", "hour"),
@@ -78,6 +86,10 @@ class LogWarehouse:
         audit.commit(new_counts)
 
 
+def _named_in(facts: DataFrame, batch_id: int) -> DataFrame:
+    return facts.withColumn(_FIRST_BATCH, F.lit(batch_id).cast("bigint"))
+
+
 def _audit(judged: DataFrame, new_orders: DataFrame, lines: DataFrame) -> DataFrame:
     """The counts for a batch's records, the first arrivals of its new orders, and its order lines."""
     is_message, is_resend = F.col("reason").isNull(), F.col("is_resend")
