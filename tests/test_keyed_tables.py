@@ -54,6 +54,28 @@ def test_small_layers_are_folded_without_touching_a_large_base(spark, new_table)
     assert table.read().agg(F.min("id"), F.count("*")).first() == (3, 49_997)
 
 
+@pytest.mark.parametrize("sizes", [(1, 10, 1000, 30_000), (90_000, 30_000, 1000, 1)])
+def test_folding_depends_on_the_number_of_layers_and_not_on_their_sizes(spark, new_table, sizes):
+    table = KeyedTable(new_table(), ["id"], max_layers=2).create(spark.range(0).schema)
+    for size, partitions in zip(sizes, [1, 2, 3, 2]):
+        table.write(spark.range(size))
+        assert len(table.layers.partitions()) == partitions
+    assert table.read().count() == max(sizes)
+
+
+@pytest.mark.parametrize("steps", [1, 2, 3])
+def test_compaction_leaves_only_the_newest_rows_wherever_it_is_stopped(spark, new_table, stops, steps):
+    table = KeyedTable(new_table(), ["id"]).create(frame(spark, [], CHANGES).schema[:2])
+    table.write(frame(spark, [(1, 0, False), (2, 0, False), (None, 0, False)], CHANGES))
+    table.write(frame(spark, [(2, 1, True), (None, 1, False), (3, 1, False)], CHANGES))
+    expected = bag([(1, 0), (None, 1), (3, 1)])
+    assert stops.after(steps, table.compact)
+    assert bag(table.read()) == expected
+    table.compact()
+    assert bag(table.read()) == bag(table.layers.read().select("id", "value")) == expected
+    assert len(table.layers.partitions()) == 1
+
+
 def test_a_plain_table_is_not_taken_for_a_keyed_one(spark, new_table):
     with pytest.raises(ValueError, match="plain table"):
         merges.upsert_current(new_table().fill(spark.range(1)), spark.range(1), ["id"], [])

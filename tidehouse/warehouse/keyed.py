@@ -1,9 +1,9 @@
-"""Tables with one row per key, in which a change costs what it changes and takes effect in one step.
+"""Tables with one row per key, in which a change is a new partition and takes effect in one step.
 
 The rows lie in ``<name>_layers``, whose first partition is the *base*. Each later one is a *layer* with only the
 rows that one change wrote or deleted, and adding a partition is atomic. The table's own name is a view that
-shows each key's newest row, so plain SQL reads it. To keep reading cheap, layers are folded into an older one
-once they have outgrown it; a row is thus rewritten a logarithmic number of times.
+shows each key's newest row, so plain SQL reads it. To keep reading cheap, one aggregation folds all layers into
+one whenever there are too many, which rewrites every row changed since the base. ``compact`` renews the base too.
 """
 
 from __future__ import annotations
@@ -81,19 +81,22 @@ class KeyedTable:
     def commit(self, staged: Version) -> None:
         """The second half of ``write``. After a stop it may be called again."""
         self.layers.switch(staged)
-        layers = sorted(self.layers.partitions())
+        layers = [layer for layer in self.layers.partitions() if layer != (_BASE,)]
         if len(layers) > self.max_layers:
-            sizes = [self.layers.partition_folder(layer).size() for layer in layers]
-            outgrown = [place for place, size in enumerate(sizes) if size <= sum(sizes[place + 1 :])]
-            if outgrown:
-                self._fold(layers[outgrown[0] :])
-
-    def _fold(self, layers: list[PartitionValues]) -> None:
-        """Replace the newest layers by one, or all by a new base. Until they are dropped, they only repeat it."""
-        stored, target = self.layers.read_partitions(layers), self._next_layer()
+            self._fold(layers, self._next_layer())
+
+    def compact(self) -> None:
+        """Overwrite the base with each key's newest row and drop all layers. After a stop it may be called again."""
+        layers = self.layers.partitions()
+        if any(layer != (_BASE,) for layer in layers):
+            self._fold(layers, _BASE)
+
+    def _fold(self, layers: list[PartitionValues], target: str) -> None:
+        """Replace some partitions by the one named ``target``. Until they are dropped, they only repeat it."""
+        stored = self.layers.read_partitions(layers)
         rows = stored.groupBy(*self.keys).agg(F.max_by(F.struct("*"), LAYER).alias("_row")).select("_row.*")
-        if layers[0] == (_BASE,):
-            rows, target = rows.where(~F.col(DELETED)), _BASE
+        if target == _BASE:
+            rows = rows.where(~F.col(DELETED))
         self.layers.switch(self.layers.stage(rows.withColumn(LAYER, F.lit(target))), replacing=layers)
 
     def _next_layer(self) -> str:
