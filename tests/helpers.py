@@ -5,6 +5,7 @@ import os
 import sys
 import threading
 import time
+import uuid
 from collections import Counter
 from datetime import datetime, timedelta
 from pathlib import Path
@@ -79,6 +80,20 @@ def scan_metric(rows, name):
     return rows._jdf.queryExecution().executedPlan().collectLeaves().head().metrics().apply(name).value()
 
 
+def counting_tasks(spark, job):
+    """Run a job and return its result with the number of tasks that it took."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        result = job()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    stages = {stage for number in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(number).stageIds}
+    return result, sum(stage.numCompletedTasks for stage in map(tracker.getStageInfo, stages) if stage)
+
+
 class Inbox:
     """A folder that is read as a stream in which every delivered file is one micro-batch."""
 

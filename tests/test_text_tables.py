@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql.types import StructType
 
 from tests import odd_tables
-from tests.helpers import at, bag, frame
+from tests.helpers import at, bag, counting_tasks, frame
 from tidehouse.functions.text import BYTE_ORDER_MARK
 from tidehouse.plans import partitions
 from tidehouse.sources.text_files import load_new_files
@@ -50,6 +50,22 @@ def test_each_dropped_file_loads_once_despite_stops(spark, new_table, tmp_path,
     assert bag(table.read()) == bag([(1, "same", "01")] * 2 + [(steps, "later", "01") for steps in range(1, 6)])
 
 
+@pytest.mark.parametrize("layout", ["{}.tsv", "{}/rows.tsv"])
+def test_many_dropped_files_share_few_tasks(spark, new_table, tmp_path, layout):
+    table, drop = new_table().create(StructType.fromDDL(SCHEMA), ["day"]), tmp_path / "drop"
+    files = 60 * spark.sparkContext.defaultParallelism
+    for number in range(files):
+        file = drop / layout.format(number)
+        file.parent.mkdir(parents=True, exist_ok=True)
+        file.write_text(f"{number}\tsmall\n")
+
+    for day, new_files in (("01", files), ("02", 0)):
+        taken, tasks = counting_tasks(spark, lambda: load_new_files(table, str(drop), {"day": day}))
+        assert taken == new_files
+        assert 0 < tasks < files / 3
+    assert bag(table.read()) == bag([(number, "small", "01") for number in range(files)])
+
+
 @pytest.mark.parametrize("plan", [partitions.text_partition_load, partitions.drop_folder_load])
 def test_a_byte_order_mark_in_a_line_survives_the_way_through_files(spark, tmp_path, plan):
     lines = [(number, "a.tsv", at(0), f"{BYTE_ORDER_MARK}7\tAnn") for number in range(3)]
